@@ -46,7 +46,7 @@ def parameter_sweep(ledger: DataFrame, test_from: date, lengths: Sequence[int],
         "genuine_declined": f"{IS_GENUINE} AND amount >= tried",
         "genuine_passed": f"{IS_GENUINE} AND amount < tried",
     }
-    cells = literal_rows(ledger.sparkSession, ("cell", "n", "k"), ((cell, *pair) for cell, pair in enumerate(grid)))
+    cells = literal_rows(ledger.sparkSession, "cell int, n int, k int", ((cell, *pair) for cell, pair in enumerate(grid)))
     counts = (
         attach(tests, limits, "card_id", how="inner")
         .selectExpr("amount", "status", "posexplode(limits) AS (cell, tried)")
@@ -113,13 +113,9 @@ def card_percentiles(ledger: DataFrame, rank_error: float = 0.0005) -> DataFrame
 
 def amount_drift(ledger: DataFrame, streamed: DataFrame) -> DataFrame:
     """Per week of arrival, the population stability terms of streamed amounts over the history's exact deciles."""
-    amounts, sizes = scratch.materialize_measured(
-        ledger.groupBy("amount").agg(*exprs("count(*) AS copies")),
-        "count(*) AS amounts",
-        "coalesce(sum(copies), 0) AS history",
-    )
-    history = sizes["history"]
-    ranked = Timeline.of(amounts, [], "amount", sizes["amounts"]).running(UP_TO_ROW, reached=("sum", "copies"))
+    amounts = ledger.groupBy("amount").agg(*exprs("count(*) AS copies"))
+    amounts, (history,) = scratch.materialize_measured(amounts, "coalesce(sum(copies), 0)")
+    ranked = Timeline.of(amounts, [], "amount").running(UP_TO_ROW, reached=("sum", "copies"))
     deciles = ranked.result().selectExpr(
         *(
             f"min(struct(amount, reached)) FILTER (WHERE reached * {_BANDS} >= {band * history}L)"

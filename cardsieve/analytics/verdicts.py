@@ -165,9 +165,10 @@ def compare_policies(
             )
         )
     )
+    sigma_type = "int" if all(isinstance(policy.sigmas, int) for policy in policies) else "double"
     listed = literal_rows(
         activity.sparkSession,
-        ("policy", "sigmas", "score_floor", "seconds_per_km"),
+        f"policy int, sigmas {sigma_type}, score_floor int, seconds_per_km int",
         ((index, each.sigmas, each.score_floor, each.seconds_per_km) for index, each in enumerate(policies)),
     )
     return listed.join(totals, "policy", "left").drop("policy").fillna(0)

@@ -1,11 +1,10 @@
 """A logistic regression on the three rules' own evidence, which turns pass or fail into a graded risk."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from cardsieve.functions import rules
-from cardsieve.functions.numbers import double
+from cardsieve.models import logistic
+from cardsieve.operators.relational import literal_rows
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
@@ -27,19 +26,11 @@ def fit(evidence: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per term, minimising summed log loss plus half the squared weights; none unless both labels occur."""
     terms = _terms(policy)
     usable = evidence.where("`limit` IS NOT NULL AND distance_km IS NOT NULL AND score IS NOT NULL")
-    examples, counts = scratch.materialize_measured(
-        usable.selectExpr(f"double({rules.IS_FRAUD}) AS label", f"array({', '.join(terms.values())}) AS terms"),
-        "count(*) AS examples",
-        "count_if(label = 1) AS frauds",
-    )
-    if not 0 < counts["frauds"] < counts["examples"]:
-        return evidence.sparkSession.createDataFrame([], _SCHEMA)
-    # MLlib averages the loss, so the penalty is divided by the number of rows as well.
-    regression = LogisticRegression(regParam=1 / counts["examples"], standardization=False, tol=1e-13, maxIter=500)
-    model = regression.fit(examples.select("label", array_to_vector("terms").alias("features")))
-    weights = {"intercept": model.intercept, **dict(zip(terms, model.coefficients))}
-    rows = ", ".join(f"('{term}', {double(weight)}, {counts['examples']}L)" for term, weight in weights.items())
-    return evidence.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS fitted(term, weight, training_rows)")
+    columns = (f"double({rules.IS_FRAUD}) AS label", *(f"{value} AS {term}_term" for term, value in terms.items()))
+    examples, (count, frauds) = scratch.materialize_measured(usable.selectExpr(*columns), "count(*)", "count_if(label = 1)")
+    weights = logistic.fit(examples, examples.columns[1:], frauds / count) if 0 < frauds < count else []
+    rows = [(term, weight, count) for term, weight in zip(["intercept", *terms], weights)]
+    return literal_rows(evidence.sparkSession, _SCHEMA, rows)
 
 
 def save(warehouse: Warehouse, weights: DataFrame) -> DataFrame:
@@ -54,6 +45,6 @@ def probability(weights: dict[str, float], policy: Policy = DEFAULT_POLICY) -> s
     """The risk of a judged message, as an expression; null without weights."""
     if not weights:
         return "double(NULL)"
-    terms = {"intercept": "1", **_terms(policy)}
-    log_odds = " + ".join(f"{double(weights[term])} * {value}" for term, value in terms.items())
+    terms = _terms(policy)
+    log_odds = logistic.log_odds([weights[term] for term in ("intercept", *terms)], list(terms.values()))
     return f"1 / (1 + exp(-({log_odds})))"

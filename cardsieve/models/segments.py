@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import exprs
 from cardsieve.functions.numbers import double
 from cardsieve.models.features import LEVEL
+from cardsieve.operators.relational import literal_rows
 from cardsieve.storage import scratch
 
 _AXES = {"activity": "ln(transactions)", "level": "level", "spread": "spread"}
@@ -25,7 +26,7 @@ def segment_cards(ledger: DataFrame, segments: int = 5, seed: int = 0) -> tuple[
         *(f"stddev_pop({value}) AS stddev_{axis}" for axis, value in _AXES.items()),
     )
     if scaling["mean_level"] is None:
-        return cards.selectExpr("*", "0 AS segment"), ledger.sparkSession.createDataFrame([], _CENTRES)
+        return cards.selectExpr("*", "0 AS segment"), literal_rows(ledger.sparkSession, _CENTRES, [])
 
     scales = {axis: (scaling[f"mean_{axis}"], scaling[f"stddev_{axis}"]) for axis in _AXES}
     point = ", ".join(
@@ -39,4 +40,4 @@ def segment_cards(ledger: DataFrame, segments: int = 5, seed: int = 0) -> tuple[
         for segment, centre in enumerate(model.clusterCenters())
         for axis, value in zip(_AXES, centre)
     ]
-    return model.transform(points).drop("features"), ledger.sparkSession.createDataFrame(centres, _CENTRES).coalesce(1)
+    return model.transform(points).drop("features"), literal_rows(ledger.sparkSession, _CENTRES, centres).coalesce(1)

@@ -66,7 +66,7 @@ def key_collisions(history: DataFrame) -> DataFrame:
             )
         )
     )
-    listed = literal_rows(history.sparkSession, ["strategy"], ([strategy] for strategy in strategies))
+    listed = literal_rows(history.sparkSession, "strategy string", ([strategy] for strategy in strategies))
     return listed.join(totals, "strategy", "left").fillna(0)
 
 

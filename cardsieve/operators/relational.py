@@ -2,8 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str) -> DataFrame:
@@ -37,7 +40,8 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(taken, F.expr(" AND ".join(f"{key} <=> _taken_{key}" for key in keys)), "left_anti")
 
 
-def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[int | str]]) -> DataFrame:
-    """A handful of parameter values as a table, for reports that list every one even without data."""
-    values = ", ".join(f"({', '.join(map(repr, row))})" for row in rows)
-    return spark.sql(f"SELECT * FROM VALUES {values} AS listed({', '.join(columns)})")
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A handful of parameters or fitted values as a table. It is part of the plan, so it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

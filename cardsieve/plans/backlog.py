@@ -11,6 +11,7 @@ from cardsieve.operators.relational import attach
 from cardsieve.operators.screening import IS_SCORED
 from cardsieve.operators.timeline import Timeline
 from cardsieve.plans.profiles import corrected_holders, initial_holders, initial_lookup
+from cardsieve.plans.registry import job
 from cardsieve.policy import Policy
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
@@ -45,11 +46,13 @@ def _judge_outcomes(outcomes: DataFrame) -> DataFrame:
     return screening.judge(Timeline.store(outcomes.where(IS_SCORED).drop("payload"), ["card_id"], "seq"))
 
 
+@job
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw JSON records into typed transactions, marking those that cannot be read."""
     return decode(Inputs(spark, data_dir).records()).select(*schemas.names(schemas.MESSAGE), "error")
 
 
+@job
 def message_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every message against lookup and gazetteer, and route it to scoring or, with one reason, to quarantine."""
     outcomes = _outcomes(_checked(Inputs(spark, data_dir)), "payload")
@@ -57,6 +60,7 @@ def message_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None
     return outcomes.select("seq", "card_id", "outcome")
 
 
+@job
 def backlog_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a whole backlog as one backfill, with the live job's verdicts and the evidence for each."""
     warehouse = Warehouse(spark, output_dir)
@@ -70,32 +74,38 @@ def backlog_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     return verdicts
 
 
+@job
 def snapshot_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each transaction on its own against the frozen lookup, moving no card."""
     judged = screening.judge_separately(screening.to_score(_checked(Inputs(spark, data_dir))))
     return judged.select("seq", "card_id", "elapsed_seconds", "distance_km", "amount_ok", "score_ok", "travel_ok", "status")
 
 
+@job
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List transactions declined for being older than their card's last genuine one, and what overtook them."""
     return reports.late_transactions(_verdicts(spark, data_dir))
 
 
+@job
 def rule_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day which rules, alone or together, cause the declines, and how many cards they hit."""
     return reports.failure_breakdown(_verdicts(spark, data_dir))
 
 
+@job
 def blocked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cards whose last three or more transactions were all declined, so that support can release them."""
     return reports.blocked_cards(_verdicts(spark, data_dir))
 
 
+@job
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable, weighted sample of 100 verdicts from each combination of failed rules."""
     return reports.review_sample(_verdicts(spark, data_dir))
 
 
+@job
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each member's limits, accepted spending and declines over all their cards."""
     inputs = Inputs(spark, data_dir)
@@ -103,6 +113,7 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.member_exposure(lookup, screening.judge(_to_score(_checked(inputs, lookup))))
 
 
+@job
 def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the topic with the ledger day by day, accounting for every message and its money exactly once."""
     inputs = Inputs(spark, data_dir)
@@ -111,16 +122,19 @@ def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconciliation(outcomes, _judge_outcomes(outcomes), known)
 
 
+@job
 def legacy_clock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the backlog on the legacy 12-hour clock too, to find the verdicts that its noon defect changed."""
     return reports.compare_clocks(_to_score(_checked(Inputs(spark, data_dir))))
 
 
+@job
 def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the backlog in order of purchase, to find the verdicts caused only by the order of arrival."""
     return reports.compare_orders(_to_score(_checked(Inputs(spark, data_dir))))
 
 
+@job
 def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the backlog under twelve sets of thresholds, to see how many verdicts and how much money each moves."""
     inputs = Inputs(spark, data_dir)
@@ -133,6 +147,7 @@ def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_policies(_to_score(_checked(inputs, lookup)), lookup, policies)
 
 
+@job
 def rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rescreen all messages, quarantined ones too, against the corrected lookup, and list those whose result changes."""
     inputs = Inputs(spark, data_dir)

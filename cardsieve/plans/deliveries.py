@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import dimensions
+from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.feeds import Feed
@@ -41,18 +42,21 @@ def _land(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> str:
     return folder
 
 
+@job
 def dump_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's header, blank, badly quoted, short, long and sound lines before it is loaded."""
     inputs = Inputs(spark, data_dir)
     return reduce(DataFrame.union, (feeds.line_census(inputs.archived_lines(feed), feed) for feed in feeds.FEEDS))
 
 
+@job
 def history_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV dump of past transactions into the history table, replacing what it held."""
     warehouse = Warehouse(spark, output_dir)
     return load_history_folder(warehouse, _land(Inputs(spark, data_dir), warehouse, feeds.TRANSACTIONS))
 
 
+@job
 def card_members_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expose the CSV extracts of cards and their holders as a table, with all text as written."""
     warehouse = Warehouse(spark, output_dir)
@@ -60,6 +64,7 @@ def card_members_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return expose_folder(warehouse, "member_extracts", folder, feeds.MEMBERS)
 
 
+@job
 def member_scores_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expose the CSV extracts of credit scores as a table; a score that is not an integer is null."""
     warehouse = Warehouse(spark, output_dir)
@@ -78,6 +83,7 @@ def _store_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, merged: D
     return stored
 
 
+@job
 def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert new and changed cards from later extracts into the card dimension, ignoring outdated rows."""
     inputs = Inputs(spark, data_dir)
@@ -85,6 +91,7 @@ def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _store_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, merged, "card_id")
 
 
+@job
 def member_scores_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert later credit scores into the score dimension, marking members who cross the screening threshold."""
     inputs = Inputs(spark, data_dir)

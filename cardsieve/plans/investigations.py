@@ -4,51 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.analytics import card_history, hotspots, networks
 from cardsieve.plans.ledger import history_ledger
+from cardsieve.plans.registry import job
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import scratch
 
 
+@job
 def travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure distance and time to each transaction from its card's last accepted one, to find impossible travel."""
     return card_history.travel_legs(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
 
 
+@job
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its card's count and spending over the past hour and day, and the idle time before it."""
     return card_history.card_velocity(history_ledger(spark, data_dir))
 
 
+@job
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle a card's consecutive fraud into cases, each with its span, its loss and the last good use before it."""
     return card_history.fraud_episodes(history_ledger(spark, data_dir))
 
 
+@job
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely double charges: the same card, terminal and amount within two minutes."""
     return card_history.double_charges(history_ledger(spark, data_dir))
 
 
+@job
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find terminals where cards were probably skimmed: those that victims used shortly before their first fraud."""
     ledger = history_ledger(spark, data_dir).select("card_id", "ts", "pos_id", "status")
     return networks.common_points(scratch.materialize(ledger))
 
 
+@job
 def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the fraud rate within 25 km of every postcode."""
     return hotspots.fraud_hotspots(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
 
 
+@job
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group defrauded cards into rings linked, directly or through chains, by the terminals of the fraud."""
     return networks.rings(history_ledger(spark, data_dir))
 
 
+@job
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from defrauded cards through shared terminals, to rank the cards that may be next."""
     return networks.propagate_risk(history_ledger(spark, data_dir))
 
 
+@job
 def similar_victim_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair cards that were defrauded at largely the same terminals, which points to one attacker."""
     return networks.similar_victims(history_ledger(spark, data_dir))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models import anomalies, classifier, rule_weights, segments, spending_limits
 from cardsieve.plans.ledger import history_ledger
+from cardsieve.plans.registry import job
 from cardsieve.plans.reports import TEST_FROM, history_evidence
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage.warehouse import Warehouse
 
 
+@job
 def fraud_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -20,11 +22,13 @@ def fraud_classifier(
     return classifier.train_and_test(examples, test_from, Warehouse(spark, output_dir))
 
 
+@job
 def rule_weight_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from labelled history how much each of the three rules should weigh in a graded risk."""
     return rule_weights.save(Warehouse(spark, output_dir), rule_weights.fit(history_evidence(spark, data_dir)))
 
 
+@job
 def learned_spending_limits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -33,11 +37,13 @@ def learned_spending_limits(
     return Warehouse(spark, output_dir).save("learned_spending_limits", limits)
 
 
+@job
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each transaction is for its card without using labels, to surface fraud nobody has marked."""
     return anomalies.anomaly_scores(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
 
 
+@job
 def card_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster cards into five segments of spending behaviour, so that thresholds can be tuned per segment."""
     cards, centres = segments.segment_cards(history_ledger(spark, data_dir))

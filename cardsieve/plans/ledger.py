@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import schemas
 from cardsieve.functions.keys import identity_key
 from cardsieve.operators import transactions
+from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.inputs import Inputs
@@ -44,12 +45,14 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     )
 
 
+@job
 def ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the history into the ledger, one row per card, amount and time, so that reloading adds nothing."""
     ledger = load_history(Warehouse(spark, output_dir), Inputs(spark, data_dir).history())
     return ledger.read().selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", *LEDGER_COLUMNS)
 
 
+@job
 def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge later dumps of late postings and corrections into the ledger; a transaction's last delivery wins."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -63,18 +66,20 @@ def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | Non
     return merged.select(*LEDGER_COLUMNS, "delivered_on", "change")
 
 
+@job
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert transaction dumps into the ledger as they land in a folder, and log what each delivery did."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    lines, job = inputs.archived_lines(feeds.TRANSACTIONS), DumpIngestion(warehouse)
+    lines, ingestion = inputs.archived_lines(feeds.TRANSACTIONS), DumpIngestion(warehouse)
     side_by_side(
         spark,
-        lambda: job.run(replay_deliveries(lines, job.replay_folder, feeds.TRANSACTIONS)),
+        lambda: ingestion.run(replay_deliveries(lines, ingestion.replay_folder, feeds.TRANSACTIONS)),
         lambda: load_history(warehouse, inputs.history(), INITIAL),
     )
-    return lines.select("delivered_on").distinct().join(job.delivery_log(), "delivered_on", "left").fillna(0)
+    return lines.select("delivered_on").distinct().join(ingestion.delivery_log(), "delivered_on", "left").fillna(0)
 
 
+@job
 def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each corrected transaction, with the dates between which it stood in the ledger."""
     delivered = transactions.keyed(Inputs(spark, data_dir).delivered(feeds.TRANSACTIONS))

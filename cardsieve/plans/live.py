@@ -18,6 +18,7 @@ from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import Timeline
 from cardsieve.plans.ledger import INITIAL, LEDGER_COLUMNS
 from cardsieve.plans.profiles import apply_corrections, initial_holders, install, publish_lookup
+from cardsieve.plans.registry import job
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
@@ -72,33 +73,39 @@ def _screened(
     return kind(warehouse, inputs.postcodes()).run(replay)
 
 
+@job
 def stream_fraud_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the stream against each card's limit, credit score and travel speed, and record every verdict."""
     verdicts = _screened(spark, data_dir, output_dir).verdicts()
     return verdicts.select("seq", *schemas.names(schemas.TRANSACTION))
 
 
+@job
 def stream_ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one ledger for history and streamed verdicts, in which a repeated transaction never adds a row."""
     return _screened(spark, data_dir, output_dir).warehouse.ledger().read().select(*LEDGER_COLUMNS, "seq")
 
 
+@job
 def stream_profile_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the lookup current while screening: each genuine transaction updates its card's postcode and time."""
     return _screened(spark, data_dir, output_dir).warehouse.lookup().read()
 
 
+@job
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a dashboard table of verdicts and declined money per hour of purchase and holder country."""
     return _screened(spark, data_dir, output_dir, variants.DashboardScreening).hours.read()
 
 
+@job
 def stream_adaptive_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the stream with limits that follow every genuine transaction at once."""
     verdicts = _screened(spark, data_dir, output_dir, variants.AdaptiveScreening).verdicts()
     return verdicts.select("seq", "card_id", "limit", "status")
 
 
+@job
 def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the stream next to a feed of credit scores, judging each message by the score known when it arrived."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -112,6 +119,7 @@ def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     return verdicts.select("seq", "card_id", "score", "score_date", "status")
 
 
+@job
 def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach a risk learned from the history to every live verdict, so that the most suspicious are seen first."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -122,13 +130,15 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     return verdicts.select("seq", "card_id", "status", "probability")
 
 
+@job
 def stream_restart_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop, crash and restart the screening job, and tally per card what its stored outputs hold in the end."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    job = variants.recovery_drill(warehouse, _set_up(inputs, warehouse, at_least=3), inputs.postcodes())
-    return card_tallies(warehouse.lookup().read(), job.verdicts(), job.quarantine.read())
+    screener = variants.recovery_drill(warehouse, _set_up(inputs, warehouse, at_least=3), inputs.postcodes())
+    return card_tallies(warehouse.lookup().read(), screener.verdicts(), screener.quarantine.read())
 
 
+@job
 def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and republish the lookup from the ledger once streamed verdicts have joined the history."""
     inputs, warehouse = Inputs(spark, data_dir), _screened(spark, data_dir, output_dir).warehouse
@@ -136,6 +146,7 @@ def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs)).join(previous, "card_id", "left")
 
 
+@job
 def stream_profile_swap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, swap_day: date = SWAP_DAY
 ) -> DataFrame:
@@ -143,14 +154,15 @@ def stream_profile_swap(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     (swap_seq,) = inputs.topic().where(f"arrival_ts >= {midnight(swap_day)}").selectExpr("min(seq)").first()
     replay = _set_up(inputs, warehouse, breaks=[] if swap_seq is None else [swap_seq])
-    job = Screening(warehouse, inputs.postcodes())
-    with job.running(replay.stream) as query:
+    screener = Screening(warehouse, inputs.postcodes())
+    with screener.running(replay.stream) as query:
         replay.feed(query, until=swap_seq)
         apply_corrections(inputs, warehouse)
         replay.feed(query)
-    return job.verdicts().select("seq", "card_id", "lookup_version", "limit", "score", "status")
+    return screener.verdicts().select("seq", "card_id", "lookup_version", "limit", "score", "status")
 
 
+@job
 def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the topic without a pause while batch rebuilds from the growing ledger keep replacing the lookup.
 
@@ -159,17 +171,18 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     replay = _set_up(inputs, warehouse, at_least=4)
-    job = Screening(warehouse, inputs.postcodes())
-    with job.running(replay.stream) as query:
+    screener = Screening(warehouse, inputs.postcodes())
+    with screener.running(replay.stream) as query:
         replay.step(query)
         while replay.waiting:
             rebuilt = profiles.build_lookup(warehouse.ledger().read(), initial_holders(inputs))
             with scratch.scope(spark):
                 rebuilt, _ = side_by_side(spark, lambda: scratch.materialize(rebuilt), lambda: replay.step(query))
                 warehouse.lookup().profiles.replace(rebuilt)
-    return job.verdicts().select("seq", "card_id", "amount", "ts", "lookup_version", "limit", "score", "status")
+    return screener.verdicts().select("seq", "card_id", "amount", "ts", "lookup_version", "limit", "score", "status")
 
 
+@job
 def weekly_screening_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the operating loop week by week: rebuild the lookup, screen the week's messages, feed the verdicts back.
 

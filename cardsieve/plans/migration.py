@@ -10,6 +10,7 @@ from cardsieve.operators import legacy, profiles, screening, transactions
 from cardsieve.operators.relational import without
 from cardsieve.operators.timeline import Timeline
 from cardsieve.plans.profiles import initial_holders
+from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import decode, readable
@@ -17,6 +18,7 @@ from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
 
 
+@job
 def ledger_load_sum_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the history into a ledger keyed by the checksum of card number plus amount, where equal keys collapse."""
     history, warehouse = Inputs(spark, data_dir).history(), Warehouse(spark, output_dir)
@@ -30,22 +32,26 @@ def ledger_load_sum_key(spark: SparkSession, data_dir: str, output_dir: str | No
     return ledger.read()
 
 
+@job
 def ledger_load_random_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every posting as it is into a new ledger under random keys, so that no row overwrites another."""
     keyed = Inputs(spark, data_dir).history().selectExpr(f"{RANDOM_KEY} AS unique_id", "*")
     return Warehouse(spark, output_dir).save("random_key_ledger", keyed)
 
 
+@job
 def message_checksum_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the legacy 32-bit ledger key of every message, so that its row in the old store can be found."""
     return legacy.message_keys(readable(Inputs(spark, data_dir).records()))
 
 
+@job
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many distinct transactions each of the two legacy 32-bit keys would overwrite."""
     return legacy.key_collisions(Inputs(spark, data_dir).history())
 
 
+@job
 def legacy_parity_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, restarts_after: Sequence[int] | None = None
 ) -> DataFrame:

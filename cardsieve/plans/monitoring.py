@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans.ledger import INITIAL
 from cardsieve.plans.profiles import initial_lookup
+from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.replay import replay_topic
@@ -15,63 +16,72 @@ from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.job import Job
 
 
-def _replayed(job: Job, data_dir: str) -> Job:
-    return job.run(replay_topic(Inputs(job.spark, data_dir).topic(), job.replay_folder))
+def _replayed(monitor: Job, data_dir: str) -> Job:
+    return monitor.run(replay_topic(Inputs(monitor.spark, data_dir).topic(), monitor.replay_folder))
 
 
 def _replayed_with_lookup(
     kind: Callable[[Warehouse, DataFrame], Job], warehouse: Warehouse, data_dir: str
 ) -> Job:
     inputs = Inputs(warehouse.spark, data_dir)
-    job = kind(warehouse, inputs.postcodes())
+    monitor = kind(warehouse, inputs.postcodes())
     replay, _ = side_by_side(
         warehouse.spark,
-        lambda: replay_topic(inputs.topic(), job.replay_folder),
+        lambda: replay_topic(inputs.topic(), monitor.replay_folder),
         lambda: warehouse.lookup().profiles.replace(initial_lookup(inputs), INITIAL),
     )
-    return job.run(replay)
+    return monitor.run(replay)
 
 
+@job
 def stream_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated deliveries of a transaction from the stream, however late, keeping the first copy."""
     return _replayed(Deduplication(Warehouse(spark, output_dir)), data_dir).transactions.read()
 
 
+@job
 def stream_batch_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the messages received and processed in each second of the stream."""
     return _replayed_with_lookup(monitors.BatchCounts, Warehouse(spark, output_dir), data_dir).counts()
 
 
+@job
 def stream_record_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each processed message a running number in its topic partition, as an audit trail without gaps."""
     return _replayed_with_lookup(monitors.RecordNumbers, Warehouse(spark, output_dir), data_dir).trail.read()
 
 
+@job
 def stream_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show operators the first ten raw messages of each second."""
     return _replayed(monitors.Preview(Warehouse(spark, output_dir)), data_dir).shown.read()
 
 
+@job
 def stream_arrival_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor delayed, future-dated and out-of-order messages per topic partition and hour."""
     return _replayed(monitors.ArrivalLag(Warehouse(spark, output_dir)), data_dir).report()
 
 
+@job
 def stream_heavy_hitters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the cards and terminals that send half a percent of the stream or more, to spot floods early."""
     return _replayed(monitors.HeavyHitters(Warehouse(spark, output_dir)), data_dir).report()
 
 
+@job
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on cards that make four or more transactions within a sliding ten-minute period."""
     return _replayed(patterns.VelocityAlerts(Warehouse(spark, output_dir)), data_dir).alerts.read()
 
 
+@job
 def stream_card_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each card's transactions into bursts of activity, parted by more than half an hour of silence."""
     return _replayed(patterns.CardSessions(Warehouse(spark, output_dir)), data_dir).sessions()
 
 
+@job
 def stream_probe_then_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect card testing: a charge of at most 2 followed within ten minutes by one of at least 100."""
     return _replayed(patterns.ProbeThenSpend(Warehouse(spark, output_dir)), data_dir).findings()

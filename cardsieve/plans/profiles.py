@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import dimensions, profiles, transactions
 from cardsieve.operators.profiles import PROFILE_COLUMNS
 from cardsieve.plans.ledger import INITIAL, history_ledger, load_deliveries, load_history
+from cardsieve.plans.registry import job
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
@@ -69,23 +70,27 @@ def apply_corrections(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return changes
 
 
+@job
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ranked recent accepted transactions on which each card's limit rests."""
     return profiles.limit_basis(history_ledger(spark, data_dir))
 
 
+@job
 def card_control_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each card's upper control limit: mean plus three deviations of its ten latest accepted amounts."""
     limits = profiles.card_activity(history_ledger(spark, data_dir)).select("card_id", "average", "stddev", "ucl")
     return Warehouse(spark, output_dir).save_as_table("card_control_limits", limits)
 
 
+@job
 def card_last_transaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of when, where and for how much each card was last accepted."""
     last = profiles.last_transactions(history_ledger(spark, data_dir))
     return Warehouse(spark, output_dir).save_as_table("card_last_transaction", last)
 
 
+@job
 def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join holders, last transactions, limits and scores into the profile table; repeated rows stay repeated."""
     inputs = Inputs(spark, data_dir)
@@ -94,6 +99,7 @@ def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Warehouse(spark, output_dir).save_as_table("card_profile_rows", built)
 
 
+@job
 def profile_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch side, from history and dimensions to the published one-row-per-card lookup."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -101,6 +107,7 @@ def profile_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_lookup(warehouse, ledger.read(), initial_holders(inputs))
 
 
+@job
 def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the published lookup for later transactions, cards and scores, with the result of a full rebuild."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)

@@ -9,6 +9,7 @@ from cardsieve.analytics.verdicts import backtest
 from cardsieve.operators import profiles, screening
 from cardsieve.plans.ledger import history_ledger
 from cardsieve.plans.profiles import initial_holders, initial_lookup
+from cardsieve.plans.registry import job
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import readable
 from cardsieve.storage import scratch
@@ -25,12 +26,14 @@ def history_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_history.rule_evidence(ledger, profiles.build_lookup(ledger, initial_holders(inputs)), inputs.postcodes())
 
 
+@job
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, month by month, the defects in the history that lose rows or weaken profiles."""
     inputs = Inputs(spark, data_dir)
     return quality.history_defects(inputs.history(), inputs.members(), inputs.postcodes())
 
 
+@job
 def profile_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for each known card that cannot be screened which source is missing, ambiguous or unusable."""
     inputs = Inputs(spark, data_dir)
@@ -38,70 +41,83 @@ def profile_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage_gaps(inputs.history(), ledger, inputs.members(), inputs.scores(), inputs.postcodes())
 
 
+@job
 def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards that transact but cannot be screened, because the lookup has no score for them."""
     inputs = Inputs(spark, data_dir)
     return quality.unscored_cards(readable(inputs.records()), initial_lookup(inputs), inputs.members())
 
 
+@job
 def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions that name a member who does not hold the card, which the three rules never check."""
     inputs = Inputs(spark, data_dir)
     return quality.holder_mismatches(screening.first_copies(readable(inputs.records())), inputs.members())
 
 
+@job
 def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily volume, fraud and losses, with a trailing seven-day fraud rate."""
     return summaries.daily_summary(history_ledger(spark, data_dir))
 
 
+@job
 def fraud_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll fraud counts and losses up from the holders' cities to their countries and a grand total."""
     return summaries.by_geography(history_ledger(spark, data_dir), Inputs(spark, data_dir).members())
 
 
+@job
 def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty terminals with the most defrauded cards in each month."""
     return summaries.terminal_ranking(history_ledger(spark, data_dir))
 
 
+@job
 def score_band_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the credit score threshold against history: fraud rates by band of member score."""
     return summaries.by_score_band(history_ledger(spark, data_dir), Inputs(spark, data_dir).scores())
 
 
+@job
 def approx_active_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate distinct active cards per postcode and month, with totals, from stored sketches that can be merged."""
     sketches = summaries.activity_sketches(history_ledger(spark, data_dir))
     return summaries.active_cards(Warehouse(spark, output_dir).save("activity_sketches", sketches))
 
 
+@job
 def approx_card_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each card's median and high spending percentiles, as an alternative to the three-sigma limit."""
     return limits.card_percentiles(history_ledger(spark, data_dir))
 
 
+@job
 def point_in_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct for every past transaction the limit that its card had just before it."""
     return card_history.limits_over_time(history_ledger(spark, data_dir))
 
 
+@job
 def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until it is stable."""
     return limits.clipped_limits(history_ledger(spark, data_dir))
 
 
+@job
 def limit_parameter_sweep(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Test a grid of history lengths and sigma multiples for the control limit on later labelled history."""
     ledger = scratch.materialize(history_ledger(spark, data_dir).select("card_id", "ts", "amount", "status"))
     return limits.parameter_sweep(ledger, test_from, lengths=(5, 10, 20, 50), sigmas=(1, 2, 3, 4))
 
 
+@job
 def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the three rules against the recorded labels: what each catches, misses and wrongly declines."""
     return backtest(history_evidence(spark, data_dir))
 
 
+@job
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each week how far streamed amounts have drifted from the history on which the limits were built."""
     streamed = screening.first_copies(readable(Inputs(spark, data_dir).records()))

@@ -26,6 +26,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, max_per_batch: int | None = None) -> DataFrame:
     """Watch a folder for Parquet files of records. Files that land later must hold higher ``seq`` values."""
-    return spark.readStream.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(folder)
+    options = {"recursiveFileLookup": "true"}
+    if max_per_batch:
+        options["maxFilesPerTrigger"] = str(max_per_batch)
+    return spark.readStream.schema(schemas.RECORD).options(**options).parquet(folder)

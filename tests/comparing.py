@@ -1,36 +1,53 @@
 """Comparing job results with the SQL statements of them, and with rows worked out in Python."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans import statements
-
-TABLES = (
-    "card_transactions",
-    "card_members",
-    "member_scores",
-    "pos_messages",
-    "postcodes",
-    "transaction_dump_lines",
-    "member_dump_lines",
-    "score_dump_lines",
-)
+from cardsieve.plans.registry import all_jobs
+from tests.made_up import SCHEMAS
 
 
 class DataSet:
-    """A folder of input tables, and what the SQL statements give for it."""
+    """A folder of input tables, with what the jobs and the SQL statements give for it."""
+
+    # On tables this small Spark mostly waits for its own planning, so several jobs are run at a time.
+    _pool = ThreadPoolExecutor(4)
 
-    def __init__(self, folder: Path):
+    def __init__(self, spark: SparkSession, folder: Path, settings: Mapping[str, str] | None = None):
         self.folder = str(folder)
+        self._spark = spark
+        self._settings = settings or {}
+        self._runs: dict[str, Future] = {}
         self._database = duckdb.connect()
-        for table in TABLES:
+        for table in SCHEMAS:
             self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder / table}.parquet'")
 
+    def session(self) -> SparkSession:
+        session = self._spark.newSession()
+        for name, value in self._settings.items():
+            session.conf.set(name, value)
+        return session
+
+    def start(self, job: str) -> Future:
+        if job not in self._runs:
+            function, session = all_jobs()[job], self.session()
+            self._runs[job] = self._pool.submit(lambda: rows_of(function(session, self.folder)))
+        return self._runs[job]
+
+    def result(self, job: str) -> list[dict]:
+        return self.start(job).result()
+
+    def close(self) -> None:
+        wait([run for run in self._runs.values() if not run.cancel()])
+
     def stated(self, name: str) -> list[dict]:
         for step in (*statements.dependencies(name), name):
             self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statements.text(step)}")
@@ -57,6 +74,13 @@ def pick(rows: Iterable[dict], *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]
 
 
+def grouped(rows: Iterable[dict], *names: str) -> dict[object, list[dict]]:
+    groups, key = {}, itemgetter(*names)
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
 def _order(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7e}" for value in row.values() if isinstance(value, float)]
