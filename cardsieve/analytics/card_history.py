@@ -23,7 +23,8 @@ def card_timeline(ledger: DataFrame, *details: str) -> Timeline:
 
 def _with_origin(history: Timeline) -> Timeline:
     accepted = f"if({IS_ACCEPTED}, struct(second, postcode), NULL)"
-    return history.select("*", f"last({accepted}, true) {history.window('second', 'amount', frame=BEFORE_ROW)} AS origin")
+    earlier = history.window("second", "amount", frame=BEFORE_ROW)
+    return history.select("*", f"last({accepted}) IGNORE NULLS {earlier} AS origin")
 
 
 def _with_trip(rows: DataFrame, postcodes: DataFrame, policy: Policy) -> DataFrame:
@@ -50,7 +51,7 @@ def _with_limit(history: Timeline, policy: Policy) -> Timeline:
     return (
         history.select("*", f"if({IS_ACCEPTED}, {counted}, {apart}) AS ordinal")
         .select("*", f"if({IS_ACCEPTED}, struct(count(*) {latest} AS size, {ucl} AS ucl), NULL) AS afterwards")
-        .select("*", f"last(afterwards, true) {history.window('second', frame=BEFORE_POSITION)} AS basis")
+        .select("*", f"last(afterwards) IGNORE NULLS {history.window('second', frame=BEFORE_POSITION)} AS basis")
         .select("*", "coalesce(basis.size, 0) AS basis_rows", "basis.ucl AS ucl")
         .select("*", f"{rules.spending_limit('ucl')} AS limit")
     )
@@ -98,7 +99,8 @@ def card_velocity(ledger: DataFrame) -> DataFrame:
         counts.append(f"count_{label}")
         spends.append(f"{' + '.join(classes)} AS spend_{label}")
     measured = card_timeline(ledger).trailing_sums(**sums).running(BEFORE_POSITION, previous=("max", "second"))
-    return measured.result().selectExpr("card_id", "ts", "amount", *counts, *spends, "second - previous AS idle_seconds")
+    idle = "second - previous AS idle_seconds"
+    return measured.result().selectExpr("card_id", "ts", "amount", *counts, *spends, idle)
 
 
 def fraud_episodes(ledger: DataFrame, gap_seconds: int = DAY) -> DataFrame:

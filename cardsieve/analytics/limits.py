@@ -46,7 +46,8 @@ def parameter_sweep(ledger: DataFrame, test_from: date, lengths: Sequence[int],
         "genuine_declined": f"{IS_GENUINE} AND amount >= tried",
         "genuine_passed": f"{IS_GENUINE} AND amount < tried",
     }
-    cells = literal_rows(ledger.sparkSession, "cell int, n int, k int", ((cell, *pair) for cell, pair in enumerate(grid)))
+    numbered = [(cell, n, k) for cell, (n, k) in enumerate(grid)]
+    cells = literal_rows(ledger.sparkSession, "cell int, n int, k int", numbered)
     counts = (
         attach(tests, limits, "card_id", how="inner")
         .selectExpr("amount", "status", "posexplode(limits) AS (cell, tried)")

@@ -1,5 +1,8 @@
 """Fraud in the graph of cards and the terminals at which they were used."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from cardsieve.functions import exprs
@@ -8,7 +11,7 @@ from cardsieve.functions.rules import IS_ACCEPTED, IS_FRAUD
 from cardsieve.functions.times import DAY
 from cardsieve.operators.components import least_connected
 from cardsieve.operators.relational import attach
-from cardsieve.operators.timeline import UP_TO_ROW, Timeline
+from cardsieve.operators.timeline import UP_TO_ROW, Timeline, slice_rows
 from cardsieve.storage import scratch
 
 _IS_FRAUD_AT_TERMINAL = f"{IS_FRAUD} AND pos_id IS NOT NULL"
@@ -61,6 +64,7 @@ def propagate_risk(ledger: DataFrame, round_trips: int = 10, damping: float = 0.
 
     Cards and terminals only pass value to each other. The cards' values after an even number of steps therefore
     depend only on the terminals' after an odd number, and each step has to update just one of the two sides.
+    The edges are partitioned once for each direction, so that a step shuffles only the values.
     """
     uses = ledger.groupBy("card_id", "pos_id").agg(*exprs(f"count_if({IS_FRAUD}) > 0 AS has_fraud"))
     uses = scratch.materialize(uses)
@@ -69,15 +73,32 @@ def propagate_risk(ledger: DataFrame, round_trips: int = 10, damping: float = 0.
     edges = attach(attach(uses.where("pos_id IS NOT NULL"), cards, "card_id"), terminals, "pos_id")
     edges = scratch.materialize(edges.drop("has_fraud"))
 
-    kept = double(damping)
-    risks = cards.where("terminals > 0").selectExpr("card_id", "is_source", "double(is_source) AS risk")
-    for _ in range(round_trips):
-        at_terminals = attach(edges, risks.drop("is_source"), "card_id").groupBy("pos_id")
-        at_terminals = at_terminals.agg(*exprs(f"{kept} * sum(risk / terminals) AS risk"))
-        at_cards = attach(edges, at_terminals, "pos_id").groupBy("card_id", "is_source")
-        risks = at_cards.agg(*exprs(f"{kept} * sum(risk / cards) + (1 - {kept}) * double(is_source) AS risk"))
-        risks = scratch.materialize(risks)
-    return risks
+    passed_on = f"{double(damping)} * sum(share)"
+    risks = cards.where("terminals > 0").selectExpr("*", "double(is_source) AS risk")
+    with _sharing(edges, "card_id", "terminals") as from_cards, _sharing(edges, "pos_id", "cards") as from_terminals:
+        for _ in range(round_trips):
+            at_terminals = from_cards(risks).groupBy("pos_id", "cards").agg(*exprs(f"{passed_on} AS risk"))
+            at_cards = from_terminals(at_terminals).groupBy(cards.columns)
+            risks = at_cards.agg(*exprs(f"{passed_on} + {double(1 - damping)} * double(is_source) AS risk"))
+            risks = scratch.materialize(risks)
+    return risks.drop("terminals")
+
+
+@contextmanager
+def _sharing(edges: DataFrame, node: str, degree: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives every edge an equal ``share`` of its node's ``risk``. Nodes are salted by their degree."""
+    last_salt = f"{degree} DIV {slice_rows(edges.sparkSession, edges.count())}"
+    salted = edges.selectExpr("*", f"pmod(xxhash64(card_id, pos_id), 1 + {last_salt}) AS salt")
+    salted = salted.repartition(node, "salt").sortWithinPartitions(node, "salt").persist()
+
+    def share_out(risks: DataFrame) -> DataFrame:
+        shares = risks.selectExpr(node, f"risk / {degree} AS share", f"explode(sequence(0L, {last_salt})) AS salt")
+        return salted.join(shares.hint("merge"), [node, "salt"])
+
+    try:
+        yield share_out
+    finally:
+        salted.unpersist()
 
 
 def similar_victims(ledger: DataFrame, min_terminals: int = 3) -> DataFrame:

@@ -56,8 +56,8 @@ def coverage_gaps(
     reason = """CASE WHEN listed IS NULL THEN 'not_listed'
                      WHEN transactions = 0 THEN 'no_history'
                      WHEN transaction_date IS NULL THEN 'no_accepted_history'
-                     WHEN variants IS NULL THEN 'no_score_row'
-                     WHEN variants > 1 THEN 'ambiguous'
+                     WHEN member_id IS NULL THEN 'no_score_row'
+                     WHEN is_ambiguous THEN 'ambiguous'
                      WHEN score IS NULL THEN 'null_score'
                      WHEN `limit` IS NULL OR postcode IS NULL THEN 'bad_profile'
                      WHEN lat IS NULL THEN 'unlocated' END AS reason"""
@@ -80,5 +80,28 @@ def holder_mismatches(transactions: DataFrame, members: DataFrame) -> DataFrame:
     known = holdings.selectExpr("member_id", "true AS is_known").distinct()
     strangers = attach(transactions.where("member_id IS NOT NULL"), holdings, "card_id", "member_id", how="left_anti")
     return attach(attach(strangers, least_holder, "card_id", how="inner"), known, "member_id").selectExpr(
-        "seq", "card_id", "amount", "member_id AS claimed_member_id", "holder_id", "is_known IS NOT NULL AS claimed_is_known"
+        "seq",
+        "card_id",
+        "amount",
+        "member_id AS claimed_member_id",
+        "holder_id",
+        "is_known IS NOT NULL AS claimed_is_known",
+    )
+
+
+def faulty_terminals(decoded: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Terminals that sent defective messages, with a count per defect. A message can have several."""
+    defects = {
+        "bad_numbers": "error = 'bad_number'",
+        "bad_times": "ts IS NULL",
+        "missing_fields": "member_id IS NULL OR postcode IS NULL",
+        "unknown_postcodes": "postcode IS NOT NULL AND lat IS NULL",
+        "future_dated": "ts > arrival_ts",
+    }
+    counts = {"messages": "true", "defective": " OR ".join(defects.values()), **defects}
+    return (
+        locate(decoded.where("pos_id IS NOT NULL"), postcodes)
+        .groupBy("pos_id")
+        .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in counts.items())))
+        .where("defective > 0")
     )

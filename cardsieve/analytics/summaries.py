@@ -6,7 +6,7 @@ from cardsieve.functions import exprs
 from cardsieve.functions.rules import IS_FRAUD
 from cardsieve.functions.times import utc_date, utc_month
 from cardsieve.operators.dimensions import home_places, lowest_scores
-from cardsieve.operators.relational import attach, top_per
+from cardsieve.operators.relational import top_per
 
 _FRAUD_TRANSACTIONS = f"count_if({IS_FRAUD}) AS fraud_transactions"
 _FRAUD_AMOUNT = f"sum(if({IS_FRAUD}, amount, 0)) AS fraud_amount"

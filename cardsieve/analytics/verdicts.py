@@ -8,7 +8,7 @@ from cardsieve.functions import exprs, rules
 from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
 from cardsieve.functions.times import twelve_hour_clock, utc_date
 from cardsieve.operators.recurrence import fold
-from cardsieve.operators.relational import attach, literal_rows, top_per
+from cardsieve.operators.relational import literal_rows, top_per
 from cardsieve.operators.screening import IS_SCORED, judge, trips
 from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
@@ -113,11 +113,11 @@ def card_tallies(lookup: DataFrame, verdicts: DataFrame, quarantine: DataFrame)
 def reconciliation(outcomes: DataFrame, verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per day of arrival, the messages and money that were stored, were in the ledger already, or were set aside."""
     compared = verdicts.join(ledger.selectExpr(*IDENTITY, "true AS is_known"), list(IDENTITY), "left")
-    stored = compared.selectExpr("arrival_ts", "amount", "if(is_known, 'already_in_ledger', 'stored_' || lower(status))")
+    disposition = "if(is_known, 'already_in_ledger', 'stored_' || lower(status)) AS disposition"
     return (
         outcomes.where(f"NOT {IS_SCORED}")
         .selectExpr("arrival_ts", "amount", "outcome AS disposition")
-        .union(stored)
+        .union(compared.selectExpr("arrival_ts", "amount", disposition))
         .groupBy(*exprs(f"{utc_date('arrival_ts')} AS arrival_date"), "disposition")
         .agg(*exprs("count(*) AS messages", "sum(amount) AS total_amount"))
     )
@@ -141,19 +141,16 @@ def compare_policies(
     """
     names = {policy: f"under_{index}" for index, policy in enumerate(dict.fromkeys([*policies, baseline]))}
     limits = {sigmas: f"limit_{index}" for index, sigmas in enumerate({policy.sigmas for policy in names})}
-    card_limits = activity.selectExpr(
-        "card_id",
-        *(f"{rules.spending_limit(rules.control_limit('average', 'stddev', k))} AS {name}" for k, name in limits.items()),
-    )
+    ucls = {name: rules.control_limit("average", "stddev", sigmas) for sigmas, name in limits.items()}
+    cards = activity.selectExpr("card_id", *(f"{rules.spending_limit(ucl)} AS {name}" for name, ucl in ucls.items()))
     followed = fold(
-        messages.transform(lambda rows: attach(rows, card_limits, "card_id")),
+        messages.attach(cards, "card_id"),
         [trips(name, policy, limit=limits[policy.sigmas]) for policy, name in names.items()],
     )
-    accepted = ", ".join(f"{names[policy]}.is_genuine" for policy in policies)
+    under_each = f"posexplode(array({', '.join(f'{names[policy]}.is_genuine' for policy in policies)}))"
+    under_baseline = f"{names[baseline]}.is_genuine"
     totals = (
-        followed.selectExpr(
-            "amount", f"{names[baseline]}.is_genuine AS was_genuine", f"posexplode(array({accepted})) AS (policy, is_genuine)"
-        )
+        followed.selectExpr("amount", f"{under_baseline} AS was_genuine", f"{under_each} AS (policy, is_genuine)")
         .groupBy("policy")
         .agg(
             *exprs(
@@ -194,3 +191,19 @@ def compare_orders(messages: Timeline, policy: Policy = DEFAULT_POLICY) -> DataF
     on_arrival = judge(messages, policy).selectExpr("seq", "card_id", "ts", "amount", "status AS arrival_status")
     on_purchase = judge(by_purchase, policy).selectExpr("seq", "status AS event_status")
     return on_arrival.join(on_purchase, "seq").where("arrival_status <> event_status")
+
+
+def compare_future_guard(messages: Timeline, tolerated_seconds: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The verdicts that would change if a purchase dated too long after its own arrival were always declined."""
+    is_future_dated = f"unix_seconds(ts) - unix_seconds(arrival_ts) > {tolerated_seconds}"
+    walks = [trips("plain", policy), trips("guarded", policy, limit=f"if({is_future_dated}, NULL, `limit`)")]
+    changed = fold(messages, walks).where("plain.is_genuine <> guarded.is_genuine")
+    return changed.selectExpr(
+        "seq",
+        "card_id",
+        "ts",
+        "amount",
+        f"{is_future_dated} AS is_future_dated",
+        f"{rules.verdict('plain.is_genuine')} AS status",
+        f"{rules.verdict('guarded.is_genuine')} AS guarded_status",
+    )

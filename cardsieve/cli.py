@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans import live
 from cardsieve.plans.registry import all_jobs
@@ -15,13 +15,35 @@ from cardsieve.session import build_session
 from cardsieve.sources import feeds, topic
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage.warehouse import Warehouse
+from cardsieve.streaming import monitors, patterns
+from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.ingestion import DumpIngestion
 
+_WATCHERS = {
+    watcher.name: watcher
+    for watcher in (
+        Deduplication,
+        monitors.ArrivalLag,
+        monitors.HeavyHitters,
+        monitors.Preview,
+        patterns.CardSessions,
+        patterns.ProbeThenSpend,
+        patterns.VelocityAlerts,
+    )
+}
+
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(f"cardsieve {arguments.command}", dict(pair.split("=", 1) for pair in arguments.conf))
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.result:
+        result.write.parquet(arguments.result)
+    else:
+        result.show(truncate=40)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -30,22 +52,34 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = _session(arguments), all_jobs()[arguments.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data, **({"output_dir": arguments.warehouse} if stores_tables else {}))
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show(truncate=40)
+    _deliver(job(spark, arguments.data, **({"output_dir": arguments.warehouse} if stores_tables else {})), arguments)
+
+
+def _topic(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.kafka:
+        return topic.read_kafka(spark, *arguments.kafka, max_per_batch=arguments.max_per_batch)
+    return topic.read_folder(spark, arguments.folder, max_per_batch=arguments.max_per_batch)
 
 
 def _screen(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    if arguments.kafka:
-        stream = topic.read_kafka(spark, *arguments.kafka, max_per_batch=arguments.max_per_batch)
-    else:
-        stream = topic.read_folder(spark, arguments.folder, max_per_batch=arguments.max_per_batch)
     policy = Policy(**{field.name: getattr(arguments, field.name) for field in fields(Policy)})
     warehouse = Warehouse(spark, arguments.warehouse)
-    live.screen(Inputs(spark, arguments.data), warehouse, stream, arguments.refresh_seconds, policy)
+    live.screen(Inputs(spark, arguments.data), warehouse, _topic(spark, arguments), arguments.refresh_seconds, policy)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    watcher = _WATCHERS[arguments.watcher](Warehouse(spark, arguments.warehouse))
+    watcher.start(_topic(spark, arguments), arguments.interval).awaitTermination()
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.ledger().read().createOrReplaceTempView("ledger")
+    warehouse.lookup().read().createOrReplaceTempView("lookup")
+    _deliver(spark.sql(arguments.query), arguments)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -55,35 +89,43 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    data, warehouse, source, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data.add_argument("--data", required=True, help="folder of input tables")
+    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables and stream checkpoints")
+    one_source = source.add_mutually_exclusive_group(required=True)
+    one_source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
+    one_source.add_argument("--folder", help="folder in which Parquet files of records land")
+    source.add_argument("--max-per-batch", type=int, help="most Kafka records, or files, in one micro-batch")
+    result.add_argument("--result", help="new folder to write the result to, instead of showing its first rows")
+
     parser = argparse.ArgumentParser(prog="cardsieve", description="Card-payment fraud screening on Spark.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(action=_list)
+    def command(action: Callable, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__.lstrip("_"), help=purpose, parents=options)
+        added.set_defaults(action=action)
+        return added
+
+    command(_list, "list the jobs")
 
-    run = commands.add_parser("run", help="run one job to its end")
+    run = command(_run, "run one job to its end", data, result)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--warehouse", help="folder for the tables that the job stores; scratch space by default")
-    run.add_argument("--result", help="new folder to write the result to, instead of showing its first rows")
-    run.set_defaults(action=_run)
-
-    screen = commands.add_parser("screen", help="screen a live topic until stopped")
-    screen.add_argument("--data", required=True, help="folder of input tables")
-    screen.add_argument("--warehouse", required=True, help="folder for the ledger, lookup and checkpoint")
-    source = screen.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
-    source.add_argument("--folder", help="folder in which Parquet files of records land")
-    screen.add_argument("--max-per-batch", type=int, help="most Kafka records, or files, in one micro-batch")
+
+    screen = command(_screen, "screen a live topic until stopped", data, warehouse, source)
     screen.add_argument("--refresh-seconds", type=float, help="pause between rebuilds of the lookup")
     for field in fields(Policy):
         screen.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
-    screen.set_defaults(action=_screen)
 
-    ingest = commands.add_parser("ingest", help="upsert CSV dumps into the ledger as they land, until stopped")
+    watch = command(_watch, "run a monitor or pattern detector on a live topic until stopped", warehouse, source)
+    watch.add_argument("watcher", choices=_WATCHERS)
+    watch.add_argument("--interval", default="1 minute", help="time between micro-batches")
+
+    ingest = command(_ingest, "upsert CSV dumps into the ledger as they land, until stopped", warehouse)
     ingest.add_argument("--folder", required=True, help="landing folder, with a delivered_on=DATE folder per delivery")
-    ingest.add_argument("--warehouse", required=True, help="folder for the ledger and checkpoint")
-    ingest.set_defaults(action=_ingest)
+
+    command(_sql, "query the views 'ledger' and 'lookup'", warehouse, result).add_argument("query")
     return parser
 
 

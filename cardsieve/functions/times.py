@@ -9,8 +9,9 @@ _LENIENT_TIME = r"^ *(\d{1,4})-(\d{1,4})-(\d{1,4}) +(\d{1,4}):(\d{1,4}):(\d{1,4}
 
 def parse_time(text: str) -> str:
     """The timestamp of text that is exactly ``dd-MM-yyyy HH:mm:ss`` and a real date, else null."""
-    parsed = f"try_to_timestamp({text} || 'Z', 'dd-MM-yyyy HH:mm:ssX')"
-    return f"if({text} RLIKE r'{_STRICT_TIME}', {parsed}, NULL)"
+    # Casting the parts in ISO order takes a fraction of the time that parsing with a pattern does.
+    iso = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), substr({text}, 1, 2), substr({text}, 11), 'Z')"
+    return f"if({text} RLIKE r'{_STRICT_TIME}', try_cast({iso} AS TIMESTAMP_LTZ), NULL)"
 
 
 def floor_seconds(ts: str, width: int) -> str:

@@ -44,8 +44,8 @@ def anomaly_scores(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
         f"int(least(floor(coalesce({signal}, 0) * {_BINS_PER_UNIT}), {_BINS - 1})) AS {name}"
         for name, signal in _SIGNALS.items()
     )
-    binned = attach(attach(rows, habits, "card_id"), terminals, "pos_id").selectExpr(*_OUTPUT, *bins, "int(hour) AS hour")
-    binned = scratch.materialize(binned)
+    compared = attach(attach(rows, habits, "card_id"), terminals, "pos_id")
+    binned = scratch.materialize(compared.selectExpr(*_OUTPUT, *bins, "int(hour) AS hour"))
     surprises = (
         f"array({', '.join(map(double, surprise))})[{name}]" for name, surprise in _learn_surprises(binned).items()
     )

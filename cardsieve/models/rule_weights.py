@@ -27,7 +27,8 @@ def fit(evidence: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     terms = _terms(policy)
     usable = evidence.where("`limit` IS NOT NULL AND distance_km IS NOT NULL AND score IS NOT NULL")
     columns = (f"double({rules.IS_FRAUD}) AS label", *(f"{value} AS {term}_term" for term, value in terms.items()))
-    examples, (count, frauds) = scratch.materialize_measured(usable.selectExpr(*columns), "count(*)", "count_if(label = 1)")
+    examples = scratch.materialize(usable.selectExpr(*columns))
+    count, frauds = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     weights = logistic.fit(examples, examples.columns[1:], frauds / count) if 0 < frauds < count else []
     rows = [(term, weight, count) for term, weight in zip(["intercept", *terms], weights)]
     return literal_rows(evidence.sparkSession, _SCHEMA, rows)

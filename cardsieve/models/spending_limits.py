@@ -51,8 +51,9 @@ def learn_limits(ledger: DataFrame, before: date, coverage: float = 0.95) -> Dat
 
     mean, deviation = predict("(n - 1)", "(levels - level)", "(squares - level * level)")
     residual = f"coalesce((level - {mean}) / {deviation}, double('-inf'))"
-    calibration = attach(training, cards, "card_id").selectExpr(f"greatest(approx_percentile({residual}, {coverage}D), 0)")
+    quantile = f"greatest(approx_percentile({residual}, {double(coverage)}), 0)"
+    (deviations,) = attach(training, cards, "card_id").selectExpr(quantile).first()
     mean, deviation = predict("n", "levels", "squares")
-    level = f"{mean} + {double(calibration.first()[0])} * {deviation}"
+    level = f"{mean} + {double(deviations)} * {deviation}"
     # A limit is a strict bound, so it is nudged above the amount of a card that always spends the same.
     return cards.selectExpr("card_id", "training_rows", f"expm1(least({level}, 700)) + {_MIN_LIMIT}D AS learned_limit")

@@ -16,7 +16,11 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
-    """For edges between ``high`` and a lesser ``low``: each ``node`` but the least of a component, with that ``root``."""
+    """Each ``node`` with its ``root``, the least node of its component. Roots themselves get no row.
+
+    Args:
+        edges: pairs of a node ``high`` and a node ``low`` that is not greater.
+    """
     edges = scratch.materialize(edges.where("high <> low").distinct())
     while True:
         # Large star: each edge moves from its lesser end to that node's least neighbour.

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions import exprs, keys, once
@@ -97,9 +96,7 @@ def replay_stores(
         verdicts = scratch.materialize(_screen_everything(read, lookup, postcodes))
         stream_key = keys.checksum(keys.content_text("card_id", "amount", "ts"))
         writes = writes.union(screening.as_ledger_rows(verdicts).selectExpr(stream_key, *_COLUMNS, str(run), "seq"))
-        moves = screening.last_positions(verdicts).toDF("card_id", "moved_to", "moved_at")
-        moved = {"postcode": F.coalesce("moved_to", "postcode"), "transaction_date": F.coalesce("moved_at", "transaction_date")}
-        lookup = lookup.join(moves, "card_id", "left").withColumns(moved).select(lookup.columns)
+        lookup = profiles.move_profiles(lookup, screening.last_positions(verdicts), even_backward=True)
     return first_per(writes, ["unique_id"], "run DESC, seq DESC"), lookup
 
 
@@ -115,7 +112,9 @@ def _screen_everything(messages: DataFrame, lookup: DataFrame, postcodes: DataFr
 def reconcile(legacy_ledger: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per card, amount and time text in either ledger, with both statuses and how they compare."""
     transaction = ["card_id", "amount", "transaction_dt"]
-    old = legacy_ledger.selectExpr(*transaction, "unique_id AS legacy_id", "run AS legacy_run", "status AS legacy_status")
+    old = legacy_ledger.selectExpr(
+        *transaction, "unique_id AS legacy_id", "run AS legacy_run", "status AS legacy_status"
+    )
     new = ledger.selectExpr(*transaction, "status", "true AS is_current")
     return old.join(new, transaction, "full").selectExpr(
         "* EXCEPT (is_current)",

@@ -68,28 +68,33 @@ def all_profiles(activity: DataFrame, members: DataFrame, scores: DataFrame) ->
 
 
 def card_holders(members: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per card with a scored holder: how many different ``variants`` it has, and the least of them.
+    """One row per card with a scored holder: the least of its variants, and whether it ``is_ambiguous``.
 
-    Variants are counted rather than listed, so many rows of one card and many scores of its member never multiply.
+    Only the least and the greatest variant are compared, so a card's rows and its member's scores never multiply.
     """
-    member_scores = scores.distinct().groupBy("member_id").agg(*exprs("count(*) AS scores", "min(score) AS score"))
-    rows = attach(members.where("card_id IS NOT NULL").distinct(), member_scores, "member_id", how="inner")
-    least = f"min(struct({', '.join(_HOLDER_COLUMNS)}, score)) AS holder"
-    holders = rows.groupBy("card_id").agg(*exprs("sum(scores) AS variants", least))
-    return holders.select("card_id", "variants", "holder.*")
+    member_scores = scores.groupBy("member_id").agg(
+        *exprs("min(score) AS score", "count(score) BETWEEN 1 AND count(*) - 1 OR min(score) < max(score) AS varies")
+    )
+    variant = f"struct({', '.join(_HOLDER_COLUMNS)}, score)"
+    return (
+        attach(members.where("card_id IS NOT NULL"), member_scores, "member_id", how="inner")
+        .groupBy("card_id")
+        .agg(*exprs(f"min({variant}) AS holder", f"max({variant}) AS other", "count_if(varies) > 0 AS score_varies"))
+        .selectExpr("card_id", "holder.*", "holder < other OR score_varies AS is_ambiguous")
+    )
 
 
 def candidate_profiles(activity: DataFrame, holders: DataFrame) -> DataFrame:
-    """One profile per card, with the count of its ``variants``. A card with several is ambiguous."""
+    """One profile for each card that has any, ambiguous or not."""
     return holders.join(activity, "card_id")
 
 
 def publishable(candidates: DataFrame) -> DataFrame:
-    return candidates.where("variants = 1")
+    return candidates.where("NOT is_ambiguous")
 
 
 def withheld(candidates: DataFrame) -> DataFrame:
-    return candidates.where("variants > 1").select("card_id", "variants")
+    return candidates.where("is_ambiguous").select("card_id")
 
 
 def build_lookup(ledger: DataFrame, holders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -125,10 +130,11 @@ def compare_lookups(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def move_profiles(profiles: DataFrame, positions: DataFrame) -> DataFrame:
+def move_profiles(profiles: DataFrame, positions: DataFrame, even_backward: bool = False) -> DataFrame:
     """Put each card at its screened position, unless its profile knows of a strictly later transaction."""
     moves = positions.selectExpr("card_id", "postcode AS moved_to", "transaction_date AS moved_at")
-    has_moved = f"{parse_time('moved_at')} >= {parse_time('transaction_date')} AS has_moved"
+    is_forward = f"{parse_time('moved_at')} >= {parse_time('transaction_date')}"
+    has_moved = f"{'moved_at IS NOT NULL' if even_backward else is_forward} AS has_moved"
     moved = {
         "postcode": F.expr("if(has_moved, moved_to, postcode)"),
         "transaction_date": F.expr("if(has_moved, moved_at, transaction_date)"),

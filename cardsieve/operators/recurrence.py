@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(cardsieve)
 # One recurrence over one slice of one key: (recurrence name, key, slice number).
 _Stretch = tuple[str, str, int]
 _TRIAL_SCHEMA = "name string, key string, slice bigint, entry string, exit string"
+_STEPS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,12 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], then: Sequence[s
         for each in recurrences
     ]
 
+    # The task count is fixed here because Spark would merge partitions by bytes, which understates Python's work.
+    most_tasks = int(timeline.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, 1 + timeline.total * len(recurrences) // _STEPS_PER_TASK)
+
     def in_order(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        ordered = rows.repartition(_tasks(rows), key, SLICE).sortWithinPartitions(
-            key, SLICE, timeline.position, *then
-        )
+        ordered = rows.repartition(tasks, key, SLICE).sortWithinPartitions(key, SLICE, timeline.position, *then)
         return ordered.selectExpr(*kept, SLICE, *(f"{sql} AS {name}" for sql, name in columns.items()))
 
     entries = _settle(in_order(timeline.rows.where(IS_BUSY), [key]), key, walks) if timeline.cuts else {}
@@ -85,11 +88,6 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], then: Sequence[s
     return in_order(timeline.rows, kept.names).mapInArrow(walk, StructType([*kept, *added]))
 
 
-def _tasks(rows: DataFrame) -> int:
-    """A fixed task count: Spark would merge partitions by their bytes, which understates Python's work."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _settle(busy: DataFrame, key: str, walks: Sequence[Recurrence]) -> dict[_Stretch, str]:
     """The true entry state, as JSON, of every slice of the busy keys."""
     exits: dict[tuple[str, str], dict[int, dict[str, str]]] = defaultdict(lambda: defaultdict(dict))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import exprs
+from cardsieve.operators.relational import attach
 from cardsieve.storage import scratch
 
 SLICE = "_slice"
@@ -54,17 +55,24 @@ def count_up_to(bounds: Sequence[str], value: str) -> str:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within each key by a numeric ``position`` column. Keys and positions must not be null."""
+    """Rows ordered within each key by a numeric ``position`` column. Keys and positions must not be null.
+
+    Attributes:
+        total: how many rows there were when the cuts were chosen.
+        cuts: where slices begin, as sorted pairs of a key's hash and a position; at most ``total`` divided by
+            ``slice_rows``.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     position: str
+    total: int
     cuts: tuple[tuple[int, int | float], ...] = ()
 
     @classmethod
     def of(cls, stored: DataFrame, keys: Sequence[str], position: str) -> "Timeline":
         """Find the busy keys from a sample and cut them. The rows are scanned again, so pass stored ones."""
-        timeline = cls(stored, tuple(keys), position)
+        timeline = cls(stored, tuple(keys), position, stored.count())
         timeline = replace(timeline, cuts=timeline._sample_cuts())
         return timeline.select("*", f"{timeline._slice_at(position)} AS {SLICE}")
 
@@ -85,6 +93,9 @@ class Timeline:
         """Filter the rows or add columns to them, keeping the cuts."""
         return replace(self, rows=change(self.rows))
 
+    def attach(self, dimension: DataFrame, *keys: str) -> "Timeline":
+        return replace(self, rows=attach(self.rows, dimension, *keys))
+
     def select(self, *expressions: str) -> "Timeline":
         return replace(self, rows=self.rows.selectExpr(*expressions))
 
@@ -184,9 +195,8 @@ class Timeline:
         return f"xxhash64({self._key_list})"
 
     def _sample_cuts(self) -> tuple[tuple[int, int | float], ...]:
-        total = self.rows.count()
-        size = slice_rows(self.rows.sparkSession, total)
-        if total <= size:
+        size = slice_rows(self.rows.sparkSession, self.total)
+        if self.total <= size:
             return ()
         every = min(size, _SAMPLES_PER_SLICE)
         sample = self.rows.selectExpr(f"{self._owner} AS owner", f"{self.position} AS at").sample(every / size, 1)

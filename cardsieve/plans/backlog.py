@@ -29,8 +29,8 @@ def _checked(inputs: Inputs, lookup: DataFrame | None = None) -> DataFrame:
     return screening.check_messages(decode(inputs.records()), lookup, inputs.postcodes())
 
 
-def _to_score(checked: DataFrame) -> Timeline:
-    return Timeline.store(screening.to_score(checked).select(*_EVIDENCE), ["card_id"], "seq")
+def _to_score(checked: DataFrame, *kept: str) -> Timeline:
+    return Timeline.store(screening.to_score(checked).select(*_EVIDENCE, *kept), ["card_id"], "seq")
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def backlog_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
 def snapshot_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each transaction on its own against the frozen lookup, moving no card."""
     judged = screening.judge_separately(screening.to_score(_checked(Inputs(spark, data_dir))))
-    return judged.select("seq", "card_id", "elapsed_seconds", "distance_km", "amount_ok", "score_ok", "travel_ok", "status")
+    evidence = ("elapsed_seconds", "distance_km", "amount_ok", "score_ok", "travel_ok")
+    return judged.select("seq", "card_id", *evidence, "status")
 
 
 @job
@@ -134,6 +135,12 @@ def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_orders(_to_score(_checked(Inputs(spark, data_dir))))
 
 
+@job
+def future_date_guard_replay(spark: SparkSession, data_dir: str, tolerated_seconds: int = 300) -> DataFrame:
+    """List the verdicts that would change if future-dated purchases, which block their card, were always declined."""
+    return reports.compare_future_guard(_to_score(_checked(Inputs(spark, data_dir)), "arrival_ts"), tolerated_seconds)
+
+
 @job
 def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the backlog under twelve sets of thresholds, to see how many verdicts and how much money each moves."""
@@ -149,7 +156,7 @@ def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rescreen all messages, quarantined ones too, against the corrected lookup, and list those whose result changes."""
+    """Rescreen all messages, quarantined ones too, against the corrected lookup, and list the changed results."""
     inputs = Inputs(spark, data_dir)
     ledger, deliveries, decoded = side_by_side(
         spark,

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve import schemas
 from cardsieve.operators import dimensions
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
@@ -29,7 +30,8 @@ def load_history_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 def expose_folder(warehouse: Warehouse, name: str, folder: str, feed: Feed) -> DataFrame:
     """Declare a typed catalog view over a folder of headerless CSV files. Nothing is copied."""
     spark = warehouse.spark
-    lines_table = warehouse.declare(f"{name}_lines", "line_text string", "text OPTIONS (recursiveFileLookup true)", folder)
+    all_text_files = "text OPTIONS (recursiveFileLookup true)"
+    lines_table = warehouse.declare(f"{name}_lines", "line_text string", all_text_files, folder)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.database}.{name} AS {feeds.view_text(lines_table, feed)}")
     warehouse.quarantine(name, feeds.rejects(feeds.read_lines(spark.read, folder, feed)))
     return spark.table(f"{warehouse.database}.{name}")
@@ -72,15 +74,17 @@ def member_scores_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return expose_folder(warehouse, "score_extracts", folder, feeds.SCORES)
 
 
-def _store_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, merged: DataFrame, *required: str) -> DataFrame:
+def _upsert_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, merged: DataFrame, *required: str) -> DataFrame:
+    """Upsert merged rows by the feed's first column, and quarantine lines that are broken or lack a required value."""
+    dimension = warehouse.keyed_table(f"dimensions/{feed.name}", schemas.of(merged), feed.columns[0])
     reason = " ".join(f"WHEN {column} IS NULL THEN 'no_{column}'" for column in required)
     refused = inputs.delivered(feed).selectExpr("*", f"CASE {reason} END AS reason").where("reason IS NOT NULL")
-    stored, _ = side_by_side(
+    side_by_side(
         warehouse.spark,
-        lambda: warehouse.save(f"merged_{feed.name}", merged),
-        lambda: warehouse.quarantine(f"merged_{feed.name}", feeds.rejects(inputs.data_lines(feed), refused)),
+        lambda: dimension.upsert(merged),
+        lambda: warehouse.quarantine(f"delivered_{feed.name}", feeds.rejects(inputs.data_lines(feed), refused)),
     )
-    return stored
+    return dimension.read()
 
 
 @job
@@ -88,7 +92,7 @@ def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Upsert new and changed cards from later extracts into the card dimension, ignoring outdated rows."""
     inputs = Inputs(spark, data_dir)
     merged = dimensions.merge_members(inputs.members(), inputs.delivered(feeds.MEMBERS))
-    return _store_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, merged, "card_id")
+    return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, merged, "card_id")
 
 
 @job
@@ -96,4 +100,4 @@ def member_scores_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     """Upsert later credit scores into the score dimension, marking members who cross the screening threshold."""
     inputs = Inputs(spark, data_dir)
     merged = dimensions.merge_scores(inputs.scores(), inputs.delivered(feeds.SCORES))
-    return _store_dimension(inputs, Warehouse(spark, output_dir), feeds.SCORES, merged, "member_id", "score")
+    return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.SCORES, merged, "member_id", "score")

@@ -17,8 +17,8 @@ def fraud_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn a fraud probability from labelled history, as a challenger to the rules, and test it on later months."""
-    inputs = Inputs(spark, data_dir)
-    examples = classifier.examples(history_ledger(spark, data_dir), inputs.members(), inputs.scores(), inputs.postcodes())
+    inputs, ledger = Inputs(spark, data_dir), history_ledger(spark, data_dir)
+    examples = classifier.examples(ledger, inputs.members(), inputs.scores(), inputs.postcodes())
     return classifier.train_and_test(examples, test_from, Warehouse(spark, output_dir))
 
 

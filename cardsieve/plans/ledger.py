@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
-from cardsieve.functions.keys import identity_key
 from cardsieve.operators import transactions
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
@@ -49,7 +48,7 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
 def ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the history into the ledger, one row per card, amount and time, so that reloading adds nothing."""
     ledger = load_history(Warehouse(spark, output_dir), Inputs(spark, data_dir).history())
-    return ledger.read().selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", *LEDGER_COLUMNS)
+    return ledger.read().select("unique_id", *LEDGER_COLUMNS)
 
 
 @job
@@ -76,7 +75,8 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: ingestion.run(replay_deliveries(lines, ingestion.replay_folder, feeds.TRANSACTIONS)),
         lambda: load_history(warehouse, inputs.history(), INITIAL),
     )
-    return lines.select("delivered_on").distinct().join(ingestion.delivery_log(), "delivered_on", "left").fillna(0)
+    days = lines.select("delivered_on").distinct()
+    return warehouse.save("delivery_log", days.join(ingestion.delivery_log(), "delivered_on", "left").fillna(0))
 
 
 @job

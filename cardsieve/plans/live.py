@@ -14,7 +14,6 @@ from cardsieve.analytics.verdicts import card_tallies
 from cardsieve.functions.times import midnight, utc_week
 from cardsieve.models import rule_weights
 from cardsieve.operators import profiles, screening
-from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import Timeline
 from cardsieve.plans.ledger import INITIAL, LEDGER_COLUMNS
 from cardsieve.plans.profiles import apply_corrections, initial_holders, install, publish_lookup
@@ -48,7 +47,7 @@ def screen(
         stream: from ``topic.read_kafka`` or ``topic.read_folder``.
         refresh_seconds: the pause between rebuilds of the lookup from the ledger; screening goes on during them.
     """
-    if not warehouse.lookup().profiles.version:
+    if not warehouse.lookup().is_published:
         install(inputs, warehouse, policy)
     with Screening(warehouse, inputs.postcodes(), policy).running(stream, LIVE_INTERVAL) as query:
         while refresh_seconds and not query.awaitTermination(refresh_seconds):
@@ -143,7 +142,8 @@ def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rebuild and republish the lookup from the ledger once streamed verdicts have joined the history."""
     inputs, warehouse = Inputs(spark, data_dir), _screened(spark, data_dir, output_dir).warehouse
     previous = warehouse.lookup().profiles.written_by(INITIAL).selectExpr("card_id", "`limit` AS previous_limit")
-    return publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs)).join(previous, "card_id", "left")
+    rebuilt = publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs))
+    return rebuilt.join(previous, "card_id", "left")
 
 
 @job
@@ -200,7 +200,7 @@ def weekly_screening_cycle(spark: SparkSession, data_dir: str, output_dir: str |
         label = f"week-{week}"
         if not results.has(label):
             cards = screening.card_terms(publish_lookup(warehouse, ledger.read(), holders, label), postcodes)
-            of_week = messages.where(f"week_start = DATE '{week}'").transform(lambda rows: attach(rows, cards, "card_id"))
+            of_week = messages.where(f"week_start = DATE '{week}'").attach(cards, "card_id")
             results.append(screening.judge(of_week), label)
         ledger.screened.append(screening.as_ledger_rows(results.written_by(label)), label)
     return results.read().select("seq", "card_id", "week_start", "limit", "status")

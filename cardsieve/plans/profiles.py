@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve import schemas
 from cardsieve.operators import dimensions, profiles, transactions
 from cardsieve.operators.profiles import PROFILE_COLUMNS
 from cardsieve.plans.ledger import INITIAL, history_ledger, load_deliveries, load_history
 from cardsieve.plans.registry import job
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.session import side_by_side
-from cardsieve.sources import feeds
+from cardsieve.sources import feeds, text_tables
 from cardsieve.sources.inputs import Inputs
+from cardsieve.storage import files
 from cardsieve.storage.warehouse import Warehouse
 
 
@@ -70,6 +72,12 @@ def apply_corrections(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return changes
 
 
+def _current_ledger(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's ledger, corrections and verdicts included; before its first load, what that load would store."""
+    ledger = warehouse.ledger()
+    return ledger.read() if ledger.is_loaded else history_ledger(warehouse.spark, data_dir)
+
+
 @job
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ranked recent accepted transactions on which each card's limit rests."""
@@ -79,24 +87,26 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def card_control_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each card's upper control limit: mean plus three deviations of its ten latest accepted amounts."""
-    limits = profiles.card_activity(history_ledger(spark, data_dir)).select("card_id", "average", "stddev", "ucl")
-    return Warehouse(spark, output_dir).save_as_table("card_control_limits", limits)
+    warehouse = Warehouse(spark, output_dir)
+    limits = profiles.card_activity(_current_ledger(warehouse, data_dir)).select("card_id", "average", "stddev", "ucl")
+    return warehouse.save_as_table("card_control_limits", limits)
 
 
 @job
 def card_last_transaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of when, where and for how much each card was last accepted."""
-    last = profiles.last_transactions(history_ledger(spark, data_dir))
-    return Warehouse(spark, output_dir).save_as_table("card_last_transaction", last)
+    warehouse = Warehouse(spark, output_dir)
+    last = profiles.last_transactions(_current_ledger(warehouse, data_dir))
+    return warehouse.save_as_table("card_last_transaction", last)
 
 
 @job
 def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join holders, last transactions, limits and scores into the profile table; repeated rows stay repeated."""
-    inputs = Inputs(spark, data_dir)
-    activity = profiles.card_activity(history_ledger(spark, data_dir))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    activity = profiles.card_activity(_current_ledger(warehouse, data_dir))
     built = profiles.all_profiles(activity, inputs.members(), inputs.scores())
-    return Warehouse(spark, output_dir).save_as_table("card_profile_rows", built)
+    return warehouse.save_as_table("card_profile_rows", built)
 
 
 @job
@@ -115,3 +125,14 @@ def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir:
     changes = apply_corrections(inputs, warehouse).select("card_id", "change")
     current = warehouse.lookup().profiles.read().join(changes, "card_id", "left")
     return current.selectExpr(*PROFILE_COLUMNS, "coalesce(change, 'unchanged') AS change")
+
+
+@job
+def lookup_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the lookup as a Hive-style text table, for consumers that cannot read Parquet, and read it back."""
+    warehouse = Warehouse(spark, output_dir)
+    lookup = warehouse.lookup()
+    current = lookup.read() if lookup.is_published else initial_lookup(Inputs(spark, data_dir))
+    folder = files.unused_name(warehouse.path("exports/lookup"))
+    text_tables.write(current, folder)
+    return text_tables.read(spark, folder, schemas.PROFILE)

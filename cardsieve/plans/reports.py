@@ -11,7 +11,7 @@ from cardsieve.plans.ledger import history_ledger
 from cardsieve.plans.profiles import initial_holders, initial_lookup
 from cardsieve.plans.registry import job
 from cardsieve.sources.inputs import Inputs
-from cardsieve.sources.messages import readable
+from cardsieve.sources.messages import decode, readable
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
 
@@ -23,7 +23,8 @@ def history_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history, with what each rule would have seen at the time."""
     inputs = Inputs(spark, data_dir)
     ledger = scratch.materialize(history_ledger(spark, data_dir).drop("member_id", "pos_id"))
-    return card_history.rule_evidence(ledger, profiles.build_lookup(ledger, initial_holders(inputs)), inputs.postcodes())
+    lookup = profiles.build_lookup(ledger, initial_holders(inputs))
+    return card_history.rule_evidence(ledger, lookup, inputs.postcodes())
 
 
 @job
@@ -55,6 +56,13 @@ def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.holder_mismatches(screening.first_copies(readable(inputs.records())), inputs.members())
 
 
+@job
+def faulty_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the unreadable, incomplete and future-dated messages of each terminal, so that it can be repaired."""
+    inputs = Inputs(spark, data_dir)
+    return quality.faulty_terminals(decode(inputs.records()), inputs.postcodes())
+
+
 @job
 def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily volume, fraud and losses, with a trailing seven-day fraud rate."""
@@ -100,7 +108,7 @@ def point_in_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until it is stable."""
+    """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until none is."""
     return limits.clipped_limits(history_ledger(spark, data_dir))
 
 

@@ -1,5 +1,6 @@
 WITH ranked AS (SELECT amount, count(*) OVER (ORDER BY amount) AS reached, count(*) OVER () AS total FROM ledger),
-cuts AS (SELECT min(amount) AS cut FROM ranked JOIN range(1, 10) t(tenth) ON reached * 10 >= total * tenth GROUP BY tenth),
+cuts AS (SELECT min(amount) AS cut FROM ranked JOIN range(1, 10) t(tenth) ON reached * 10 >= total * tenth
+    GROUP BY tenth),
 history AS (SELECT (SELECT count(*) FROM cuts WHERE cut < amount) AS band FROM ledger),
 streamed AS (
     SELECT date_trunc('week', arrived)::DATE AS week_start, (SELECT count(*) FROM cuts WHERE cut < amount) AS band

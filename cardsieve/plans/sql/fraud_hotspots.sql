@@ -3,6 +3,7 @@ WITH areas AS MATERIALIZED (
     WHERE ${great_circle_km} <= 25
 )
 SELECT centre AS postcode, count(DISTINCT areas.postcode) AS area_postcodes, count(ts) AS transactions,
-    count(*) FILTER (status = 'FRAUD') AS fraud_transactions, count(DISTINCT card_id) FILTER (status = 'FRAUD') AS fraud_cards,
+    count(*) FILTER (status = 'FRAUD') AS fraud_transactions,
+    count(DISTINCT card_id) FILTER (status = 'FRAUD') AS fraud_cards,
     fraud_transactions / nullif(transactions, 0) AS fraud_rate
 FROM areas LEFT JOIN ledger USING (postcode) GROUP BY centre

@@ -1,5 +1,6 @@
 -- The verdicts of the messages in table "queue", which has the columns of scored_messages.
-WITH RECURSIVE numbered AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY lane ORDER BY turn, seq) AS n FROM queue),
+WITH RECURSIVE
+numbered AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY lane ORDER BY turn, seq) AS n FROM queue),
 walk AS (
     SELECT DISTINCT lane, 0::BIGINT AS n, NULL::VARCHAR AS at_postcode, NULL::TIMESTAMP AS at_ts,
         NULL::BIGINT AS elapsed_seconds, NULL::DOUBLE AS distance_km, false AS moves

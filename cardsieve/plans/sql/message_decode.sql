@@ -1,4 +1,5 @@
--- DuckDB's JSON parser is laxer than the job's: it allows NaN and trailing commas, and a repeated name's first value wins.
+-- DuckDB's JSON parser is laxer than the job's: it allows NaN and trailing commas,
+-- and a repeated name's first value wins.
 WITH objects AS (
     SELECT seq, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS object
     FROM pos_messages
@@ -9,7 +10,8 @@ WITH objects AS (
     FROM objects
 ), time_texts AS (SELECT transaction_dt AS text FROM texts)
 SELECT seq, card_id, member_id,
-    CASE WHEN regexp_full_match(number, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(number AS DOUBLE))
+    CASE WHEN regexp_full_match(number, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(try_cast(number AS DOUBLE))
          THEN try_cast(number AS DOUBLE) END AS amount,
     postcode, pos_id, transaction_dt, ts,
     CASE WHEN object IS NULL THEN 'bad_json'

@@ -1,5 +1,6 @@
 WITH policies AS (
-    SELECT * FROM (VALUES (3), (4)) s(sigmas), (VALUES (200), (300)) f(score_floor), (VALUES (2), (4), (8)) p(seconds_per_km)
+    SELECT * FROM (VALUES (3), (4)) s(sigmas), (VALUES (200), (300)) f(score_floor),
+        (VALUES (2), (4), (8)) p(seconds_per_km)
 ), queue AS (
     SELECT m.* REPLACE (
             concat_ws('/', card_id, sigmas, score_floor, p.seconds_per_km) AS lane, p.seconds_per_km AS seconds_per_km,

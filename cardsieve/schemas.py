@@ -1,5 +1,7 @@
 """Declared schemas of the inputs and the shared tables. Nothing is inferred from data."""
 
+from pyspark.sql import DataFrame
+
 TRANSACTION = (
     "card_id string, member_id string, amount double, postcode string, pos_id bigint, "
     "transaction_dt string, status string"
@@ -36,3 +38,7 @@ def fields(schema: str) -> dict[str, str]:
 
 def names(schema: str) -> list[str]:
     return list(fields(schema))
+
+
+def of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

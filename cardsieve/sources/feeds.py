@@ -70,6 +70,11 @@ def parse(lines: DataFrame, feed: Feed) -> DataFrame:
     return split.selectExpr(*lines.columns, *_typed_fields(feed))
 
 
+def insist_on_quoting(lines: DataFrame) -> DataFrame:
+    """Fail on a badly quoted line, for readers that have no quarantine to put it in."""
+    return lines.where(f"if({_IS_WELL_QUOTED}, true, raise_error('badly quoted line in ' || file_name))")
+
+
 def view_text(lines_table: str, feed: Feed) -> str:
     """``parse`` as the text of a view over a catalog table of lines."""
     split = f"SELECT {_SPLIT} AS _fields FROM {lines_table} WHERE {_IS_SOUND}"

@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import schemas
 from cardsieve.sources import feeds
 from cardsieve.sources.feeds import Feed
+from cardsieve.storage import files
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+
+    The history and the two dimensions may instead be ``<table>.csv`` in the format of their feed.
+    """
 
     spark: SparkSession
     folder: str
 
     def history(self) -> DataFrame:
-        return spread(self._read("card_transactions", schemas.TRANSACTION), "transaction_dt", "amount")
+        return spread(self._read_feed("card_transactions", feeds.TRANSACTIONS), "transaction_dt", "amount")
 
     def members(self) -> DataFrame:
-        return self._read("card_members", schemas.MEMBER)
+        return self._read_feed("card_members", feeds.MEMBERS)
 
     def scores(self) -> DataFrame:
-        return self._read("member_scores", schemas.SCORE)
+        return self._read_feed("member_scores", feeds.SCORES)
 
     def postcodes(self) -> DataFrame:
         return self._read("postcodes", schemas.POSTCODE)
@@ -45,6 +49,12 @@ class Inputs:
     def delivered(self, feed: Feed) -> DataFrame:
         return feeds.parse(self.data_lines(feed), feed)
 
+    def _read_feed(self, table: str, feed: Feed) -> DataFrame:
+        if files.find(self.spark, self.folder, f"{table}.parquet"):
+            return self._read(table, feed.schema)
+        lines = feeds.read_lines(self.spark.read, f"{self.folder}/{table}.csv", feed)
+        return feeds.parse(feeds.insist_on_quoting(lines), feed).select(feed.columns)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 

@@ -8,15 +8,19 @@ from cardsieve.functions.times import parse_time
 
 FIELDS = ("card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt")
 
-# Every field is read as text, so that a bare 16-digit card number keeps all its digits.
-_OBJECTS = f"array<struct<{', '.join(f'{field}: string' for field in FIELDS)}>>"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
 # Spark's JSON parser ignores whatever follows the first value. The payload is therefore parsed inside an array
 # that ends with a marker holding its hash: it is exactly one value if the marker comes out as the second item.
 _MARK = "string(xxhash64(payload))"
-_PARSED = f"""from_json('[' || payload || ',{{"card_id":' || {_MARK} || '}}]', '{_OBJECTS}', {_STRICT_JSON})"""
-_ONLY_OBJECT = f"if(array_size(_items) = 2 AND get(_items, 1).card_id = {_MARK}, get(_items, 0), NULL)"
+_WRAPPED = f"""concat('{{"items":[', payload, ',{{"card_id":', {_MARK}, '}}]}}')"""
+
+# Every field is read as text, so that a bare 16-digit card number keeps all its digits. The parser skips over
+# some syntax errors, and only says so in the corrupt-record field.
+_SHAPE = f"items array<struct<{', '.join(f'{field}: string' for field in FIELDS)}>>, corrupt string"
+_OPTIONS = """map('allowSingleQuotes', 'false',
+                  'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'corrupt')"""
+_PARSED = f"from_json({_WRAPPED}, '{_SHAPE}', {_OPTIONS})"
+_IS_ONE_VALUE = f"_json.corrupt IS NULL AND array_size(_json.items) = 2 AND get(_json.items, 1).card_id = {_MARK}"
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def decode(records: DataFrame) -> DataFrame:
                      WHEN amount IS NULL OR {parse_integer("card_id")} IS NULL THEN 'bad_number'
                      WHEN ts IS NULL THEN 'bad_time' END"""
     return (
-        records.selectExpr("*", f"{once(_PARSED)} AS _items")
-        .selectExpr(*records.columns, f"{_ONLY_OBJECT} AS _object")
+        records.selectExpr("*", f"{once(_PARSED)} AS _json")
+        .selectExpr(*records.columns, f"if({_IS_ONE_VALUE}, get(_json.items, 0), NULL) AS _object")
         .selectExpr("*", f"inline_outer(array(struct({typed})))")
         .selectExpr(*records.columns, *values, f"{once(error)} AS error")
     )

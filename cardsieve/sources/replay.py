@@ -75,7 +75,7 @@ def replay_topic(records: DataFrame, folder: str, at_least: int = 1, breaks: Seq
         quantiles = records.selectExpr(f"approx_percentile(seq, array({shares}), {100 * count})").first()[0]
         starts = [f"{start}L" for start in sorted({_LOWEST_SEQ, *(quantiles or [])[1:], *breaks})]
         start = f"element_at(array({', '.join(starts)}), {count_up_to(starts, 'seq')}) AS from_seq"
-        files.writer(spread(records, "seq").selectExpr("*", start)).partitionBy("from_seq").parquet(location)
+        files.write_parquet(spread(records, "seq").selectExpr("*", start), location, "from_seq")
 
     return Replay(spark, folder, stage, lambda watched: topic.read_folder(spark, watched), order=int)
 

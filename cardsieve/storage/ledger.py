@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.functions.keys import identity_key
 from cardsieve.operators.relational import first_per, without
 from cardsieve.operators.transactions import apply_deliveries
 from cardsieve.schemas import IDENTITY
@@ -22,11 +23,14 @@ class Ledger:
         self.deliveries = Table(spark, f"{location}/deliveries", f"{schemas.LEDGER}, delivered_on date")
         self.screened = Table(spark, f"{location}/screened", f"{schemas.LEDGER}, seq bigint")
 
+    @property
+    def is_loaded(self) -> bool:
+        return self.history.version > 0
+
     def read(self) -> DataFrame:
-        """The current rows, with the ``delivered_on`` or the message ``seq`` that put each one there."""
+        """The current rows with their ``unique_id``, and the ``delivered_on`` or message ``seq`` that each came by."""
         history, deliveries = self.history.read(), self.deliveries.read()
         posted_keys = history.select(*IDENTITY).union(deliveries.select(*IDENTITY))
         first_verdicts = first_per(self.screened.read_versioned(), IDENTITY, "_version, seq").drop("_version")
-        return apply_deliveries(history, deliveries).unionByName(
-            without(first_verdicts, posted_keys, IDENTITY), allowMissingColumns=True
-        )
+        rows = apply_deliveries(history, deliveries).unionByName(without(first_verdicts, posted_keys, IDENTITY), True)
+        return rows.selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", "*")

@@ -17,6 +17,10 @@ class Lookup:
         self.profiles = KeyedTable(spark, f"{location}/profiles", schemas.PROFILE, ["card_id"])
         self.positions = KeyedTable(spark, f"{location}/positions", schemas.POSITION, ["card_id"])
 
+    @property
+    def is_published(self) -> bool:
+        return self.profiles.version > 0
+
     def read(self) -> DataFrame:
         """The published profiles, each at its card's last accepted place and time."""
         return move_profiles(self.profiles.read(), self.positions.read())

@@ -89,7 +89,7 @@ class Table:
             return next(part for part in self._parts if part.label == label)
         version = self.version + 1
         location = f"{self.location}/{version:08d}_{kind}_{label}_{uuid4().hex[:12]}"
-        files.writer(rows.selectExpr(*self._columns, *extra_columns, f"{version}L AS _version")).parquet(location)
+        files.write_parquet(rows.selectExpr(*self._columns, *extra_columns, f"{version}L AS _version"), location)
         self._parts.append(Part(version, kind == "full", label, location))
         return self._parts[-1]
 

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve import schemas
 from cardsieve.storage import files, scratch
 from cardsieve.storage.ledger import Ledger
 from cardsieve.storage.lookup import Lookup
@@ -14,10 +15,6 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
-
-
 class Warehouse:
     """Opens tables by name.
 
@@ -49,13 +46,13 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents with ``rows`` and read them back."""
-        table = self.table(name, _schema_of(rows))
+        table = self.table(name, schemas.of(rows))
         table.replace(rows)
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Keep rejected input. A labelled write adds to earlier ones; a rerun without a label replaces them."""
-        table = self.table(f"quarantine/{name}", _schema_of(rows))
+        table = self.table(f"quarantine/{name}", schemas.of(rows))
         (table.append if label else table.replace)(rows, label)
 
     def declare(self, name: str, schema: str, using: str, location: str) -> str:
@@ -68,6 +65,6 @@ class Warehouse:
 
     def save_as_table(self, name: str, rows: DataFrame) -> DataFrame:
         """``save``, for a table that SQL users query: its catalog entry switches to the new rows in one step."""
-        schema = _schema_of(rows)
+        schema = schemas.of(rows)
         part = self.table(name, schema).replace(rows)
         return self.spark.table(self.declare(name, schema, "parquet", part.location))

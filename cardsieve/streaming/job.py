@@ -60,7 +60,9 @@ class StreamJob(ABC):
             .trigger(processingTime=interval)
             .foreachBatch(self._run_batch)
         )
-        with session.defaults(self.spark, _STATE_STORE):
+        # Every state partition is opened and committed in every batch, so their default number follows the cores.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session.defaults(self.spark, _STATE_STORE | partitions):
             return writer.start()
 
     @contextmanager
@@ -86,6 +88,11 @@ class StreamJob(ABC):
             self.process(scratch.materialize(rows, self.spark), f"{query_id[:13]}-{batch_id}")
 
 
+def for_cards_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of a batch's cards. A small batch then filters a large table in place, without a shuffle."""
+    return stored.join(batch.select("card_id").distinct(), "card_id", "left_semi")
+
+
 def within_span_of(stored: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
     """The stored rows between a batch's first and last ``ts``, so that Parquet statistics can skip the rest."""
     first, last = batch.selectExpr(f"min(unix_micros({ts}))", f"max(unix_micros({ts}))").first()

@@ -17,7 +17,7 @@ from cardsieve.session import side_by_side
 from cardsieve.sources.messages import decode, readable
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
-from cardsieve.streaming.job import StreamJob, within_span_of
+from cardsieve.streaming.job import StreamJob, for_cards_of, within_span_of
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ class _CheckingMonitor(StreamJob):
         return decode(stream).drop("payload")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        checked = screening.check_messages(rows, self.warehouse.lookup().profiles.read(), self._postcodes)
+        profiles = for_cards_of(self.warehouse.lookup().profiles.read(), rows)
+        checked = screening.check_messages(rows, profiles, self._postcodes)
         is_processed = "rejection IS NULL OR rejection = 'unknown_card' AS is_processed"
         return checked.selectExpr("seq", "topic_partition", _BATCH_START, is_processed)
 
@@ -64,6 +65,7 @@ class RecordNumbers(_CheckingMonitor):
     """Numbers the processed messages without gaps, within their partition and within its second."""
 
     name = "record_numbers"
+    _SECOND = ("topic_partition", "batch_start")
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame):
         super().__init__(warehouse, postcodes)
@@ -71,29 +73,23 @@ class RecordNumbers(_CheckingMonitor):
             "record_numbers",
             "seq bigint, topic_partition int, batch_start timestamp, running_number bigint, number_in_batch bigint",
         )
-        self._counters = warehouse.table("record_counters", "topic_partition int, numbered bigint")
+        self._counters = warehouse.keyed_table(
+            "record_counters", "topic_partition int, batch_start timestamp, numbered bigint", *self._SECOND
+        )
 
     def process(self, rows: DataFrame, label: str) -> None:
-        second = ["topic_partition", "batch_start"]
         processed = scratch.materialize(self._checked(rows).where("is_processed").drop("is_processed"))
-        in_partition, in_second = (
-            Timeline.of(processed, keys, "seq").running(UP_TO_ROW, **{place: ("sum", "1")}).result()
-            for keys, place in ((second[:1], "partition_place"), (second, "second_place"))
-        )
         counters = self._counters.read(before=label)
-        begun = within_span_of(self.trail.read(before=label), processed, "batch_start")
-        begun = begun.groupBy(*second).agg(*exprs("max(number_in_batch) AS begun"))
-        places = in_partition.join(in_second.select("seq", "second_place"), "seq")
-        numbered = attach(attach(places, counters, "topic_partition"), begun, *second).selectExpr(
-            "*",
-            "coalesce(numbered, 0) + partition_place AS running_number",
-            "coalesce(begun, 0) + second_place AS number_in_batch",
-        )
-        counted = counters.union(processed.selectExpr("topic_partition", "1L"))
-        counted = counted.groupBy("topic_partition").agg(*exprs("sum(numbered) AS numbered"))
-        side_by_side(
-            self.spark, lambda: self.trail.append(numbered, label), lambda: self._counters.replace(counted, label)
-        )
+
+        def numbers(name: str, *keys: str) -> DataFrame:
+            placed = Timeline.of(processed, keys, "seq").running(UP_TO_ROW, place=("sum", "1")).result()
+            given_out = counters.groupBy(*keys).agg(*exprs("sum(numbered) AS numbered"))
+            return attach(placed, given_out, *keys).selectExpr("*", f"coalesce(numbered, 0) + place AS {name}")
+
+        in_partition = numbers("running_number", "topic_partition").select("seq", "running_number")
+        self.trail.append(numbers("number_in_batch", *self._SECOND).join(in_partition, "seq"), label)
+        counted = self.trail.written_by(label).groupBy(*self._SECOND).agg(*exprs("max(number_in_batch) AS numbered"))
+        self._counters.upsert(counted, label)
 
 
 class Preview(StreamJob):
@@ -141,7 +137,7 @@ class ArrivalLag(StreamJob):
         )
 
     def process(self, rows: DataFrame, label: str) -> None:
-        clocks = self._clocks.read(before=label)
+        clocks = for_cards_of(self._clocks.read(before=label), rows)
         compared = Timeline.of(rows, ["card_id"], "seq").running(BEFORE_ROW, latest_so_far=("max", "ts")).result()
         tallies = (
             attach(compared, clocks, "card_id")

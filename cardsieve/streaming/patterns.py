@@ -63,10 +63,11 @@ class VelocityAlerts(TransactionJob):
         self._recall.add(rows, label)
         touched = self._in_periods(rows).select(self.alerts.key).distinct()
         nearby = self._in_periods(self._recall.around(rows, (-1, 0, 1)))
+        measures = ("count(*) AS transactions", "sum(amount) AS total_amount", "count(DISTINCT pos_id) AS terminals")
         periods = (
             attach(nearby, touched, *self.alerts.key, how="left_semi")
             .groupBy(self.alerts.key)
-            .agg(*exprs("count(*) AS transactions", "sum(amount) AS total_amount", "count(DISTINCT pos_id) AS terminals"))
+            .agg(*exprs(*measures))
         )
         self.alerts.upsert(periods.where(f"transactions >= {self._threshold}"), label)
 
@@ -145,7 +146,8 @@ class CardSessions(TransactionJob):
         reach = arrived.groupBy("card_id").agg(
             *exprs(f"min(opened) - {self._gap} AS since", f"max(closed) + {self._gap} AS until")
         )
-        reopened = attach(self._visits.read(), reach, "card_id", how="inner").where("closed >= since AND opened <= until")
+        of_same_cards = attach(self._visits.read(), reach, "card_id", how="inner")
+        reopened = of_same_cards.where("closed >= since AND opened <= until")
         pieces = reopened.selectExpr(*arrived.columns, "true AS is_stored").unionByName(arrived, True)
         united = scratch.materialize(
             Timeline.store(pieces, ["card_id"], "opened")

@@ -22,7 +22,7 @@ from cardsieve.sources.messages import decode
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.deduplication import new_transactions
-from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.job import StreamJob, for_cards_of
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +84,8 @@ class Screening(StreamJob):
         profiles = self.warehouse.lookup().profiles
         if not profiles.version:
             raise ValueError(f"no lookup has been published in {self.warehouse.location}")
-        positions = self._positions.read() if self._positions.version else None
-        cards = screening.card_terms(profiles.read(), self.postcodes, positions)
+        positions = for_cards_of(self._positions.read(), rows) if self._positions.version else None
+        cards = screening.card_terms(for_cards_of(profiles.read(), rows), self.postcodes, positions)
         checked = screening.check(rows.where("NOT is_marker"), cards)
         firsts = rows.where("is_marker").select("seq")
         if profiles.version > 1:

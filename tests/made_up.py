@@ -29,8 +29,10 @@ _TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+HEADER = ",".join(schemas.names(schemas.TRANSACTION))
 JULY = datetime(2024, 7, 1, tzinfo=UTC)
 BUSY_CARD = "9000000000000000"
+_CITIES = ["Ëast", 'We"st, Up', " North\\ ", "", None]
 _BAD_TIMES = [None, "", "31-02-2024 10:00:00", "1-7-2024 10:00:00", "01-07-2024 24:00:00", "01-01-0000 10:00:00"]
 
 
@@ -52,6 +54,10 @@ def payload(card_id: object, amount: object, postcode: object, time: str | None,
     return json.dumps({**fields, "transaction_dt": time, **others})
 
 
+def _spoilt(line: str) -> list[str]:
+    return ["", "  ", f'"{line}', f"{line},x", line[:20], f" {line}"]
+
+
 class Awkward:
     """Tables in which one card has a third of the rows, and ties, gaps, repeats and dirt are the rule."""
 
@@ -79,7 +85,7 @@ class Awkward:
             "card_members": [*members, *members[:3], *map(self._member, [None, "", *self.cards[4:7]])],
             "member_scores": [*scores, *scores[:2], ("m5", -1), ("m15", 200), ("m16", None), (None, 500)],
             "pos_messages": self._records(),
-            "transaction_dump_lines": self._lines("dump", self._posting_line, 60, ",".join(schemas.names(schemas.TRANSACTION))),
+            "transaction_dump_lines": self._lines("dump", self._posting_line, 60, HEADER),
             "member_dump_lines": self._lines("members 100%+", self._member_line, 8),
             "score_dump_lines": self._lines("scores", self._score_line, 8),
         }
@@ -95,7 +101,8 @@ class Awkward:
         return self._mostly(nearby[0], [None, "", "1000", "99999"], 0.02)
 
     def _amount(self) -> float:
-        return self._mostly(round(self.random.lognormvariate(3.5, 1), 2), [0.0, 1.5, 2.0, 20.0, 20.0, 100.0, -30.0], 0.4)
+        edges = [0.0, 1.5, 2.0, 20.0, 20.0, 100.0, -30.0]
+        return self._mostly(round(self.random.lognormvariate(3.5, 1), 2), edges, 0.4)
 
     def _pause(self, longest: int) -> timedelta:
         edges = [0, 0, 1, 3, 4, 120, 121, 300, 600, 601, 1800, 1801, 3599, 3600]
@@ -119,16 +126,19 @@ class Awkward:
                     "FRAUD" if card == self.cards[8] else status,
                 )
             )
-        tied = [(self.cards[2], "m1", 10.0 + cents, "10000", 1, "01-06-2024 12:30:00", "GENUINE") for cents in range(14)]
+        tied = [(self.cards[2], "m1", 10.0 + n, "10000", 1, "01-06-2024 12:30:00", "GENUINE") for n in range(14)]
+        across_midnight = ("01-02-2024 23:58:00", "02-02-2024 00:00:00", "02-02-2024 00:00:01", "02-02-2024 00:02:02")
+        doubled = [(self.cards[2], "m1", 9.5, "10000", 1, time, "GENUINE") for time in across_midnight]
         absurd = [(self.cards[3], "m1", 1e19, "10000", 1, "27-04-2024 00:00:00", "GENUINE")]
         absurd += [(self.cards[9], "m4", 1e19, "10000", 1, "20-06-2024 00:00:00", "GENUINE")]
         latest = [(BUSY_CARD, "m0", 150.0, "10000", 1, "30-06-2024 12:00:00", "GENUINE")]
         resent = [(*row[:4], 99, row[5], self.random.choice(["FRAUD", "GENUINE", None])) for row in rows[:25]]
-        return [*rows, *tied, *absurd, *latest, *rows[100:130], *resent]
+        return [*rows, *tied, *doubled, *absurd, *latest, *rows[100:130], *resent]
 
     def _member(self, card: str | None) -> tuple:
-        updated = self._mostly(f"0{self.random.randint(1, 3)}-0{self.random.randint(1, 2)}-2024 00:00:00", _BAD_TIMES, 0.2)
-        country, city = self.random.choice(["Aland", "Bland", None]), self.random.choice(["Ëast", 'We"st, Up', None])
+        updated = f"0{self.random.randint(1, 3)}-0{self.random.randint(1, 2)}-2024 00:00:00"
+        updated = self._mostly(updated, _BAD_TIMES, 0.2)
+        country, city = self.random.choice(["Aland", "Bland", None]), self.random.choice(_CITIES)
         return card, f"m{int(card or 0) % 100 // 2}", "01-01-2020 00:00:00", updated, country, city
 
     def _records(self) -> list[tuple]:
@@ -154,11 +164,14 @@ class Awkward:
             sent.append((clocks[card] + delay, self._mostly(text, [None, "", text[:40], f"[{text}]", "null"], 0.03)))
             if self.random.random() < 0.15:
                 sent.append((clocks[card] + timedelta(days=self.random.choice([0, 1, 25])), text))
-        sent += [(JULY, payload(card, 20, postcode, time)) for card, _, amount, postcode, _, time, _ in self.history[:80] if amount == 20]
+        for card, _, amount, postcode, _, time, _ in self.history[:80]:
+            if amount == 20:
+                sent.append((JULY, payload(card, amount, postcode, time)))
         sent.sort(key=lambda record: record[0])
         outage = [(sent[420][0], text) for _, text in sent[300:420]]
+        moment, a_day_early = timedelta(seconds=0.25), timedelta(hours=25)
         return [
-            (number * 1000 - 5000, self._mostly(0, [1, 2], 0.5), arrival - timedelta(seconds=self._mostly(0.25, [90000])), text)
+            (number * 1000 - 5000, self._mostly(0, [1, 2], 0.5), arrival - self._mostly(moment, [a_day_early]), text)
             for number, (arrival, text) in enumerate([*sent[:300], *outage, *sent[420:]])
         ]
 
@@ -167,7 +180,7 @@ class Awkward:
         for day in (2, 9, 23):
             for part in "ab":
                 lines = [make_line() for _ in range(count)]
-                lines = [self._mostly(line, ["", "  ", f'"{line}', f"{line},x", line[:20], f' {line}'], 0.15) for line in lines]
+                lines = [self._mostly(line, _spoilt(line), 0.15) for line in lines]
                 lines = [header, *lines, header] if header else lines
                 rows += [(f"{name}_{day}{part}.csv", date(2024, 7, day), at, line) for at, line in enumerate(lines, 1)]
         return [*rows, (f"{name}_last.csv", date(2024, 7, 30), 1, header or "")]
@@ -175,7 +188,8 @@ class Awkward:
     def _csv(self, values: Sequence, quoted_share: float) -> str:
         texts = ["" if value is None else str(value) for value in values]
         return ",".join(
-            '"' + text.replace('"', '""') + '"' if '"' in text or self.random.random() < quoted_share else text for text in texts
+            '"' + text.replace('"', '""') + '"' if '"' in text or self.random.random() < quoted_share else text
+            for text in texts
         )
 
     def _posting_line(self) -> str:

@@ -1,6 +1,7 @@
 import pytest
 
 from cardsieve import cli
+from cardsieve.plans import statements
 from cardsieve.plans.registry import all_jobs
 from tests.comparing import assert_same_rows
 
@@ -13,7 +14,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_can_be_run_again_in_the_same_warehouse(spark, awkward, warehouse, tmp_path):
     for result in (str(tmp_path / "first"), str(tmp_path / "second")):
-        cli.main(["run", "profile_publish", "--data", awkward.folder, "--warehouse", warehouse.location, "--result", result])
+        locations = ["--data", awkward.folder, "--warehouse", warehouse.location, "--result", result]
+        cli.main(["run", "profile_publish", *locations])
         assert_same_rows(spark.read.parquet(result), awkward.stated("profile_publish"))
     assert_same_rows(warehouse.lookup().read(), awkward.stated("profile_publish"))
     withheld = warehouse.table("quarantine/ambiguous_cards", "card_id string").read()
@@ -21,6 +23,18 @@ def test_a_job_can_be_run_again_in_the_same_warehouse(spark, awkward, warehouse,
     assert_same_rows(withheld, [{"card_id": gap["card_id"]} for gap in gaps if gap["reason"] == "ambiguous"])
 
 
+def test_rebuilds_and_ad_hoc_queries_see_the_stored_ledger(spark, awkward, warehouse, tmp_path):
+    locations = ["--data", awkward.folder, "--warehouse", warehouse.location]
+    cli.main(["run", "ledger_merge_dumps", *locations])
+    cli.main(["run", "card_control_limits", *locations, "--result", str(tmp_path / "limits")])
+    merged = awkward.stated("ledger_merge_dumps")
+    limits = awkward.query(f"WITH ledger AS (FROM ledger_merge_dumps) {statements.text('card_control_limits')}")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "limits")), limits)
+
+    cli.main(["sql", "SELECT count(*) AS n FROM ledger", *locations[2:], "--result", str(tmp_path / "count")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "count")), [{"n": len(merged)}])
+
+
 def test_screening_needs_a_source():
     with pytest.raises(SystemExit):
         cli.main(["screen", "--data", "tables", "--warehouse", "warehouse"])

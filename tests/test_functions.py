@@ -76,7 +76,7 @@ def test_the_two_zeros_are_one_transaction(spark):
 
 
 def test_both_forms_of_the_distance_agree_with_geometry(spark):
-    trips = [[25.0, -120.0, 27.5, -120.0], [60.0, 179.9, 60.0, -179.9], [10.0, 20.0, -9.0, -160.0], [1.0, 2.0, 1.0, 2.0]]
+    trips = [[25.0, -120.0, 27.5, -120.0], [60.0, 179.9, 60.0, -179.9], [10.0, 20.0, -9.0, -160.0], [1.0, 2.0] * 2]
     expected = [by_hand.kilometres({"lat": a, "lon": b}, {"lat": c, "lon": d}) for a, b, c, d in trips]
     in_spark = geo.distance_km("x[0]", "x[1]", "x[2]", "x[3]")
     assert evaluate(spark, in_spark, "array<double>", trips) == pytest.approx(expected, abs=1e-8)

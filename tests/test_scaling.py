@@ -34,7 +34,7 @@ def test_recent_rows_are_limited_before_they_are_shuffled(spark, awkward):
 
 def test_payloads_and_times_are_parsed_once_and_in_the_jvm(spark, awkward):
     plan = final_plan(reports.member_mismatches(spark, awkward.folder))
-    assert plan.count("from_json(") == plan.count("gettimestamp(") == 1
+    assert plan.count("from_json(") == plan.count(" as timestamp)") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 

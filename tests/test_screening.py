@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cardsieve import Policy, schemas
 from cardsieve.operators import profiles, recurrence, screening, transactions
+from cardsieve.operators.relational import literal_rows
 from cardsieve.operators.timeline import Timeline
 from cardsieve.sources.messages import decode
 from tests import by_hand
@@ -29,9 +30,9 @@ def screen(spark, messages, scores=None, policy=Policy()):
         for seq, (card, amount, place, after) in enumerate(messages)
     ]
     checked = screening.check_messages(
-        decode(spark.createDataFrame(records, "seq long, payload string").coalesce(1)),
-        spark.createDataFrame(lookup, schemas.PROFILE).coalesce(1),
-        spark.createDataFrame([(name, *point.values()) for name, point in POINTS.items()], schemas.POSTCODE).coalesce(1),
+        decode(literal_rows(spark, "seq bigint, payload string", records)),
+        literal_rows(spark, schemas.PROFILE, lookup),
+        literal_rows(spark, schemas.POSTCODE, [(name, *point.values()) for name, point in POINTS.items()]),
     )
     verdicts = screening.judge(Timeline.store(screening.to_score(checked), ["card_id"], "seq"), policy)
     return [row["status"] for row in sorted(rows_of(verdicts), key=lambda row: row["seq"])]

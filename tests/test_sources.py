@@ -1,17 +1,23 @@
 """Decoding messages and reading CSV files. The broken payloads and lines here are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from cardsieve import schemas
 from cardsieve.plans.deliveries import expose_folder, load_history_folder
-from cardsieve.sources import feeds, topic
+from cardsieve.plans.profiles import profile_publish
+from cardsieve.sources import feeds, text_tables, topic
+from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import decode
 from tests.comparing import rows_of
-from tests.made_up import payload
+from tests.made_up import HEADER, payload
 
 TIME = "01-07-2024 12:30:00"
 SOUND = payload(9999999999999999, 10.5, "01234", TIME)
-HEADER = ",".join(feeds.TRANSACTIONS.columns)
 
 
 def decoded(spark, payloads):
@@ -30,6 +36,8 @@ def test_a_payload_must_be_exactly_one_strict_object(spark):
         SOUND.replace("10.5", "NaN"),
         SOUND.replace("10.5", "010"),
         SOUND[:-1] + ",}",
+        SOUND.replace("10.5", '[1+,"a"]'),
+        SOUND.replace('01234"', "01234\x00"),
         f"[{SOUND}]",
         f"{SOUND} trailing",
         f"{SOUND}]",
@@ -41,6 +49,23 @@ def test_a_payload_must_be_exactly_one_strict_object(spark):
         assert set(row.values()) == {None}
 
 
+def test_randomly_damaged_payloads_are_refused_exactly_when_a_strict_parser_refuses_them(spark):
+    def damaged(text):
+        at = chance.randrange(len(text) + 1)
+        inserted = chance.choice([*'{}[],:"\\ \t\x000-+.e', "", "null", "//"])
+        return text[:at] + inserted + text[at + chance.randrange(2) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    chance, nested = random.Random(3), payload(1, 2.5, "01", TIME, pos_id={"x": [1, "a"]}, tip=[{"y": None}])
+    payloads = [damaged(damaged(nested)) for _ in range(20_000)]
+    assert [row["error"] != "bad_json" for row in decoded(spark, payloads)] == list(map(is_object, payloads))
+
+
 def test_fields_keep_their_digits_and_the_last_of_a_repeated_name_wins(spark):
     busy = f' {SOUND[:-1]}, "tip": {{"amount": 1}}, "Amount": 2, "pos_id": " 8", "memo": "{"x" * 200_000}"}}\n'
     assert decoded(spark, [busy]) == [
@@ -72,7 +97,8 @@ def test_a_bad_number_is_reported_before_a_bad_time_and_readable_fields_stay(spa
 def test_kafka_records_get_a_unique_seq_that_keeps_each_partitions_order(spark):
     places = [(0, 0), (1, 0), (0, 1), (11, 1)]
     records = [(partition, offset, datetime(2024, 7, 1), SOUND.encode()) for partition, offset in places]
-    shaped = topic.from_kafka(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    as_from_kafka = "partition int, offset bigint, timestamp timestamp, value binary"
+    shaped = topic.from_kafka(spark.createDataFrame(records, as_from_kafka))
     assert dict(shaped.dtypes) == schemas.fields(schemas.RECORD)
     seqs = [row["seq"] for row in rows_of(shaped)]
     assert seqs == sorted(set(seqs))
@@ -85,7 +111,8 @@ def _land(folder, name, lines, line_end="\n"):
 
 def test_a_dump_is_read_by_the_quoting_rules_and_loading_again_replaces_it(warehouse, tmp_path):
     long_note = 'a ""b"", ' * 20_000
-    lines = [HEADER, f'"1",\\m, 2.5 ,007,+3,{TIME},"{long_note}",extra', "  ", '#2,"",x', '3,"open', '4,mid"dle', HEADER]
+    badly_quoted = ['3,"open', '4,mid"dle']
+    lines = [HEADER, f'"1",\\m, 2.5 ,007,+3,{TIME},"{long_note}",extra', "  ", '#2,"",x', *badly_quoted, HEADER]
     _land(tmp_path / "in" / "delivered_on=2024-07-02", "dump.csv", lines, "\r\n")
     load_history_folder(warehouse, str(tmp_path / "in"))
     load_history_folder(warehouse, str(tmp_path / "in"))
@@ -96,7 +123,8 @@ def test_a_dump_is_read_by_the_quoting_rules_and_loading_again_replaces_it(wareh
         ("card_id", "member_id", None, "postcode", None, "transaction_dt", "status"),
     ]
     quarantine = warehouse.table("quarantine/history_dump", "file_name string, delivered_on date, line_text string")
-    assert sorted(map(tuple, quarantine.read().collect())) == [("dump.csv", date(2024, 7, 2), line) for line in lines[4:6]]
+    set_aside = sorted(map(tuple, quarantine.read().collect()))
+    assert set_aside == [("dump.csv", date(2024, 7, 2), line) for line in badly_quoted]
 
 
 def test_an_exposed_folder_shows_files_that_land_later(warehouse, tmp_path):
@@ -113,3 +141,22 @@ def test_archived_lines_survive_the_trip_through_files(spark, tmp_path):
     feeds.restore_files(spark.createDataFrame(archive, schemas.DUMP_LINE), str(tmp_path / "out"), feeds.TRANSACTIONS)
     lines = feeds.read_lines(spark.read, str(tmp_path / "out"), feeds.TRANSACTIONS)
     assert sorted(map(tuple, lines.collect())) == [(name, day, "first"), (name, day, "in another piece")]
+
+
+def test_the_batch_side_runs_straight_from_csv_files(spark, tmp_path):
+    _land(tmp_path, "card_transactions.csv", [HEADER, f"1,m,12.9,01234,7,{TIME},GENUINE"])
+    _land(tmp_path / "card_members.csv", "part-0", ['"1","m","","","Aland","West, Up"'])
+    _land(tmp_path / "member_scores.csv", "part-0", ['"m","500"'])
+    published = profile_publish(spark, str(tmp_path)).collect()
+    assert published == [("1", "m", None, None, "Aland", "West, Up", 12, "01234", TIME, 12, 500)]
+
+    _land(tmp_path / "member_scores.csv", "part-1", ['"n","500'])
+    with pytest.raises(PySparkException, match="badly quoted line in part-1"):
+        Inputs(spark, str(tmp_path)).scores().collect()
+
+
+def test_any_text_survives_the_trip_through_a_text_table(spark, tmp_path):
+    schema = "number int, text string"
+    rows = list(enumerate([None, "", r"\N", "\\", "\\\n", r"\\n", " a\x01b\r\n ", "\\\x01", "é\u2028"]))
+    text_tables.write(spark.createDataFrame(rows, schema), str(tmp_path / "table"))
+    assert sorted(text_tables.read(spark, str(tmp_path / "table"), schema).collect()) == rows

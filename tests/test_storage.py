@@ -25,7 +25,8 @@ def contents(frame):
 
 
 def test_a_table_that_was_never_written_is_empty(warehouse):
-    assert contents(warehouse.table("t", SCHEMA).read()) == contents(warehouse.keyed_table("t", SCHEMA, "k").read()) == []
+    assert contents(warehouse.table("t", SCHEMA).read()) == []
+    assert contents(warehouse.keyed_table("t", SCHEMA, "k").read()) == []
 
 
 def test_a_labelled_write_happens_once_and_a_retry_sees_the_same_past(warehouse, pairs):

@@ -73,11 +73,12 @@ def test_reading_the_topic_again_under_a_new_checkpoint_adds_nothing_to_the_ledg
     again.name = "second_reading"
     again.run(replay_topic(inputs.topic(), again.replay_folder))
     assert again.verdicts().count() == 2 * len(awkward.stated("verdicts"))
-    assert_same_rows(warehouse.ledger().read().drop("delivered_on"), awkward.stated("stream_ledger_upsert"))
+    ledger = warehouse.ledger().read().drop("unique_id", "delivered_on")
+    assert_same_rows(ledger, awkward.stated("stream_ledger_upsert"))
 
 
 def test_the_weekly_cycle_resumes_at_the_first_unfinished_week(awkward, warehouse, monkeypatch):
-    def fail_in_second_week(table, rows, label=""):
+    def fail_before_feeding_back(table, rows, label=""):
         if table.location.endswith("screened") and label == "week-2024-07-01":
             raise OSError("crash made up for the test")
         return append(table, rows, label)
@@ -85,9 +86,10 @@ def test_the_weekly_cycle_resumes_at_the_first_unfinished_week(awkward, warehous
     unbroken, append = awkward.start("weekly_screening_cycle"), Table.append
     unbroken.result()
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "append", fail_in_second_week)
+        patch.setattr(Table, "append", fail_before_feeding_back)
         live.weekly_screening_cycle(warehouse.spark, awkward.folder, warehouse.location)
-    assert_same_rows(live.weekly_screening_cycle(warehouse.spark, awkward.folder, warehouse.location), unbroken.result())
+    resumed = live.weekly_screening_cycle(warehouse.spark, awkward.folder, warehouse.location)
+    assert_same_rows(resumed, unbroken.result())
 
 
 def test_a_delivery_may_land_file_by_file_across_restarts(awkward, inputs, warehouse, tmp_path):
@@ -102,7 +104,7 @@ def test_a_delivery_may_land_file_by_file_across_restarts(awkward, inputs, wareh
             query.processAllAvailable()
     expected = [row for row in awkward.stated("stream_dump_ingest") if row["parsed"]]
     assert_same_rows(DumpIngestion(warehouse).delivery_log(), expected)
-    ledger = warehouse.ledger().read().drop("seq")
+    ledger = warehouse.ledger().read().drop("unique_id", "seq")
     assert_same_rows(ledger, pick(awkward.stated("ledger_merge_dumps"), *ledger.columns))
 
 
