@@ -8,7 +8,7 @@ from cardsieve.functions.rules import IS_ACCEPTED, IS_FRAUD
 from cardsieve.functions.times import DAY, HOUR, floor_seconds
 from cardsieve.operators.places import locate
 from cardsieve.operators.relational import attach
-from cardsieve.operators.timeline import BEFORE_POSITION, BEFORE_ROW, UP_TO_POSITION, UP_TO_ROW, Timeline
+from cardsieve.operators.timeline import BEFORE_ROW, BEFORE_TIES, UP_TO_ROW, UP_TO_TIES, Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
 
 # Trailing sums are differences of running sums. Amounts of very different size are summed apart, so that one
@@ -16,9 +16,11 @@ from cardsieve.policy import DEFAULT_POLICY, Policy
 _SIZE_CLASSES = ("amount > 0 AND amount < 1E6", "amount >= 1E6 AND amount < 1E13", "amount >= 1E13")
 
 
-def card_timeline(ledger: DataFrame, *details: str) -> Timeline:
+def card_timeline(ledger: DataFrame, *details: str, ties_by_amount: bool = True) -> Timeline:
+    """Each card's rows by their ``second``. Within one, the greater amount counts as later, or all count as tied."""
     rows = ledger.selectExpr("card_id", "unix_seconds(ts) AS second", "amount", *details)
-    return Timeline.store(rows, ["card_id"], "second").select("*", "timestamp_seconds(second) AS ts")
+    order = ("second", "amount") if ties_by_amount else ("second",)
+    return Timeline.store(rows, ["card_id"], *order).select("*", "timestamp_seconds(second) AS ts")
 
 
 def _with_origin(history: Timeline) -> Timeline:
@@ -44,14 +46,14 @@ def _with_limit(history: Timeline, policy: Policy) -> Timeline:
     range frame over it is exactly "the latest n and all tied with the last". Other rows get far-apart negative
     ordinals, which keeps them out of every frame.
     """
-    counted = f"count_if({IS_ACCEPTED}) {history.window('second', frame=UP_TO_POSITION)}"
+    counted = f"count_if({IS_ACCEPTED}) {history.window('second', frame=UP_TO_TIES)}"
     apart = f"-{policy.recent}L * row_number() {history.window('second')}"
     latest = history.window("ordinal", frame=f"RANGE BETWEEN {policy.recent - 1} PRECEDING AND CURRENT ROW")
     ucl = rules.control_limit(f"avg(amount) {latest}", f"stddev_pop(amount) {latest}", policy.sigmas)
     return (
         history.select("*", f"if({IS_ACCEPTED}, {counted}, {apart}) AS ordinal")
         .select("*", f"if({IS_ACCEPTED}, struct(count(*) {latest} AS size, {ucl} AS ucl), NULL) AS afterwards")
-        .select("*", f"last(afterwards) IGNORE NULLS {history.window('second', frame=BEFORE_POSITION)} AS basis")
+        .select("*", f"last(afterwards) IGNORE NULLS {history.window('second', frame=BEFORE_TIES)} AS basis")
         .select("*", "coalesce(basis.size, 0) AS basis_rows", "basis.ucl AS ucl")
         .select("*", f"{rules.spending_limit('ucl')} AS limit")
     )
@@ -76,7 +78,7 @@ def travel_legs(ledger: DataFrame, postcodes: DataFrame, policy: Policy = DEFAUL
 
 def limits_over_time(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The limit that each row's card had just before it."""
-    history = card_timeline(ledger, "status").with_lookback(policy.recent, IS_ACCEPTED)
+    history = card_timeline(ledger, "status", ties_by_amount=False).with_lookback(policy.recent, IS_ACCEPTED)
     return _with_limit(history, policy).result().select("card_id", "ts", "amount", "basis_rows", "ucl", "limit")
 
 
@@ -98,7 +100,8 @@ def card_velocity(ledger: DataFrame) -> DataFrame:
         sums |= {f"count_{label}": ("1", span), **classes}
         counts.append(f"count_{label}")
         spends.append(f"{' + '.join(classes)} AS spend_{label}")
-    measured = card_timeline(ledger).trailing_sums(**sums).running(BEFORE_POSITION, previous=("max", "second"))
+    history = card_timeline(ledger, ties_by_amount=False)
+    measured = history.trailing_sums(**sums).running(BEFORE_TIES, previous=("max", "second"))
     idle = "second - previous AS idle_seconds"
     return measured.result().selectExpr("card_id", "ts", "amount", *counts, *spends, idle)
 
@@ -110,12 +113,11 @@ def fraud_episodes(ledger: DataFrame, gap_seconds: int = DAY) -> DataFrame:
         card_timeline(ledger, "pos_id", "status")
         .running(
             BEFORE_ROW,
-            then=["amount"],
             last_good=("max", f"if({IS_ACCEPTED}, struct(second, amount), NULL)"),
             last_fraud=("max", f"if({IS_FRAUD}, struct(second, amount), NULL)"),
         )
         .where(IS_FRAUD)
-        .running(UP_TO_ROW, then=["amount"], episode=("sum", f"if({continues}, 0, 1)"))
+        .running(UP_TO_ROW, episode=("sum", f"if({continues}, 0, 1)"))
     )
     return (
         numbered.result()

@@ -110,13 +110,12 @@ def similar_victims(ledger: DataFrame, min_terminals: int = 3) -> DataFrame:
     """
     members = scratch.materialize(ledger.where(_IS_FRAUD_AT_TERMINAL).select("card_id", "pos_id").distinct())
     sizes = members.groupBy("card_id").agg(*exprs("count(*) AS size")).where(f"size >= {min_terminals}")
-    # The fraction spreads equally common terminals out, so that a card with very many can be cut into slices.
-    commonness = members.groupBy("pos_id").agg(*exprs("count(*) + pmod(xxhash64(pos_id), 4096) / 4096 AS commonness"))
+    commonness = members.groupBy("pos_id").agg(*exprs("count(*) AS commonness"))
     members = attach(attach(members, sizes, "card_id", how="inner"), commonness, "pos_id")
-    ordered = Timeline.store(members, ["card_id"], "commonness")
+    ordered = Timeline.store(members, ["card_id"], "commonness", "pos_id")
     members = ordered.result()
     # A match at some place leaves this many terminals of the set, that one included, that could be shared.
-    ordered = ordered.running(UP_TO_ROW, then=["pos_id"], place=("sum", "1")).select("*", "size - place + 1 AS rest")
+    ordered = ordered.running(UP_TO_ROW, place=("sum", "1")).select("*", "size - place + 1 AS rest")
 
     def side(name: str, can_still_match: str) -> DataFrame:
         prefix = ordered.result().where(f"commonness >= 2 AND {can_still_match}")

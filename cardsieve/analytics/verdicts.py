@@ -187,7 +187,8 @@ def compare_clocks(messages: Timeline, policy: Policy = DEFAULT_POLICY) -> DataF
 
 def compare_orders(messages: Timeline, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The messages whose verdict in order of arrival differs from that in order of purchase."""
-    by_purchase = Timeline.of(messages.result().selectExpr("*", "unix_seconds(ts) AS second"), ["card_id"], "second")
+    timed = messages.result().selectExpr("*", "unix_seconds(ts) AS second")
+    by_purchase = Timeline.of(timed, ["card_id"], "second", "seq")
     on_arrival = judge(messages, policy).selectExpr("seq", "card_id", "ts", "amount", "status AS arrival_status")
     on_purchase = judge(by_purchase, policy).selectExpr("seq", "status AS event_status")
     return on_arrival.join(on_purchase, "seq").where("arrival_status <> event_status")

@@ -1,4 +1,6 @@
-"""Strict conversions between text and numbers. Bad input gives null and never raises."""
+"""Numbers. Conversions from text are strict: bad input gives null and never raises."""
+
+from collections.abc import Sequence
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _INTEGER = r"[+-]?\d++"
@@ -39,3 +41,10 @@ def shortest_text(number: str) -> str:
     shortest-digits printer of the JSON library that ships with Spark.
     """
     return f"java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {number}, true)"
+
+
+def count_up_to(bounds: Sequence[str], value: str) -> str:
+    """How many of the sorted literal ``bounds`` are at or below ``value``, by binary search."""
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
+    reached = f"get(array({', '.join(bounds)}), _below + _stride - 1) <= {value}"
+    return f"aggregate(array({strides}), 0, (_below, _stride) -> if({reached}, _below + _stride, _below))"

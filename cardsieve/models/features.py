@@ -25,7 +25,6 @@ def with_card_past(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
         .select("*", f"{LEVEL} AS level", *(f"{value} AS {axis}" for axis, value in axes.items()))
         .running(
             BEFORE_ROW,
-            then=["amount"],
             past_rows=("sum", "1"),
             past_levels=("sum", "level"),
             past_squares=("sum", "level * level"),

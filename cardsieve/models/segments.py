@@ -34,7 +34,8 @@ def segment_cards(ledger: DataFrame, segments: int = 5, seed: int = 0) -> tuple[
         for axis, (mean, stddev) in scales.items()
     )
     points = cards.withColumn("features", array_to_vector(F.expr(f"array({point})")))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row", predictionCol="segment").fit(points)
     centres = [
         (segment, axis, *scales[axis], float(value))
         for segment, centre in enumerate(model.clusterCenters())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cardsieve.functions import exprs, rules
 from cardsieve.operators.profiles import recent_rows
 from cardsieve.operators.recurrence import Recurrence, fold
-from cardsieve.operators.relational import attach, top_per
+from cardsieve.operators.relational import top_per
 from cardsieve.operators.screening import TRIP, travel_step, with_verdict
 from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import Policy
@@ -41,9 +41,9 @@ def extended_basis(basis: DataFrame, verdicts: DataFrame, policy: Policy) -> Dat
     return added.join(basis, "card_id").selectExpr("card_id", f"slice(added || basis, 1, {policy.recent}) AS basis")
 
 
-def _limit_of(policy: Policy, basis: Sequence[Sequence[float]]) -> int | None:
+def _limit_of(policy: Policy, basis: Sequence[Sequence[float]] | None) -> int | None:
     used, count = [], 0
-    for entry in basis:
+    for entry in basis or ():
         if count < policy.recent:
             used.append(entry)
             count += entry[0]
@@ -76,6 +76,5 @@ def judge(messages: Timeline, basis: DataFrame, policy: Policy) -> DataFrame:
         step=partial(_step, policy),
         result=f"{TRIP}, limit bigint",
     )
-    with_basis = messages.transform(lambda rows: attach(rows.drop("limit"), basis, "card_id", how="inner"))
-    followed = fold(with_basis, [recurrence])
-    return with_verdict(followed.select("*", "trip.*").drop("trip", "is_genuine", "basis"), policy)
+    followed = fold(messages.attach(basis, "card_id"), [recurrence], drop=["basis", "limit"])
+    return with_verdict(followed.select("*", "trip.*").drop("trip", "is_genuine"), policy)

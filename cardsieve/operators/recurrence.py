@@ -56,11 +56,11 @@ class Recurrence:
     result: str
 
 
-def fold(timeline: Timeline, recurrences: Sequence[Recurrence], then: Sequence[str] = ()) -> DataFrame:
-    """Add the results of some recurrences to a timeline with one text key. They share a shuffle and a sort.
+def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[str] = ()) -> DataFrame:
+    """Add the results of some recurrences to a timeline with one text key and no ties. They share one sort.
 
     Args:
-        then: columns that order the rows at one position; the order must be total.
+        drop: columns that need not come back from Python.
     """
     (key,) = timeline.keys
     inputs = list(dict.fromkeys(sql for each in recurrences for sql in (*each.start, *each.event)))
@@ -77,11 +77,11 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], then: Sequence[s
     tasks = min(most_tasks, 1 + timeline.total * len(recurrences) // _STEPS_PER_TASK)
 
     def in_order(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        ordered = rows.repartition(tasks, key, SLICE).sortWithinPartitions(key, SLICE, timeline.position, *then)
+        ordered = rows.repartition(tasks, key, SLICE).sortWithinPartitions(key, SLICE, *timeline.order)
         return ordered.selectExpr(*kept, SLICE, *(f"{sql} AS {name}" for sql, name in columns.items()))
 
     entries = _settle(in_order(timeline.rows.where(IS_BUSY), [key]), key, walks) if timeline.cuts else {}
-    kept = timeline.result().schema
+    kept = timeline.result().drop(*drop).schema
     added = [StructField(each.name, StructType.fromDDL(each.result)) for each in recurrences]
     types = {field.name: to_arrow_type(field.dataType) for field in added}
     walk = partial(_walk, key=key, walks=walks, entries=entries, kept=kept.names, types=types)

@@ -132,7 +132,7 @@ def judge(messages: Timeline, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
     Adds the columns of ``schemas.VERDICT`` and ``origin_seq``, the message that the trip was measured from.
     """
-    followed = fold(messages, [trips("trip", policy)], then=["seq"])
+    followed = fold(messages, [trips("trip", policy)])
     return with_verdict(followed.select("*", "trip.*").drop("trip", "is_genuine"), policy)
 
 

@@ -3,8 +3,8 @@
 A window partitioned by card sends a card's every row to one task, and one card can hold a third of a table.
 A ``Timeline`` salts by range instead: it cuts each busy key into consecutive *slices* of about a task's worth
 of rows, and leaves the other keys whole. Windows run per slice, and what a slice needs from the ones before it
-(totals so far, or the last few rows) is worked out from small per-slice summaries. Results are exact wherever
-the cuts fall.
+is worked out from small per-slice summaries: totals so far, or *echoes*, which are copies of the last few rows.
+Results are exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import exprs
+from cardsieve.functions.numbers import count_up_to
 from cardsieve.operators.relational import attach
 from cardsieve.storage import scratch
 
@@ -22,11 +23,11 @@ SLICE = "_slice"
 IS_BUSY = f"{SLICE} >= 0"
 ECHO = "_echo"
 
-# Window frames. Rows at one position always share a slice, so ties can be treated either way.
+# Window frames. Rows that tie in the order always share a slice, so they can be taken one by one or together.
 UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-UP_TO_POSITION = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE_POSITION = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+UP_TO_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 SLICE_ROWS_SETTING = "spark.cardsieve.sliceRows"
 _MIN_SLICE_ROWS = 50_000
@@ -44,50 +45,42 @@ def slice_rows(spark: SparkSession, total: int) -> int:
     return max(_MIN_SLICE_ROWS, ceil(total / (_SLICES_PER_PARTITION * partitions)))
 
 
-def count_up_to(bounds: Sequence[str], value: str) -> str:
-    """How many of the sorted literal ``bounds`` are at or below ``value``, by binary search."""
-    if not bounds:
-        return "0"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    reached = f"get(array({', '.join(bounds)}), _below + _stride - 1) <= {value}"
-    return f"aggregate(array({strides}), 0, (_below, _stride) -> if({reached}, _below + _stride, _below))"
-
-
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within each key by a numeric ``position`` column. Keys and positions must not be null.
+    """Rows that are ordered within each key. Key and order columns must not be null.
 
     Attributes:
+        order: numeric columns. ``BEFORE_TIES`` and ``trailing_sums`` need a single integer one.
         total: how many rows there were when the cuts were chosen.
-        cuts: where slices begin, as sorted pairs of a key's hash and a position; at most ``total`` divided by
-            ``slice_rows``.
+        cuts: where slices begin, as sorted tuples of a key's hash and the order columns; about one for every
+            ``slice_rows`` rows of the busy keys.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    position: str
+    order: tuple[str, ...]
     total: int
-    cuts: tuple[tuple[int, int | float], ...] = ()
+    cuts: tuple[tuple, ...] = ()
 
     @classmethod
-    def of(cls, stored: DataFrame, keys: Sequence[str], position: str) -> "Timeline":
+    def of(cls, stored: DataFrame, keys: Sequence[str], *order: str) -> "Timeline":
         """Find the busy keys from a sample and cut them. The rows are scanned again, so pass stored ones."""
-        timeline = cls(stored, tuple(keys), position, stored.count())
+        timeline = cls(stored, tuple(keys), order, stored.count())
         timeline = replace(timeline, cuts=timeline._sample_cuts())
-        return timeline.select("*", f"{timeline._slice_at(position)} AS {SLICE}")
+        return timeline.select("*", f"{timeline._slice_at(*order)} AS {SLICE}")
 
     @classmethod
-    def store(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Timeline":
+    def store(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "Timeline":
         """``of``, for rows that are too costly to compute more than once."""
-        return cls.of(scratch.materialize(rows), keys, position)
+        return cls.of(scratch.materialize(rows), keys, *order)
 
     @property
     def group(self) -> list[str]:
         return [*self.keys, SLICE]
 
     def window(self, *order: str, frame: str = "") -> str:
-        """An ``OVER`` clause for one slice."""
-        return f"OVER (PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(order)} {frame})"
+        """An ``OVER`` clause for one slice, by default in the timeline's order."""
+        return f"OVER (PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(order or self.order)} {frame})"
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter the rows or add columns to them, keeping the cuts."""
@@ -107,15 +100,14 @@ class Timeline:
         rows = self.rows.where(f"NOT {ECHO}") if ECHO in self.rows.columns else self.rows
         return rows.drop(SLICE, ECHO)
 
-    def running(self, frame: str, then: Sequence[str] = (), **measures: tuple[str, str]) -> "Timeline":
+    def running(self, frame: str, **measures: tuple[str, str]) -> "Timeline":
         """Add running aggregates over each whole key, such as ``spent=("sum", "amount")``.
 
         Args:
             frame: one of the four frames above.
-            then: columns that order rows at one position.
             measures: ``sum``, ``max`` or ``min`` with its argument, under the name of the new column.
         """
-        window = self.window(self.position, *then, frame=frame)
+        window = self.window(frame=frame)
         within = self.select("*", *(f"{how}({of}) {window} AS {name}" for name, (how, of) in measures.items()))
         if not self.cuts:
             return within
@@ -128,9 +120,7 @@ class Timeline:
         carried = totals.selectExpr(
             *self.group, *(f"{how}({name}) {earlier} AS _carried_{name}" for name, (how, _) in measures.items())
         )
-        combined = {
-            name: F.expr(_COMBINE[how].format(name, f"_carried_{name}")) for name, (how, _) in measures.items()
-        }
+        combined = {name: F.expr(_COMBINE[how].format(name, f"_carried_{name}")) for name, (how, _) in measures.items()}
         # One row per busy slice: at most twice the number of cuts.
         joined = within.rows.join(F.broadcast(carried), self.group, "left")
         return replace(self, rows=joined.withColumns(combined).select(within.rows.columns))
@@ -144,8 +134,10 @@ class Timeline:
         if not self.cuts:
             return own
         by_key = f"PARTITION BY {self._key_list}"
-        in_order = f"{by_key} ORDER BY {self.position}"
-        from_the_end = f"PARTITION BY {', '.join(self.group)}, _counts ORDER BY {self.position} DESC"
+        in_order = f"{by_key} ORDER BY {', '.join(self.order)}"
+        backward = ", ".join(f"{column} DESC" for column in self.order)
+        from_the_end = f"PARTITION BY {', '.join(self.group)}, _counts ORDER BY {backward}"
+        # Rows that do not count are kept at first, so that every slice is seen when the key's last one is sought.
         ends = (
             self.rows.where(IS_BUSY)
             .selectExpr("*", f"coalesce({condition}, false) AS _counts")
@@ -156,32 +148,32 @@ class Timeline:
             ends.selectExpr("*", f"max({SLICE}) OVER ({by_key}) AS _last")
             .where("_counts")
             .selectExpr("*", f"coalesce(lead({SLICE}, {count}) OVER ({in_order}), _last) AS _displaced_in")
-            .selectExpr("*", f"max(_displaced_in) OVER ({in_order} {UP_TO_POSITION}) AS _needed_until")
+            .selectExpr("*", f"max(_displaced_in) OVER ({in_order} {UP_TO_TIES}) AS _needed_until")
         )
-        return own._with_echoes(echoes, "_needed_until")
+        return own._with_echoes(echoes)
 
     def trailing_sums(self, **sums: tuple[str, int]) -> "Timeline":
-        """Add sums over the positions in ``(position - span, position]``, such as ``n_1h=("1", 3600)``.
+        """Add sums over the rows in ``(position - span, position]``, such as ``count_1h=("1", 3600)``.
 
         Each is the difference of two running sums, so a row costs the same however full its span is. A slice
         gets what it needs from earlier ones as one echo per position, which bounds the echoes by the span.
         """
+        (position,) = self.order
         terms = {term: f"_term_{index}" for index, term in enumerate(dict(sums.values()))}
         own = self.select("*", f"false AS {ECHO}", *(f"{term} AS {name}" for term, name in terms.items()))
         if self.cuts:
             longest = max(span for _, span in sums.values())
-            echoes = (
+            own = own._with_echoes(
                 own.rows.where(IS_BUSY)
-                .selectExpr("*", f"{self._slice_at(f'{self.position} + {longest}')} AS _needed_until")
+                .selectExpr("*", f"{self._slice_at(f'{position} + {longest}')} AS _needed_until")
                 .where(f"_needed_until > {SLICE}")
-                .groupBy(*self.group, self.position, "_needed_until")
+                .groupBy(*self.group, position, "_needed_until")
                 .agg(*exprs(*(f"sum({name}) AS {name}" for name in terms.values())))
             )
-            own = own._with_echoes(echoes, "_needed_until")
 
         def until(term: str, back: int) -> str:
             frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
-            return f"coalesce(sum({terms[term]}) {self.window(self.position, frame=frame)}, 0)"
+            return f"coalesce(sum({terms[term]}) {self.window(frame=frame)}, 0)"
 
         differences = (f"{until(term, 0)} - {until(term, span)} AS {name}" for name, (term, span) in sums.items())
         return own.select("*", *differences).transform(lambda rows: rows.drop(*terms.values()))
@@ -194,31 +186,39 @@ class Timeline:
     def _owner(self) -> str:
         return f"xxhash64({self._key_list})"
 
-    def _sample_cuts(self) -> tuple[tuple[int, int | float], ...]:
+    def _sample_cuts(self) -> tuple[tuple, ...]:
         size = slice_rows(self.rows.sparkSession, self.total)
         if self.total <= size:
             return ()
         every = min(size, _SAMPLES_PER_SLICE)
-        sample = self.rows.selectExpr(f"{self._owner} AS owner", f"{self.position} AS at").sample(every / size, 1)
-        numbered = sample.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY at) - 1 AS earlier")
-        cuts = numbered.where(f"earlier > 0 AND earlier % {every} = 0").collect()
-        return tuple(sorted({(cut.owner, cut.at) for cut in cuts}))
+        earlier = f"row_number() OVER (PARTITION BY _owner ORDER BY {', '.join(self.order)}) - 1 AS _earlier"
+        cuts = (
+            self.rows.selectExpr(f"{self._owner} AS _owner", *self.order)
+            .sample(fraction=every / size, seed=1)
+            .selectExpr("*", earlier)
+            .where(f"_earlier > 0 AND _earlier % {every} = 0")
+            .drop("_earlier")
+        )
+        return tuple(sorted(set(map(tuple, cuts.collect()))))
 
-    def _slice_at(self, position: str) -> str:
-        """The number of the slice that holds a position of the row's key; -1 for a key that is not cut."""
+    def _slice_at(self, *place: str) -> str:
+        """The number of the slice that holds a place in the order of the row's key; -1 for a key that is not cut."""
         if not self.cuts:
             return "-1"
-        sql_type = dict(self.rows.dtypes)[self.position]
-        bounds = [f"struct({owner}L AS owner, CAST('{at!r}' AS {sql_type}) AS at)" for owner, at in self.cuts]
-        busy = ", ".join(f"{owner}L" for owner in dict(self.cuts))
-        number = count_up_to(bounds, f"struct({self._owner} AS owner, {position} AS at)")
-        return f"if({self._owner} IN ({busy}), {number}, -1)"
-
-    def _with_echoes(self, sources: DataFrame, until: str) -> "Timeline":
-        """Copy each source row into the slices after its own, up to the one in column ``until``."""
+        types = ["bigint", *map(dict(self.rows.dtypes).get, self.order)]
+
+        def point(*values: str) -> str:
+            return f"struct({', '.join(f'CAST({value} AS {kind})' for value, kind in zip(values, types))})"
+
+        bounds = [point(*(f"'{value!r}'" for value in cut)) for cut in self.cuts]
+        busy = ", ".join(f"{owner}L" for owner in sorted({cut[0] for cut in self.cuts}))
+        return f"if({self._owner} IN ({busy}), {count_up_to(bounds, point(self._owner, *place))}, -1)"
+
+    def _with_echoes(self, sources: DataFrame) -> "Timeline":
+        """Copy each source row into the slices after its own, up to the one in its column ``_needed_until``."""
         echoes = (
-            sources.where(f"{until} > {SLICE}")
-            .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, {until}))"))
+            sources.where(f"_needed_until > {SLICE}")
+            .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, _needed_until))"))
             .withColumn(ECHO, F.lit(True))
         )
         shared = [column for column in self.rows.columns if column in echoes.columns]

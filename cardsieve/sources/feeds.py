@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cardsieve import schemas
 from cardsieve.functions import exprs, once
 from cardsieve.functions.numbers import parse_decimal, parse_integer
+from cardsieve.functions.times import utc_date
 from cardsieve.storage import files
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
@@ -118,7 +119,7 @@ def _folder_value(name: str) -> str:
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
     """The lines, headers aside, of all files under a landing folder, as a table or as a stream.
 
-    A file's ``delivered_on`` comes from a ``delivered_on=<date>`` folder on its path.
+    A file's ``delivered_on`` comes from a ``delivered_on=<date>`` folder on its path, or else from its own date.
     """
     reader = reader.schema("line_text string").option("recursiveFileLookup", "true")
     if feed.has_header:
@@ -127,9 +128,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fe
         lines = reader.csv(folder, header=True, sep="\r", quote="", escape="")
     else:
         lines = reader.text(folder)
+    written_on = utc_date("_metadata.file_modification_time")
     return lines.selectExpr(
         f"coalesce({_folder_value('file_name')}, _metadata.file_name) AS file_name",
-        f"try_cast({_folder_value('delivered_on')} AS DATE) AS delivered_on",
+        f"coalesce(try_cast({_folder_value('delivered_on')} AS DATE), {written_on}) AS delivered_on",
         "line_text",
     )
 

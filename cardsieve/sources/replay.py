@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.timeline import count_up_to
+from cardsieve.functions.numbers import count_up_to
 from cardsieve.sources import feeds, topic
 from cardsieve.sources.feeds import Feed
 from cardsieve.sources.inputs import spread

@@ -8,7 +8,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -17,7 +16,8 @@ from cardsieve.storage import files
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _fresh_path(spark: SparkSession) -> str:
+def _make_own_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage, which goes when the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -25,23 +25,22 @@ def _fresh_path(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/cardsieve-{uuid4().hex}"
+    system, path = files.resolve(spark, files.unused_name(f"{shared}/cardsieve"))
+    system.mkdirs(path)
+    system.deleteOnExit(system.makeQualified(path))
+    return system.makeQualified(path).toString()
 
 
 def new_folder(spark: SparkSession) -> str:
     """A location that lasts until the enclosing ``scope`` ends or, outside one, until the application does."""
-    if enclosing := _scope.get():
-        return f"{enclosing}/{uuid4().hex}"
-    system, path = files.resolve(spark, _fresh_path(spark))
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return system.makeQualified(path).toString()
+    enclosing = _scope.get()
+    return files.unused_name(f"{enclosing}/step") if enclosing else _make_own_folder(spark)
 
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends; what must last goes to a table inside it."""
-    folder = _fresh_path(spark)
+    folder = _make_own_folder(spark)
     token = _scope.set(folder)
     try:
         yield
@@ -49,6 +48,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         system, path = files.resolve(spark, folder)
         system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

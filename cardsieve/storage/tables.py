@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators.relational import first_per, without
 from cardsieve.storage import files
 
-_PART_NAME = re.compile(r".*/(\d+)_(full|delta)_([\w-]*)_[0-9a-f]+")
+_PART_NAME = re.compile(r".*/(\d+)_from(\d+)_([\w-]*)_[0-9a-f]+")
 
 
 class Part(NamedTuple):
+    """It stands for all writes from version ``since`` up to its own: 0 for a replacement, its own for an addition."""
+
     version: int
-    is_full: bool
+    since: int
     label: str
     location: str
 
@@ -33,6 +35,9 @@ class Part(NamedTuple):
 class Table:
     """Rows that are replaced as a whole or added to."""
 
+    # A stream adds a part per batch. Merging this many into one keeps down the number of files that a read opens.
+    MERGE_EVERY = 32
+
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
         self.location = location
@@ -44,62 +49,78 @@ class Table:
         return self._parts[-1].version if self._parts else 0
 
     def has(self, label: str) -> bool:
-        return any(part.label == label for part in self._parts)
+        return bool(self._labelled(label))
 
     def replace(self, rows: DataFrame, label: str = "") -> Part:
-        return self._write(rows, "full", label)
+        return self._write(rows.select(self._columns), label, since=0)
 
     def append(self, rows: DataFrame, label: str = "") -> Part:
-        return self._write(rows, "delta", label)
+        self._merge_latest()
+        return self._write(rows.select(self._columns), label)
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str = "") -> DataFrame:
         """The table's rows. A retried step passes its label as ``before`` to see what its first attempt saw."""
         return self._scan(self._live(before))
 
     def read_versioned(self) -> DataFrame:
         """The stored rows, each with the ``_version`` of the write that added it."""
-        return self._scan(self._live(None), "_version bigint")
+        return self._scan(self._live(), "_version bigint")
 
     def written_by(self, label: str) -> DataFrame:
-        return self._scan([part for part in self._parts if part.label == label])
+        return self._scan(self._labelled(label))
 
     @cached_property
     def _parts(self) -> list[Part]:
         markers = files.find(self.spark, self.location, "*/_SUCCESS")
         matches = (_PART_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(Part(int(name[1]), name[2] == "full", name[3], name[0]) for name in matches if name)
+        return sorted(Part(int(name[1]), int(name[2]), name[3], name[0]) for name in matches if name)
 
     @cached_property
     def _columns(self) -> list[str]:
         return self._scan([]).columns
 
-    def _live(self, before: str | None) -> list[Part]:
-        parts = list(takewhile(lambda part: not before or part.label != before, self._parts))
-        return parts[max((index for index, part in enumerate(parts) if part.is_full), default=0) :]
+    def _labelled(self, label: str) -> list[Part]:
+        return [part for part in self._parts if part.label == label] if label else []
+
+    def _live(self, before: str = "") -> list[Part]:
+        live = []
+        for part in takewhile(lambda part: not before or part.label != before, self._parts):
+            while live and live[-1].version >= part.since:
+                live.pop()
+            live.append(part)
+        return live
+
+    def _merge_latest(self) -> None:
+        """Merge a full run of single writes, and a full run of such merges. Larger parts are left alone."""
+        for _ in range(2):
+            latest = self._live()[-self.MERGE_EVERY :]
+            spans = {part.version - part.since for part in latest}
+            if len(latest) < self.MERGE_EVERY or len(spans) > 1 or max(spans) > self.MERGE_EVERY:
+                return
+            self._write(self._scan(latest, "_version bigint"), "", since=latest[0].since)
 
     def _scan(self, parts: Sequence[Part], *extra_fields: str) -> DataFrame:
         reader = self.spark.read.schema(", ".join([self.schema, *extra_fields]))
         rows = reader.parquet(*(part.location for part in parts))
         return rows if parts else rows.limit(0)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, *extra_columns: str) -> Part:
+    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> Part:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if label and self.has(label):
-            return next(part for part in self._parts if part.label == label)
+        if done := self._labelled(label):
+            return done[0]
         version = self.version + 1
-        location = f"{self.location}/{version:08d}_{kind}_{label}_{uuid4().hex[:12]}"
-        files.write_parquet(rows.selectExpr(*self._columns, *extra_columns, f"{version}L AS _version"), location)
-        self._parts.append(Part(version, kind == "full", label, location))
-        return self._parts[-1]
+        since = version if since is None else since
+        part = Part(version, since, label, f"{self.location}/{version:08d}_from{since}_{label}_{uuid4().hex[:12]}")
+        stamped = rows if "_version" in rows.columns else rows.selectExpr("*", f"{version}L AS _version")
+        files.write_parquet(stamped, part.location)
+        self._parts.append(part)
+        return part
 
 
 class KeyedTable(Table):
     """One row per key; the last write wins. An upsert stores only its own rows, and reads merge them in."""
 
-    # After this many upserts the table is rewritten, which bounds what a read has to merge.
-    COMPACT_EVERY = 32
-
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
         super().__init__(spark, location, schema)
         self.key = list(key)
@@ -108,24 +129,21 @@ class KeyedTable(Table):
         """Store ``rows`` and drop the keys of ``delete``, as one write. No key may occur twice in the two."""
         if not self._parts:
             return self.replace(rows, label)
-        if len(self._live(None)) > self.COMPACT_EVERY:
-            self.compact()
+        if len(self._live()) > self.MERGE_EVERY:
+            self.replace(self.read())
         changes = rows.selectExpr(*self._columns, "false AS _deleted")
         if delete is not None:
-            changes = changes.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), True)
-        return self._write(changes, "delta", label, "_deleted")
+            changes = changes.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
+        return self._write(changes, label)
 
     def append(self, rows: DataFrame, label: str = "") -> Part:
         return self.upsert(rows, label)
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str = "") -> DataFrame:
         parts = self._live(before)
-        base, deltas = self._scan(parts[:1]), parts[1:]
-        if not deltas:
+        base, upserts = self._scan(parts[:1]), parts[1:]
+        if not upserts:
             return base
-        changes = self._scan(deltas, "_version bigint", "_deleted boolean")
-        latest = changes if len(deltas) == 1 else first_per(changes, self.key, "_version DESC")
+        changes = self._scan(upserts, "_version bigint", "_deleted boolean")
+        latest = changes if len(upserts) == 1 else first_per(changes, self.key, "_version DESC")
         return without(base, changes, self.key).unionByName(latest.where("NOT _deleted").select(self._columns))
-
-    def compact(self) -> None:
-        self.replace(self.read())

@@ -57,7 +57,7 @@ class Warehouse:
 
     def declare(self, name: str, schema: str, using: str, location: str) -> str:
         """Declare an external catalog table unless it exists, and return its full name."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.path('catalog'))}")
         table = f"{self.database}.{name}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {using} LOCATION {_quoted(location)}")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")

@@ -86,16 +86,3 @@ class StreamJob(ABC):
         with scratch.scope(self.spark):
             # Storing the batch runs its stateful plan once, and moves it to a session with adaptive execution.
             self.process(scratch.materialize(rows, self.spark), f"{query_id[:13]}-{batch_id}")
-
-
-def for_cards_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of a batch's cards. A small batch then filters a large table in place, without a shuffle."""
-    return stored.join(batch.select("card_id").distinct(), "card_id", "left_semi")
-
-
-def within_span_of(stored: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
-    """The stored rows between a batch's first and last ``ts``, so that Parquet statistics can skip the rest."""
-    first, last = batch.selectExpr(f"min(unix_micros({ts}))", f"max(unix_micros({ts}))").first()
-    if first is None:
-        return stored.limit(0)
-    return stored.where(f"{ts} BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)")

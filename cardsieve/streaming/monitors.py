@@ -17,7 +17,8 @@ from cardsieve.session import side_by_side
 from cardsieve.sources.messages import decode, readable
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
-from cardsieve.streaming.job import StreamJob, for_cards_of, within_span_of
+from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.pruning import for_cards_of, within_span_of
 
 log = logging.getLogger(__name__)
 

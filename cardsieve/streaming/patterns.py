@@ -12,10 +12,11 @@ from cardsieve.functions import exprs
 from cardsieve.functions.numbers import double
 from cardsieve.functions.times import DAY, floor_seconds
 from cardsieve.operators.relational import attach
-from cardsieve.operators.timeline import BEFORE_POSITION, UP_TO_POSITION, Timeline
+from cardsieve.operators.timeline import BEFORE_TIES, UP_TO_TIES, Timeline
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.deduplication import TransactionJob
+from cardsieve.streaming.pruning import on_days_of
 
 
 class _Recall:
@@ -33,9 +34,7 @@ class _Recall:
         """The stored transactions in the time slots at these offsets from the slots of ``rows``."""
         slots = ", ".join(f"{floor_seconds('ts', self._width)} + {offset * self._width}" for offset in offsets)
         wanted = rows.selectExpr("card_id", f"explode(array({slots})) AS slot")
-        # Naming the days, of which the calendar has only so many, lets Parquet statistics skip all others.
-        (days,) = wanted.selectExpr(f"collect_set(slot DIV {DAY})").first()
-        stored = self._table.read().where(f"day IN ({', '.join(f'{day}L' for day in days) or 'NULL'})")
+        stored = on_days_of(self._table.read(), wanted.selectExpr(f"slot DIV {DAY} AS day"))
         return attach(stored, wanted.distinct(), "card_id", "slot", how="left_semi")
 
 
@@ -101,7 +100,7 @@ class ProbeThenSpend(TransactionJob):
         counted = (
             Timeline.store(nearby, ["card_id"], "second")
             .trailing_sums(within_reach=(probe, self._seconds + 1), same_second=(probe, 1))
-            .running(BEFORE_POSITION, last_probe=("max", f"if({self._is_probe}, struct(second, seq), NULL)"))
+            .running(BEFORE_TIES, last_probe=("max", f"if({self._is_probe}, struct(second, seq), NULL)"))
             .result()
             .selectExpr("*", "within_reach - same_second AS probes", "last_probe.seq AS probe_seq")
         )
@@ -135,24 +134,19 @@ class CardSessions(TransactionJob):
         )
 
     def process(self, rows: DataFrame, label: str) -> None:
-        arrived = rows.selectExpr(
-            "card_id",
-            "unix_seconds(ts) AS opened",
-            "postcode",
-            "unix_seconds(ts) AS closed",
-            "1L AS transactions",
-            "amount AS total_amount",
+        arrived = rows.groupBy("card_id", *exprs("unix_seconds(ts) AS opened"), "postcode").agg(
+            *exprs("max(unix_seconds(ts)) AS closed", "count(*) AS transactions", "sum(amount) AS total_amount")
         )
-        reach = arrived.groupBy("card_id").agg(
-            *exprs(f"min(opened) - {self._gap} AS since", f"max(closed) + {self._gap} AS until")
+        reach = rows.groupBy("card_id").agg(
+            *exprs(f"unix_seconds(min(ts)) - {self._gap} AS since", f"unix_seconds(max(ts)) + {self._gap} AS until")
         )
         of_same_cards = attach(self._visits.read(), reach, "card_id", how="inner")
         reopened = of_same_cards.where("closed >= since AND opened <= until")
         pieces = reopened.selectExpr(*arrived.columns, "true AS is_stored").unionByName(arrived, True)
         united = scratch.materialize(
             Timeline.store(pieces, ["card_id"], "opened")
-            .running(BEFORE_POSITION, busy_until=("max", "closed"))
-            .running(UP_TO_POSITION, session=("max", f"if(opened - busy_until <= {self._gap}, NULL, opened)"))
+            .running(BEFORE_TIES, busy_until=("max", "closed"))
+            .running(UP_TO_TIES, session=("max", f"if(opened - busy_until <= {self._gap}, NULL, opened)"))
             .result()
         )
         visits = united.groupBy("card_id", "session", "postcode").agg(*exprs("max(closed) AS closed", *self._TOTALS))

@@ -1,0 +1,21 @@
+"""Narrowing a stored table to what one micro-batch can touch, so that the table is not shuffled or read whole."""
+
+from pyspark.sql import DataFrame
+
+
+def for_cards_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.join(batch.select("card_id").distinct(), "card_id", "left_semi")
+
+
+def on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """By the integer column ``day``. The calendar bounds the list, and Parquet statistics skip all other days."""
+    (days,) = batch.selectExpr("collect_set(day)").first()
+    return stored.where(f"day IN ({', '.join(f'{day}L' for day in days) or 'NULL'})")
+
+
+def within_span_of(stored: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
+    """By the batch's first and last value of a timestamp that mostly rises from batch to batch."""
+    first, last = batch.selectExpr(f"min(unix_micros({ts}))", f"max(unix_micros({ts}))").first()
+    if first is None:
+        return stored.limit(0)
+    return stored.where(f"{ts} BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)")

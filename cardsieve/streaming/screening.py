@@ -22,7 +22,8 @@ from cardsieve.sources.messages import decode
 from cardsieve.storage import scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.deduplication import new_transactions
-from cardsieve.streaming.job import StreamJob, for_cards_of
+from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.pruning import for_cards_of
 
 log = logging.getLogger(__name__)
 

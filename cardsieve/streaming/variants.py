@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions import exprs
 from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
-from cardsieve.functions.times import HOUR, floor_time, utc_date
+from cardsieve.functions.times import DAY, HOUR, floor_time, utc_date
 from cardsieve.models import rule_weights
 from cardsieve.operators import adaptive
 from cardsieve.operators.relational import attach, without
@@ -20,7 +20,8 @@ from cardsieve.sources import feeds
 from cardsieve.sources.replay import Replay
 from cardsieve.storage.tables import Table
 from cardsieve.storage.warehouse import Warehouse
-from cardsieve.streaming.job import StreamJob, within_span_of
+from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.pruning import for_cards_of, on_days_of
 from cardsieve.streaming.screening import Screening
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ class AdaptiveScreening(Screening):
         label = f"lookup-{self.warehouse.lookup().profiles.version}"
         if not self._basis.has(label):
             self._basis.replace(adaptive.starting_basis(self.warehouse.ledger().read(), self.policy), label)
-        return adaptive.judge(messages, self._basis.read(), self.policy)
+        return adaptive.judge(messages, for_cards_of(self._basis.read(), messages.rows), self.policy)
 
     def _extend_basis(self, decisions: DataFrame, label: str) -> None:
         self._basis.upsert(adaptive.extended_basis(self._basis.read(), decisions, self.policy), label)
@@ -112,14 +113,15 @@ class DashboardScreening(Screening):
         cell = "hour_start timestamp, country string"
         measures = "genuine bigint, fraud bigint, fraud_amount double, fraud_cards bigint"
         self.hours = warehouse.keyed_table("hourly_verdicts", f"{cell}, {measures}", *self._CELL)
-        self._declined = warehouse.table("hourly_declined_cards", f"{cell}, card_id string")
+        self._declined = warehouse.table("hourly_declined_cards", f"{cell}, card_id string, day bigint")
         self.sinks.append(self._update_hours)
 
     def _update_hours(self, decisions: DataFrame, label: str) -> None:
         verdicts = decisions.where(IS_SCORED).selectExpr("*", f"{floor_time('ts', HOUR)} AS hour_start")
-        declined = verdicts.where(IS_FRAUD).select(*self._CELL, "card_id").distinct()
-        counted = within_span_of(self._declined.read(), verdicts, "hour_start")
-        self._declined.append(without(declined, counted, declined.columns), label)
+        day = f"unix_seconds(hour_start) DIV {DAY} AS day"
+        declined = verdicts.where(IS_FRAUD).selectExpr(*self._CELL, "card_id", day)
+        counted = for_cards_of(on_days_of(self._declined.read(), declined), declined)
+        self._declined.append(without(declined.distinct(), counted, declined.columns), label)
 
         additions = verdicts.selectExpr(
             *self._CELL,

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from cardsieve.models.segments import segment_cards
 from cardsieve.plans import learning
 from tests.by_hand import area_under_roc, checks, is_accepted
 from tests.comparing import assert_same_rows, grouped, pick, rows_of
@@ -108,6 +109,12 @@ def test_nothing_is_learned_from_nothing(data, job):
     assert data.result(job) == []
 
 
+def test_fewer_cards_than_segments(spark):
+    cards, centres = segment_cards(spark.sql("SELECT '1' AS card_id, 0D AS amount"))
+    assert cards.collect() == [("1", 1, 0.0, 0.0, 0)]
+    assert centres.count() == 3
+
+
 def test_classifier_is_accurate_on_later_months_and_is_saved_with_its_quality(sample, warehouse):
     rows = rows_of(learning.fraud_classifier(warehouse.spark, sample.folder, warehouse.location))
     later = [row for row in sample.stated("ledger") if row["ts"] >= TEST_FROM and row["status"] in ("GENUINE", "FRAUD")]

@@ -9,7 +9,7 @@ from cardsieve.operators.relational import literal_rows
 from cardsieve.operators.transactions import keyed
 from cardsieve.plans.ledger import load_history
 from cardsieve.storage import scratch
-from cardsieve.storage.tables import KeyedTable
+from cardsieve.storage.tables import Table
 from cardsieve.storage.warehouse import Warehouse
 
 SCHEMA = "k string, v int"
@@ -54,9 +54,9 @@ def test_readers_see_the_old_rows_until_a_replacement_is_complete(warehouse, pai
     assert contents(early_reader) == [("a", 1)]
 
 
-@pytest.mark.parametrize("compact_every", [1, 32])
-def test_the_last_upsert_or_delete_of_a_key_wins(warehouse, pairs, monkeypatch, compact_every):
-    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", compact_every)
+@pytest.mark.parametrize("merge_every", [1, 32])
+def test_the_last_upsert_or_delete_of_a_key_wins(warehouse, pairs, monkeypatch, merge_every):
+    monkeypatch.setattr(Table, "MERGE_EVERY", merge_every)
     table = warehouse.keyed_table("t", SCHEMA, "k")
     table.upsert(pairs(("a", 1), ("b", 1), ("c", 1), (None, 1)))
     table.upsert(pairs(("a", 2), (None, 2)), delete=pairs(("b", 0), ("c", 0)))
@@ -66,6 +66,16 @@ def test_the_last_upsert_or_delete_of_a_key_wins(warehouse, pairs, monkeypatch,
     assert contents(reopened.read(before="last")) == [("a", 2), (None, 2)]
 
 
+def test_appends_are_merged_without_changing_rows_versions_or_labels(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(Table, "MERGE_EVERY", 3)
+    versions = [warehouse.table("t", SCHEMA).append(pairs(("k", n)), f"batch-{n}").version for n in range(14)]
+    table = warehouse.table("t", SCHEMA)
+    table.append(pairs(("k", 2)), "batch-2")
+    assert sorted(table.read_versioned().select("v", "_version").collect()) == list(enumerate(versions))
+    assert table.read(before="batch-10").count() == 10
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+
+
 def test_a_warehouse_may_lie_at_an_odd_path(spark, tmp_path, pairs):
     location = str(tmp_path / "the bank's data")
     assert contents(Warehouse(spark, location).save_as_table("t", pairs(("a", 1)))) == [("a", 1)]

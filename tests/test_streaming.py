@@ -45,11 +45,11 @@ def test_a_crash_after_every_single_write_changes_nothing(
     def new_job():
         return kind(warehouse, inputs.postcodes()) if needs_lookup else kind(warehouse)
 
-    def one_write_per_run(table, rows, part_kind, label, *others):
+    def one_write_per_run(table, rows, label, **options):
         if not label.endswith("-1") or table.has(label):
-            return write(table, rows, part_kind, label, *others)
+            return write(table, rows, label, **options)
         if next(permits, False):
-            write(table, rows, part_kind, label, *others)
+            write(table, rows, label, **options)
         raise OSError("crash made up for the test")
 
     if needs_lookup:

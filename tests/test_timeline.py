@@ -33,19 +33,19 @@ def test_only_busy_keys_are_cut_and_into_even_slices(slicing):
 
 
 @pytest.mark.parametrize(
-    ("frame", "then"),
+    ("frame", "order"),
     [
-        (timeline.UP_TO_ROW, ["id"]),
-        (timeline.BEFORE_ROW, ["id"]),
-        (timeline.UP_TO_POSITION, []),
-        (timeline.BEFORE_POSITION, []),
+        (timeline.UP_TO_ROW, ["at", "id"]),
+        (timeline.BEFORE_ROW, ["at", "id"]),
+        (timeline.UP_TO_TIES, ["at"]),
+        (timeline.BEFORE_TIES, ["at"]),
     ],
 )
-def test_running_aggregates(events, frame, then):
+def test_running_aggregates(events, frame, order):
     measures = {f"{how}_so_far": (how, "value") for how in ("sum", "min", "max")}
-    window = f"OVER ({', '.join([WHOLE_KEY, *then])} {frame})"
+    window = f"OVER (PARTITION BY key ORDER BY {', '.join(order)} {frame})"
     expected = events.selectExpr("*", *(f"{how}(value) {window} AS {name}" for name, (how, _) in measures.items()))
-    assert_same_rows(Timeline.of(events, ["key"], "at").running(frame, then, **measures).result(), rows_of(expected))
+    assert_same_rows(Timeline.of(events, ["key"], *order).running(frame, **measures).result(), rows_of(expected))
 
 
 def test_trailing_sums(events):
@@ -63,7 +63,7 @@ def test_lookback_reaches_across_slices_that_have_nothing_to_offer(events):
         return seen, "filter(seen, x -> x >= coalesce(get(seen, 2), 0)) AS latest"
 
     sliced = Timeline.of(events, ["key"], "at").with_lookback(3, "is_rare")
-    seen, latest = latest_with_ties(sliced.window("at", frame=timeline.BEFORE_POSITION))
-    whole, _ = latest_with_ties(f"OVER ({WHOLE_KEY} {timeline.BEFORE_POSITION})")
+    seen, latest = latest_with_ties(sliced.window("at", frame=timeline.BEFORE_TIES))
+    whole, _ = latest_with_ties(f"OVER ({WHOLE_KEY} {timeline.BEFORE_TIES})")
     expected = events.selectExpr("*", whole).selectExpr("id", latest)
     assert_same_rows(sliced.select("*", seen).result().selectExpr("id", latest), rows_of(expected))
