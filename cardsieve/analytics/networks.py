@@ -12,6 +12,7 @@ from cardsieve.functions.times import DAY
 from cardsieve.operators.components import least_connected
 from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import UP_TO_ROW, Timeline, slice_rows
+from cardsieve.session import task_count
 from cardsieve.storage import scratch
 
 _IS_FRAUD_AT_TERMINAL = f"{IS_FRAUD} AND pos_id IS NOT NULL"
@@ -87,9 +88,15 @@ def propagate_risk(ledger: DataFrame, round_trips: int = 10, damping: float = 0.
 @contextmanager
 def _sharing(edges: DataFrame, node: str, degree: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that gives every edge an equal ``share`` of its node's ``risk``. Nodes are salted by their degree."""
-    last_salt = f"{degree} DIV {slice_rows(edges.sparkSession, edges.count())}"
-    salted = edges.selectExpr("*", f"pmod(xxhash64(card_id, pos_id), 1 + {last_salt}) AS salt")
-    salted = salted.repartition(node, "salt").sortWithinPartitions(node, "salt").persist()
+    total = edges.count()
+    size = slice_rows(edges.sparkSession, total)
+    last_salt = f"{degree} DIV {size}"
+    salted = (
+        edges.selectExpr("*", f"pmod(xxhash64(card_id, pos_id), 1 + {last_salt}) AS salt")
+        .repartition(task_count(edges.sparkSession, total, size), node, "salt")
+        .sortWithinPartitions(node, "salt")
+        .persist()
+    )
 
     def share_out(risks: DataFrame) -> DataFrame:
         shares = risks.selectExpr(node, f"risk / {degree} AS share", f"explode(sequence(0L, {last_salt})) AS salt")

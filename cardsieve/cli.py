@@ -49,6 +49,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(all_jobs()[arguments.job]))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = _session(arguments), all_jobs()[arguments.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
@@ -108,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_list, "list the jobs")
+    command(_describe, "say what a job returns").add_argument("job", choices=all_jobs(), metavar="JOB")
 
     run = command(_run, "run one job to its end", data, result)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")

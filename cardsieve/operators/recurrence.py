@@ -27,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 import cardsieve
 from cardsieve.operators.timeline import IS_BUSY, SLICE, Timeline
+from cardsieve.session import task_count
 
 # Steps travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(cardsieve)
@@ -71,10 +72,7 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[s
         )
         for each in recurrences
     ]
-
-    # The task count is fixed here because Spark would merge partitions by bytes, which understates Python's work.
-    most_tasks = int(timeline.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, 1 + timeline.total * len(recurrences) // _STEPS_PER_TASK)
+    tasks = task_count(timeline.rows.sparkSession, timeline.total * len(recurrences), _STEPS_PER_TASK)
 
     def in_order(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         ordered = rows.repartition(tasks, key, SLICE).sortWithinPartitions(key, SLICE, *timeline.order)

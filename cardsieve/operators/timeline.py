@@ -30,7 +30,7 @@ UP_TO_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 SLICE_ROWS_SETTING = "spark.cardsieve.sliceRows"
-_MIN_SLICE_ROWS = 50_000
+_MIN_SLICE_ROWS = 30_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 

@@ -37,46 +37,60 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.judge(_to_score(_checked(Inputs(spark, data_dir))))
 
 
-def _outcomes(checked: DataFrame, *kept: str) -> DataFrame:
-    """Every message with its outcome. The checks are stored, because finding first copies reads them twice."""
-    return screening.with_outcome(scratch.materialize(checked.select(*_EVIDENCE, *kept, "rejection")))
-
-
-def _judge_outcomes(outcomes: DataFrame) -> DataFrame:
-    return screening.judge(Timeline.store(outcomes.where(IS_SCORED).drop("payload"), ["card_id"], "seq"))
+def _outcomes(checked: DataFrame, *kept: str) -> Timeline:
+    """Every message with its outcome, for the jobs that also account for those without a verdict."""
+    stored = Timeline.store(checked.select(*_EVIDENCE, *kept, "rejection"), ["card_id"], "seq")
+    return stored.transform(screening.with_outcome)
 
 
 @job
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw JSON records into typed transactions, marking those that cannot be read."""
+    """Turn raw JSON records into typed transactions, marking those that cannot be read.
+
+    One row per record. ``error`` is ``bad_json`` unless the payload is exactly one strict object, then
+    ``bad_number`` for an unreadable card or amount, then ``bad_time``, and otherwise null.
+    """
     return decode(Inputs(spark, data_dir).records()).select(*schemas.names(schemas.MESSAGE), "error")
 
 
 @job
 def message_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every message against lookup and gazetteer, and route it to scoring or, with one reason, to quarantine."""
-    outcomes = _outcomes(_checked(Inputs(spark, data_dir)), "payload")
+    """Check every message against lookup and gazetteer, and route it to scoring or, with one reason, to quarantine.
+
+    One row per record. ``outcome`` is the first that applies of the decoding errors, ``unknown_card``,
+    ``bad_profile``, ``missing_field``, ``unknown_postcode``, ``duplicate`` and ``scored``.
+    """
+    checked = _checked(Inputs(spark, data_dir)).select("seq", *schemas.IDENTITY, "payload", "rejection")
+    outcomes = screening.with_outcome(scratch.materialize(checked))
     Warehouse(spark, output_dir).quarantine("backlog_messages", screening.set_aside(outcomes))
     return outcomes.select("seq", "card_id", "outcome")
 
 
 @job
 def backlog_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score a whole backlog as one backfill, with the live job's verdicts and the evidence for each."""
+    """Score a whole backlog as one backfill, with the live job's verdicts and the evidence for each.
+
+    One row per scored message, with the limit, score, time and distance behind each rule's result. Cards start from
+    the lookup that the history gives, not from where a live run has left them.
+    """
     warehouse = Warehouse(spark, output_dir)
     outcomes = _outcomes(_checked(Inputs(spark, data_dir)), "postcode", "payload")
     columns = ("seq", "card_id", "amount", "postcode", "ts", *schemas.names(schemas.VERDICT))
     verdicts, _ = side_by_side(
         spark,
-        lambda: warehouse.save("backlog_verdicts", _judge_outcomes(outcomes).select(*columns)),
-        lambda: warehouse.quarantine("backlog_messages", screening.set_aside(outcomes)),
+        lambda: warehouse.save("backlog_verdicts", screening.judge(outcomes.where(IS_SCORED)).select(*columns)),
+        lambda: warehouse.quarantine("backlog_messages", screening.set_aside(outcomes.result())),
     )
     return verdicts
 
 
 @job
 def snapshot_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each transaction on its own against the frozen lookup, moving no card."""
+    """Classify each transaction on its own against the frozen lookup, moving no card.
+
+    One row per scored message. Every trip is measured from the published place and time, so only a card's first
+    verdict is sure to equal the live job's.
+    """
     judged = screening.judge_separately(screening.to_score(_checked(Inputs(spark, data_dir))))
     evidence = ("elapsed_seconds", "distance_km", "amount_ok", "score_ok", "travel_ok")
     return judged.select("seq", "card_id", *evidence, "status")
@@ -84,31 +98,51 @@ def snapshot_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List transactions declined for being older than their card's last genuine one, and what overtook them."""
+    """List transactions declined for being older than their card's last genuine one, and what overtook them.
+
+    ``overtaken_by`` is the ``seq`` of that genuine message, or null if the card was still at its published time.
+    ``otherwise_ok`` marks those that passed the amount and score rules.
+    """
     return reports.late_transactions(_verdicts(spark, data_dir))
 
 
 @job
 def rule_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day which rules, alone or together, cause the declines, and how many cards they hit."""
+    """Show day by day which rules, alone or together, cause the declines, and how many cards they hit.
+
+    One row per day of purchase and combination of the three rule results, the all-passed one included, with its
+    share of the day.
+    """
     return reports.failure_breakdown(_verdicts(spark, data_dir))
 
 
 @job
 def blocked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cards whose last three or more transactions were all declined, so that support can release them."""
+    """Find cards whose last three or more transactions were all declined, so that support can release them.
+
+    One row per card, about the declines since its last genuine message: their number and sum, how many failed each
+    rule, and how many were late. One future-dated purchase is enough to block a card for good.
+    """
     return reports.blocked_cards(_verdicts(spark, data_dir))
 
 
 @job
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable, weighted sample of 100 verdicts from each combination of failed rules."""
+    """Draw a repeatable, weighted sample of 100 verdicts from each combination of failed rules.
+
+    One row per drawn message. A smaller combination is taken whole. ``weight`` is the number of verdicts that the
+    row stands for.
+    """
     return reports.review_sample(_verdicts(spark, data_dir))
 
 
 @job
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each member's limits, accepted spending and declines over all their cards."""
+    """Total each member's limits, accepted spending and declines over all their cards.
+
+    One row per member in the lookup, with zeros if there were no messages. A message counts for its card's holder,
+    whoever it names itself.
+    """
     inputs = Inputs(spark, data_dir)
     lookup = scratch.materialize(initial_lookup(inputs))
     return reports.member_exposure(lookup, screening.judge(_to_score(_checked(inputs, lookup))))
@@ -116,34 +150,53 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the topic with the ledger day by day, accounting for every message and its money exactly once."""
+    """Reconcile the topic with the ledger day by day, accounting for every message and its money exactly once.
+
+    One row per day of arrival and ``disposition``: ``stored_genuine``, ``stored_fraud``, ``already_in_ledger``, or
+    the outcome for which the message was set aside.
+    """
     inputs = Inputs(spark, data_dir)
     outcomes = _outcomes(_checked(inputs), "arrival_ts")
     known = transactions.keyed(inputs.history()).select(*schemas.IDENTITY).distinct()
-    return reports.reconciliation(outcomes, _judge_outcomes(outcomes), known)
+    return reports.reconciliation(outcomes.result(), screening.judge(outcomes.where(IS_SCORED)), known)
 
 
 @job
 def legacy_clock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the backlog on the legacy 12-hour clock too, to find the verdicts that its noon defect changed."""
+    """Replay the backlog on the legacy 12-hour clock too, to find the verdicts that its noon defect changed.
+
+    One row per scored message, with its time and verdict on both clocks. Each replay moves the cards by its own
+    verdicts.
+    """
     return reports.compare_clocks(_to_score(_checked(Inputs(spark, data_dir))))
 
 
 @job
 def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the backlog in order of purchase, to find the verdicts caused only by the order of arrival."""
+    """Rescore the backlog in order of purchase, to find the verdicts caused only by the order of arrival.
+
+    One row per message whose ``arrival_status`` and ``event_status`` differ.
+    """
     return reports.compare_orders(_to_score(_checked(Inputs(spark, data_dir))))
 
 
 @job
 def future_date_guard_replay(spark: SparkSession, data_dir: str, tolerated_seconds: int = 300) -> DataFrame:
-    """List the verdicts that would change if future-dated purchases, which block their card, were always declined."""
+    """List the verdicts that would change if future-dated purchases, which block their card, were always declined.
+
+    One row per message whose verdict differs under the guard: the future-dated ones that it stops, and the later
+    ones that they had blocked.
+    """
     return reports.compare_future_guard(_to_score(_checked(Inputs(spark, data_dir)), "arrival_ts"), tolerated_seconds)
 
 
 @job
 def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the backlog under twelve sets of thresholds, to see how many verdicts and how much money each moves."""
+    """Replay the backlog under twelve sets of thresholds, to see how many verdicts and how much money each moves.
+
+    One row per combination of sigma multiple, score floor and seconds per kilometre. ``newly_declined`` and
+    ``newly_accepted`` compare it with the policy in use.
+    """
     inputs = Inputs(spark, data_dir)
     activity = profiles.card_activity(transactions.ledger_rows(inputs.history()))
     lookup = scratch.materialize(profiles.publishable(profiles.candidate_profiles(activity, initial_holders(inputs))))
@@ -156,7 +209,11 @@ def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rescreen all messages, quarantined ones too, against the corrected lookup, and list the changed results."""
+    """Rescreen all messages, quarantined ones too, against the corrected lookup, and list the changed results.
+
+    One row per message whose result differs, a result being its verdict or the reason why it got none. They are
+    kept in table ``rescored_messages``; the original verdicts are not touched.
+    """
     inputs = Inputs(spark, data_dir)
     ledger, deliveries, decoded = side_by_side(
         spark,
@@ -175,8 +232,8 @@ def rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir: st
 
     def results(lookup: DataFrame, name: str) -> DataFrame:
         outcomes = _outcomes(screening.check_messages(affected, lookup, inputs.postcodes()))
-        refused = outcomes.where(f"NOT {IS_SCORED}").selectExpr("seq", "card_id", f"outcome AS {name}")
-        return refused.union(_judge_outcomes(outcomes).select("seq", "card_id", "status"))
+        refused = outcomes.result().where(f"NOT {IS_SCORED}").selectExpr("seq", "card_id", f"outcome AS {name}")
+        return refused.union(screening.judge(outcomes.where(IS_SCORED)).select("seq", "card_id", "status"))
 
     before, after = side_by_side(spark, lambda: results(old, "old_result"), lambda: results(new, "new_result"))
     changed = before.join(after, ["seq", "card_id"]).where("old_result <> new_result")

@@ -46,21 +46,33 @@ def _land(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> str:
 
 @job
 def dump_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's header, blank, badly quoted, short, long and sound lines before it is loaded."""
+    """Count each delivered file's header, blank, badly quoted, short, long and sound lines before it is loaded.
+
+    One row per feed and file. Each line is counted once, so the six counts add up to ``total_lines``. Only the
+    shape of a line is checked, not its values.
+    """
     inputs = Inputs(spark, data_dir)
     return reduce(DataFrame.union, (feeds.line_census(inputs.archived_lines(feed), feed) for feed in feeds.FEEDS))
 
 
 @job
 def history_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV dump of past transactions into the history table, replacing what it held."""
+    """Load the CSV dump of past transactions into the history table, replacing what it held.
+
+    One row per data line, read back from the catalog table ``card_transactions``. Repeats and invalid times stay,
+    an unreadable number is null, and badly quoted lines are quarantined with their file name.
+    """
     warehouse = Warehouse(spark, output_dir)
     return load_history_folder(warehouse, _land(Inputs(spark, data_dir), warehouse, feeds.TRANSACTIONS))
 
 
 @job
 def card_members_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Expose the CSV extracts of cards and their holders as a table, with all text as written."""
+    """Expose the CSV extracts of cards and their holders as a table, with all text as written.
+
+    One row per line of every delivery, from the catalog view ``member_extracts``. Blank lines are skipped and badly
+    quoted ones quarantined; repeated cards all stay.
+    """
     warehouse = Warehouse(spark, output_dir)
     folder = _land(Inputs(spark, data_dir), warehouse, feeds.MEMBERS)
     return expose_folder(warehouse, "member_extracts", folder, feeds.MEMBERS)
@@ -68,7 +80,11 @@ def card_members_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def member_scores_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Expose the CSV extracts of credit scores as a table; a score that is not an integer is null."""
+    """Expose the CSV extracts of credit scores as a table; a score that is not an integer is null.
+
+    One row per line of every delivery, from the catalog view ``score_extracts``. Blank lines are skipped and badly
+    quoted ones quarantined; repeated members all stay.
+    """
     warehouse = Warehouse(spark, output_dir)
     folder = _land(Inputs(spark, data_dir), warehouse, feeds.SCORES)
     return expose_folder(warehouse, "score_extracts", folder, feeds.SCORES)
@@ -89,7 +105,11 @@ def _upsert_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, merged:
 
 @job
 def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert new and changed cards from later extracts into the card dimension, ignoring outdated rows."""
+    """Upsert new and changed cards from later extracts into the card dimension, ignoring outdated rows.
+
+    One row per card: the stored or delivered row with the latest ``last_update``. ``change`` is ``inserted``,
+    ``updated`` or ``unchanged``.
+    """
     inputs = Inputs(spark, data_dir)
     merged = dimensions.merge_members(inputs.members(), inputs.delivered(feeds.MEMBERS))
     return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, merged, "card_id")
@@ -97,7 +117,11 @@ def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def member_scores_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert later credit scores into the score dimension, marking members who cross the screening threshold."""
+    """Upsert later credit scores into the score dimension, marking members who cross the screening threshold.
+
+    One row per member with a score, next to its lowest stored one. ``crossing`` is ``blocked`` if the member now
+    fails the score rule, ``cleared`` if it now passes, and otherwise null.
+    """
     inputs = Inputs(spark, data_dir)
     merged = dimensions.merge_scores(inputs.scores(), inputs.delivered(feeds.SCORES))
     return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.SCORES, merged, "member_id", "score")

@@ -16,7 +16,11 @@ from cardsieve.storage.warehouse import Warehouse
 def fraud_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """Learn a fraud probability from labelled history, as a challenger to the rules, and test it on later months."""
+    """Learn a fraud probability from labelled history, as a challenger to the rules, and test it on later months.
+
+    One row per labelled ledger row from ``test_from`` on. No later label or transaction affects a probability. The
+    model and its quality are saved under ``models/``.
+    """
     inputs, ledger = Inputs(spark, data_dir), history_ledger(spark, data_dir)
     examples = classifier.examples(ledger, inputs.members(), inputs.scores(), inputs.postcodes())
     return classifier.train_and_test(examples, test_from, Warehouse(spark, output_dir))
@@ -24,7 +28,11 @@ def fraud_classifier(
 
 @job
 def rule_weight_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from labelled history how much each of the three rules should weigh in a graded risk."""
+    """Learn from labelled history how much each of the three rules should weigh in a graded risk.
+
+    One row each for the intercept, amount, score and travel terms of a logistic regression; none unless both labels
+    occur. They are saved for the stream to use.
+    """
     return rule_weights.save(Warehouse(spark, output_dir), rule_weights.fit(history_evidence(spark, data_dir)))
 
 
@@ -32,20 +40,31 @@ def rule_weight_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def learned_spending_limits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """Learn a limit per card that lets 95% of honest purchases pass, even for cards with little history."""
+    """Learn a limit per card that lets 95% of honest purchases pass, even for cards with little history.
+
+    One row per card with accepted transactions before ``test_from``, which are all that it learns from.
+    """
     limits = spending_limits.learn_limits(history_ledger(spark, data_dir), before=test_from)
     return Warehouse(spark, output_dir).save("learned_spending_limits", limits)
 
 
 @job
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each transaction is for its card without using labels, to surface fraud nobody has marked."""
+    """Score how unusual each transaction is for its card without using labels, to surface fraud nobody has marked.
+
+    One row per ledger row; a higher score is more unusual. ``status`` is passed through only so that the scores can
+    be evaluated.
+    """
     return anomalies.anomaly_scores(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
 
 
 @job
 def card_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster cards into five segments of spending behaviour, so that thresholds can be tuned per segment."""
+    """Cluster cards into five segments of spending behaviour, so that thresholds can be tuned per segment.
+
+    One row per card, with its number of transactions and the mean and spread of its log amounts. Centres and
+    scaling are saved under ``models/``.
+    """
     cards, centres = segments.segment_cards(history_ledger(spark, data_dir))
     Warehouse(spark, output_dir).save("models/segment_centres", centres)
     return cards

@@ -46,14 +46,22 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
 
 @job
 def ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the history into the ledger, one row per card, amount and time, so that reloading adds nothing."""
+    """Upsert the history into the ledger, one row per card, amount and time, so that reloading adds nothing.
+
+    Returns the ledger's current rows with their ``unique_id``. Of conflicting copies the one with the least status
+    is kept, so FRAUD beats GENUINE. Postings that cannot be keyed are quarantined with the reason.
+    """
     ledger = load_history(Warehouse(spark, output_dir), Inputs(spark, data_dir).history())
     return ledger.read().select("unique_id", *LEDGER_COLUMNS)
 
 
 @job
 def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge later dumps of late postings and corrections into the ledger; a transaction's last delivery wins."""
+    """Merge later dumps of late postings and corrections into the ledger; a transaction's last delivery wins.
+
+    Returns the whole ledger. ``delivered_on`` is the last delivery that held the row, and ``change`` says whether
+    the row was ``inserted``, ``updated`` or left ``unchanged`` against the loaded history.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     side_by_side(
         spark,
@@ -67,7 +75,11 @@ def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert transaction dumps into the ledger as they land in a folder, and log what each delivery did."""
+    """Upsert transaction dumps into the ledger as they land in a folder, and log what each delivery did.
+
+    One row per delivery date. Its ``parsed`` rows are split into those without a key, those ``collapsed`` into
+    another copy of the same delivery, and those that were inserted, updated a row or changed nothing.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     lines, ingestion = inputs.archived_lines(feeds.TRANSACTIONS), DumpIngestion(warehouse)
     side_by_side(
@@ -81,6 +93,10 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every version of each corrected transaction, with the dates between which it stood in the ledger."""
+    """List every version of each corrected transaction, with the dates between which it stood in the ledger.
+
+    A row that is merely sent again makes no version. ``valid_from`` is null for the loaded history, and
+    ``valid_to`` for the current version. Transactions that never changed are left out.
+    """
     delivered = transactions.keyed(Inputs(spark, data_dir).delivered(feeds.TRANSACTIONS))
     return transactions.version_history(history_ledger(spark, data_dir), delivered)

@@ -74,39 +74,62 @@ def _screened(
 
 @job
 def stream_fraud_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen the stream against each card's limit, credit score and travel speed, and record every verdict."""
+    """Screen the stream against each card's limit, credit score and travel speed, and record every verdict.
+
+    One row per scored message. Along the way verdicts enter the ledger, genuine ones move their card in the lookup,
+    and all other messages are quarantined. Batch boundaries and restarts change nothing.
+    """
     verdicts = _screened(spark, data_dir, output_dir).verdicts()
     return verdicts.select("seq", *schemas.names(schemas.TRANSACTION))
 
 
 @job
 def stream_ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one ledger for history and streamed verdicts, in which a repeated transaction never adds a row."""
+    """Keep one ledger for history and streamed verdicts, in which a repeated transaction never adds a row.
+
+    Returns the whole ledger after the last message. ``seq`` is the message that added the row, and null for
+    history, whose rows stand even if the stream repeats them.
+    """
     return _screened(spark, data_dir, output_dir).warehouse.ledger().read().select(*LEDGER_COLUMNS, "seq")
 
 
 @job
 def stream_profile_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the lookup current while screening: each genuine transaction updates its card's postcode and time."""
+    """Keep the lookup current while screening: each genuine transaction updates its card's postcode and time.
+
+    Returns the lookup after the last message. Limits, scores and amounts stay as published until the next rebuild.
+    """
     return _screened(spark, data_dir, output_dir).warehouse.lookup().read()
 
 
 @job
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a dashboard table of verdicts and declined money per hour of purchase and holder country."""
+    """Keep a dashboard table of verdicts and declined money per hour of purchase and holder country.
+
+    One row per hour and country with a verdict. Late and future-dated messages count in their own hour, and
+    ``fraud_cards`` is exact.
+    """
     return _screened(spark, data_dir, output_dir, variants.DashboardScreening).hours.read()
 
 
 @job
 def stream_adaptive_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen the stream with limits that follow every genuine transaction at once."""
+    """Screen the stream with limits that follow every genuine transaction at once.
+
+    One row per scored message, with the ``limit`` from the card's ten latest accepted amounts at its turn, in the
+    history or in the stream.
+    """
     verdicts = _screened(spark, data_dir, output_dir, variants.AdaptiveScreening).verdicts()
     return verdicts.select("seq", "card_id", "limit", "status")
 
 
 @job
 def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen the stream next to a feed of credit scores, judging each message by the score known when it arrived."""
+    """Screen the stream next to a feed of credit scores, judging each message by the score known when it arrived.
+
+    One row per scored message. A delivery counts from the day after it; ``score_date`` names the one used, and is
+    null where the published score still held.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     feed = variants.ScoreFeed(warehouse)
     replay, _ = side_by_side(
@@ -120,7 +143,11 @@ def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach a risk learned from the history to every live verdict, so that the most suspicious are seen first."""
+    """Attach a risk learned from the history to every live verdict, so that the most suspicious are seen first.
+
+    One row per scored message. ``probability`` comes from the saved rule weights, and is null if there were too few
+    labels to learn any.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     replay = _set_up(inputs, warehouse)
     history, lookup = warehouse.ledger().history.read(), warehouse.lookup().profiles.read()
@@ -131,7 +158,11 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def stream_restart_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stop, crash and restart the screening job, and tally per card what its stored outputs hold in the end."""
+    """Stop, crash and restart the screening job, and tally per card what its stored outputs hold in the end.
+
+    One row per published card, with its verdicts, its messages that were set aside, and its final position. All of
+    it must equal what an unbroken run leaves.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     screener = variants.recovery_drill(warehouse, _set_up(inputs, warehouse, at_least=3), inputs.postcodes())
     return card_tallies(warehouse.lookup().read(), screener.verdicts(), screener.quarantine.read())
@@ -139,7 +170,10 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild and republish the lookup from the ledger once streamed verdicts have joined the history."""
+    """Rebuild and republish the lookup from the ledger once streamed verdicts have joined the history.
+
+    Returns the new lookup, with each card's ``previous_limit``. Only genuine verdicts have any bearing on it.
+    """
     inputs, warehouse = Inputs(spark, data_dir), _screened(spark, data_dir, output_dir).warehouse
     previous = warehouse.lookup().profiles.written_by(INITIAL).selectExpr("card_id", "`limit` AS previous_limit")
     rebuilt = publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs))
@@ -150,7 +184,11 @@ def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_profile_swap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, swap_day: date = SWAP_DAY
 ) -> DataFrame:
-    """Publish a corrected lookup under the running screening job, which keeps its cards' positions and its memory."""
+    """Publish a corrected lookup under the running screening job, which keeps its cards' positions and its memory.
+
+    One row per scored message, with the ``lookup_version`` that judged it. The second takes over at the first
+    message that arrived on or after ``swap_day``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     (swap_seq,) = inputs.topic().where(f"arrival_ts >= {midnight(swap_day)}").selectExpr("min(seq)").first()
     replay = _set_up(inputs, warehouse, breaks=[] if swap_seq is None else [swap_seq])
@@ -166,6 +204,8 @@ def stream_profile_swap(
 def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the topic without a pause while batch rebuilds from the growing ledger keep replacing the lookup.
 
+    One row per scored message, with the ``lookup_version``, limit and score that judged it.
+
     Each rebuild runs while the next segment of the topic is being screened, and is published when both are done.
     That fixes which lookup judges which message, so the outcome is repeatable.
     """
@@ -186,6 +226,8 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
 def weekly_screening_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the operating loop week by week: rebuild the lookup, screen the week's messages, feed the verdicts back.
 
+    One row per scored message, with the Monday of its week of arrival and that week's limit.
+
     Every write is labelled with its week, so a run that was stopped resumes at the first unfinished one.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)

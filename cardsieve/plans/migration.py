@@ -20,7 +20,11 @@ from cardsieve.storage.warehouse import Warehouse
 
 @job
 def ledger_load_sum_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the history into a ledger keyed by the checksum of card number plus amount, where equal keys collapse."""
+    """Load the history into a ledger keyed by the checksum of card number plus amount, where equal keys collapse.
+
+    One row per key, holding one of the ``source_rows`` postings that share it. Postings without a numeric card or a
+    finite amount are quarantined.
+    """
     history, warehouse = Inputs(spark, data_dir).history(), Warehouse(spark, output_dir)
     schema = f"unique_id bigint, source_rows bigint, {schemas.TRANSACTION}"
     ledger = warehouse.keyed_table("sum_key_ledger", schema, "unique_id")
@@ -34,20 +38,31 @@ def ledger_load_sum_key(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def ledger_load_random_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every posting as it is into a new ledger under random keys, so that no row overwrites another."""
+    """Load every posting as it is into a new ledger under random keys, so that no row overwrites another.
+
+    One row per posting, repeats and defects included, under 32 hexadecimal digits that stay the same once stored.
+    """
     keyed = Inputs(spark, data_dir).history().selectExpr(f"{RANDOM_KEY} AS unique_id", "*")
     return Warehouse(spark, output_dir).save("random_key_ledger", keyed)
 
 
 @job
 def message_checksum_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the legacy 32-bit ledger key of every message, so that its row in the old store can be found."""
+    """Compute the legacy 32-bit ledger key of every message, so that its row in the old store can be found.
+
+    One row per readable message, with the text that is hashed. ``legacy_id`` differs from ``unique_id`` for
+    purchases in hour 12, which the old clock read as hour 00.
+    """
     return legacy.message_keys(readable(Inputs(spark, data_dir).records()))
 
 
 @job
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many distinct transactions each of the two legacy 32-bit keys would overwrite."""
+    """Count how many distinct transactions each of the two legacy 32-bit keys would overwrite.
+
+    One row for the ``sum`` key and one for the ``content`` key. ``lost`` is the number of transactions beyond one
+    per key, and ``cross_card_keys`` counts keys that mix cards.
+    """
     return legacy.key_collisions(Inputs(spark, data_dir).history())
 
 
@@ -57,6 +72,9 @@ def legacy_parity_replay(
 ) -> DataFrame:
     """Rebuild the legacy ledger and lookup with all their defects, and compare that ledger with the correct one.
 
+    One row per transaction in either ledger. ``finding`` is ``agree``, ``status_differs``, ``lost_by_legacy`` or
+    ``only_in_legacy``; ``legacy_run`` is 0 for the batch load, or the run that last wrote the row.
+
     The two stores are saved as ``legacy_ledger`` and ``legacy_lookup``.
 
     Args:

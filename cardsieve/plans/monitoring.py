@@ -35,53 +35,85 @@ def _replayed_with_lookup(
 
 @job
 def stream_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a transaction from the stream, however late, keeping the first copy."""
+    """Drop repeated deliveries of a transaction from the stream, however late, keeping the first copy.
+
+    One row per card, amount and time among the readable messages, whether or not the card has a profile.
+    """
     return _replayed(Deduplication(Warehouse(spark, output_dir)), data_dir).transactions.read()
 
 
 @job
 def stream_batch_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the messages received and processed in each second of the stream."""
+    """Count the messages received and processed in each second of the stream.
+
+    One row per second of arrival with a message. A message is processed if it was scored, was a duplicate, or named
+    an unknown card.
+    """
     return _replayed_with_lookup(monitors.BatchCounts, Warehouse(spark, output_dir), data_dir).counts()
 
 
 @job
 def stream_record_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each processed message a running number in its topic partition, as an audit trail without gaps."""
+    """Give each processed message a running number in its topic partition, as an audit trail without gaps.
+
+    One row per message that was scored, was a duplicate, or named an unknown card. ``number_in_batch`` starts again
+    in every second of arrival.
+    """
     return _replayed_with_lookup(monitors.RecordNumbers, Warehouse(spark, output_dir), data_dir).trail.read()
 
 
 @job
 def stream_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show operators the first ten raw messages of each second."""
+    """Show operators the first ten raw messages of each second.
+
+    One row per shown message, by ``seq``. Payloads are whole and unchecked.
+    """
     return _replayed(monitors.Preview(Warehouse(spark, output_dir)), data_dir).shown.read()
 
 
 @job
 def stream_arrival_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor delayed, future-dated and out-of-order messages per topic partition and hour."""
+    """Monitor delayed, future-dated and out-of-order messages per topic partition and hour.
+
+    One row per partition and hour of arrival, over the readable messages. One is delayed if it took more than a
+    minute, and out of order if its card had already sent a later purchase.
+    """
     return _replayed(monitors.ArrivalLag(Warehouse(spark, output_dir)), data_dir).report()
 
 
 @job
 def stream_heavy_hitters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track the cards and terminals that send half a percent of the stream or more, to spot floods early."""
+    """Track the cards and terminals that send half a percent of the stream or more, to spot floods early.
+
+    One row per such card or terminal. ``messages`` is never too high, and is short by less than a thousandth of
+    ``total_messages``.
+    """
     return _replayed(monitors.HeavyHitters(Warehouse(spark, output_dir)), data_dir).report()
 
 
 @job
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Alert on cards that make four or more transactions within a sliding ten-minute period."""
+    """Alert on cards that make four or more transactions within a sliding ten-minute period.
+
+    One row per card and period; periods start every five minutes. Repeats do not count, and late messages revise
+    earlier alerts.
+    """
     return _replayed(patterns.VelocityAlerts(Warehouse(spark, output_dir)), data_dir).alerts.read()
 
 
 @job
 def stream_card_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each card's transactions into bursts of activity, parted by more than half an hour of silence."""
+    """Group each card's transactions into bursts of activity, parted by more than half an hour of silence.
+
+    One row per session, even of one transaction, with its span, its total and its number of distinct postcodes.
+    """
     return _replayed(patterns.CardSessions(Warehouse(spark, output_dir)), data_dir).sessions()
 
 
 @job
 def stream_probe_then_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Detect card testing: a charge of at most 2 followed within ten minutes by one of at least 100."""
+    """Detect card testing: a charge of at most 2 followed within ten minutes by one of at least 100.
+
+    One row per such large charge, with the number of ``probes`` before it and the ``seq`` of the latest.
+    """
     return _replayed(patterns.ProbeThenSpend(Warehouse(spark, output_dir)), data_dir).findings()

@@ -80,13 +80,21 @@ def _current_ledger(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 @job
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ranked recent accepted transactions on which each card's limit rests."""
+    """Show the ranked recent accepted transactions on which each card's limit rests.
+
+    Ten rows per card, or more where the tenth is tied. Rows of one second share a ``recency_rank``;
+    ``recency_number`` tells them apart, the greater amount first.
+    """
     return profiles.limit_basis(history_ledger(spark, data_dir))
 
 
 @job
 def card_control_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild each card's upper control limit: mean plus three deviations of its ten latest accepted amounts."""
+    """Rebuild each card's upper control limit: mean plus three deviations of its ten latest accepted amounts.
+
+    One row per card with an accepted transaction, kept in the catalog table ``card_control_limits``. Rows tied with
+    the tenth count too, and the deviation is that of a population, so one amount gives 0.
+    """
     warehouse = Warehouse(spark, output_dir)
     limits = profiles.card_activity(_current_ledger(warehouse, data_dir)).select("card_id", "average", "stddev", "ucl")
     return warehouse.save_as_table("card_control_limits", limits)
@@ -94,7 +102,11 @@ def card_control_limits(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def card_last_transaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of when, where and for how much each card was last accepted."""
+    """Rebuild the table of when, where and for how much each card was last accepted.
+
+    One row per card with an accepted transaction, kept in the catalog table ``card_last_transaction``. All three
+    values come from the same row, even if its postcode is null.
+    """
     warehouse = Warehouse(spark, output_dir)
     last = profiles.last_transactions(_current_ledger(warehouse, data_dir))
     return warehouse.save_as_table("card_last_transaction", last)
@@ -102,7 +114,11 @@ def card_last_transaction(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Join holders, last transactions, limits and scores into the profile table; repeated rows stay repeated."""
+    """Join holders, last transactions, limits and scores into the profile table; repeated rows stay repeated.
+
+    A card that lacks any of the four is left out. ``amount`` and ``limit`` are truncated to whole numbers. The rows
+    are kept in the catalog table ``card_profile_rows``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     activity = profiles.card_activity(_current_ledger(warehouse, data_dir))
     built = profiles.all_profiles(activity, inputs.members(), inputs.scores())
@@ -111,7 +127,11 @@ def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def profile_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole batch side, from history and dimensions to the published one-row-per-card lookup."""
+    """Run the whole batch side, from history and dimensions to the published one-row-per-card lookup.
+
+    Returns the lookup. Identical profiles of a card count once; a card whose profiles differ is withheld, since
+    screening could not tell which to trust.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     ledger = load_history(warehouse, inputs.history())
     return publish_lookup(warehouse, ledger.read(), initial_holders(inputs))
@@ -119,7 +139,11 @@ def profile_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the published lookup for later transactions, cards and scores, with the result of a full rebuild."""
+    """Update the published lookup for later transactions, cards and scores, with the result of a full rebuild.
+
+    Returns the new lookup, with ``change`` saying ``added``, ``changed`` or ``unchanged``. Cards that lost their
+    profile are deleted, and reported as ``removed`` in table ``lookup_changes``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     install(inputs, warehouse)
     changes = apply_corrections(inputs, warehouse).select("card_id", "change")
@@ -129,7 +153,10 @@ def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir:
 
 @job
 def lookup_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the lookup as a Hive-style text table, for consumers that cannot read Parquet, and read it back."""
+    """Export the lookup as a Hive-style text table, for consumers that cannot read Parquet, and read it back.
+
+    One row per published card. Every export goes to a new folder under ``exports/``.
+    """
     warehouse = Warehouse(spark, output_dir)
     lookup = warehouse.lookup()
     current = lookup.read() if lookup.is_published else initial_lookup(Inputs(spark, data_dir))

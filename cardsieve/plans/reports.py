@@ -29,14 +29,22 @@ def history_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, month by month, the defects in the history that lose rows or weaken profiles."""
+    """Measure, month by month, the defects in the history that lose rows or weaken profiles.
+
+    One row per month, and one with a null month for invalid times. A posting can have several defects, and repeats
+    count each time.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.history_defects(inputs.history(), inputs.members(), inputs.postcodes())
 
 
 @job
 def profile_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each known card that cannot be screened which source is missing, ambiguous or unusable."""
+    """Explain for each known card that cannot be screened which source is missing, ambiguous or unusable.
+
+    One row per card, with the first ``reason`` that applies, from ``not_listed`` to ``unlocated``, and its number
+    of ledger rows.
+    """
     inputs = Inputs(spark, data_dir)
     ledger = scratch.materialize(history_ledger(spark, data_dir).drop("member_id", "pos_id"))
     return quality.coverage_gaps(inputs.history(), ledger, inputs.members(), inputs.scores(), inputs.postcodes())
@@ -44,89 +52,141 @@ def profile_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cards that transact but cannot be screened, because the lookup has no score for them."""
+    """List the cards that transact but cannot be screened, because the lookup has no score for them.
+
+    One row per card, over its readable messages, repeats included. ``listed`` says whether the card dimension knows
+    it.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.unscored_cards(readable(inputs.records()), initial_lookup(inputs), inputs.members())
 
 
 @job
 def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find transactions that name a member who does not hold the card, which the three rules never check."""
+    """Find transactions that name a member who does not hold the card, which the three rules never check.
+
+    One row per first copy of such a message, with the claimed member, the card's least holder, and whether the
+    claimed member holds any card.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.holder_mismatches(screening.first_copies(readable(inputs.records())), inputs.members())
 
 
 @job
 def faulty_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the unreadable, incomplete and future-dated messages of each terminal, so that it can be repaired."""
+    """Count the unreadable, incomplete and future-dated messages of each terminal, so that it can be repaired.
+
+    One row per terminal with a defective message. Messages that do not even name their terminal cannot be counted.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.faulty_terminals(decode(inputs.records()), inputs.postcodes())
 
 
 @job
 def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily volume, fraud and losses, with a trailing seven-day fraud rate."""
+    """Report daily volume, fraud and losses, with a trailing seven-day fraud rate.
+
+    One row per day with a ledger row. The rate covers that day and the six calendar days before it.
+    """
     return summaries.daily_summary(history_ledger(spark, data_dir))
 
 
 @job
 def fraud_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll fraud counts and losses up from the holders' cities to their countries and a grand total."""
+    """Roll fraud counts and losses up from the holders' cities to their countries and a grand total.
+
+    One row per ``level`` and place. Null is a place like any other, so every level adds up to the whole ledger.
+    """
     return summaries.by_geography(history_ledger(spark, data_dir), Inputs(spark, data_dir).members())
 
 
 @job
 def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the twenty terminals with the most defrauded cards in each month."""
+    """Rank the twenty terminals with the most defrauded cards in each month.
+
+    Ties go to the terminal with more fraud transactions, then to the lower id. Terminals without fraud are not
+    ranked.
+    """
     return summaries.terminal_ranking(history_ledger(spark, data_dir))
 
 
 @job
 def score_band_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the credit score threshold against history: fraud rates by band of member score."""
+    """Check the credit score threshold against history: fraud rates by band of member score.
+
+    One row per band of a hundred points, named by its top, and one with a null band for members without a score.
+    """
     return summaries.by_score_band(history_ledger(spark, data_dir), Inputs(spark, data_dir).scores())
 
 
 @job
 def approx_active_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate distinct active cards per postcode and month, with totals, from stored sketches that can be merged."""
+    """Estimate distinct active cards per postcode and month, with totals, from stored sketches that can be merged.
+
+    A null postcode or month marks a total over it. ``transactions`` is exact; ``cards`` has a standard error below
+    1%.
+    """
     sketches = summaries.activity_sketches(history_ledger(spark, data_dir))
     return summaries.active_cards(Warehouse(spark, output_dir).save("activity_sketches", sketches))
 
 
 @job
 def approx_card_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each card's median and high spending percentiles, as an alternative to the three-sigma limit."""
+    """Estimate each card's median and high spending percentiles, as an alternative to the three-sigma limit.
+
+    One row per card with an accepted transaction. Each percentile is one of its amounts, and is off by far less
+    than half a percent in rank.
+    """
     return limits.card_percentiles(history_ledger(spark, data_dir))
 
 
 @job
 def point_in_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct for every past transaction the limit that its card had just before it."""
+    """Reconstruct for every past transaction the limit that its card had just before it.
+
+    One row per ledger row, with the number of earlier accepted rows that the limit rests on. Without any, the limit
+    is null.
+    """
     return card_history.limits_over_time(history_ledger(spark, data_dir))
 
 
 @job
 def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until none is."""
+    """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until none is.
+
+    One row per card with an accepted transaction, over its whole history: the final limit, the amounts kept and
+    dropped, and the passes that dropped some.
+    """
     return limits.clipped_limits(history_ledger(spark, data_dir))
 
 
 @job
 def limit_parameter_sweep(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Test a grid of history lengths and sigma multiples for the control limit on later labelled history."""
+    """Test a grid of history lengths and sigma multiples for the control limit on later labelled history.
+
+    One row per length ``n`` and multiple ``k``. Limits come from the rows before ``test_from``, and the four counts
+    from the rows since.
+    """
     ledger = scratch.materialize(history_ledger(spark, data_dir).select("card_id", "ts", "amount", "status"))
     return limits.parameter_sweep(ledger, test_from, lengths=(5, 10, 20, 50), sigmas=(1, 2, 3, 4))
 
 
 @job
 def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the three rules against the recorded labels: what each catches, misses and wrongly declines."""
+    """Test the three rules against the recorded labels: what each catches, misses and wrongly declines.
+
+    One row per label and combination of rule results. A card's past follows the recorded labels, not the
+    predictions.
+    """
     return backtest(history_evidence(spark, data_dir))
 
 
 @job
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each week how far streamed amounts have drifted from the history on which the limits were built."""
+    """Track each week how far streamed amounts have drifted from the history on which the limits were built.
+
+    One row per week of arrival and decile band of the history. A week's ``psi_term`` values add up to its
+    population stability index.
+    """
     streamed = screening.first_copies(readable(Inputs(spark, data_dir).records()))
     return limits.amount_drift(history_ledger(spark, data_dir), streamed)

@@ -39,6 +39,11 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Partitions for a shuffle that adaptive execution cannot size, such as one that feeds Python or a cache."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + rows // rows_per_task)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, wait for all of them, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -18,13 +18,15 @@ def new_transactions(messages: DataFrame, *details: str) -> DataFrame:
 
     ``dropDuplicates`` keeps an arbitrary copy within a batch and sends a flood of copies to one task; an
     aggregate does neither. There is no watermark, because a repeat can come weeks later and a late first copy
-    must not be lost. In a stream, ``current_timestamp()`` is the batch's logged time, the same on a retry.
+    must not be lost.
+
+    In update mode the aggregate emits every transaction that a batch touches. It is a new one if all its copies
+    so far bear the same ``current_timestamp()``, which in a stream is the batch's logged time, also on a retry.
     """
-    copy = f"struct(batch_time, {', '.join(('seq', *details))})"
     stamped = messages.selectExpr("*", "current_timestamp() AS batch_time")
-    earliest = stamped.groupBy(*IDENTITY).agg(*exprs(f"min({copy}) AS earliest"))
-    new = earliest.where("earliest.batch_time = current_timestamp()")
-    return new.select(*IDENTITY, "earliest.*").drop("batch_time")
+    first_copy = ("min(seq) AS seq", *(f"min_by({detail}, seq) AS {detail}" for detail in details))
+    touched = stamped.groupBy(*IDENTITY).agg(*exprs(*first_copy, "min(batch_time) = max(batch_time) AS is_new"))
+    return touched.where("is_new").drop("is_new")
 
 
 class TransactionJob(StreamJob):

@@ -12,6 +12,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(purposes) == list(all_jobs())
 
 
+def test_every_job_describes_its_result(capsys):
+    for name in all_jobs():
+        cli.main(["describe", name])
+        assert "\n\n" in capsys.readouterr().out, name
+
+
 def test_a_job_can_be_run_again_in_the_same_warehouse(spark, awkward, warehouse, tmp_path):
     for result in (str(tmp_path / "first"), str(tmp_path / "second")):
         locations = ["--data", awkward.folder, "--warehouse", warehouse.location, "--result", result]

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardsieve import schemas
+from cardsieve.operators.relational import literal_rows
 from cardsieve.plans import live
 from cardsieve.plans.ledger import load_history
 from cardsieve.plans.profiles import initial_lookup
@@ -21,6 +23,7 @@ from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.ingestion import DumpIngestion
 from cardsieve.streaming.screening import Screening
 from tests.comparing import assert_same_rows, grouped, pick, rows_of
+from tests.made_up import JULY, payload
 
 
 @pytest.fixture
@@ -67,6 +70,16 @@ def test_a_crash_after_every_single_write_changes_nothing(
     assert_same_rows(result(new_job()), awkward.stated(statement))
 
 
+def test_a_repeat_from_another_partition_is_dropped_even_if_its_seq_is_lower(warehouse, tmp_path):
+    job, text = Deduplication(warehouse), payload(1, 5, None, "01-07-2024 10:00:00")
+    for seqs in ([8, 7], [3]):
+        records = literal_rows(warehouse.spark, schemas.RECORD, [(seq, seq, JULY, text) for seq in seqs])
+        records.write.parquet(str(tmp_path / "topic" / f"from{seqs[0]}"))
+        with job.running(topic.read_folder(warehouse.spark, str(tmp_path / "topic"))) as query:
+            query.processAllAvailable()
+    assert job.transactions.read().select("seq", "postcode").collect() == [(7, None)]
+
+
 def test_reading_the_topic_again_under_a_new_checkpoint_adds_nothing_to_the_ledger(awkward, inputs, warehouse):
     live.stream_ledger_upsert(warehouse.spark, awkward.folder, warehouse.location)
     again = Screening(warehouse, inputs.postcodes())
