@@ -97,7 +97,7 @@ def member_exposure(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def card_tallies(lookup: DataFrame, verdicts: DataFrame, quarantine: DataFrame) -> DataFrame:
     """For each card of the lookup, how many of its messages went which way, and where it stands now."""
-    messages = verdicts.select("card_id", "seq", "status").unionByName(quarantine.select("card_id"), True)
+    messages = verdicts.unionByName(quarantine.select("card_id"), allowMissingColumns=True)
     tallies = messages.groupBy("card_id").agg(
         *exprs(
             f"count_if({IS_GENUINE}) AS genuine",

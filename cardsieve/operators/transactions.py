@@ -46,7 +46,8 @@ def delivered_rows(postings: DataFrame) -> DataFrame:
 def apply_deliveries(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The ledger once each transaction's latest delivery has replaced its row, or been added."""
     latest = first_per(deliveries, IDENTITY, f"delivered_on DESC, {PREFERENCE}")
-    return without(ledger, deliveries.select(*IDENTITY).distinct(), IDENTITY).unionByName(latest, True)
+    untouched = without(ledger, deliveries.select(*IDENTITY).distinct(), IDENTITY)
+    return untouched.unionByName(latest, allowMissingColumns=True)
 
 
 def _change(before: str) -> str:
@@ -69,7 +70,8 @@ def delivery_effects(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     A transaction's row in the starting ledger has a null ``delivered_on``. Its window holds a row per date.
     """
     originals = ledger.join(deliveries.select(*IDENTITY).distinct(), list(IDENTITY), "left_semi")
-    states = first_per(deliveries, [*IDENTITY, "delivered_on"], PREFERENCE).unionByName(originals, True)
+    delivered = first_per(deliveries, [*IDENTITY, "delivered_on"], PREFERENCE)
+    states = delivered.unionByName(originals, allowMissingColumns=True)
     compared = states.selectExpr("*", f"lag(struct({', '.join(DETAILS)})) {_BY_DELIVERY} AS before")
     return compared.selectExpr(*states.columns, _change("before"))
 

@@ -207,7 +207,7 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
     One row per scored message, with the ``lookup_version``, limit and score that judged it.
 
     Each rebuild runs while the next segment of the topic is being screened, and is published when both are done.
-    That fixes which lookup judges which message, so the outcome is repeatable.
+    That fixes which lookup judges which segment, so the outcome does not depend on timing.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     replay = _set_up(inputs, warehouse, at_least=4)

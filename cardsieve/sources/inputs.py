@@ -21,7 +21,7 @@ class Inputs:
     folder: str
 
     def history(self) -> DataFrame:
-        return spread(self._read_feed("card_transactions", feeds.TRANSACTIONS), "transaction_dt", "amount")
+        return _spread(self._read_feed("card_transactions", feeds.TRANSACTIONS), "transaction_dt", "amount")
 
     def members(self) -> DataFrame:
         return self._read_feed("card_members", feeds.MEMBERS)
@@ -38,7 +38,7 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """The archived records of the topic, ready for decoding."""
-        return spread(self.topic(), "seq")
+        return _spread(self.topic(), "seq")
 
     def archived_lines(self, feed: Feed) -> DataFrame:
         return self._read(feed.archive, schemas.DUMP_LINE)
@@ -59,7 +59,7 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Share out a table that has too few splits to keep the cores busy parsing it. Larger ones are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() * 2 < cores else rows

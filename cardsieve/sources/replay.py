@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.numbers import count_up_to
 from cardsieve.sources import feeds, topic
 from cardsieve.sources.feeds import Feed
-from cardsieve.sources.inputs import spread
 from cardsieve.storage import files
 
 SEGMENTS_SETTING = "spark.cardsieve.replaySegments"
 _MIN_SEGMENTS = 2
 _RECORDS_PER_CORE = 500_000
+_MIN_RECORDS_PER_FILE = 5_000
 _LOWEST_SEQ = -(2**63)
 
 
@@ -69,13 +69,17 @@ def replay_topic(records: DataFrame, folder: str, at_least: int = 1, breaks: Seq
     spark = records.sparkSession
 
     def stage(location: str) -> None:
-        by_size = ceil(records.count() / (_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism))
+        total, cores = records.count(), spark.sparkContext.defaultParallelism
+        by_size = ceil(total / (_RECORDS_PER_CORE * cores))
         count = max(at_least, by_size, int(spark.conf.get(SEGMENTS_SETTING, str(_MIN_SEGMENTS))))
         shares = ", ".join(f"{step / count}D" for step in range(count))
         quantiles = records.selectExpr(f"approx_percentile(seq, array({shares}), {100 * count})").first()[0]
         starts = [f"{start}L" for start in sorted({_LOWEST_SEQ, *(quantiles or [])[1:], *breaks})]
         start = f"element_at(array({', '.join(starts)}), {count_up_to(starts, 'seq')}) AS from_seq"
-        files.write_parquet(spread(records, "seq").selectExpr("*", start), location, "from_seq")
+        # A file per core in every segment, however few input files its records come from.
+        per_file = max(_MIN_RECORDS_PER_FILE, ceil(total / (count * cores)))
+        writer = files.parquet_writer(records.selectExpr("*", start)).option("maxRecordsPerFile", per_file)
+        writer.partitionBy("from_seq").save(location)
 
     return Replay(spark, folder, stage, lambda watched: topic.read_folder(spark, watched), order=int)
 

@@ -17,9 +17,9 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_parquet(rows: DataFrame, location: str, partition_by: str | None = None) -> None:
-    """Write a new folder. Dictionaries are kept small: building one for ids or times doubles the cost of a write."""
-    writer(rows).option("parquet.dictionary.page.size", 64 * 1024).parquet(location, None, partition_by, "zstd")
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Dictionaries are kept small, because building one for ids or times doubles the cost of a write."""
+    return writer(rows).format("parquet").option("compression", "zstd").option("parquet.dictionary.page.size", 1 << 16)
 
 
 def unused_name(prefix: str) -> str:

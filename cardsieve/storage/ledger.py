@@ -30,7 +30,9 @@ class Ledger:
     def read(self) -> DataFrame:
         """The current rows with their ``unique_id``, and the ``delivered_on`` or message ``seq`` that each came by."""
         history, deliveries = self.history.read(), self.deliveries.read()
-        posted_keys = history.select(*IDENTITY).union(deliveries.select(*IDENTITY))
-        first_verdicts = first_per(self.screened.read_versioned(), IDENTITY, "_version, seq").drop("_version")
-        rows = apply_deliveries(history, deliveries).unionByName(without(first_verdicts, posted_keys, IDENTITY), True)
+        screened = self.screened.read_versioned()
+        # The semi-join lets a few verdicts be checked against a large history without shuffling it.
+        posted = history.select(*IDENTITY).union(deliveries.select(*IDENTITY)).join(screened, list(IDENTITY), "semi")
+        added = without(first_per(screened, IDENTITY, "_version, seq").drop("_version"), posted, IDENTITY)
+        rows = apply_deliveries(history, deliveries).unionByName(added, allowMissingColumns=True)
         return rows.selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", "*")

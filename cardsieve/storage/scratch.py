@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     location = f"{new_folder(spark)}/rows"
-    files.write_parquet(rows, location)
+    files.parquet_writer(rows).save(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -113,7 +113,7 @@ class Table:
         since = version if since is None else since
         part = Part(version, since, label, f"{self.location}/{version:08d}_from{since}_{label}_{uuid4().hex[:12]}")
         stamped = rows if "_version" in rows.columns else rows.selectExpr("*", f"{version}L AS _version")
-        files.write_parquet(stamped, part.location)
+        files.parquet_writer(stamped).save(part.location)
         self._parts.append(part)
         return part
 

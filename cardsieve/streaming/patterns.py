@@ -142,7 +142,9 @@ class CardSessions(TransactionJob):
         )
         of_same_cards = attach(self._visits.read(), reach, "card_id", how="inner")
         reopened = of_same_cards.where("closed >= since AND opened <= until")
-        pieces = reopened.selectExpr(*arrived.columns, "true AS is_stored").unionByName(arrived, True)
+        reopened = reopened.selectExpr(*arrived.columns, "true AS is_stored")
+        pieces = reopened.unionByName(arrived, allowMissingColumns=True)
+        # A piece opens a session unless it starts within the gap of the end of some earlier one.
         united = scratch.materialize(
             Timeline.store(pieces, ["card_id"], "opened")
             .running(BEFORE_TIES, busy_until=("max", "closed"))

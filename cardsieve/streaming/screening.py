@@ -58,6 +58,7 @@ class Screening(StreamJob):
         self.policy = policy
         self.decisions = warehouse.table("decisions", ", ".join([_DECISION, *self.extra_fields]))
         self.quarantine = warehouse.table("quarantine/streamed_messages", _SET_ASIDE)
+        self.batch_log = warehouse.table("batch_log", "batch string, messages bigint, genuine bigint, fraud bigint")
         self._screened = warehouse.ledger().screened
         self._positions = warehouse.lookup().positions
         self._once_refused = warehouse.table("once_refused_cards", "card_id string")
@@ -125,5 +126,7 @@ class Screening(StreamJob):
         self.quarantine.append(screening.set_aside(decisions), label)
 
     def _report(self, decisions: DataFrame, label: str) -> None:
-        counts = decisions.selectExpr("count(*)", f"count_if({IS_GENUINE})", f"count_if({IS_FRAUD})").first()
-        log.info("batch %s: %d messages, %d genuine, %d fraud", label, *counts)
+        counts = ("count(*) AS messages", f"count_if({IS_GENUINE}) AS genuine", f"count_if({IS_FRAUD}) AS fraud")
+        self.batch_log.append(decisions.selectExpr(f"'{label}' AS batch", *counts), label)
+        if log.isEnabledFor(logging.INFO):
+            log.info("batch %s: %d messages, %d genuine, %d fraud", *self.batch_log.written_by(label).first())

@@ -130,9 +130,11 @@ class DashboardScreening(Screening):
             f"if({IS_FRAUD}, amount, 0) AS fraud_amount",
             "0L AS fraud_cards",
             "true AS is_new",
-        ).unionByName(self._declined.written_by(label).selectExpr(*self._CELL, "1L AS fraud_cards"), True)
+        )
+        newly_declined = self._declined.written_by(label).selectExpr(*self._CELL, "1L AS fraud_cards")
         totals = (
-            additions.unionByName(self.hours.read(), allowMissingColumns=True)
+            additions.unionByName(newly_declined, allowMissingColumns=True)
+            .unionByName(self.hours.read(), allowMissingColumns=True)
             .groupBy(*self._CELL)
             .agg(*exprs("bool_or(is_new) AS is_new", *(f"sum({name}) AS {name}" for name in self._MEASURES)))
         )

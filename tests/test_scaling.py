@@ -1,10 +1,15 @@
 """Properties of the plans that small results cannot show, but that large inputs depend on."""
 
 import re
+import subprocess
+import sys
+from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
-from cardsieve.operators import components
+from cardsieve import Policy
+from cardsieve.operators import components, recurrence, screening
 from cardsieve.operators.relational import attach
 from cardsieve.plans import backlog, profiles, reports
 from cardsieve.storage import scratch
@@ -49,3 +54,15 @@ def test_a_long_chain_is_connected_in_logarithmically_many_steps(spark, monkeypa
     roots = components.least_connected(chains).collect()
     assert sorted(map(tuple, roots)) == [(node, 0 if node < 500 else 500) for node in range(1, 600) if node != 500]
     assert len(writes) <= 25
+
+
+def test_executors_do_not_need_the_package(tmp_path):
+    task = cloudpickle.dumps((recurrence._walk, recurrence._try, screening.trips("trip", Policy())))
+    load = "import pickle, sys; sys.modules['cardsieve'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True, timeout=60)
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -23,7 +23,7 @@ from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.ingestion import DumpIngestion
 from cardsieve.streaming.screening import Screening
 from tests.comparing import assert_same_rows, grouped, pick, rows_of
-from tests.made_up import JULY, payload
+from tests.made_up import BUSY_CARD, JULY, payload
 
 
 @pytest.fixture
@@ -80,12 +80,23 @@ def test_a_repeat_from_another_partition_is_dropped_even_if_its_seq_is_lower(war
     assert job.transactions.read().select("seq", "postcode").collect() == [(7, None)]
 
 
+def test_heavy_hitters_keep_their_bounds_when_there_are_far_more_cards_than_counters(awkward, inputs, warehouse):
+    job = monitors.HeavyHitters(warehouse, share=0.3, error=0.2)
+    job.run(replay_topic(inputs.topic(), job.replay_folder, at_least=4))
+    messages = [row for row in awkward.stated("message_decode") if row["error"] is None]
+    true_count = len(grouped(messages, "card_id")[BUSY_CARD])
+    (reported,) = job.report().where("kind = 'card'").collect()
+    assert (reported.entity_id, reported.total_messages) == (BUSY_CARD, len(messages))
+    assert true_count - 0.1 * len(messages) <= reported.messages < true_count
+
+
 def test_reading_the_topic_again_under_a_new_checkpoint_adds_nothing_to_the_ledger(awkward, inputs, warehouse):
     live.stream_ledger_upsert(warehouse.spark, awkward.folder, warehouse.location)
     again = Screening(warehouse, inputs.postcodes())
     again.name = "second_reading"
     again.run(replay_topic(inputs.topic(), again.replay_folder))
     assert again.verdicts().count() == 2 * len(awkward.stated("verdicts"))
+    assert sum(batch.messages for batch in again.batch_log.read().collect()) == 2 * inputs.topic().count()
     ledger = warehouse.ledger().read().drop("unique_id", "delivered_on")
     assert_same_rows(ledger, awkward.stated("stream_ledger_upsert"))
 
