@@ -12,8 +12,7 @@ from cardsieve.operators import profiles, screening
 from cardsieve.operators.places import locate
 from cardsieve.operators.relational import first_per, literal_rows
 from cardsieve.operators.timeline import Timeline
-from cardsieve.operators.transactions import keyed
-from cardsieve.schemas import IDENTITY
+from cardsieve.operators.transactions import identities
 from cardsieve.storage import scratch
 
 _COLUMNS = schemas.names(schemas.TRANSACTION)
@@ -46,9 +45,7 @@ def key_collisions(history: DataFrame) -> DataFrame:
     }
     both = ", ".join(f"'{strategy}', {key}" for strategy, key in strategies.items())
     totals = (
-        keyed(history.where(keys.is_card_number("card_id")))
-        .select(*IDENTITY)
-        .distinct()
+        identities(history.where(keys.is_card_number("card_id")))
         # The leading 1 keeps ids apart that differ only in leading zeros.
         .selectExpr(f"stack(2, {both}) AS (strategy, key)", "bigint('1' || card_id) AS card")
         .groupBy("strategy", "key")

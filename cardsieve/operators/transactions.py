@@ -33,6 +33,11 @@ def unkeyed(postings: DataFrame) -> DataFrame:
     return check_postings(postings).where("reason IS NOT NULL").drop("ts")
 
 
+def identities(postings: DataFrame) -> DataFrame:
+    """The distinct transactions, for jobs that need no details and so need not choose between copies."""
+    return keyed(postings).select(*IDENTITY).distinct()
+
+
 def ledger_rows(history: DataFrame) -> DataFrame:
     """The preferred copy of every transaction, whatever the order or repetition of the postings."""
     return first_per(keyed(history), IDENTITY, PREFERENCE)

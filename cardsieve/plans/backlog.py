@@ -157,7 +157,7 @@ def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     outcomes = _outcomes(_checked(inputs), "arrival_ts")
-    known = transactions.keyed(inputs.history()).select(*schemas.IDENTITY).distinct()
+    known = transactions.identities(inputs.history())
     return reports.reconciliation(outcomes.result(), screening.judge(outcomes.where(IS_SCORED)), known)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.analytics import card_history, limits, quality, summaries
 from cardsieve.analytics.verdicts import backtest
-from cardsieve.operators import profiles, screening
+from cardsieve.operators import profiles, screening, transactions
 from cardsieve.plans.ledger import history_ledger
 from cardsieve.plans.profiles import initial_holders, initial_lookup
 from cardsieve.plans.registry import job
@@ -188,5 +188,6 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per week of arrival and decile band of the history. A week's ``psi_term`` values add up to its
     population stability index.
     """
-    streamed = screening.first_copies(readable(Inputs(spark, data_dir).records()))
-    return limits.amount_drift(history_ledger(spark, data_dir), streamed)
+    inputs = Inputs(spark, data_dir)
+    streamed = screening.first_copies(readable(inputs.records()))
+    return limits.amount_drift(transactions.identities(inputs.history()), streamed)
