@@ -17,14 +17,13 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _make_own_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage, which goes when the application ends."""
+    """A new folder on shared storage, which goes when the application ends. In local mode any disk is shared."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     system, path = files.resolve(spark, files.unused_name(f"{shared}/cardsieve"))
     system.mkdirs(path)
     system.deleteOnExit(system.makeQualified(path))
