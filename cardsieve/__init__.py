@@ -1,5 +1,12 @@
 """Card-payment fraud screening on Spark: ledger, card profiles, live screening and analytics."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cardsieve.policy import Policy
 
+# Task code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Policy"]

@@ -11,10 +11,6 @@ from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import BEFORE_ROW, BEFORE_TIES, UP_TO_ROW, UP_TO_TIES, Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
 
-# Trailing sums are differences of running sums. Amounts of very different size are summed apart, so that one
-# absurd amount cannot swamp the cents of those that follow it.
-_SIZE_CLASSES = ("amount > 0 AND amount < 1E6", "amount >= 1E6 AND amount < 1E13", "amount >= 1E13")
-
 
 def card_timeline(ledger: DataFrame, *details: str, ties_by_amount: bool = True) -> Timeline:
     """Each card's rows by their ``second``. Within one, the greater amount counts as later, or all count as tied."""
@@ -94,16 +90,12 @@ def rule_evidence(
 
 def card_velocity(ledger: DataFrame) -> DataFrame:
     """Each row with its card's count and spending over the past hour and day, and the idle time before it."""
-    sums, counts, spends = {}, [], []
-    for label, span in (("1h", HOUR), ("24h", DAY)):
-        classes = {f"spend_{label}_{n}": (f"if({size}, amount, 0)", span) for n, size in enumerate(_SIZE_CLASSES)}
-        sums |= {f"count_{label}": ("1", span), **classes}
-        counts.append(f"count_{label}")
-        spends.append(f"{' + '.join(classes)} AS spend_{label}")
+    terms, spans = {"count": "1", "spend": "greatest(amount, 0)"}, {"1h": HOUR, "24h": DAY}
+    sums = {f"{name}_{label}": (term, span) for name, term in terms.items() for label, span in spans.items()}
     history = card_timeline(ledger, ties_by_amount=False)
     measured = history.trailing_sums(**sums).running(BEFORE_TIES, previous=("max", "second"))
     idle = "second - previous AS idle_seconds"
-    return measured.result().selectExpr("card_id", "ts", "amount", *counts, *spends, idle)
+    return measured.result().selectExpr("card_id", "ts", "amount", *sums, idle)
 
 
 def fraud_episodes(ledger: DataFrame, gap_seconds: int = DAY) -> DataFrame:

@@ -111,12 +111,37 @@ def _sharing(edges: DataFrame, node: str, degree: str) -> Iterator[Callable[[Dat
 def similar_victims(ledger: DataFrame, min_terminals: int = 3) -> DataFrame:
     """All pairs of cards whose sets of fraud terminals have a Jaccard similarity of at least one half.
 
+    Cards with equal sets, known by two sums of their terminals' hashes, are searched for as one. Only the pairs that
+    qualify are then spelled out card by card.
+    """
+    members = scratch.materialize(ledger.where(_IS_FRAUD_AT_TERMINAL).select("card_id", "pos_id").distinct())
+    sums = ", ".join(f"sum(CAST(xxhash64(pos_id, {seed}) AS DECIMAL(28)))" for seed in range(2))
+    cards = members.groupBy("card_id").agg(*exprs("count(*) AS size", f"array({sums}) AS content"))
+    cards = cards.where(f"size >= {min_terminals}")
+    sets = cards.groupBy("content").agg(*exprs("min(card_id) AS set_id"))
+    cards = scratch.materialize(attach(cards, sets, "content").drop("content"))
+
+    sizes = cards.where("card_id = set_id").select("card_id", "size")
+    links = _similar_sets(members, sizes).union(sizes.selectExpr("card_id", "card_id AS other_id", "2 * size", "size"))
+    links = links.toDF("set_a", "set_b", "sizes", "shared_terminals")
+    for side in "ab":
+        holders = cards.selectExpr(f"set_id AS set_{side}", f"card_id AS {side}")
+        links = attach(links, holders, f"set_{side}", how="inner")
+    return links.where("set_a <> set_b OR a < b").selectExpr(
+        "least(a, b) AS card_a",
+        "greatest(a, b) AS card_b",
+        "shared_terminals",
+        "shared_terminals / (sizes - shared_terminals) AS jaccard",
+    )
+
+
+def _similar_sets(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The qualifying pairs among the cards of ``sizes``, with their two sizes together and the terminals they share.
+
     This is an exact prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
     2008). With each set ordered from its rarest terminal to its commonest, two such sets must share one of their
     first few terminals, so a terminal that many cards share pairs them only if they have little else.
     """
-    members = scratch.materialize(ledger.where(_IS_FRAUD_AT_TERMINAL).select("card_id", "pos_id").distinct())
-    sizes = members.groupBy("card_id").agg(*exprs("count(*) AS size")).where(f"size >= {min_terminals}")
     commonness = members.groupBy("pos_id").agg(*exprs("count(*) AS commonness"))
     members = attach(attach(members, sizes, "card_id", how="inner"), commonness, "pos_id")
     ordered = Timeline.store(members, ["card_id"], "commonness", "pos_id")
@@ -142,10 +167,4 @@ def similar_victims(ledger: DataFrame, min_terminals: int = 3) -> DataFrame:
         .groupBy("card_id", "other_id", "sizes")
         .agg(*exprs("count(*) AS shared_terminals"))
         .where("3 * shared_terminals >= sizes")
-        .selectExpr(
-            "least(card_id, other_id) AS card_a",
-            "greatest(card_id, other_id) AS card_b",
-            "shared_terminals",
-            "shared_terminals / (sizes - shared_terminals) AS jaccard",
-        )
     )

@@ -9,7 +9,7 @@ from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
 from cardsieve.functions.times import twelve_hour_clock, utc_date
 from cardsieve.operators.recurrence import fold
 from cardsieve.operators.relational import literal_rows, top_per
-from cardsieve.operators.screening import IS_SCORED, judge, trips
+from cardsieve.operators.screening import IS_SCORED, joint_trips, judge, trips
 from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.schemas import IDENTITY
@@ -139,16 +139,16 @@ def compare_policies(
     Args:
         activity: each card's ``average`` and ``stddev``, from which a policy's limit is worked out.
     """
-    names = {policy: f"under_{index}" for index, policy in enumerate(dict.fromkeys([*policies, baseline]))}
-    limits = {sigmas: f"limit_{index}" for index, sigmas in enumerate({policy.sigmas for policy in names})}
+    bits = {policy: index for index, policy in enumerate(dict.fromkeys([*policies, baseline]))}
+    limits = {sigmas: f"limit_{index}" for index, sigmas in enumerate({policy.sigmas for policy in bits})}
     ucls = {name: rules.control_limit("average", "stddev", sigmas) for sigmas, name in limits.items()}
     cards = activity.selectExpr("card_id", *(f"{rules.spending_limit(ucl)} AS {name}" for name, ucl in ucls.items()))
-    followed = fold(
-        messages.attach(cards, "card_id"),
-        [trips(name, policy, limit=limits[policy.sigmas]) for policy, name in names.items()],
-    )
-    under_each = f"posexplode(array({', '.join(f'{names[policy]}.is_genuine' for policy in policies)}))"
-    under_baseline = f"{names[baseline]}.is_genuine"
+    recurrence = joint_trips("trip", {policy: limits[policy.sigmas] for policy in bits})
+    limited, kept = messages.attach(cards, "card_id"), ("card_id", "amount")
+    followed = fold(limited, [recurrence], drop=[column for column in limited.rows.columns if column not in kept])
+    is_genuine = {policy: f"getbit(trip.genuine, {bit}) = 1" for policy, bit in bits.items()}
+    under_each = f"posexplode(array({', '.join(map(is_genuine.get, policies))}))"
+    under_baseline = is_genuine[baseline]
     totals = (
         followed.selectExpr("amount", f"{under_baseline} AS was_genuine", f"{under_each} AS (policy, is_genuine)")
         .groupBy("policy")

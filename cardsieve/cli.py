@@ -5,10 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.plans import live
+from cardsieve.plans import live, operations
 from cardsieve.plans.registry import all_jobs
 from cardsieve.policy import Policy
 from cardsieve.session import build_session
@@ -18,6 +19,7 @@ from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming import monitors, patterns
 from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.ingestion import DumpIngestion
+from cardsieve.streaming.screening import Screening
 
 _WATCHERS = {
     watcher.name: watcher
@@ -31,6 +33,8 @@ _WATCHERS = {
         patterns.VelocityAlerts,
     )
 }
+# These check messages against the published lookup and the gazetteer.
+_CHECKING_WATCHERS = {watcher.name: watcher for watcher in (monitors.BatchCounts, monitors.RecordNumbers)}
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -55,8 +59,8 @@ def _describe(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = _session(arguments), all_jobs()[arguments.job]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    _deliver(job(spark, arguments.data, **({"output_dir": arguments.warehouse} if stores_tables else {})), arguments)
+    uses_tables = "output_dir" in inspect.signature(job).parameters
+    _deliver(job(spark, arguments.data, **({"output_dir": arguments.warehouse} if uses_tables else {})), arguments)
 
 
 def _topic(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -65,23 +69,51 @@ def _topic(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return topic.read_folder(spark, arguments.folder, max_per_batch=arguments.max_per_batch)
 
 
+def _policy(arguments: argparse.Namespace) -> Policy:
+    return Policy(**{field.name: getattr(arguments, field.name) for field in fields(Policy)})
+
+
 def _screen(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    policy = Policy(**{field.name: getattr(arguments, field.name) for field in fields(Policy)})
-    warehouse = Warehouse(spark, arguments.warehouse)
-    live.screen(Inputs(spark, arguments.data), warehouse, _topic(spark, arguments), arguments.refresh_seconds, policy)
+    inputs = Inputs(spark, arguments.data)
+    screener = Screening(Warehouse(spark, arguments.warehouse), inputs.postcodes(), _policy(arguments))
+    live.screen(inputs, screener, _topic(spark, arguments), arguments.refresh_seconds)
+
+
+def _operate(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    inputs, warehouse = Inputs(spark, arguments.data), Warehouse(spark, arguments.warehouse)
+
+    def lines(feed: feeds.Feed) -> DataFrame:
+        return feeds.read_lines(spark.read, getattr(arguments, feed.name), feed)
+
+    live.screen(inputs, operations.operation(inputs, warehouse, lines, _policy(arguments)), _topic(spark, arguments))
 
 
 def _watch(arguments: argparse.Namespace) -> None:
+    if arguments.watcher in _CHECKING_WATCHERS and not arguments.data:
+        raise SystemExit(f"{arguments.watcher} needs --data, for the gazetteer")
     spark = _session(arguments)
-    watcher = _WATCHERS[arguments.watcher](Warehouse(spark, arguments.warehouse))
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.watcher in _CHECKING_WATCHERS:
+        watcher = _CHECKING_WATCHERS[arguments.watcher](warehouse, Inputs(spark, arguments.data).postcodes())
+    else:
+        watcher = _WATCHERS[arguments.watcher](warehouse)
     watcher.start(_topic(spark, arguments), arguments.interval).awaitTermination()
 
 
+def _inquire(arguments: argparse.Namespace) -> None:
+    _deliver(operations.inquire(Warehouse(_session(arguments), arguments.warehouse), arguments.cards), arguments)
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    operations.archive(Warehouse(_session(arguments), arguments.warehouse), arguments.before, _policy(arguments))
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     warehouse = Warehouse(spark, arguments.warehouse)
-    warehouse.ledger().read().createOrReplaceTempView("ledger")
+    spark.table(warehouse.declare_ledger()).createOrReplaceTempView("ledger")
     warehouse.lookup().read().createOrReplaceTempView("lookup")
     _deliver(spark.sql(arguments.query), arguments)
 
@@ -93,7 +125,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, source, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, warehouse, source, result, policy = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables and stream checkpoints")
     one_source = source.add_mutually_exclusive_group(required=True)
@@ -101,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     one_source.add_argument("--folder", help="folder in which Parquet files of records land")
     source.add_argument("--max-per-batch", type=int, help="most Kafka records, or files, in one micro-batch")
     result.add_argument("--result", help="new folder to write the result to, instead of showing its first rows")
+    for field in fields(Policy):
+        policy.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
 
     parser = argparse.ArgumentParser(prog="cardsieve", description="Card-payment fraud screening on Spark.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -116,20 +150,29 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, "run one job to its end", data, result)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--warehouse", help="folder for the tables that the job stores; scratch space by default")
+    run.add_argument("--warehouse", help="folder of the job's stored tables; scratch space by default")
 
-    screen = command(_screen, "screen a live topic until stopped", data, warehouse, source)
-    screen.add_argument("--refresh-seconds", type=float, help="pause between rebuilds of the lookup")
-    for field in fields(Policy):
-        screen.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
+    screen = command(_screen, "screen a live topic until stopped", data, warehouse, source, policy)
+    screen.add_argument("--refresh-seconds", type=float, help="pause between refreshes of the lookup")
+
+    operate = command(_operate, "screen and take in deliveries until stopped", data, warehouse, source, policy)
+    for feed in feeds.FEEDS:
+        operate.add_argument(f"--{feed.name}", required=True, help=f"landing folder of the delivered {feed.name}")
 
     watch = command(_watch, "run a monitor or pattern detector on a live topic until stopped", warehouse, source)
-    watch.add_argument("watcher", choices=_WATCHERS)
+    watch.add_argument("watcher", choices=_WATCHERS | _CHECKING_WATCHERS)
+    watch.add_argument("--data", help="folder of input tables, for the watchers that need the gazetteer")
     watch.add_argument("--interval", default="1 minute", help="time between micro-batches")
 
     ingest = command(_ingest, "upsert CSV dumps into the ledger as they land, until stopped", warehouse)
     ingest.add_argument("--folder", required=True, help="landing folder, with a delivered_on=DATE folder per delivery")
 
+    inquire = command(_inquire, "fetch the profile and transactions of some cards", warehouse, result)
+    inquire.add_argument("cards", nargs="+", metavar="CARD")
+
+    archive = command(_archive, "move old transactions out of the live ledger", warehouse, policy)
+    archive.add_argument("--before", required=True, type=date.fromisoformat, help="first day that stays, as YYYY-MM-DD")
+
     command(_sql, "query the views 'ledger' and 'lookup'", warehouse, result).add_argument("query")
     return parser
 

@@ -16,3 +16,8 @@ def exprs(*expressions: str) -> list[Column]:
 def once(expression: str) -> str:
     """Evaluate a costly expression once per row: a later filter on it is not given a copy of its own."""
     return f"explode_outer(array({expression}))"
+
+
+def quoted(text: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

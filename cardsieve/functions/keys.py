@@ -6,8 +6,13 @@ RANDOM_KEY = "replace(uuid(), '-', '')"
 
 
 def identity_key(card_id: str, amount: str, ts: str) -> str:
-    """The identity spelled out, so that no two transactions can share a key. Adding 0 turns -0.0 into 0.0."""
-    return f"concat_ws(':', {card_id}, {shortest_text(f'{amount} + 0D')}, unix_seconds({ts}))"
+    """The identity spelled out, so that no two transactions can share a key.
+
+    An amount that is not a whole number of cents is written in hexadecimal, which is exact on every JDK.
+    """
+    cents = f"try_cast({amount} AS DECIMAL(15, 2))"
+    exact = f"if(double({cents}) = {amount}, string({cents}), format_string('%a', {amount}))"
+    return f"concat_ws(':', {card_id}, {exact}, unix_seconds({ts}))"
 
 
 def is_card_number(card_id: str) -> str:

@@ -11,40 +11,42 @@ from cardsieve.policy import DEFAULT_POLICY, Policy
 
 
 def merge_members(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each card's most recently updated row, and whether that inserts, updates or keeps what was stored.
+    """Each card's most recently updated row, with its ``delivered_on``; null for a row that no delivery brought.
 
-    An unreadable ``last_update`` counts as oldest. Ties go to the later delivery, then to the least row.
+    An unreadable ``last_update`` counts as oldest. Ties go to the later delivery, then to the least row. That is a
+    total order, so merging deliveries one by one, in any order or twice, gives what merging them at once does.
     """
+    candidates = _candidates(stored, delivered, schemas.MEMBER).where("card_id IS NOT NULL")
+    newest = [f"{parse_time('last_update')} DESC", "delivered_on DESC", *schemas.names(schemas.MEMBER)[1:]]
+    return first_per(candidates, ["card_id"], ", ".join(f"{order} NULLS LAST" for order in newest))
+
+
+def merge_scores(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each member's lowest score of its latest delivery, with its ``delivered_on``, in any order of merging."""
+    candidates = _candidates(stored, delivered, schemas.SCORE).where("member_id IS NOT NULL AND score IS NOT NULL")
+    return first_per(candidates, ["member_id"], "delivered_on DESC NULLS LAST, score")
+
+
+def _candidates(stored: DataFrame, delivered: DataFrame, schema: str) -> DataFrame:
+    return delivered.select(*schemas.names(schema), "delivered_on").unionByName(stored, allowMissingColumns=True)
+
+
+def member_changes(merged: DataFrame, original: DataFrame) -> DataFrame:
+    """Say of each merged row whether it inserts a card, updates it, or equals one of its original rows."""
     columns = schemas.names(schemas.MEMBER)
-    candidates = (
-        stored.unionByName(delivered.select(*columns, "delivered_on"), allowMissingColumns=True)
-        .where("card_id IS NOT NULL")
-        .groupBy(*columns)
-        .agg(*exprs("max(delivered_on) AS delivered_on", "bool_or(delivered_on IS NULL) AS is_stored"))
-    )
-    newest = [f"{parse_time('last_update')} DESC", "delivered_on DESC", *columns[1:]]
-    chosen = first_per(candidates, ["card_id"], ", ".join(f"{order} NULLS LAST" for order in newest))
-    listed = stored.selectExpr("card_id", "true AS is_listed").distinct()
-    return chosen.join(listed, "card_id", "left").selectExpr(
-        *columns, "CASE WHEN is_stored THEN 'unchanged' WHEN is_listed THEN 'updated' ELSE 'inserted' END AS change"
+    row = f"struct({', '.join(columns)}) AS row"
+    equal = merged.selectExpr("*", row).join(original.selectExpr(row, "true AS is_equal").distinct(), "row", "left")
+    return equal.join(original.selectExpr("card_id", "true AS is_listed").distinct(), "card_id", "left").selectExpr(
+        *columns, "CASE WHEN is_equal THEN 'unchanged' WHEN is_listed THEN 'updated' ELSE 'inserted' END AS change"
     )
 
 
-def merge_scores(stored: DataFrame, delivered: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each member's lowest score of its latest delivery, and whether that blocks or clears the member."""
-    scores = (
-        stored.unionByName(delivered.select("member_id", "score", "delivered_on"), allowMissingColumns=True)
-        .where("member_id IS NOT NULL AND score IS NOT NULL")
-        .groupBy("member_id")
-        .agg(
-            *exprs(
-                "max_by(score, struct(delivered_on, -bigint(score))) AS score",
-                "min(score) FILTER (WHERE delivered_on IS NULL) AS previous_score",
-            )
-        )
-    )
+def score_changes(merged: DataFrame, original: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each merged score next to the member's lowest original one, and whether it blocks or clears the member."""
+    previous = lowest_scores(original).withColumnRenamed("score", "previous_score")
     passed, passes = score_ok("previous_score", policy), score_ok("score", policy)
-    return scores.selectExpr("*", f"if({passed} <> {passes}, if({passes}, 'cleared', 'blocked'), NULL) AS crossing")
+    crossing = f"if({passed} <> {passes}, if({passes}, 'cleared', 'blocked'), NULL) AS crossing"
+    return merged.join(previous, "member_id", "left").selectExpr("member_id", "score", "previous_score", crossing)
 
 
 def lowest_scores(scores: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def recent_rows(ledger: DataFrame, count: int) -> DataFrame:
     return ledger.where(IS_ACCEPTED).selectExpr("*", rank).where(f"recency_rank <= {count}")
 
 
+def mark_basis(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every ledger row, and whether it ``is_basis`` of its card's profile, that is, among its ``recent_rows``."""
+    oldest = recent_rows(ledger, policy.recent).groupBy("card_id").agg(*exprs("min(ts) AS basis_from"))
+    is_basis = f"coalesce({IS_ACCEPTED} AND ts >= basis_from, false) AS is_basis"
+    return attach(ledger, oldest, "card_id").selectExpr(*ledger.columns, is_basis)
+
+
 def limit_basis(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ranked and numbered rows that each card's limit rests on."""
     number = f"row_number() OVER (PARTITION BY card_id ORDER BY {_LATEST_FIRST}) AS recency_number"
@@ -49,15 +56,21 @@ def card_activity(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
             )
         )
     )
-    return summary.selectExpr("*", f"{control_limit('average', 'stddev', policy.sigmas)} AS ucl").selectExpr(
+    ucl = f"{control_limit('average', 'stddev', policy.sigmas)} AS ucl"
+    return as_activity(summary.selectExpr("*", "latest.*", ucl))
+
+
+def as_activity(limits_and_last: DataFrame) -> DataFrame:
+    """A card's control limit and last transaction under a profile's names, truncated to whole numbers."""
+    return limits_and_last.selectExpr(
         "card_id",
         "average",
         "stddev",
         "ucl",
         f"{spending_limit('ucl')} AS limit",
-        f"{whole_part('latest.amount')} AS amount",
-        "latest.postcode AS postcode",
-        "latest.transaction_dt AS transaction_date",
+        f"{whole_part('amount')} AS amount",
+        "postcode",
+        "transaction_dt AS transaction_date",
     )
 
 
@@ -111,7 +124,7 @@ def refresh_lookup(
 ) -> DataFrame:
     """What ``build_lookup`` would give, ranking only the ledger rows of touched or unpublished cards."""
     kept = published.select(*_ACTIVITY_COLUMNS).join(touched_cards, "card_id", "left_anti")
-    stale_cards = holders.select("card_id").join(kept, "card_id", "left_anti")
+    stale_cards = publishable(holders).select("card_id").join(kept, "card_id", "left_anti")
     rebuilt = card_activity(attach(ledger, stale_cards, "card_id", how="left_semi"), policy)
     activity = kept.unionByName(rebuilt.select(*_ACTIVITY_COLUMNS))
     return publishable(candidate_profiles(activity, holders)).select(PROFILE_COLUMNS)

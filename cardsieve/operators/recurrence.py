@@ -20,18 +20,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-import cardsieve
 from cardsieve.operators.timeline import IS_BUSY, SLICE, Timeline
 from cardsieve.session import task_count
 
-# Steps travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(cardsieve)
-
 # One recurrence over one slice of one key: (recurrence name, key, slice number).
 _Stretch = tuple[str, str, int]
 _TRIAL_SCHEMA = "name string, key string, slice bigint, entry string, exit string"

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The greatest limit that Spark, by default, applies to a window before the shuffle.
+_MAX_MAP_SIDE_LIMIT = 1000
+
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered in column ``place``.
 
-    Spark applies the limit in every map task too, so a hot key sends few rows through the shuffle.
+    Spark applies a small limit in every map task too, so a hot key sends few rows through the shuffle. A larger one is
+    first applied within random shares of each key.
     """
-    numbered = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {place}"
-    return rows.selectExpr("*", numbered).where(f"{place} <= {count}")
+
+    def leading(candidates: DataFrame, *within: str) -> DataFrame:
+        numbered = f"row_number() OVER (PARTITION BY {', '.join([*keys, *within])} ORDER BY {order}) AS {place}"
+        return candidates.selectExpr("*", numbered).where(f"{place} <= {count}")
+
+    if count > _MAX_MAP_SIDE_LIMIT:
+        share = f"pmod(xxhash64(*), {rows.sparkSession.conf.get('spark.sql.shuffle.partitions')}) AS _share"
+        rows = leading(rows.selectExpr("*", share), "_share").drop("_share", place)
+    return leading(rows)
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checking decoded messages against the lookup, and judging them. Batch and stream share all of it."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -78,15 +79,13 @@ def to_score(checked: DataFrame) -> DataFrame:
     return first_copies(checked.where("rejection IS NULL"))
 
 
-def with_outcome(checked: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+def with_outcome(checked: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add the ``outcome``: the rejection, ``duplicate`` or ``scored``.
 
     Args:
-        firsts: the ``seq`` of the first copies, where earlier messages than these have to be reckoned with.
+        firsts: the ``seq`` of the messages that repeat no scored one. Any other columns of it are added too.
     """
-    if firsts is None:
-        firsts = checked.where("rejection IS NULL").groupBy(*IDENTITY).agg(*exprs("min(seq) AS seq"))
-    marked = checked.join(firsts.selectExpr("seq", "'scored' AS _first"), "seq", "left")
+    marked = checked.join(firsts.selectExpr("*", "'scored' AS _first"), "seq", "left")
     return marked.selectExpr("*", "coalesce(rejection, _first, 'duplicate') AS outcome").drop("_first")
 
 
@@ -115,6 +114,45 @@ def trips(name: str, policy: Policy, limit: str = "`limit`", ts: str = "ts", fro
     )
 
 
+def _joint_step(paces: Sequence[tuple[int, int]], state: Sequence, event: tuple) -> tuple[Sequence, tuple]:
+    """``travel_step`` for many policies, each a bit of a mask. Those that agree on a card's place share one trip.
+
+    The state is the latest genuine time under any policy, and then the time, point and mask of each such place.
+    """
+    second, lat, lon, passing = event
+    genuine, places = 0, []
+    for at in range(1, len(state), 4):
+        since, from_lat, from_lon, policies = state[at : at + 4]
+        if policies & passing and second > since:
+            distance = distance_between(from_lat, from_lon, lat, lon)
+            for seconds_per_km, with_that_pace in paces:
+                if distance < (second - since) // seconds_per_km:
+                    genuine |= policies & passing & with_that_pace
+        if policies & ~genuine:
+            places += since, from_lat, from_lon, policies & ~genuine
+    if genuine:
+        return (max(state[0], second), *places, second, lat, lon, genuine), (genuine,)
+    return state, (0,)
+
+
+def joint_trips(name: str, limits: Mapping[Policy, str]) -> Recurrence:
+    """Follow each card under up to 63 policies at once, each with its column of limits.
+
+    Bit i of the result's ``genuine`` is the verdict under the i-th policy.
+    """
+    paces, passing = Counter(), []
+    for bit, (policy, limit) in enumerate(limits.items()):
+        paces[policy.seconds_per_km] += 1 << bit
+        passing.append(f"if(amount < {limit} AND {rules.score_ok('score', policy)}, {1 << bit}L, 0)")
+    return Recurrence(
+        name=name,
+        start=("unix_seconds(from_ts)", "unix_seconds(from_ts)", "from_lat", "from_lon", f"{paces.total()}L"),
+        event=("unix_seconds(ts)", "lat", "lon", " + ".join(passing)),
+        step=partial(_joint_step, tuple(paces.items())),
+        result="genuine bigint",
+    )
+
+
 def with_verdict(measured: DataFrame, policy: Policy) -> DataFrame:
     """Apply the three rules to messages whose ``elapsed_seconds`` and ``distance_km`` are known."""
     allowance = rules.allowance_km("elapsed_seconds", policy)

@@ -155,8 +155,10 @@ class Timeline:
     def trailing_sums(self, **sums: tuple[str, int]) -> "Timeline":
         """Add sums over the rows in ``(position - span, position]``, such as ``count_1h=("1", 3600)``.
 
-        Each is the difference of two running sums, so a row costs the same however full its span is. A slice
-        gets what it needs from earlier ones as one echo per position, which bounds the echoes by the span.
+        Positions are cut into blocks one span wide, and a sum is the start of the row's own block plus the end of the
+        block before. A row thus costs the same however full its span is, and since nothing is subtracted, a huge term
+        leaves no trace once it is out of reach. A slice gets what it needs from earlier ones as one echo per position,
+        which bounds the echoes by the span.
         """
         (position,) = self.order
         terms = {term: f"_term_{index}" for index, term in enumerate(dict(sums.values()))}
@@ -171,12 +173,30 @@ class Timeline:
                 .agg(*exprs(*(f"sum({name}) AS {name}" for name in terms.values())))
             )
 
-        def until(term: str, back: int) -> str:
-            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
-            return f"coalesce(sum({terms[term]}) {self.window(frame=frame)}, 0)"
+        own = own.transform(lambda rows: rows.repartition(*self.group))
+        for span in sorted({span for _, span in sums.values()}):
+            own = own._with_sums(span, {name: terms[term] for name, (term, its) in sums.items() if its == span})
+        return own.transform(lambda rows: rows.drop(*terms.values()))
 
-        differences = (f"{until(term, 0)} - {until(term, span)} AS {name}" for name, (term, span) in sums.items())
-        return own.select("*", *differences).transform(lambda rows: rows.drop(*terms.values()))
+    def _with_sums(self, span: int, terms: dict[str, str]) -> "Timeline":
+        (position,) = self.order
+
+        def in_block(term: str, direction: str) -> str:
+            return f"sum({term}) OVER (PARTITION BY {', '.join(self.group)}, _block ORDER BY {position} {direction})"
+
+        to_block_end = ", ".join(f"{in_block(term, 'DESC')} AS {name}" for name, term in terms.items())
+        blocks = self.select("*", f"{position} - pmod({position}, {span}) AS _block").select(
+            "*",
+            *(f"{in_block(term, 'ASC')} AS {name}" for name, term in terms.items()),
+            f"struct({position}, _block, {to_block_end}) AS _rest",
+        )
+        # The oldest row in reach is the one after the last that is out of reach, or else the very first.
+        out_of_reach = self.window(frame=f"RANGE BETWEEN UNBOUNDED PRECEDING AND {span} PRECEDING")
+        reaching = blocks.select("*", f"lead(_rest) {self.window()} AS _next").select(
+            "*", f"coalesce(max(_next) {out_of_reach}, min(_rest) {self.window()}) AS _oldest"
+        )
+        totals = (f"{name} + if(_oldest._block < _block, _oldest.{name}, 0) AS {name}" for name in terms)
+        return reaching.select(*self.rows.columns, *totals)
 
     @property
     def _key_list(self) -> str:

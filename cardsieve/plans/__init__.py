@@ -1,6 +1,7 @@
 """Complete jobs.
 
 A job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. ``data_dir`` is the folder of
-input tables. A job that stores tables also takes ``output_dir``, the warehouse folder; without one it works in a
-scratch folder that lasts as long as the application.
+input tables. Most jobs also take ``output_dir``, the warehouse folder. They store their tables there, and read its
+ledger, dimensions and lookup in place of the input tables once it has them. Without one, a job works from the input
+tables, in a scratch folder that lasts as long as the application.
 """

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.analytics import verdicts as reports
+from cardsieve.functions import exprs
 from cardsieve.operators import profiles, screening, transactions
 from cardsieve.operators.relational import attach
 from cardsieve.operators.screening import IS_SCORED
 from cardsieve.operators.timeline import Timeline
-from cardsieve.plans.profiles import corrected_holders, initial_holders, initial_lookup
+from cardsieve.plans.profiles import corrected_holders, current_lookup, initial_holders
 from cardsieve.plans.registry import job
 from cardsieve.policy import Policy
 from cardsieve.session import side_by_side
@@ -24,23 +25,41 @@ from cardsieve.storage.warehouse import Warehouse
 _EVIDENCE = ("seq", "card_id", "amount", "ts", "lat", "lon", "limit", "score", "from_ts", "from_lat", "from_lon")
 
 
-def _checked(inputs: Inputs, lookup: DataFrame | None = None) -> DataFrame:
-    lookup = initial_lookup(inputs) if lookup is None else lookup
+def _check(inputs: Inputs, lookup: DataFrame) -> DataFrame:
     return screening.check_messages(decode(inputs.records()), lookup, inputs.postcodes())
 
 
+def _checked(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return _check(inputs, current_lookup(inputs, output_dir))
+
+
 def _to_score(checked: DataFrame, *kept: str) -> Timeline:
     return Timeline.store(screening.to_score(checked).select(*_EVIDENCE, *kept), ["card_id"], "seq")
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.judge(_to_score(_checked(Inputs(spark, data_dir))))
+def _verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return screening.judge(_to_score(_checked(spark, data_dir, output_dir)))
 
 
 def _outcomes(checked: DataFrame, *kept: str) -> Timeline:
     """Every message with its outcome, for the jobs that also account for those without a verdict."""
     stored = Timeline.store(checked.select(*_EVIDENCE, *kept, "rejection"), ["card_id"], "seq")
-    return stored.transform(screening.with_outcome)
+    return stored.transform(_with_outcome)
+
+
+def _with_outcome(stored: DataFrame) -> DataFrame:
+    """Few transactions come twice, so storing just those spares every reader of the outcomes the search for them."""
+    copies = stored.where("rejection IS NULL").groupBy(*schemas.IDENTITY)
+    repeated = copies.agg(*exprs("min(seq) AS first_seq", "count(*) AS copies")).where("copies > 1")
+    outcome = "coalesce(rejection, if(seq > first_seq, 'duplicate', 'scored')) AS outcome"
+    return attach(stored, scratch.materialize(repeated), *schemas.IDENTITY).select(*stored.columns, *exprs(outcome))
+
+
+def _quarantine(inputs: Inputs, warehouse: Warehouse, outcomes: DataFrame) -> None:
+    """Only the messages that are set aside need their payload, so it is fetched from the topic for them alone."""
+    refused = outcomes.where(f"NOT {IS_SCORED}").select("seq", "card_id", "outcome")
+    warehouse.quarantine("backlog_messages", screening.set_aside(refused.join(inputs.topic(), "seq")))
 
 
 @job
@@ -60,9 +79,9 @@ def message_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None
     One row per record. ``outcome`` is the first that applies of the decoding errors, ``unknown_card``,
     ``bad_profile``, ``missing_field``, ``unknown_postcode``, ``duplicate`` and ``scored``.
     """
-    checked = _checked(Inputs(spark, data_dir)).select("seq", *schemas.IDENTITY, "payload", "rejection")
-    outcomes = screening.with_outcome(scratch.materialize(checked))
-    Warehouse(spark, output_dir).quarantine("backlog_messages", screening.set_aside(outcomes))
+    checked = _checked(spark, data_dir, output_dir).select("seq", *schemas.IDENTITY, "rejection")
+    outcomes = _with_outcome(scratch.materialize(checked))
+    _quarantine(Inputs(spark, data_dir), Warehouse(spark, output_dir), outcomes)
     return outcomes.select("seq", "card_id", "outcome")
 
 
@@ -71,81 +90,82 @@ def backlog_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score a whole backlog as one backfill, with the live job's verdicts and the evidence for each.
 
     One row per scored message, with the limit, score, time and distance behind each rule's result. Cards start from
-    the lookup that the history gives, not from where a live run has left them.
+    their published profiles, not from where a live run has left them. The history is read only if the warehouse has no
+    lookup.
     """
     warehouse = Warehouse(spark, output_dir)
-    outcomes = _outcomes(_checked(Inputs(spark, data_dir)), "postcode", "payload")
+    outcomes = _outcomes(_checked(spark, data_dir, output_dir), "postcode")
     columns = ("seq", "card_id", "amount", "postcode", "ts", *schemas.names(schemas.VERDICT))
     verdicts, _ = side_by_side(
         spark,
         lambda: warehouse.save("backlog_verdicts", screening.judge(outcomes.where(IS_SCORED)).select(*columns)),
-        lambda: warehouse.quarantine("backlog_messages", screening.set_aside(outcomes.result())),
+        lambda: _quarantine(Inputs(spark, data_dir), warehouse, outcomes.result()),
     )
     return verdicts
 
 
 @job
-def snapshot_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each transaction on its own against the frozen lookup, moving no card.
 
     One row per scored message. Every trip is measured from the published place and time, so only a card's first
     verdict is sure to equal the live job's.
     """
-    judged = screening.judge_separately(screening.to_score(_checked(Inputs(spark, data_dir))))
+    judged = screening.judge_separately(screening.to_score(_checked(spark, data_dir, output_dir)))
     evidence = ("elapsed_seconds", "distance_km", "amount_ok", "score_ok", "travel_ok")
     return judged.select("seq", "card_id", *evidence, "status")
 
 
 @job
-def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List transactions declined for being older than their card's last genuine one, and what overtook them.
 
     ``overtaken_by`` is the ``seq`` of that genuine message, or null if the card was still at its published time.
     ``otherwise_ok`` marks those that passed the amount and score rules.
     """
-    return reports.late_transactions(_verdicts(spark, data_dir))
+    return reports.late_transactions(_verdicts(spark, data_dir, output_dir))
 
 
 @job
-def rule_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_failure_breakdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show day by day which rules, alone or together, cause the declines, and how many cards they hit.
 
     One row per day of purchase and combination of the three rule results, the all-passed one included, with its
     share of the day.
     """
-    return reports.failure_breakdown(_verdicts(spark, data_dir))
+    return reports.failure_breakdown(_verdicts(spark, data_dir, output_dir))
 
 
 @job
-def blocked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find cards whose last three or more transactions were all declined, so that support can release them.
 
     One row per card, about the declines since its last genuine message: their number and sum, how many failed each
     rule, and how many were late. One future-dated purchase is enough to block a card for good.
     """
-    return reports.blocked_cards(_verdicts(spark, data_dir))
+    return reports.blocked_cards(_verdicts(spark, data_dir, output_dir))
 
 
 @job
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw a repeatable, weighted sample of 100 verdicts from each combination of failed rules.
 
     One row per drawn message. A smaller combination is taken whole. ``weight`` is the number of verdicts that the
     row stands for.
     """
-    return reports.review_sample(_verdicts(spark, data_dir))
+    return reports.review_sample(_verdicts(spark, data_dir, output_dir))
 
 
 @job
-def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_exposure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total each member's limits, accepted spending and declines over all their cards.
 
     One row per member in the lookup, with zeros if there were no messages. A message counts for its card's holder,
     whoever it names itself.
     """
     inputs = Inputs(spark, data_dir)
-    lookup = scratch.materialize(initial_lookup(inputs))
-    return reports.member_exposure(lookup, screening.judge(_to_score(_checked(inputs, lookup))))
+    lookup = scratch.materialize(current_lookup(inputs, output_dir))
+    return reports.member_exposure(lookup, screening.judge(_to_score(_check(inputs, lookup))))
 
 
 @job
@@ -156,38 +176,41 @@ def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     the outcome for which the message was set aside.
     """
     inputs = Inputs(spark, data_dir)
-    outcomes = _outcomes(_checked(inputs), "arrival_ts")
+    outcomes = _outcomes(_check(inputs, current_lookup(inputs)), "arrival_ts")
     known = transactions.identities(inputs.history())
     return reports.reconciliation(outcomes.result(), screening.judge(outcomes.where(IS_SCORED)), known)
 
 
 @job
-def legacy_clock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_clock_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the backlog on the legacy 12-hour clock too, to find the verdicts that its noon defect changed.
 
     One row per scored message, with its time and verdict on both clocks. Each replay moves the cards by its own
     verdicts.
     """
-    return reports.compare_clocks(_to_score(_checked(Inputs(spark, data_dir))))
+    return reports.compare_clocks(_to_score(_checked(spark, data_dir, output_dir)))
 
 
 @job
-def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rescore the backlog in order of purchase, to find the verdicts caused only by the order of arrival.
 
     One row per message whose ``arrival_status`` and ``event_status`` differ.
     """
-    return reports.compare_orders(_to_score(_checked(Inputs(spark, data_dir))))
+    return reports.compare_orders(_to_score(_checked(spark, data_dir, output_dir)))
 
 
 @job
-def future_date_guard_replay(spark: SparkSession, data_dir: str, tolerated_seconds: int = 300) -> DataFrame:
+def future_date_guard_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerated_seconds: int = 300
+) -> DataFrame:
     """List the verdicts that would change if future-dated purchases, which block their card, were always declined.
 
     One row per message whose verdict differs under the guard: the future-dated ones that it stops, and the later
     ones that they had blocked.
     """
-    return reports.compare_future_guard(_to_score(_checked(Inputs(spark, data_dir)), "arrival_ts"), tolerated_seconds)
+    messages = _to_score(_checked(spark, data_dir, output_dir), "arrival_ts")
+    return reports.compare_future_guard(messages, tolerated_seconds)
 
 
 @job
@@ -204,7 +227,7 @@ def policy_what_if_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         Policy(sigmas=sigmas, score_floor=floor, seconds_per_km=pace)
         for sigmas, floor, pace in product((3, 4), (200, 300), (2, 4, 8))
     ]
-    return reports.compare_policies(_to_score(_checked(inputs, lookup)), lookup, policies)
+    return reports.compare_policies(_to_score(_check(inputs, lookup)), lookup, policies)
 
 
 @job

@@ -4,14 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve import schemas
 from cardsieve.operators import dimensions
+from cardsieve.operators.relational import without
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.feeds import Feed
 from cardsieve.sources.inputs import Inputs
-from cardsieve.storage import files
+from cardsieve.storage import files, scratch
 from cardsieve.storage.warehouse import Warehouse
 
 
@@ -30,11 +30,36 @@ def load_history_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 def expose_folder(warehouse: Warehouse, name: str, folder: str, feed: Feed) -> DataFrame:
     """Declare a typed catalog view over a folder of headerless CSV files. Nothing is copied."""
     spark = warehouse.spark
-    all_text_files = "text OPTIONS (recursiveFileLookup true)"
-    lines_table = warehouse.declare(f"{name}_lines", "line_text string", all_text_files, folder)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.database}.{name} AS {feeds.view_text(lines_table, feed)}")
+    all_text_files = r"text OPTIONS (recursiveFileLookup true, lineSep '\n')"
+    lines_table = warehouse.declare(f"{name}_lines", "line string", all_text_files, folder)
     warehouse.quarantine(name, feeds.rejects(feeds.read_lines(spark.read, folder, feed)))
-    return spark.table(f"{warehouse.database}.{name}")
+    return spark.table(warehouse.declare_view(name, feeds.view_text(lines_table, feed)))
+
+
+def merge_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
+    """Merge delivered lines into the stored cards or scores, which start as the input table, and return them.
+
+    Only changed rows are written. Lines that are broken or lack a required value are quarantined.
+    """
+    original, merge, required = {
+        feeds.MEMBERS: (inputs.members, dimensions.merge_members, ["card_id"]),
+        feeds.SCORES: (inputs.scores, dimensions.merge_scores, ["member_id", "score"]),
+    }[feed]
+    dimension, delivered = warehouse.dimension(feed), feeds.parse(lines, feed)
+
+    def upsert_changes() -> None:
+        stored = dimension.read()
+        merged = merge(stored.unionByName(original(), allowMissingColumns=True), delivered)
+        with scratch.scope(warehouse.spark):
+            changes = scratch.materialize(without(merged, stored, stored.columns))
+            if not (dimension.version and changes.isEmpty()):
+                dimension.upsert(changes)
+
+    reason = " ".join(f"WHEN {column} IS NULL THEN 'no_{column}'" for column in required)
+    refused = delivered.selectExpr("*", f"CASE {reason} END AS reason").where("reason IS NOT NULL")
+    rejects = feeds.rejects(lines, refused)
+    side_by_side(warehouse.spark, upsert_changes, lambda: warehouse.quarantine(f"delivered_{feed.name}", rejects))
+    return dimension.read()
 
 
 def _land(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> str:
@@ -90,38 +115,25 @@ def member_scores_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return expose_folder(warehouse, "score_extracts", folder, feeds.SCORES)
 
 
-def _upsert_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, merged: DataFrame, *required: str) -> DataFrame:
-    """Upsert merged rows by the feed's first column, and quarantine lines that are broken or lack a required value."""
-    dimension = warehouse.keyed_table(f"dimensions/{feed.name}", schemas.of(merged), feed.columns[0])
-    reason = " ".join(f"WHEN {column} IS NULL THEN 'no_{column}'" for column in required)
-    refused = inputs.delivered(feed).selectExpr("*", f"CASE {reason} END AS reason").where("reason IS NOT NULL")
-    side_by_side(
-        warehouse.spark,
-        lambda: dimension.upsert(merged),
-        lambda: warehouse.quarantine(f"delivered_{feed.name}", feeds.rejects(inputs.data_lines(feed), refused)),
-    )
-    return dimension.read()
-
-
 @job
 def card_members_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert new and changed cards from later extracts into the card dimension, ignoring outdated rows.
 
     One row per card: the stored or delivered row with the latest ``last_update``. ``change`` is ``inserted``,
-    ``updated`` or ``unchanged``.
+    ``updated`` or ``unchanged`` against the input table. Deliveries may be merged over any number of runs.
     """
     inputs = Inputs(spark, data_dir)
-    merged = dimensions.merge_members(inputs.members(), inputs.delivered(feeds.MEMBERS))
-    return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, merged, "card_id")
+    merged = merge_dimension(inputs, Warehouse(spark, output_dir), feeds.MEMBERS, inputs.data_lines(feeds.MEMBERS))
+    return dimensions.member_changes(merged, inputs.members())
 
 
 @job
 def member_scores_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert later credit scores into the score dimension, marking members who cross the screening threshold.
 
-    One row per member with a score, next to its lowest stored one. ``crossing`` is ``blocked`` if the member now
-    fails the score rule, ``cleared`` if it now passes, and otherwise null.
+    One row per member with a score, next to its lowest in the input table. ``crossing`` is ``blocked`` if the member
+    now fails the score rule, ``cleared`` if it now passes, and otherwise null.
     """
     inputs = Inputs(spark, data_dir)
-    merged = dimensions.merge_scores(inputs.scores(), inputs.delivered(feeds.SCORES))
-    return _upsert_dimension(inputs, Warehouse(spark, output_dir), feeds.SCORES, merged, "member_id", "score")
+    merged = merge_dimension(inputs, Warehouse(spark, output_dir), feeds.SCORES, inputs.data_lines(feeds.SCORES))
+    return dimensions.score_changes(merged, inputs.scores())

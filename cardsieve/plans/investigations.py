@@ -3,95 +3,95 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.analytics import card_history, hotspots, networks
-from cardsieve.plans.ledger import history_ledger
+from cardsieve.plans.ledger import current_ledger
 from cardsieve.plans.registry import job
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import scratch
 
 
 @job
-def travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_legs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure distance and time to each transaction from its card's last accepted one, to find impossible travel.
 
     One row per ledger row that has an accepted one before it. Distance and ``travel_ok`` are null if either
     postcode has no coordinates.
     """
-    return card_history.travel_legs(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
+    return card_history.travel_legs(current_ledger(spark, data_dir, output_dir), Inputs(spark, data_dir).postcodes())
 
 
 @job
-def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every transaction its card's count and spending over the past hour and day, and the idle time before it.
 
     One row per ledger row. Its windows include everything in its own second, and refunds do not count as spending.
     """
-    return card_history.card_velocity(history_ledger(spark, data_dir))
+    return card_history.card_velocity(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bundle a card's consecutive fraud into cases, each with its span, its loss and the last good use before it.
 
     One row per case, numbered within the card. An accepted transaction, or more than a day without fraud, ends a
     case.
     """
-    return card_history.fraud_episodes(history_ledger(spark, data_dir))
+    return card_history.fraud_episodes(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_charges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find likely double charges: the same card, terminal and amount within two minutes.
 
     One row per accepted charge that follows its twin so closely, with the time of that twin.
     """
-    return card_history.double_charges(history_ledger(spark, data_dir))
+    return card_history.double_charges(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_points_of_purchase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find terminals where cards were probably skimmed: those that victims used shortly before their first fraud.
 
     One row per terminal at which two or more cards were accepted in the 30 days before their first fraud, with
     their share of all its visitors.
     """
-    ledger = history_ledger(spark, data_dir).select("card_id", "ts", "pos_id", "status")
+    ledger = current_ledger(spark, data_dir, output_dir).select("card_id", "ts", "pos_id", "status")
     return networks.common_points(scratch.materialize(ledger))
 
 
 @job
-def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_hotspots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map the fraud rate within 25 km of every postcode.
 
     One row per postcode with coordinates. The rate is null where the area has no transactions.
     """
-    return hotspots.fraud_hotspots(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
+    return hotspots.fraud_hotspots(current_ledger(spark, data_dir, output_dir), Inputs(spark, data_dir).postcodes())
 
 
 @job
-def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group defrauded cards into rings linked, directly or through chains, by the terminals of the fraud.
 
     One row per card with fraud at a known terminal. A ring is named after its least card, and may consist of that
     card alone.
     """
-    return networks.rings(history_ledger(spark, data_dir))
+    return networks.rings(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_risk_propagation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spread suspicion from defrauded cards through shared terminals, to rank the cards that may be next.
 
     One row per card that used a terminal. Each defrauded card is a source of one unit of ``risk``, which spreads
     for twenty steps.
     """
-    return networks.propagate_risk(history_ledger(spark, data_dir))
+    return networks.propagate_risk(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def similar_victim_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_victim_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair cards that were defrauded at largely the same terminals, which points to one attacker.
 
     One row per pair of cards with three or more fraud terminals each, of which they share at least half of the
     union. No such pair is missed.
     """
-    return networks.similar_victims(history_ledger(spark, data_dir))
+    return networks.similar_victims(current_ledger(spark, data_dir, output_dir))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models import anomalies, classifier, rule_weights, segments, spending_limits
-from cardsieve.plans.ledger import history_ledger
+from cardsieve.plans.ledger import current_ledger
 from cardsieve.plans.registry import job
 from cardsieve.plans.reports import TEST_FROM, history_evidence
 from cardsieve.sources.inputs import Inputs
@@ -21,7 +21,7 @@ def fraud_classifier(
     One row per labelled ledger row from ``test_from`` on. No later label or transaction affects a probability. The
     model and its quality are saved under ``models/``.
     """
-    inputs, ledger = Inputs(spark, data_dir), history_ledger(spark, data_dir)
+    inputs, ledger = Inputs(spark, data_dir), current_ledger(spark, data_dir, output_dir)
     examples = classifier.examples(ledger, inputs.members(), inputs.scores(), inputs.postcodes())
     return classifier.train_and_test(examples, test_from, Warehouse(spark, output_dir))
 
@@ -33,7 +33,8 @@ def rule_weight_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row each for the intercept, amount, score and travel terms of a logistic regression; none unless both labels
     occur. They are saved for the stream to use.
     """
-    return rule_weights.save(Warehouse(spark, output_dir), rule_weights.fit(history_evidence(spark, data_dir)))
+    weights = rule_weights.fit(history_evidence(spark, data_dir, output_dir))
+    return rule_weights.save(Warehouse(spark, output_dir), weights)
 
 
 @job
@@ -44,18 +45,18 @@ def learned_spending_limits(
 
     One row per card with accepted transactions before ``test_from``, which are all that it learns from.
     """
-    limits = spending_limits.learn_limits(history_ledger(spark, data_dir), before=test_from)
+    limits = spending_limits.learn_limits(current_ledger(spark, data_dir, output_dir), before=test_from)
     return Warehouse(spark, output_dir).save("learned_spending_limits", limits)
 
 
 @job
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how unusual each transaction is for its card without using labels, to surface fraud nobody has marked.
 
     One row per ledger row; a higher score is more unusual. ``status`` is passed through only so that the scores can
     be evaluated.
     """
-    return anomalies.anomaly_scores(history_ledger(spark, data_dir), Inputs(spark, data_dir).postcodes())
+    return anomalies.anomaly_scores(current_ledger(spark, data_dir, output_dir), Inputs(spark, data_dir).postcodes())
 
 
 @job
@@ -65,6 +66,6 @@ def card_segments(spark: SparkSession, data_dir: str, output_dir: str | None = N
     One row per card, with its number of transactions and the mean and spread of its log amounts. Centres and
     scaling are saved under ``models/``.
     """
-    cards, centres = segments.segment_cards(history_ledger(spark, data_dir))
+    cards, centres = segments.segment_cards(current_ledger(spark, data_dir, output_dir))
     Warehouse(spark, output_dir).save("models/segment_centres", centres)
     return cards

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.functions.keys import identity_key
 from cardsieve.operators import transactions
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
@@ -14,13 +15,14 @@ from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.ingestion import DumpIngestion
 
 LEDGER_COLUMNS = schemas.names(schemas.LEDGER)
-# The label of the writes that set a warehouse up. A resumed job finds them done and does not repeat them.
-INITIAL = "initial"
 
 
-def history_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows of the history, for jobs that only read them."""
-    return transactions.ledger_rows(Inputs(spark, data_dir).history())
+def current_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, archived: bool = True) -> DataFrame:
+    """The warehouse's ledger, corrections and verdicts included; without a loaded one, what a load would store."""
+    ledger = Warehouse(spark, output_dir).ledger() if output_dir else None
+    if not ledger or not ledger.is_loaded:
+        return transactions.ledger_rows(Inputs(spark, data_dir).history())
+    return (ledger.read_with_archive() if archived else ledger.read()).select(LEDGER_COLUMNS)
 
 
 def load_history(warehouse: Warehouse, history: DataFrame, label: str = "") -> Ledger:
@@ -28,19 +30,25 @@ def load_history(warehouse: Warehouse, history: DataFrame, label: str = "") -> L
     ledger = warehouse.ledger()
     side_by_side(
         warehouse.spark,
-        lambda: ledger.history.upsert(transactions.ledger_rows(history), label),
+        lambda: ledger.load(transactions.ledger_rows(history), label),
         lambda: warehouse.quarantine("history", transactions.unkeyed(history), label),
     )
     return ledger
 
 
+def load_inputs(inputs: Inputs, warehouse: Warehouse) -> Ledger:
+    """Load the input folder's history, unless the ledger has taken it as it is now."""
+    return load_history(warehouse, inputs.history(), inputs.history_label())
+
+
 def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Upsert the data lines of dated transaction dumps into the ledger, and quarantine the unusable ones."""
-    postings = feeds.parse(lines, feeds.TRANSACTIONS)
+    postings, label = feeds.parse(lines, feeds.TRANSACTIONS), f"lines-{lines.selectExpr(feeds.DIGEST).first()[0]}"
+    rejects = feeds.rejects(lines, transactions.unkeyed(postings))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.ledger().deliveries.append(transactions.delivered_rows(postings)),
-        lambda: warehouse.quarantine("delivered_transactions", feeds.rejects(lines, transactions.unkeyed(postings))),
+        lambda: warehouse.ledger().deliver(transactions.delivered_rows(postings), label),
+        lambda: warehouse.quarantine("delivered_transactions", rejects, label),
     )
 
 
@@ -51,8 +59,10 @@ def ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Returns the ledger's current rows with their ``unique_id``. Of conflicting copies the one with the least status
     is kept, so FRAUD beats GENUINE. Postings that cannot be keyed are quarantined with the reason.
     """
-    ledger = load_history(Warehouse(spark, output_dir), Inputs(spark, data_dir).history())
-    return ledger.read().select("unique_id", *LEDGER_COLUMNS)
+    warehouse = Warehouse(spark, output_dir)
+    rows = load_inputs(Inputs(spark, data_dir), warehouse).read()
+    warehouse.declare_ledger()
+    return rows.selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", *LEDGER_COLUMNS)
 
 
 @job
@@ -65,9 +75,10 @@ def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     side_by_side(
         spark,
-        lambda: load_history(warehouse, inputs.history(), INITIAL),
+        lambda: load_inputs(inputs, warehouse),
         lambda: load_deliveries(warehouse, inputs.data_lines(feeds.TRANSACTIONS)),
     )
+    warehouse.declare_ledger()
     ledger = warehouse.ledger()
     merged = transactions.net_changes(ledger.read(), ledger.history.read())
     return merged.select(*LEDGER_COLUMNS, "delivered_on", "change")
@@ -85,7 +96,7 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     side_by_side(
         spark,
         lambda: ingestion.run(replay_deliveries(lines, ingestion.replay_folder, feeds.TRANSACTIONS)),
-        lambda: load_history(warehouse, inputs.history(), INITIAL),
+        lambda: load_inputs(inputs, warehouse),
     )
     days = lines.select("delivered_on").distinct()
     return warehouse.save("delivery_log", days.join(ingestion.delivery_log(), "delivered_on", "left").fillna(0))
@@ -98,5 +109,6 @@ def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A row that is merely sent again makes no version. ``valid_from`` is null for the loaded history, and
     ``valid_to`` for the current version. Transactions that never changed are left out.
     """
-    delivered = transactions.keyed(Inputs(spark, data_dir).delivered(feeds.TRANSACTIONS))
-    return transactions.version_history(history_ledger(spark, data_dir), delivered)
+    inputs = Inputs(spark, data_dir)
+    delivered = transactions.keyed(inputs.delivered(feeds.TRANSACTIONS))
+    return transactions.version_history(transactions.ledger_rows(inputs.history()), delivered)

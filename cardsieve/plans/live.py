@@ -3,23 +3,36 @@
 ``screen`` is the long-running service. The other jobs put the archived topic through the same streaming code.
 """
 
+import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.analytics import card_history
 from cardsieve.analytics.verdicts import card_tallies
-from cardsieve.functions.times import midnight, utc_week
+from cardsieve.functions import exprs
+from cardsieve.functions.times import DAY, HOUR, floor_seconds, midnight, utc_week
 from cardsieve.models import rule_weights
 from cardsieve.operators import profiles, screening
+from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import Timeline
-from cardsieve.plans.ledger import INITIAL, LEDGER_COLUMNS
-from cardsieve.plans.profiles import apply_corrections, initial_holders, install, publish_lookup
+from cardsieve.plans.ledger import LEDGER_COLUMNS
+from cardsieve.plans.profiles import (
+    apply_deliveries,
+    current_holders,
+    install,
+    provenance,
+    publish_lookup,
+    refresh_lookup,
+)
 from cardsieve.plans.registry import job
 from cardsieve.policy import DEFAULT_POLICY, Policy
-from cardsieve.session import side_by_side
+from cardsieve.session import in_background, side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import decode
@@ -32,30 +45,44 @@ from cardsieve.streaming.screening import Screening
 
 # The first day of arrival that is screened against the corrected lookup.
 SWAP_DAY = date(2024, 7, 24)
+# Without a schedule, a rebuild starts this often by the time of arrival, and takes over this much later.
+REBUILD_EVERY, REBUILD_TAKES = 4 * DAY, 6 * HOUR
+_DECLARE_EVERY_SECONDS = 60
 
 
 def screen(
     inputs: Inputs,
-    warehouse: Warehouse,
+    screener: Screening,
     stream: DataFrame,
     refresh_seconds: float | None = None,
-    policy: Policy = DEFAULT_POLICY,
+    stop: Event | None = None,
 ) -> None:
-    """Screen a live topic in one-second batches until the query is stopped.
+    """Screen a live topic in one-second batches, and point the catalog view ``ledger`` at the new rows every minute.
 
     Args:
         stream: from ``topic.read_kafka`` or ``topic.read_folder``.
-        refresh_seconds: the pause between rebuilds of the lookup from the ledger; screening goes on during them.
+        refresh_seconds: the pause between refreshes of the lookup from the warehouse's ledger and dimensions;
+            screening goes on during them.
+        stop: once it is set, the messages that have arrived are finished and the call returns.
     """
-    if not warehouse.lookup().is_published:
-        install(inputs, warehouse, policy)
-    with Screening(warehouse, inputs.postcodes(), policy).running(stream, LIVE_INTERVAL) as query:
-        while refresh_seconds and not query.awaitTermination(refresh_seconds):
-            publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs), policy=policy)
-        query.awaitTermination()
-
-
-def _set_up(inputs: Inputs, warehouse: Warehouse, at_least: int = 1, breaks: Sequence[int] = ()) -> Replay:
+    warehouse = screener.warehouse
+    install(inputs, warehouse, screener.policy)
+    refreshed, declared = time.monotonic(), float("-inf")
+    with screener.running(stream, LIVE_INTERVAL) as query:
+        while not query.awaitTermination(1):
+            if stop and stop.is_set():
+                query.processAllAvailable()
+                break
+            if refresh_seconds and time.monotonic() >= refreshed + refresh_seconds:
+                refresh_lookup(inputs, warehouse, policy=screener.policy)
+                refreshed = time.monotonic()
+            if time.monotonic() >= declared + _DECLARE_EVERY_SECONDS:
+                warehouse.declare_ledger()
+                declared = time.monotonic()
+    warehouse.declare_ledger()
+
+
+def set_up(inputs: Inputs, warehouse: Warehouse, at_least: int = 1, breaks: Sequence[int] = ()) -> Replay:
     """Install the first ledger and lookup while the archived topic is staged."""
     folder = warehouse.path(f"replays/{Screening.name}")
     replay, _ = side_by_side(
@@ -64,11 +91,12 @@ def _set_up(inputs: Inputs, warehouse: Warehouse, at_least: int = 1, breaks: Seq
     return replay
 
 
-def _screened(
+def screened(
     spark: SparkSession, data_dir: str, output_dir: str | None, kind: Callable[[Warehouse, DataFrame], Job] = Screening
 ) -> Job:
+    """A screening job that has been through the archived topic."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    replay = _set_up(inputs, warehouse)
+    replay = set_up(inputs, warehouse)
     return kind(warehouse, inputs.postcodes()).run(replay)
 
 
@@ -79,7 +107,7 @@ def stream_fraud_screening(spark: SparkSession, data_dir: str, output_dir: str |
     One row per scored message. Along the way verdicts enter the ledger, genuine ones move their card in the lookup,
     and all other messages are quarantined. Batch boundaries and restarts change nothing.
     """
-    verdicts = _screened(spark, data_dir, output_dir).verdicts()
+    verdicts = screened(spark, data_dir, output_dir).verdicts()
     return verdicts.select("seq", *schemas.names(schemas.TRANSACTION))
 
 
@@ -90,7 +118,7 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the whole ledger after the last message. ``seq`` is the message that added the row, and null for
     history, whose rows stand even if the stream repeats them.
     """
-    return _screened(spark, data_dir, output_dir).warehouse.ledger().read().select(*LEDGER_COLUMNS, "seq")
+    return spark.table(screened(spark, data_dir, output_dir).warehouse.declare_ledger()).select(*LEDGER_COLUMNS, "seq")
 
 
 @job
@@ -99,7 +127,7 @@ def stream_profile_write_back(spark: SparkSession, data_dir: str, output_dir: st
 
     Returns the lookup after the last message. Limits, scores and amounts stay as published until the next rebuild.
     """
-    return _screened(spark, data_dir, output_dir).warehouse.lookup().read()
+    return screened(spark, data_dir, output_dir).warehouse.lookup().read()
 
 
 @job
@@ -109,7 +137,7 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
     One row per hour and country with a verdict. Late and future-dated messages count in their own hour, and
     ``fraud_cards`` is exact.
     """
-    return _screened(spark, data_dir, output_dir, variants.DashboardScreening).hours.read()
+    return screened(spark, data_dir, output_dir, variants.DashboardScreening).hours()
 
 
 @job
@@ -119,7 +147,7 @@ def stream_adaptive_limits(spark: SparkSession, data_dir: str, output_dir: str |
     One row per scored message, with the ``limit`` from the card's ten latest accepted amounts at its turn, in the
     history or in the stream.
     """
-    verdicts = _screened(spark, data_dir, output_dir, variants.AdaptiveScreening).verdicts()
+    verdicts = screened(spark, data_dir, output_dir, variants.AdaptiveScreening).verdicts()
     return verdicts.select("seq", "card_id", "limit", "status")
 
 
@@ -134,7 +162,7 @@ def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     feed = variants.ScoreFeed(warehouse)
     replay, _ = side_by_side(
         spark,
-        lambda: _set_up(inputs, warehouse),
+        lambda: set_up(inputs, warehouse),
         lambda: feed.run(replay_deliveries(inputs.archived_lines(feeds.SCORES), feed.replay_folder, feeds.SCORES)),
     )
     verdicts = variants.ScoreFollowingScreening(warehouse, inputs.postcodes()).run(replay).verdicts()
@@ -149,7 +177,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     labels to learn any.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    replay = _set_up(inputs, warehouse)
+    replay = set_up(inputs, warehouse)
     history, lookup = warehouse.ledger().history.read(), warehouse.lookup().profiles.read()
     rule_weights.save(warehouse, rule_weights.fit(card_history.rule_evidence(history, lookup, inputs.postcodes())))
     verdicts = variants.ModelScreening(warehouse, inputs.postcodes()).run(replay).verdicts()
@@ -164,8 +192,8 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, output_dir: str
     it must equal what an unbroken run leaves.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    screener = variants.recovery_drill(warehouse, _set_up(inputs, warehouse, at_least=3), inputs.postcodes())
-    return card_tallies(warehouse.lookup().read(), screener.verdicts(), screener.quarantine.read())
+    screener = variants.recovery_drill(warehouse, set_up(inputs, warehouse, at_least=3), inputs.postcodes())
+    return card_tallies(warehouse.lookup().read(), screener.verdicts(), screener.quarantine())
 
 
 @job
@@ -174,10 +202,9 @@ def profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the new lookup, with each card's ``previous_limit``. Only genuine verdicts have any bearing on it.
     """
-    inputs, warehouse = Inputs(spark, data_dir), _screened(spark, data_dir, output_dir).warehouse
-    previous = warehouse.lookup().profiles.written_by(INITIAL).selectExpr("card_id", "`limit` AS previous_limit")
-    rebuilt = publish_lookup(warehouse, warehouse.ledger().read(), initial_holders(inputs))
-    return rebuilt.join(previous, "card_id", "left")
+    inputs, warehouse = Inputs(spark, data_dir), screened(spark, data_dir, output_dir).warehouse
+    previous = warehouse.lookup().profiles.read().selectExpr("card_id", "`limit` AS previous_limit")
+    return publish_lookup(inputs, warehouse).join(previous, "card_id", "left")
 
 
 @job
@@ -191,58 +218,103 @@ def stream_profile_swap(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     (swap_seq,) = inputs.topic().where(f"arrival_ts >= {midnight(swap_day)}").selectExpr("min(seq)").first()
-    replay = _set_up(inputs, warehouse, breaks=[] if swap_seq is None else [swap_seq])
+    replay = set_up(inputs, warehouse, breaks=[] if swap_seq is None else [swap_seq])
     screener = Screening(warehouse, inputs.postcodes())
     with screener.running(replay.stream) as query:
         replay.feed(query, until=swap_seq)
-        apply_corrections(inputs, warehouse)
+        if swap_seq is not None:
+            apply_deliveries(inputs, warehouse, inputs.data_lines, with_verdicts=False)
         replay.feed(query)
     return screener.verdicts().select("seq", "card_id", "lookup_version", "limit", "score", "status")
 
 
+def _schedule(inputs: Inputs) -> list[tuple[int, int, int]]:
+    """The rebuilds that take over within the topic: each one's number, first unread ``seq`` and first judged one."""
+    rebuilds, topic = inputs.rebuilds(), inputs.topic()
+    if rebuilds is None:
+        periods = topic.selectExpr("*", f"{floor_seconds('arrival_ts', REBUILD_EVERY)} AS rebuild_no")
+        takeover = f"min(seq) FILTER (WHERE unix_seconds(arrival_ts) >= rebuild_no + {REBUILD_TAKES})"
+        rebuilds = periods.groupBy("rebuild_no").agg(*exprs("min(seq)", takeover))
+    (last_seq,) = topic.selectExpr("max(seq)").first()
+    planned = ((number, read + 1, max(takeover, read + 1)) for number, read, takeover in rebuilds.dropna().collect())
+    return [rebuild for rebuild in planned if last_seq is not None and rebuild[-1] <= last_seq]
+
+
 @job
 def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen the topic without a pause while batch rebuilds from the growing ledger keep replacing the lookup.
+    """Screen the topic without a pause while scheduled rebuilds from the growing ledger replace the lookup.
 
     One row per scored message, with the ``lookup_version``, limit and score that judged it.
 
-    Each rebuild runs while the next segment of the topic is being screened, and is published when both are done.
-    That fixes which lookup judges which segment, so the outcome does not depend on timing.
+    The table ``lookup_rebuilds`` says up to which message each rebuild reads the ledger, and at which one its lookup
+    takes over; without it, one starts every four days of arrival and takes over six hours later. Screening goes on
+    between the two points while the rebuild runs beside it. Rebuilds may overlap, and a failed one never takes over.
+    Neither timing nor the cutting into batches changes a verdict.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    replay = _set_up(inputs, warehouse, at_least=4)
-    screener = Screening(warehouse, inputs.postcodes())
-    with screener.running(replay.stream) as query:
-        replay.step(query)
-        while replay.waiting:
-            rebuilt = profiles.build_lookup(warehouse.ledger().read(), initial_holders(inputs))
-            with scratch.scope(spark):
-                rebuilt, _ = side_by_side(spark, lambda: scratch.materialize(rebuilt), lambda: replay.step(query))
-                warehouse.lookup().profiles.replace(rebuilt)
+    schedule, published = _schedule(inputs), warehouse.lookup().profiles
+    events = sorted(
+        (seq, takes_over, f"rebuild-{number}-before{unread}")
+        for number, unread, takeover in schedule
+        for seq, takes_over in ((unread, False), (takeover, True))
+    )
+    replay = set_up(inputs, warehouse, breaks=[seq for seq, *_ in events])
+    screener, running = Screening(warehouse, inputs.postcodes()), {}
+    with scratch.scope(spark), ThreadPoolExecutor() as pool, screener.running(replay.stream) as query:
+        for seq, takes_over, label in (event for event in events if not published.has(event[-1])):
+            replay.feed(query, until=seq)
+            if takes_over:
+                rebuild, notes = running.pop(label)
+                published.replace(rebuild.result(), label, notes)
+            else:
+                ledger = warehouse.ledger()
+                read = ledger.read().where(f"seq IS NULL OR seq < {seq}L")
+                build = partial(scratch.materialize, profiles.build_lookup(read, current_holders(inputs, warehouse)))
+                notes = provenance(ledger, DEFAULT_POLICY, with_verdicts=False)
+                running[label] = in_background(pool, spark, build), notes
+        replay.feed(query)
     return screener.verdicts().select("seq", "card_id", "amount", "ts", "lookup_version", "limit", "score", "status")
 
 
 @job
 def weekly_screening_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the operating loop week by week: rebuild the lookup, screen the week's messages, feed the verdicts back.
+    """Run the operating loop week by week: refresh the lookup, screen the week's messages, feed the verdicts back.
 
-    One row per scored message, with the Monday of its week of arrival and that week's limit.
+    One row per scored message, with the Monday of its week of arrival and that week's limit. Each refresh ranks only
+    the cards that the week before touched.
 
-    Every write is labelled with its week, so a run that was stopped resumes at the first unfinished one.
+    A rerun screens just the messages that have no verdict yet, also the rest of a week that had only begun.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    lookup, holders, postcodes = install(inputs, warehouse), initial_holders(inputs), inputs.postcodes()
-    scored = screening.to_score(screening.check_messages(decode(inputs.records()), lookup, postcodes))
+    first_lookup, postcodes = warehouse.table("first_weekly_lookup", schemas.PROFILE), inputs.postcodes()
+    first_lookup.replace(install(inputs, warehouse), warehouse.ledger().history.last_label)
+    scored = screening.to_score(screening.check_messages(decode(inputs.records()), first_lookup.read(), postcodes))
     scored = scored.selectExpr(*schemas.names(schemas.MESSAGE), "lat", "lon", f"{utc_week('arrival_ts')} AS week_start")
-    messages = Timeline.store(scored.sortWithinPartitions("week_start"), ["card_id"], "seq")
 
     ledger = warehouse.ledger()
     results = warehouse.table("weekly_verdicts", f"{schemas.MESSAGE}, week_start date, limit bigint, status string")
-    for week in sorted(messages.rows.selectExpr("collect_set(week_start)").first()[0]):
-        label = f"week-{week}"
-        if not results.has(label):
-            cards = screening.card_terms(publish_lookup(warehouse, ledger.read(), holders, label), postcodes)
-            of_week = messages.where(f"week_start = DATE '{week}'").attach(cards, "card_id")
-            results.append(screening.judge(of_week), label)
-        ledger.screened.append(screening.as_ledger_rows(results.written_by(label)), label)
+    unjudged = scored.join(results.read(), "seq", "left_anti")
+    messages = Timeline.store(unjudged.sortWithinPartitions("week_start"), ["card_id"], "seq")
+    (latest_begun,) = results.read().selectExpr("max(week_start)").first()
+
+    def feed_back(label: str) -> None:
+        ledger.record(screening.as_ledger_rows(results.written_by(label)), label)
+
+    def card_terms(week: date) -> DataFrame:
+        if latest_begun is None or week > latest_begun:
+            refresh_lookup(inputs, warehouse, f"week-{week}")
+            return screening.card_terms(warehouse.lookup().profiles.read(), postcodes)
+        # A week that was begun goes on under its own lookup, from where its earlier verdicts left the cards.
+        since = results.read().where(f"week_start >= DATE '{week}'")
+        before = attach(ledger.read(), since.select("seq"), "seq", how="left_anti")
+        positions = screening.last_positions(since.where(f"week_start = DATE '{week}'"))
+        lookup = profiles.build_lookup(before, current_holders(inputs, warehouse))
+        return screening.card_terms(lookup, postcodes, positions)
+
+    if results.version:
+        feed_back(results.last_label)
+    for week, last_seq in sorted(messages.rows.groupBy("week_start").max("seq").collect()):
+        of_week = messages.where(f"week_start = DATE '{week}'").attach(card_terms(week), "card_id")
+        results.append(screening.judge(of_week), f"week-{week}-to{last_seq}")
+        feed_back(results.last_label)
     return results.read().select("seq", "card_id", "week_start", "limit", "status")

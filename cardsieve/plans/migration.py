@@ -78,16 +78,15 @@ def legacy_parity_replay(
     The two stores are saved as ``legacy_ledger`` and ``legacy_lookup``.
 
     Args:
-        restarts_after: the last ``seq`` of each interrupted legacy run; by default one, halfway through the topic.
+        restarts_after: the last ``seq`` of each interrupted legacy run; by default as the table
+            ``legacy_restarts`` logs them, and none without it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     history, holders, postcodes = inputs.history(), initial_holders(inputs), inputs.postcodes()
-    decoded, topic = scratch.materialize_measured(
-        decode(inputs.records()).drop("payload"), "coalesce(min(seq) DIV 2 + max(seq) DIV 2, 0) AS middle"
-    )
+    decoded = scratch.materialize(decode(inputs.records()).drop("payload"))
 
     def legacy_ledger() -> DataFrame:
-        restarts = [topic["middle"]] if restarts_after is None else restarts_after
+        restarts = inputs.restarts() if restarts_after is None else restarts_after
         ledger, lookup = legacy.replay_stores(history, holders, decoded, postcodes, restarts)
         warehouse.save("legacy_lookup", lookup)
         return warehouse.save("legacy_ledger", ledger)

@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.plans.ledger import INITIAL
-from cardsieve.plans.profiles import initial_lookup
+from cardsieve.plans.profiles import install
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources.inputs import Inputs
@@ -28,7 +27,7 @@ def _replayed_with_lookup(
     replay, _ = side_by_side(
         warehouse.spark,
         lambda: replay_topic(inputs.topic(), monitor.replay_folder),
-        lambda: warehouse.lookup().profiles.replace(initial_lookup(inputs), INITIAL),
+        lambda: install(inputs, warehouse),
     )
     return monitor.run(replay)
 
@@ -68,7 +67,7 @@ def stream_preview(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     One row per shown message, by ``seq``. Payloads are whole and unchecked.
     """
-    return _replayed(monitors.Preview(Warehouse(spark, output_dir)), data_dir).shown.read()
+    return _replayed(monitors.Preview(Warehouse(spark, output_dir)), data_dir).shown()
 
 
 @job

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve import schemas
+from cardsieve.functions import exprs
 from cardsieve.operators import dimensions, profiles, transactions
 from cardsieve.operators.profiles import PROFILE_COLUMNS
-from cardsieve.plans.ledger import INITIAL, history_ledger, load_deliveries, load_history
+from cardsieve.plans.deliveries import merge_dimension
+from cardsieve.plans.ledger import current_ledger, load_deliveries, load_inputs
 from cardsieve.plans.registry import job
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.session import side_by_side
-from cardsieve.sources import feeds, text_tables
+from cardsieve.sources import feeds
+from cardsieve.sources.feeds import FeedLines
 from cardsieve.sources.inputs import Inputs
-from cardsieve.storage import files
+from cardsieve.storage import scratch
+from cardsieve.storage.ledger import Ledger
 from cardsieve.storage.warehouse import Warehouse
 
+_LIMIT_COLUMNS = ("card_id", "average", "stddev", "ucl")
+
 
 def initial_holders(inputs: Inputs) -> DataFrame:
     return profiles.card_holders(inputs.members(), inputs.scores())
@@ -23,69 +28,106 @@ def corrected_holders(inputs: Inputs) -> DataFrame:
     """The card holders once all later extracts of cards and scores have been merged in."""
     members = dimensions.merge_members(inputs.members(), inputs.delivered(feeds.MEMBERS))
     scores = dimensions.merge_scores(inputs.scores(), inputs.delivered(feeds.SCORES))
-    return profiles.card_holders(members.drop("change"), scores.select("member_id", "score"))
+    return profiles.card_holders(members, scores)
+
+
+def current_dimensions(inputs: Inputs, warehouse: Warehouse) -> list[DataFrame]:
+    """The cards and the scores: as the warehouse has merged them or, before its first merge, from the input tables."""
+    return [
+        stored.read().select(feed.columns) if (stored := warehouse.dimension(feed)).version else original()
+        for feed, original in ((feeds.MEMBERS, inputs.members), (feeds.SCORES, inputs.scores))
+    ]
 
 
-def initial_lookup(inputs: Inputs) -> DataFrame:
-    """The lookup that the history gives, for jobs that only read it."""
+def current_holders(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    return profiles.card_holders(*current_dimensions(inputs, warehouse))
+
+
+def current_lookup(inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+    """The profiles that the warehouse has published; without any, those that the input tables give."""
+    if output_dir and (lookup := Warehouse(inputs.spark, output_dir).lookup()).is_published:
+        return lookup.profiles.read()
     return profiles.build_lookup(transactions.ledger_rows(inputs.history()), initial_holders(inputs))
 
 
-def publish_lookup(
-    warehouse: Warehouse, ledger: DataFrame, holders: DataFrame, label: str = "", policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Build every card's profile and publish those that are unambiguous, all at once. Returns what it published.
+def provenance(ledger: Ledger, policy: Policy, with_verdicts: bool = True) -> dict[str, object]:
+    """What a lookup notes of the ledger that it was built from, so that a refresh can tell what has changed since."""
+    return {**ledger.versions, "policy": repr(policy)} | ({} if with_verdicts else {"stream": 0})
+
+
+def publish_lookup(inputs: Inputs, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Build every card's profile from the stored ledger and dimensions, and publish the unambiguous ones at once.
 
     Table ``card_profiles`` keeps them all, and ``quarantine/ambiguous_cards`` reports the withheld ones.
     """
-    published = warehouse.lookup().profiles
-    if label and published.has(label):
-        return published.written_by(label)
-    candidates = profiles.candidate_profiles(profiles.card_activity(ledger, policy), holders)
+    ledger, published = warehouse.ledger(), warehouse.lookup().profiles
+    activity = profiles.card_activity(ledger.read(), policy)
+    candidates = profiles.candidate_profiles(activity, current_holders(inputs, warehouse))
     candidates = warehouse.save("card_profiles", candidates)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.quarantine("ambiguous_cards", profiles.withheld(candidates)),
-        lambda: published.replace(profiles.publishable(candidates), label),
+        lambda: warehouse.save("quarantine/ambiguous_cards", profiles.withheld(candidates)),
+        lambda: published.replace(profiles.publishable(candidates), notes=provenance(ledger, policy)),
     )
     return published.read()
 
 
-def install(inputs: Inputs, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give a warehouse its first ledger and lookup unless it has them, and return that lookup."""
-    ledger = load_history(warehouse, inputs.history(), INITIAL)
-    return publish_lookup(warehouse, ledger.history.read(), initial_holders(inputs), INITIAL, policy)
-
-
-def apply_corrections(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Bring the first lookup up to date with all later deliveries, and return the cards that changed.
+def refresh_lookup(
+    inputs: Inputs, warehouse: Warehouse, label: str = "", policy: Policy = DEFAULT_POLICY, with_verdicts: bool = True
+) -> None:
+    """Turn the lookup in force into what ``publish_lookup`` would give, and list the changes in ``lookup_changes``.
 
-    Only changed cards are written, and only delivered or newly profiled cards have their ledger rows ranked again.
+    Only changed cards are written, and only cards that are new or whose ledger rows have changed are ranked again.
     """
-    load_deliveries(warehouse, inputs.data_lines(feeds.TRANSACTIONS))
     ledger, published = warehouse.ledger(), warehouse.lookup().profiles
-    old, deliveries = published.written_by(INITIAL), ledger.deliveries.read()
-    corrected = transactions.apply_deliveries(ledger.history.read(), deliveries)
-    new = profiles.refresh_lookup(old, corrected, deliveries.select("card_id").distinct(), corrected_holders(inputs))
+    if published.has(label):
+        return
+    old, notes = published.read(), provenance(ledger, policy, with_verdicts)
+    touched = ledger.cards_touched_since(published.notes if published.notes.get("policy") == notes["policy"] else {})
+    rows = ledger.read() if with_verdicts else ledger.read().where("seq IS NULL")
+    new = profiles.refresh_lookup(old, rows, touched, current_holders(inputs, warehouse), policy)
     changes = warehouse.save("lookup_changes", profiles.compare_lookups(old, new))
-    published.upsert(changes.where("change <> 'removed'"), "corrected", delete=changes.where("change = 'removed'"))
-    return changes
+    published.upsert(changes.where("change <> 'removed'"), label, changes.where("change = 'removed'"), notes)
 
 
-def _current_ledger(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The warehouse's ledger, corrections and verdicts included; before its first load, what that load would store."""
-    ledger = warehouse.ledger()
-    return ledger.read() if ledger.is_loaded else history_ledger(warehouse.spark, data_dir)
+def install(inputs: Inputs, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Load the history and publish a lookup that covers it, as far as that has not been done. Returns the lookup."""
+    ledger, published = load_inputs(inputs, warehouse), warehouse.lookup().profiles
+    is_covered = published.notes.get("history", 0) >= ledger.history.version_of(ledger.history.last_label)
+    return published.read() if is_covered else publish_lookup(inputs, warehouse, policy)
+
+
+def apply_deliveries(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    lines: FeedLines,
+    label: str = "",
+    policy: Policy = DEFAULT_POLICY,
+    with_verdicts: bool = True,
+) -> None:
+    """Merge delivered transactions, cards and scores into the stored tables, and refresh the lookup from those.
+
+    Without a label, the refresh is skipped just if none of the tables has changed since the last one.
+    """
+    side_by_side(
+        warehouse.spark,
+        lambda: load_deliveries(warehouse, lines(feeds.TRANSACTIONS)),
+        lambda: merge_dimension(inputs, warehouse, feeds.MEMBERS, lines(feeds.MEMBERS)),
+        lambda: merge_dimension(inputs, warehouse, feeds.SCORES, lines(feeds.SCORES)),
+    )
+    state = provenance(warehouse.ledger(), policy, with_verdicts)
+    state |= {feed.name: warehouse.dimension(feed).version for feed in (feeds.MEMBERS, feeds.SCORES)}
+    refresh_lookup(inputs, warehouse, label or str(state), policy, with_verdicts)
 
 
 @job
-def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the ranked recent accepted transactions on which each card's limit rests.
 
     Ten rows per card, or more where the tenth is tied. Rows of one second share a ``recency_rank``;
     ``recency_number`` tells them apart, the greater amount first.
     """
-    return profiles.limit_basis(history_ledger(spark, data_dir))
+    return profiles.limit_basis(current_ledger(spark, data_dir, output_dir, archived=False))
 
 
 @job
@@ -95,9 +137,8 @@ def card_control_limits(spark: SparkSession, data_dir: str, output_dir: str | No
     One row per card with an accepted transaction, kept in the catalog table ``card_control_limits``. Rows tied with
     the tenth count too, and the deviation is that of a population, so one amount gives 0.
     """
-    warehouse = Warehouse(spark, output_dir)
-    limits = profiles.card_activity(_current_ledger(warehouse, data_dir)).select("card_id", "average", "stddev", "ucl")
-    return warehouse.save_as_table("card_control_limits", limits)
+    limits = profiles.card_activity(current_ledger(spark, data_dir, output_dir, archived=False))
+    return Warehouse(spark, output_dir).save_as_table("card_control_limits", limits.select(*_LIMIT_COLUMNS))
 
 
 @job
@@ -108,7 +149,7 @@ def card_last_transaction(spark: SparkSession, data_dir: str, output_dir: str |
     values come from the same row, even if its postcode is null.
     """
     warehouse = Warehouse(spark, output_dir)
-    last = profiles.last_transactions(_current_ledger(warehouse, data_dir))
+    last = profiles.last_transactions(current_ledger(spark, data_dir, output_dir, archived=False))
     return warehouse.save_as_table("card_last_transaction", last)
 
 
@@ -120,8 +161,8 @@ def card_profile_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     are kept in the catalog table ``card_profile_rows``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    activity = profiles.card_activity(_current_ledger(warehouse, data_dir))
-    built = profiles.all_profiles(activity, inputs.members(), inputs.scores())
+    activity = profiles.card_activity(current_ledger(spark, data_dir, output_dir, archived=False))
+    built = profiles.all_profiles(activity, *current_dimensions(inputs, warehouse))
     return warehouse.save_as_table("card_profile_rows", built)
 
 
@@ -133,20 +174,21 @@ def profile_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     screening could not tell which to trust.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    ledger = load_history(warehouse, inputs.history())
-    return publish_lookup(warehouse, ledger.read(), initial_holders(inputs))
+    load_inputs(inputs, warehouse)
+    return publish_lookup(inputs, warehouse)
 
 
 @job
 def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the published lookup for later transactions, cards and scores, with the result of a full rebuild.
 
-    Returns the new lookup, with ``change`` saying ``added``, ``changed`` or ``unchanged``. Cards that lost their
-    profile are deleted, and reported as ``removed`` in table ``lookup_changes``.
+    Returns the new lookup, with ``change`` saying ``added``, ``changed`` or ``unchanged`` against the one it
+    replaces. Cards that lost their profile are deleted, and reported as ``removed`` in table ``lookup_changes``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     install(inputs, warehouse)
-    changes = apply_corrections(inputs, warehouse).select("card_id", "change")
+    apply_deliveries(inputs, warehouse, inputs.data_lines)
+    changes = warehouse.table("lookup_changes", "card_id string, change string").read()
     current = warehouse.lookup().profiles.read().join(changes, "card_id", "left")
     return current.selectExpr(*PROFILE_COLUMNS, "coalesce(change, 'unchanged') AS change")
 
@@ -155,11 +197,30 @@ def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir:
 def lookup_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the lookup as a Hive-style text table, for consumers that cannot read Parquet, and read it back.
 
-    One row per published card. Every export goes to a new folder under ``exports/``.
+    One row per published card. The catalog name ``lookup_text`` always leads to the latest export.
     """
     warehouse = Warehouse(spark, output_dir)
     lookup = warehouse.lookup()
-    current = lookup.read() if lookup.is_published else initial_lookup(Inputs(spark, data_dir))
-    folder = files.unused_name(warehouse.path("exports/lookup"))
-    text_tables.write(current, folder)
-    return text_tables.read(spark, folder, schemas.PROFILE)
+    current = lookup.read() if lookup.is_published else current_lookup(Inputs(spark, data_dir))
+    return warehouse.save_as_text("lookup_text", current)
+
+
+@job
+def profile_text_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep control limits, last transactions and profiles as three named text tables, for outside consumers.
+
+    One row per card with a limit, as read back from ``limits_text``, ``last_transactions_text`` and ``profiles_text``,
+    the last of which is built from the other two. ``profile_rows`` counts the card's profiles, and ``limit`` is theirs.
+    Text changes no value, and a rebuild replaces the rows under the same names.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    ledger = current_ledger(spark, data_dir, output_dir, archived=False)
+    with scratch.scope(spark):
+        recent = scratch.materialize(profiles.recent_rows(ledger, DEFAULT_POLICY.recent).drop("recency_rank"))
+        limits = warehouse.save_as_text("limits_text", profiles.card_activity(recent).select(*_LIMIT_COLUMNS))
+        last = warehouse.save_as_text("last_transactions_text", profiles.last_transactions(recent))
+    both = limits.join(last, "card_id")
+    built = profiles.all_profiles(profiles.as_activity(both), *current_dimensions(inputs, warehouse))
+    counted = warehouse.save_as_text("profiles_text", built).groupBy("card_id")
+    counted = counted.agg(*exprs("count(*) AS profile_rows", "max(`limit`) AS limit"))
+    return both.join(counted, "card_id", "left").fillna(0, "profile_rows")

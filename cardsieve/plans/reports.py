@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.analytics import card_history, limits, quality, summaries
 from cardsieve.analytics.verdicts import backtest
 from cardsieve.operators import profiles, screening, transactions
-from cardsieve.plans.ledger import history_ledger
-from cardsieve.plans.profiles import initial_holders, initial_lookup
+from cardsieve.plans.ledger import current_ledger
+from cardsieve.plans.profiles import current_dimensions, current_holders, current_lookup
 from cardsieve.plans.registry import job
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import decode, readable
@@ -19,11 +19,15 @@ from cardsieve.storage.warehouse import Warehouse
 TEST_FROM = date(2024, 5, 1)
 
 
-def history_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dimensions(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[DataFrame]:
+    return current_dimensions(Inputs(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def history_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labelled history, with what each rule would have seen at the time."""
     inputs = Inputs(spark, data_dir)
-    ledger = scratch.materialize(history_ledger(spark, data_dir).drop("member_id", "pos_id"))
-    lookup = profiles.build_lookup(ledger, initial_holders(inputs))
+    ledger = scratch.materialize(current_ledger(spark, data_dir, output_dir).drop("member_id", "pos_id"))
+    lookup = profiles.build_lookup(ledger, current_holders(inputs, Warehouse(spark, output_dir)))
     return card_history.rule_evidence(ledger, lookup, inputs.postcodes())
 
 
@@ -39,37 +43,40 @@ def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def profile_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_coverage_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain for each known card that cannot be screened which source is missing, ambiguous or unusable.
 
     One row per card, with the first ``reason`` that applies, from ``not_listed`` to ``unlocated``, and its number
     of ledger rows.
     """
     inputs = Inputs(spark, data_dir)
-    ledger = scratch.materialize(history_ledger(spark, data_dir).drop("member_id", "pos_id"))
-    return quality.coverage_gaps(inputs.history(), ledger, inputs.members(), inputs.scores(), inputs.postcodes())
+    ledger = scratch.materialize(current_ledger(spark, data_dir, output_dir).drop("member_id", "pos_id"))
+    members, scores = _dimensions(spark, data_dir, output_dir)
+    return quality.coverage_gaps(inputs.history(), ledger, members, scores, inputs.postcodes())
 
 
 @job
-def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the cards that transact but cannot be screened, because the lookup has no score for them.
 
     One row per card, over its readable messages, repeats included. ``listed`` says whether the card dimension knows
     it.
     """
     inputs = Inputs(spark, data_dir)
-    return quality.unscored_cards(readable(inputs.records()), initial_lookup(inputs), inputs.members())
+    members, _ = _dimensions(spark, data_dir, output_dir)
+    return quality.unscored_cards(readable(inputs.records()), current_lookup(inputs, output_dir), members)
 
 
 @job
-def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_mismatches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find transactions that name a member who does not hold the card, which the three rules never check.
 
     One row per first copy of such a message, with the claimed member, the card's least holder, and whether the
     claimed member holds any card.
     """
     inputs = Inputs(spark, data_dir)
-    return quality.holder_mismatches(screening.first_copies(readable(inputs.records())), inputs.members())
+    members, _ = _dimensions(spark, data_dir, output_dir)
+    return quality.holder_mismatches(screening.first_copies(readable(inputs.records())), members)
 
 
 @job
@@ -83,40 +90,42 @@ def faulty_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fraud_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report daily volume, fraud and losses, with a trailing seven-day fraud rate.
 
     One row per day with a ledger row. The rate covers that day and the six calendar days before it.
     """
-    return summaries.daily_summary(history_ledger(spark, data_dir))
+    return summaries.daily_summary(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def fraud_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_geography(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll fraud counts and losses up from the holders' cities to their countries and a grand total.
 
     One row per ``level`` and place. Null is a place like any other, so every level adds up to the whole ledger.
     """
-    return summaries.by_geography(history_ledger(spark, data_dir), Inputs(spark, data_dir).members())
+    members, _ = _dimensions(spark, data_dir, output_dir)
+    return summaries.by_geography(current_ledger(spark, data_dir, output_dir), members)
 
 
 @job
-def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_fraud_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the twenty terminals with the most defrauded cards in each month.
 
     Ties go to the terminal with more fraud transactions, then to the lower id. Terminals without fraud are not
     ranked.
     """
-    return summaries.terminal_ranking(history_ledger(spark, data_dir))
+    return summaries.terminal_ranking(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def score_band_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_band_fraud_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the credit score threshold against history: fraud rates by band of member score.
 
     One row per band of a hundred points, named by its top, and one with a null band for members without a score.
     """
-    return summaries.by_score_band(history_ledger(spark, data_dir), Inputs(spark, data_dir).scores())
+    _, scores = _dimensions(spark, data_dir, output_dir)
+    return summaries.by_score_band(current_ledger(spark, data_dir, output_dir), scores)
 
 
 @job
@@ -126,59 +135,61 @@ def approx_active_cards(spark: SparkSession, data_dir: str, output_dir: str | No
     A null postcode or month marks a total over it. ``transactions`` is exact; ``cards`` has a standard error below
     1%.
     """
-    sketches = summaries.activity_sketches(history_ledger(spark, data_dir))
+    sketches = summaries.activity_sketches(current_ledger(spark, data_dir, output_dir))
     return summaries.active_cards(Warehouse(spark, output_dir).save("activity_sketches", sketches))
 
 
 @job
-def approx_card_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_card_percentiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each card's median and high spending percentiles, as an alternative to the three-sigma limit.
 
     One row per card with an accepted transaction. Each percentile is one of its amounts, and is off by far less
     than half a percent in rank.
     """
-    return limits.card_percentiles(history_ledger(spark, data_dir))
+    return limits.card_percentiles(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def point_in_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconstruct for every past transaction the limit that its card had just before it.
 
     One row per ledger row, with the number of earlier accepted rows that the limit rests on. Without any, the limit
     is null.
     """
-    return card_history.limits_over_time(history_ledger(spark, data_dir))
+    return card_history.limits_over_time(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_control_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute limits that mislabelled outliers cannot inflate, by dropping amounts above the limit until none is.
 
     One row per card with an accepted transaction, over its whole history: the final limit, the amounts kept and
     dropped, and the passes that dropped some.
     """
-    return limits.clipped_limits(history_ledger(spark, data_dir))
+    return limits.clipped_limits(current_ledger(spark, data_dir, output_dir))
 
 
 @job
-def limit_parameter_sweep(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def limit_parameter_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
     """Test a grid of history lengths and sigma multiples for the control limit on later labelled history.
 
     One row per length ``n`` and multiple ``k``. Limits come from the rows before ``test_from``, and the four counts
     from the rows since.
     """
-    ledger = scratch.materialize(history_ledger(spark, data_dir).select("card_id", "ts", "amount", "status"))
-    return limits.parameter_sweep(ledger, test_from, lengths=(5, 10, 20, 50), sigmas=(1, 2, 3, 4))
+    ledger = current_ledger(spark, data_dir, output_dir).select("card_id", "ts", "amount", "status")
+    return limits.parameter_sweep(scratch.materialize(ledger), test_from, lengths=(5, 10, 20, 50), sigmas=(1, 2, 3, 4))
 
 
 @job
-def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the three rules against the recorded labels: what each catches, misses and wrongly declines.
 
     One row per label and combination of rule results. A card's past follows the recorded labels, not the
     predictions.
     """
-    return backtest(history_evidence(spark, data_dir))
+    return backtest(history_evidence(spark, data_dir, output_dir))
 
 
 @job

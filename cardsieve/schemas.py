@@ -11,6 +11,8 @@ SCORE = "member_id string, score int"
 POSTCODE = "postcode string, lat double, lon double"
 RECORD = "seq bigint, topic_partition int, arrival_ts timestamp, payload string"
 DUMP_LINE = "file_name string, delivered_on date, line_no bigint, line_text string"
+RESTART = "run_no bigint, last_seq bigint"
+REBUILD = "rebuild_no bigint, read_seq bigint, takeover_seq bigint"
 
 LEDGER = f"{TRANSACTION}, ts timestamp"
 MESSAGE = (

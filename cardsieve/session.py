@@ -1,12 +1,12 @@
 """Spark session settings, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these; they are what the command line starts with.
 SETTINGS = {
@@ -26,17 +26,29 @@ def build_session(app_name: str = "cardsieve", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def fork(
+    spark: SparkSession, defaults: Mapping[str, str] | None = None, overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the same settings but for some, so that other threads' jobs never see those."""
+    forked = spark.newSession()
+    own = {name: value for name, value in spark.conf.getAll.items() if forked.conf.get(name, None) != value}
+    unset = {name: value for name, value in (defaults or {}).items() if spark.conf.get(name, None) is None}
+    # An isolated session would compile all code again, and keep Python workers of its own.
+    for name, value in {**own, **unset, **(overrides or {}), "spark.sql.artifact.isolation.enabled": "false"}.items():
+        forked.conf.set(name, value)
+    return forked
+
+
+def moved(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same table or stream, to be run with another session's settings."""
+    if rows.sparkSession is spark:
+        return rows
+    name = f"moved_{uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.catalog.dropGlobalTempView(name)
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -44,10 +56,13 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + rows // rows_per_task)
 
 
+def in_background(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Start a Spark action on another thread, which inherits this one's job properties and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, wait for all of them, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
+        running = [in_background(pool, spark, action) for action in actions]
     return [action.result() for action in running]

@@ -2,11 +2,15 @@
 
 Fields are separated by commas. One may be wrapped in double quotes, inside which commas are literal and a
 doubled quote is one quote. Spark's CSV parser guesses at a line that uses quotes in any other way, which shifts
-values into the wrong columns, so files are read as whole lines and such a line is set aside instead.
+values into the wrong columns, so files are read as whole lines and such a line is set aside instead. A line
+ends at a line feed, with or without a carriage return before it; any other carriage return is text.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,6 +26,10 @@ _IS_BLANK = r"line_text RLIKE r'^ *+\z'"
 _IS_WELL_QUOTED = rf"line_text RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'"
 _IS_SOUND = f"NOT {_IS_BLANK} AND {_IS_WELL_QUOTED}"
 _SPLIT = f"regexp_extract_all(line_text || ',', r'({_FIELD}),', 1)"
+_WITHOUT_LINE_END = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text"
+
+# An aggregate that names a set of lines, whatever their order.
+DIGEST = "concat_ws('_', count(*), abs(sum(CAST(xxhash64(delivered_on, file_name, line_text) AS DECIMAL(28)))))"
 
 # Lines per physical file when archived deliveries are written out again.
 _LINES_PER_PIECE = 250_000
@@ -49,6 +57,9 @@ MEMBERS = Feed("members", "member_dump_lines", schemas.MEMBER)
 SCORES = Feed("scores", "score_dump_lines", schemas.SCORE)
 FEEDS = (TRANSACTIONS, MEMBERS, SCORES)
 
+# Gives a feed's lines, headers aside, with their ``file_name`` and ``delivered_on``.
+FeedLines = Callable[[Feed], DataFrame]
+
 
 def _typed_fields(feed: Feed) -> list[str]:
     """The feed's columns from the array ``_fields``. Empty, missing and unreadable values are null."""
@@ -78,7 +89,7 @@ def insist_on_quoting(lines: DataFrame) -> DataFrame:
 
 def view_text(lines_table: str, feed: Feed) -> str:
     """``parse`` as the text of a view over a catalog table of lines."""
-    split = f"SELECT {_SPLIT} AS _fields FROM {lines_table} WHERE {_IS_SOUND}"
+    split = f"SELECT {_SPLIT} AS _fields FROM (SELECT {_WITHOUT_LINE_END} FROM {lines_table}) WHERE {_IS_SOUND}"
     return f"SELECT {', '.join(_typed_fields(feed))} FROM ({split})"
 
 
@@ -110,7 +121,7 @@ def line_census(archived_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def _folder_value(name: str) -> str:
     """The value in the ``name=value`` folder on a file's path. It is escaped as a folder name, then as a URI."""
-    value = f"nullif(regexp_extract(_metadata.file_path, '.*/{name}=([^/]*)/', 1), '')"
+    value = f"nullif(regexp_extract(path, '.*/{name}=([^/]*)/', 1), '')"
     for _ in range(2):
         value = f"try_url_decode(replace({value}, '+', '%2B'))"
     return value
@@ -121,27 +132,42 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fe
 
     A file's ``delivered_on`` comes from a ``delivered_on=<date>`` folder on its path, or else from its own date.
     """
-    reader = reader.schema("line_text string").option("recursiveFileLookup", "true")
+    lines = reader.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start = 0 AS in_first_split",
+        f"{utc_date('_metadata.file_modification_time')} AS written_on",
+    )
     if feed.has_header:
-        # Only the CSV reader can skip each file's first line. With a separator that no line can hold and with
-        # quoting off, it leaves the other lines whole.
-        lines = reader.csv(folder, header=True, sep="\r", quote="", escape="")
-    else:
-        lines = reader.text(folder)
-    written_on = utc_date("_metadata.file_modification_time")
+        lines = lines.mapInArrow(_drop_headers, lines.schema)
+    own_name = "try_url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
     return lines.selectExpr(
-        f"coalesce({_folder_value('file_name')}, _metadata.file_name) AS file_name",
-        f"coalesce(try_cast({_folder_value('delivered_on')} AS DATE), {written_on}) AS delivered_on",
-        "line_text",
+        f"coalesce({_folder_value('file_name')}, {own_name}) AS file_name",
+        f"coalesce(try_cast({_folder_value('delivered_on')} AS DATE), written_on) AS delivered_on",
+        _WITHOUT_LINE_END,
     )
 
 
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file's first split, without a shuffle.
+
+    Spark's text reader does not number lines, and its CSV reader, which could skip a header, also drops lines that hold
+    only tabs or other control characters.
+    """
+    previous = pa.array([""])
+    for batch in filter(len, batches):
+        opened = pc.if_else(batch["in_first_split"], batch["path"].cast(pa.string()), "")
+        is_header = pc.and_(batch["in_first_split"], pc.not_equal(opened, pa.concat_arrays([previous, opened[:-1]])))
+        yield batch.filter(pc.invert(is_header))
+        previous = opened[-1:]
+
+
 def restore_files(archived_lines: DataFrame, folder: str, feed: Feed) -> None:
     """Write archived lines out as CSV files for ``read_lines``. A long file is written in pieces, in parallel."""
     file = ["delivered_on", "file_name", "piece"]
     lines = archived_lines.selectExpr("*", f"line_no DIV {_LINES_PER_PIECE} AS piece")
-    if feed.has_header:
-        headers = lines.selectExpr(*file, f"'{','.join(feed.columns)}' AS line_text").distinct()
-        lines = lines.where(f"NOT {feed.is_header}").unionByName(headers, allowMissingColumns=True)
+    # Every piece opens with a header or a blank line, since readers drop a byte order mark at the start of a file.
+    openings = lines.selectExpr(*file, f"'{','.join(feed.columns) * feed.has_header}' AS line_text").distinct()
+    lines = lines.where(f"NOT {feed.is_header}").unionByName(openings, allowMissingColumns=True)
     ordered = lines.repartition(*file).sortWithinPartitions(*file, "line_no")
-    files.writer(ordered.select(*file, "line_text")).partitionBy(*file).text(folder)
+    files.writer(ordered.select(*file, "line_text")).partitionBy(*file).text(folder, lineSep="\r\n")

@@ -23,6 +23,11 @@ class Inputs:
     def history(self) -> DataFrame:
         return _spread(self._read_feed("card_transactions", feeds.TRANSACTIONS), "transaction_dt", "amount")
 
+    def history_label(self) -> str:
+        """Names the history's files as they are now, so that they are loaded once, and again if they change."""
+        form = "parquet" if self._has("card_transactions") else "csv"
+        return "history-" + files.fingerprint(self.spark, f"{self.folder}/card_transactions.{form}")
+
     def members(self) -> DataFrame:
         return self._read_feed("card_members", feeds.MEMBERS)
 
@@ -49,8 +54,20 @@ class Inputs:
     def delivered(self, feed: Feed) -> DataFrame:
         return feeds.parse(self.data_lines(feed), feed)
 
+    def restarts(self) -> list[int]:
+        """The last ``seq`` of each interrupted run of the legacy job; none without its log."""
+        runs = self._read("legacy_restarts", schemas.RESTART).collect() if self._has("legacy_restarts") else []
+        return [last_seq for _, last_seq in sorted(runs)]
+
+    def rebuilds(self) -> DataFrame | None:
+        """The schedule of lookup rebuilds, if the folder has one."""
+        return self._read("lookup_rebuilds", schemas.REBUILD) if self._has("lookup_rebuilds") else None
+
+    def _has(self, table: str) -> bool:
+        return bool(files.find(self.spark, self.folder, f"{table}.parquet"))
+
     def _read_feed(self, table: str, feed: Feed) -> DataFrame:
-        if files.find(self.spark, self.folder, f"{table}.parquet"):
+        if self._has(table):
             return self._read(table, feed.schema)
         lines = feeds.read_lines(self.spark.read, f"{self.folder}/{table}.csv", feed)
         return feeds.parse(feeds.insist_on_quoting(lines), feed).select(feed.columns)

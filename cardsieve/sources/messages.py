@@ -8,10 +8,11 @@ from cardsieve.functions.times import parse_time
 
 FIELDS = ("card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt")
 
-# Spark's JSON parser ignores whatever follows the first value. The payload is therefore parsed inside an array
-# that ends with a marker holding its hash: it is exactly one value if the marker comes out as the second item.
-_MARK = "string(xxhash64(payload))"
-_WRAPPED = f"""concat('{{"items":[', payload, ',{{"card_id":', {_MARK}, '}}]}}')"""
+# Spark's JSON parser ignores whatever follows the first value. The payload is therefore parsed inside an array, between
+# two markers: it is exactly one value if they come out as the first and third item. A marker is the payload's own
+# digest, which a payload cannot contain, so a sender cannot close the array and forge another.
+_MARK = "md5(payload)"
+_WRAPPED = f"""concat('{{"items":[{{"card_id":"', {_MARK}, '"}},', payload, ',{{"card_id":"', {_MARK}, '"}}]}}')"""
 
 # Every field is read as text, so that a bare 16-digit card number keeps all its digits. The parser skips over
 # some syntax errors, and only says so in the corrupt-record field.
@@ -20,7 +21,8 @@ _OPTIONS = """map('allowSingleQuotes', 'false',
                   'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', 'corrupt')"""
 _PARSED = f"from_json({_WRAPPED}, '{_SHAPE}', {_OPTIONS})"
-_IS_ONE_VALUE = f"_json.corrupt IS NULL AND array_size(_json.items) = 2 AND get(_json.items, 1).card_id = {_MARK}"
+_IS_ONE_VALUE = f"""_json.corrupt IS NULL AND array_size(_json.items) = 3
+    AND get(_json.items, 0).card_id = get(_json.items, 2).card_id AND get(_json.items, 0).card_id = {_MARK}"""
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def decode(records: DataFrame) -> DataFrame:
                      WHEN ts IS NULL THEN 'bad_time' END"""
     return (
         records.selectExpr("*", f"{once(_PARSED)} AS _json")
-        .selectExpr(*records.columns, f"if({_IS_ONE_VALUE}, get(_json.items, 0), NULL) AS _object")
+        .selectExpr(*records.columns, f"if({_IS_ONE_VALUE}, get(_json.items, 1), NULL) AS _object")
         .selectExpr("*", f"inline_outer(array(struct({typed})))")
         .selectExpr(*records.columns, *values, f"{once(error)} AS error")
     )

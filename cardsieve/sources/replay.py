@@ -7,7 +7,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.functions import exprs
 from cardsieve.functions.numbers import count_up_to
+from cardsieve.operators.relational import attach, literal_rows
 from cardsieve.sources import feeds, topic
 from cardsieve.sources.feeds import Feed
 from cardsieve.storage import files
@@ -18,28 +20,36 @@ _RECORDS_PER_CORE = 500_000
 _MIN_RECORDS_PER_FILE = 5_000
 _LOWEST_SEQ = -(2**63)
 
+# Takes a new folder and what earlier stagings have covered, if there were any. Writes the rest of the archive to the
+# folder, and returns what that covers, or nothing if there is no rest.
+_Stage = Callable[[str, DataFrame | None], DataFrame | None]
+
 
 class Replay:
     """An archive staged in numbered segments, which are moved one at a time into a folder that ``stream`` watches.
 
     A segment is a folder of many files and becomes one micro-batch. Like Spark's own stream checkpoints, this
     needs a file system that renames a folder in one step. A replay in the same folder carries on where the last
-    one stopped.
+    one stopped, and goes on to whatever the archive has gained since.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        stage: Callable[[str], None],
+        stage: _Stage,
         watch: Callable[[str], DataFrame],
         order: Callable[[str], object] = str,
     ):
-        if not files.find(spark, folder, "staged-*/_SUCCESS"):
-            stage(files.unused_name(f"{folder}/staged"))
-        staged = files.find(spark, folder, "staged-*/_SUCCESS")[0].removesuffix("/_SUCCESS")
-        segments = ((order(path.rsplit("=", 1)[1]), path) for path in files.find(spark, staged, "*=*"))
-        self.waiting = deque(sorted(segments))
+        def stagings() -> list[str]:
+            markers = files.find(spark, folder, "staged-*/covered/_SUCCESS")
+            return [marker.removesuffix("/covered/_SUCCESS") for marker in markers]
+
+        earlier, new = [f"{staging}/covered" for staging in stagings()], files.unused_name(f"{folder}/staged")
+        if (covered := stage(new, spark.read.parquet(*earlier) if earlier else None)) is not None:
+            files.parquet_writer(covered).save(f"{new}/covered")
+        segments = [path for staging in stagings() for path in files.find(spark, staging, "*=*")]
+        self.waiting = deque(sorted((order(path.rsplit("=", 1)[1]), path) for path in segments))
         self._spark = spark
         self._watched = f"{folder}/watched"
         files.make_folder(spark, self._watched)
@@ -49,7 +59,9 @@ class Replay:
         """Release the next segment, if there is one, and let the query finish all that it has been given."""
         if self.waiting:
             _, segment = self.waiting.popleft()
-            files.move(self._spark, segment, f"{self._watched}/{segment.rsplit('/', 1)[1]}")
+            _, staging, name = segment.rsplit("/", 2)
+            files.make_folder(self._spark, f"{self._watched}/{staging}")
+            files.move(self._spark, segment, f"{self._watched}/{staging}/{name}")
         query.processAllAvailable()
 
     def feed(self, query: StreamingQuery, until: object = None) -> None:
@@ -68,28 +80,42 @@ def replay_topic(records: DataFrame, folder: str, at_least: int = 1, breaks: Seq
     """
     spark = records.sparkSession
 
-    def stage(location: str) -> None:
-        total, cores = records.count(), spark.sparkContext.defaultParallelism
+    def stage(location: str, covered: DataFrame | None) -> DataFrame | None:
+        first, done = (_LOWEST_SEQ, 0) if covered is None else covered.selectExpr("max(last) + 1", "sum(size)").first()
+        is_new = f"seq >= {first}L"
+        total, old, last = records.selectExpr(f"count_if({is_new})", f"count_if(NOT {is_new})", "max(seq)").first()
+        if old > done:
+            raise ValueError(f"the archive has gained records before seq {first}, which {folder} has already passed")
+        if not total:
+            return None
+        new, cores = records.where(is_new), spark.sparkContext.defaultParallelism
         by_size = ceil(total / (_RECORDS_PER_CORE * cores))
         count = max(at_least, by_size, int(spark.conf.get(SEGMENTS_SETTING, str(_MIN_SEGMENTS))))
         shares = ", ".join(f"{step / count}D" for step in range(count))
-        quantiles = records.selectExpr(f"approx_percentile(seq, array({shares}), {100 * count})").first()[0]
-        starts = [f"{start}L" for start in sorted({_LOWEST_SEQ, *(quantiles or [])[1:], *breaks})]
+        quantiles = new.selectExpr(f"approx_percentile(seq, array({shares}), {100 * count})").first()[0]
+        starts = [f"{start}L" for start in sorted({first, *quantiles[1:], *breaks})]
         start = f"element_at(array({', '.join(starts)}), {count_up_to(starts, 'seq')}) AS from_seq"
         # A file per core in every segment, however few input files its records come from.
         per_file = max(_MIN_RECORDS_PER_FILE, ceil(total / (count * cores)))
-        writer = files.parquet_writer(records.selectExpr("*", start)).option("maxRecordsPerFile", per_file)
+        writer = files.parquet_writer(new.selectExpr("*", start)).option("maxRecordsPerFile", per_file)
         writer.partitionBy("from_seq").save(location)
+        return literal_rows(spark, "last bigint, size bigint", [(last, total)])
 
     return Replay(spark, folder, stage, lambda watched: topic.read_folder(spark, watched), order=int)
 
 
 def replay_deliveries(archived_lines: DataFrame, folder: str, feed: Feed) -> Replay:
     """Archived CSV files, one delivery per segment."""
-    spark = archived_lines.sparkSession
-    return Replay(
-        spark,
-        folder,
-        lambda location: feeds.restore_files(archived_lines, location, feed),
-        lambda watched: feeds.read_lines(spark.readStream, watched, feed),
-    )
+    spark, file = archived_lines.sparkSession, ("delivered_on", "file_name")
+
+    def stage(location: str, covered: DataFrame | None) -> DataFrame | None:
+        new = archived_lines
+        if covered is not None:
+            ends = covered.groupBy(*file).agg(*exprs("max(last) AS last"))
+            new = attach(new, ends, *file).where("last IS NULL OR line_no > last").drop("last")
+            if new.isEmpty():
+                return None
+        feeds.restore_files(new, location, feed)
+        return new.groupBy(*file).agg(*exprs("max(line_no) AS last"))
+
+    return Replay(spark, folder, stage, lambda watched: feeds.read_lines(spark.readStream, watched, feed))

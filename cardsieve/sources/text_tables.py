@@ -1,45 +1,43 @@
 r"""Hive-style text tables: a line per row, control-A between fields, and ``\N`` for null.
 
-Backslashes, separators and line ends in a value are escaped with a backslash. A Hive table over such files is
-declared with ``ESCAPED BY '\\'`` and the property ``serialization.escape.crlf``.
+Backslashes, separators, line ends and byte order marks in a value are escaped with a backslash. A Hive table over
+such files is declared with ``ESCAPED BY '\\'`` and the property ``serialization.escape.crlf``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardsieve import schemas
+from cardsieve.functions import quoted
 
 _SEPARATOR = "\x01"
-_NULL = r"\N"
-_ESCAPES = {_SEPARATOR: f"\\{_SEPARATOR}", "\n": r"\n", "\r": r"\r"}
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_NULL = quoted(r"\N")
+_BACKSLASH = quoted("\\")
+_ESCAPES = {_SEPARATOR: f"\\{_SEPARATOR}", "\n": r"\n", "\r": r"\r", _BYTE_ORDER_MARK: f"\\{_BYTE_ORDER_MARK}"}
 _FIELD = r"((?:[^\\\x01]++|\\.)*+)\x01"
 
 
-def _escaped(value: Column) -> Column:
+def _escaped(value: str) -> str:
     for plain, escaped in {"\\": r"\\", **_ESCAPES}.items():
-        value = F.replace(value, F.lit(plain), F.lit(escaped))
-    return F.coalesce(value, F.lit(_NULL))
+        value = f"replace({value}, {quoted(plain)}, {quoted(escaped)})"
+    return f"coalesce({value}, {_NULL})"
 
 
-def _unescaped(field: Column) -> Column:
-    def between_backslashes(piece: Column) -> Column:
-        for plain, escaped in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(escaped), F.lit(plain))
-        return piece
-
-    pieces = F.split(F.nullif(field, F.lit(_NULL)), r"\\\\")
-    return F.array_join(F.transform(pieces, between_backslashes), "\\")
+def _unescaped(field: str) -> str:
+    between_backslashes = "piece"
+    for plain, escaped in _ESCAPES.items():
+        between_backslashes = f"replace({between_backslashes}, {quoted(escaped)}, {quoted(plain)})"
+    pieces = rf"split(nullif({field}, {_NULL}), r'\\\\')"
+    unescaped = f"array_join(transform({pieces}, piece -> {between_backslashes}), {_BACKSLASH})"
+    return f"if(contains({field}, {_BACKSLASH}), {unescaped}, {field})"
 
 
 def write(rows: DataFrame, folder: str) -> None:
-    values = (_escaped(rows[column].cast("string")) for column in rows.columns)
-    rows.select(F.concat_ws(_SEPARATOR, *values)).write.text(folder)
+    values = ", ".join(_escaped(f"string(`{column}`)") for column in rows.columns)
+    rows.selectExpr(f"concat_ws({quoted(_SEPARATOR)}, {values}) AS line").write.text(folder)
 
 
-def read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    fields = F.regexp_extract_all(F.concat("value", F.lit(_SEPARATOR)), F.lit(_FIELD))
-    columns = [
-        _unescaped(F.col("fields")[index]).cast(sql_type).alias(name)
-        for index, (name, sql_type) in enumerate(schemas.fields(schema).items())
-    ]
-    return spark.read.text(folder).select(fields.alias("fields")).select(columns)
+def view_text(lines_table: str, types: list[tuple[str, str]]) -> str:
+    """The typed rows of a catalog table whose one column, ``line``, holds the lines of such files."""
+    columns = (f"CAST({_unescaped(f'fields[{at}]')} AS {kind}) AS `{name}`" for at, (name, kind) in enumerate(types))
+    fields = f"regexp_extract_all(line || {quoted(_SEPARATOR)}, r'{_FIELD}') AS fields"
+    return f"SELECT {', '.join(columns)} FROM (SELECT {fields} FROM {lines_table})"

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -42,3 +43,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, path = resolve(spark, source)
     if not system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def size(spark: SparkSession, location: str) -> int:
+    system, path = resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """Text that changes when a file under the location is added, removed or rewritten. No content is read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location).coalesce(1)
+    return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole. It is an error if it exists."""
+    system, draft = resolve(spark, unused_name(location))
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if system.exists(resolve(spark, location)[1]):
+        raise FileExistsError(f"another writer has created {location}")
+    move(spark, draft.toString(), location)

@@ -1,38 +1,136 @@
 """The ledger: one current row per transaction, wherever it came from."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.functions.keys import identity_key
-from cardsieve.operators.relational import first_per, without
-from cardsieve.operators.transactions import apply_deliveries
+from cardsieve.operators.relational import without
+from cardsieve.operators.transactions import DETAILS, PREFERENCE
 from cardsieve.schemas import IDENTITY
-from cardsieve.storage.tables import KeyedTable, Table
+from cardsieve.storage.buckets import Keys
+from cardsieve.storage.tables import KeyedTable, Part, Table
+
+_ROW = f"{schemas.LEDGER}, delivered_on date, seq bigint"
+_COLUMNS = ", ".join(schemas.names(_ROW))
+_SAME = " AND ".join(f"base.{column} = changes.{column}" for column in IDENTITY)
+# Deliveries by date, then loads from the latest, then verdicts from the earliest.
+_PRECEDENCE = f"""delivered_on DESC NULLS LAST,
+    CASE WHEN seq IS NOT NULL THEN _version WHEN delivered_on IS NULL THEN -_version END, seq, {PREFERENCE}"""
+# The base is the bulk of the history. Only those of its rows that something else may override are ranked.
+_CURRENT = f"""
+    SELECT {_COLUMNS} FROM {{base}} AS base ANTI JOIN {{changes}} AS changes ON {_SAME}
+    UNION ALL
+    SELECT {_COLUMNS} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {", ".join(IDENTITY)} ORDER BY {_PRECEDENCE}) AS place
+        FROM (
+            SELECT * FROM {{base}} AS base SEMI JOIN {{changes}} AS changes ON {_SAME}
+            UNION ALL SELECT * FROM {{changes}}
+        )
+    ) WHERE place = 1"""
+_UNCHANGED = f"SELECT {_COLUMNS} FROM {{base}}"
+
+SOURCE = "CASE WHEN delivered_on IS NOT NULL THEN 'delivery' WHEN seq IS NOT NULL THEN 'stream' ELSE 'history' END"
 
 
 class Ledger:
-    """Three writers share the ledger, and each keeps its own section of it.
+    """Three writers share the live ledger, and each keeps its own section of it, laid out by card.
 
     The latest delivery of a transaction overrides the loaded history, and both override a verdict from the
     stream. That precedence is applied on reading. A write therefore costs the same however large the ledger
-    is, and loading, ingesting and screening can run at the same time.
+    is, and loading, ingesting and screening can run at the same time. Old rows can be moved to an archive.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.history = KeyedTable(spark, f"{location}/history", schemas.LEDGER, IDENTITY)
-        self.deliveries = Table(spark, f"{location}/deliveries", f"{schemas.LEDGER}, delivered_on date")
-        self.screened = Table(spark, f"{location}/screened", f"{schemas.LEDGER}, seq bigint")
+        self._spark = spark
+        self.history = KeyedTable(spark, f"{location}/history", schemas.LEDGER, IDENTITY, "card_id")
+        self.deliveries = Table(spark, f"{location}/deliveries", f"{schemas.LEDGER}, delivered_on date", "card_id")
+        self.screened = Table(spark, f"{location}/screened", f"{schemas.LEDGER}, seq bigint", "card_id")
+        self.archive = KeyedTable(spark, f"{location}/archive", _ROW, IDENTITY, "card_id")
+        # By ``SOURCE``, in rising precedence.
+        self._sections = {"stream": self.screened, "history": self.history, "delivery": self.deliveries}
 
     @property
     def is_loaded(self) -> bool:
         return self.history.version > 0
 
-    def read(self) -> DataFrame:
-        """The current rows with their ``unique_id``, and the ``delivered_on`` or message ``seq`` that each came by."""
-        history, deliveries = self.history.read(), self.deliveries.read()
-        screened = self.screened.read_versioned()
-        # The semi-join lets a few verdicts be checked against a large history without shuffling it.
-        posted = history.select(*IDENTITY).union(deliveries.select(*IDENTITY)).join(screened, list(IDENTITY), "semi")
-        added = without(first_per(screened, IDENTITY, "_version, seq").drop("_version"), posted, IDENTITY)
-        rows = apply_deliveries(history, deliveries).unionByName(added, allowMissingColumns=True)
-        return rows.selectExpr(f"{identity_key('card_id', 'amount', 'ts')} AS unique_id", "*")
+    @property
+    def versions(self) -> dict[str, int]:
+        return {source: section.version for source, section in self._sections.items()}
+
+    def load(self, rows: DataFrame, label: str = "") -> None:
+        is_unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in DETAILS)
+        self.history.upsert(self._unless_archived(rows, f"old.delivered_on IS NOT NULL OR {is_unchanged}"), label)
+
+    def deliver(self, rows: DataFrame, label: str = "") -> None:
+        self.deliveries.append(self._unless_archived(rows, "old.delivered_on >= new.delivered_on"), label)
+
+    def record(self, verdicts: DataFrame, label: str = "") -> None:
+        self.screened.append(self._unless_archived(verdicts, "true"), label)
+
+    def read(self, only: Keys | None = None) -> DataFrame:
+        """The live rows, of all cards or ``only`` of some, with the ``delivered_on`` or ``seq`` that each came by."""
+        base, *changes = (table.scan(parts, only).selectExpr(_aligned(table)) for table, parts in self._pieces())
+        if not changes:
+            return base.drop("_version")
+        return self._spark.sql(_CURRENT, base=base, changes=reduce(DataFrame.union, changes))
+
+    def view_text(self) -> str:
+        """``read`` as the text of a catalog view over the parts that make up the ledger now."""
+
+        def scan(table: Table, parts: Sequence[Part]) -> str:
+            if not parts:
+                return f"SELECT {', '.join(_aligned(None))} WHERE false"
+            folders = f"{table.location}/{{{','.join(part.name for part in parts)}}}".replace("`", "``")
+            return f"SELECT {', '.join(_aligned(table))} FROM parquet.`{folders}/{{*,*/*}}.parquet`"
+
+        base, *changes = (scan(*piece) for piece in self._pieces())
+        text = _CURRENT if changes else _UNCHANGED
+        return text.format(base=f"({base})", changes=f"({' UNION ALL '.join(changes)})")
+
+    def read_with_archive(self, only: Keys | None = None) -> DataFrame:
+        """Every transaction once, with the ``store`` that it is in. A live row overrides an archived one."""
+        live = self.read(only).selectExpr("*", "'live' AS store")
+        if not self.archive.version:
+            return live
+        return live.union(without(self.archive.read(only), live, IDENTITY).selectExpr("*", "'archive'"))
+
+    def cards_touched_since(self, versions: Mapping[str, int]) -> DataFrame:
+        written = (section.written_since(versions.get(source, 0)) for source, section in self._sections.items())
+        return reduce(DataFrame.union, (rows.select("card_id") for rows in written)).distinct()
+
+    def move_to_archive(self, old: DataFrame, staying: DataFrame) -> list[str]:
+        """Archive some of the live rows, and rewrite the sections with just the others. No writer may be running.
+
+        Sections are rewritten in rising precedence, so a stop at any point uncovers no overridden row.
+
+        Returns:
+            The superseded folders that earlier runs wrote, and that this one therefore leaves in place.
+        """
+        self.archive.upsert(old)
+        for source, section in self._sections.items():
+            if section.version:
+                section.replace(staying.where(f"{SOURCE} = '{source}'"))
+        return [folder for section in self._sections.values() for folder in section.free()]
+
+    def _pieces(self) -> list[tuple[Table, Sequence[Part]]]:
+        """The base, and then whatever else each section holds."""
+        base = self.history.parts[:1]
+        others = ((table, [part for part in table.parts if part not in base]) for table in self._sections.values())
+        return [(self.history, base), *((table, parts) for table, parts in others if parts)]
+
+    def _unless_archived(self, rows: DataFrame, archived_row_stands: str) -> DataFrame:
+        if not self.archive.version:
+            return rows
+        stands = " AND ".join([*(f"old.{column} = new.{column}" for column in IDENTITY), f"({archived_row_stands})"])
+        archived = self.archive.read(Keys(rows, "card_id"))
+        return rows.alias("new").join(archived.alias("old"), F.expr(stands), "left_anti")
+
+
+def _aligned(section: Table | None) -> list[str]:
+    """All columns of a ledger row, and its ``_version``; null for those that the section lacks."""
+    stored = [*schemas.names(section.schema), "_version"] if section else []
+    fields = schemas.fields(f"{_ROW}, _version bigint").items()
+    return [name if name in stored else f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.operators.profiles import move_profiles
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.tables import KeyedTable
 
 
@@ -14,13 +15,13 @@ class Lookup:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.profiles = KeyedTable(spark, f"{location}/profiles", schemas.PROFILE, ["card_id"])
-        self.positions = KeyedTable(spark, f"{location}/positions", schemas.POSITION, ["card_id"])
+        self.profiles = KeyedTable(spark, f"{location}/profiles", schemas.PROFILE, ["card_id"], "card_id")
+        self.positions = KeyedTable(spark, f"{location}/positions", schemas.POSITION, ["card_id"], "card_id")
 
     @property
     def is_published(self) -> bool:
         return self.profiles.version > 0
 
-    def read(self) -> DataFrame:
-        """The published profiles, each at its card's last accepted place and time."""
-        return move_profiles(self.profiles.read(), self.positions.read())
+    def read(self, only: Keys | None = None) -> DataFrame:
+        """The published profiles, of all cards or ``only`` of some, each at its last accepted place and time."""
+        return move_profiles(self.profiles.read(only), self.positions.read(only))

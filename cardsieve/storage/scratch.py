@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor.
 
-They go into folders with fresh random names under ``spark.checkpoint.dir``. Those folders are the only
-thing this library ever removes.
+They go into folders with fresh random names under ``spark.checkpoint.dir``, which the run that made them removes.
 """
 
 import tempfile

@@ -1,149 +1,224 @@
-"""Parquet tables whose writes are atomic and safe to retry.
+"""Parquet tables whose writes are atomic and safe to retry, and that can be read by key.
 
-Every write goes to a new sub-folder, a *part*, which counts only once Spark has put its ``_SUCCESS`` marker
-there. Nothing is overwritten, so a reader sees a table as it was before a write or after it, never in between.
-A write may carry a *label*, such as the name of a micro-batch; a second write with that label is skipped.
+Every write goes to a new sub-folder, a *part*, and counts once a small *commit* file names the parts that now make up
+the table. A reader therefore sees a table as it was before a write or after it, and never lists older parts. A write
+may carry a *label*, such as the name of a micro-batch; a second write with one of the latest labels is skipped.
 
-A table has one writer at a time. A handle sees the parts that existed when it was first used, and its own
-writes; open a new handle to see what others have written since.
+Parts are merged with others of like size, so a table has logarithmically many, and a large part is rewritten only when
+more than its size has been added. A table has one writer at a time. A handle reads the table as it was when the handle
+was first used or last wrote; open a new one to see what others have written since.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsieve.operators.relational import first_per, without
-from cardsieve.storage import files
+from cardsieve.storage import buckets, files, retention
+from cardsieve.storage.buckets import Keys
 
-_PART_NAME = re.compile(r".*/(\d+)_from(\d+)_([\w-]*)_[0-9a-f]+")
+_REMEMBERED_LABELS = 100
 
 
 class Part(NamedTuple):
-    """It stands for all writes from version ``since`` up to its own: 0 for a replacement, its own for an addition."""
+    """A sub-folder, with the latest ``version`` that it holds rows of and its ``size`` in bytes."""
 
+    name: str
     version: int
-    since: int
-    label: str
-    location: str
+    size: int
+    buckets: int
+
+
+class _Commit(NamedTuple):
+    version: int = 0
+    parts: Sequence[Part] = ()
+    labels: Mapping[str, int] = {}
+    notes: Mapping[str, object] = {}
 
 
 class Table:
-    """Rows that are replaced as a whole or added to."""
+    """Rows that are replaced as a whole or added to.
 
-    # A stream adds a part per batch. Merging this many into one keeps down the number of files that a read opens.
-    MERGE_EVERY = 32
+    Args:
+        cluster_by: the text or integer column by which large parts are laid out, for reads by ``Keys``.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    MERGE_EVERY = 8
+    _BOOKKEEPING = "_version bigint"
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, cluster_by: str | None = None):
         self.spark = spark
         self.location = location
         self.schema = schema
+        self.cluster_by = cluster_by
 
     @property
     def version(self) -> int:
         """How many writes the table has taken."""
-        return self._parts[-1].version if self._parts else 0
+        return self._commit.version
+
+    @property
+    def parts(self) -> Sequence[Part]:
+        return self._commit.parts
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """What the latest write said about its rows, such as the versions of the tables that they came from."""
+        return self._commit.notes
+
+    @property
+    def last_label(self) -> str:
+        return next(reversed(self._commit.labels), "")
 
     def has(self, label: str) -> bool:
-        return bool(self._labelled(label))
+        return label in self._commit.labels
+
+    def version_of(self, label: str) -> int:
+        """The version that a labelled write made, or would make."""
+        return self._commit.labels.get(label, self.version + 1)
 
-    def replace(self, rows: DataFrame, label: str = "") -> Part:
-        return self._write(rows.select(self._columns), label, since=0)
+    def replace(self, rows: DataFrame, label: str = "", notes: Mapping[str, object] | None = None) -> None:
+        self._write(self._stored(rows), label, notes=notes, replacing=True)
 
-    def append(self, rows: DataFrame, label: str = "") -> Part:
-        self._merge_latest()
-        return self._write(rows.select(self._columns), label)
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self._write(self._stored(rows), label)
 
-    def read(self, before: str = "") -> DataFrame:
-        """The table's rows. A retried step passes its label as ``before`` to see what its first attempt saw."""
-        return self._scan(self._live(before))
+    def read(self, only: Keys | None = None, before: str = "") -> DataFrame:
+        """The table's rows, or ``only`` those with certain keys.
 
-    def read_versioned(self) -> DataFrame:
-        """The stored rows, each with the ``_version`` of the write that added it."""
-        return self._scan(self._live(), "_version bigint")
+        A retry of the latest write passes its label as ``before`` to see what its first attempt saw.
+        """
+        parts = [part for part in self.parts if part.version < self.version_of(before)]
+        return self._current(parts, only).select(self._columns)
 
     def written_by(self, label: str) -> DataFrame:
-        return self._scan(self._labelled(label))
+        version = self.version_of(label)
+        holding = [part for part in self.parts if part.version >= version][:1]
+        return self.scan(holding).where(f"_version = {version}").select(self._columns)
+
+    def written_since(self, version: int) -> DataFrame:
+        return self.scan([part for part in self.parts if part.version > version]).where(f"_version > {version}")
+
+    def scan(self, parts: Sequence[Part], only: Keys | None = None) -> DataFrame:
+        """The rows of some parts as they are stored, each with the ``_version`` of the write that added it."""
+        if only and only.column != self.cluster_by:
+            raise ValueError(f"{self.location} is not laid out by {only.column}")
+        reader = self.spark.read.schema(f"{self.schema}, {self._BOOKKEEPING}").option("recursiveFileLookup", "true")
+        if not parts:
+            return reader.parquet().limit(0)
+        if not only:
+            return reader.parquet(*map(self.folder_of, parts))
+        folders = [folder for part in parts for folder in only.folders(self.folder_of(part), part.buckets)]
+        return only.narrow(reader.parquet(*folders))
+
+    def folder_of(self, part: Part) -> str:
+        return f"{self.location}/{part.name}"
+
+    def free(self) -> list[str]:
+        """Remove at once the superseded parts that this run wrote, and return those that earlier runs left."""
+        live = set(map(self.folder_of, self.parts))
+        retention.sweep(self.spark, self.location, live, after_seconds=0)
+        return [folder for folder in files.find(self.spark, self.location, "[0-9]*") if folder not in live]
 
     @cached_property
-    def _parts(self) -> list[Part]:
-        markers = files.find(self.spark, self.location, "*/_SUCCESS")
-        matches = (_PART_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(Part(int(name[1]), int(name[2]), name[3], name[0]) for name in matches if name)
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     @cached_property
-    def _columns(self) -> list[str]:
-        return self._scan([]).columns
-
-    def _labelled(self, label: str) -> list[Part]:
-        return [part for part in self._parts if part.label == label] if label else []
-
-    def _live(self, before: str = "") -> list[Part]:
-        live = []
-        for part in takewhile(lambda part: not before or part.label != before, self._parts):
-            while live and live[-1].version >= part.since:
-                live.pop()
-            live.append(part)
-        return live
-
-    def _merge_latest(self) -> None:
-        """Merge a full run of single writes, and a full run of such merges. Larger parts are left alone."""
-        for _ in range(2):
-            latest = self._live()[-self.MERGE_EVERY :]
-            spans = {part.version - part.since for part in latest}
-            if len(latest) < self.MERGE_EVERY or len(spans) > 1 or max(spans) > self.MERGE_EVERY:
-                return
-            self._write(self._scan(latest, "_version bigint"), "", since=latest[0].since)
-
-    def _scan(self, parts: Sequence[Part], *extra_fields: str) -> DataFrame:
-        reader = self.spark.read.schema(", ".join([self.schema, *extra_fields]))
-        rows = reader.parquet(*(part.location for part in parts))
-        return rows if parts else rows.limit(0)
-
-    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> Part:
-        if not re.fullmatch(r"[\w-]*", label, re.ASCII):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if done := self._labelled(label):
-            return done[0]
-        version = self.version + 1
-        since = version if since is None else since
-        part = Part(version, since, label, f"{self.location}/{version:08d}_from{since}_{label}_{uuid4().hex[:12]}")
-        stamped = rows if "_version" in rows.columns else rows.selectExpr("*", f"{version}L AS _version")
-        files.parquet_writer(stamped).save(part.location)
-        self._parts.append(part)
-        return part
+    def _commit(self) -> _Commit:
+        return self._latest_commit()
+
+    def _latest_commit(self) -> _Commit:
+        found = files.find(self.spark, self.location, "commits/*.json")
+        commit = _Commit(*json.loads(files.read_text(self.spark, found[-1]))) if found else _Commit()
+        return commit._replace(parts=[Part(*part) for part in commit.parts])
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._columns)
+
+    def _current(self, parts: Sequence[Part], only: Keys | None) -> DataFrame:
+        return self.scan(parts, only)
+
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        return self.scan(parts)
+
+    def _write(self, rows: DataFrame, label: str, notes: Mapping | None = None, replacing: bool = False) -> None:
+        self._commit = self._latest_commit()
+        if self.has(label):
+            return
+        kept, version = [] if replacing else self._merge_latest(), self.version + 1
+        expected_size = buckets.input_size(rows) if self.cluster_by and not kept else 0
+        part = self._write_part(rows.selectExpr("*", f"{version}L AS _version"), version, expected_size)
+        labels = [*self._commit.labels.items(), *([(label, version)] if label else [])][-_REMEMBERED_LABELS:]
+        self._publish(_Commit(version, [*kept, part], dict(labels), notes or {}))
+
+    def _merge_latest(self) -> Sequence[Part]:
+        """The parts, after merging the longest run at their end whose first is at most a quarter of it."""
+        for start in range(len(self.parts) - self.MERGE_EVERY + 1):
+            run = self.parts[start:]
+            if min(4, self.MERGE_EVERY - 1) * run[0].size <= (size := sum(part.size for part in run)):
+                merged = self._merged(run).hint("rebalance")
+                return [*self.parts[:start], self._write_part(merged, run[-1].version, size)]
+        return self.parts
+
+    def _write_part(self, rows: DataFrame, version: int, expected_size: int) -> Part:
+        count = buckets.count_for(self.spark, expected_size) if self.cluster_by else 1
+        part = Part(f"{version:010d}-{uuid4().hex[:12]}", version, 0, count)
+        buckets.write(rows, self.folder_of(part), self.cluster_by, count)
+        retention.adopt(self.location, self.folder_of(part))
+        return part._replace(size=files.size(self.spark, self.folder_of(part)))
+
+    def _publish(self, commit: _Commit) -> None:
+        folder = f"{self.location}/commits"
+        latest = [f"{folder}/{commit.version - age:012d}.json" for age in range(self.MERGE_EVERY)]
+        files.create_text(self.spark, latest[0], json.dumps(commit))
+        self._commit = commit
+        retention.adopt(folder, latest[0])
+        retention.sweep(self.spark, folder, latest, after_seconds=0)
+        retention.sweep(self.spark, self.location, set(map(self.folder_of, commit.parts)))
 
 
 class KeyedTable(Table):
     """One row per key; the last write wins. An upsert stores only its own rows, and reads merge them in."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, location, schema)
+    _BOOKKEEPING = "_version bigint, _deleted boolean"
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], cluster_by: str | None = None
+    ):
+        super().__init__(spark, location, schema, cluster_by)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> Part:
+    def upsert(
+        self, rows: DataFrame, label: str = "", delete: DataFrame | None = None, notes: Mapping | None = None
+    ) -> None:
         """Store ``rows`` and drop the keys of ``delete``, as one write. No key may occur twice in the two."""
-        if not self._parts:
-            return self.replace(rows, label)
-        if len(self._live()) > self.MERGE_EVERY:
-            self.replace(self.read())
-        changes = rows.selectExpr(*self._columns, "false AS _deleted")
-        if delete is not None:
+        changes = self._stored(rows)
+        if delete is not None and self._latest_commit().parts:
             changes = changes.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
-        return self._write(changes, label)
-
-    def append(self, rows: DataFrame, label: str = "") -> Part:
-        return self.upsert(rows, label)
-
-    def read(self, before: str = "") -> DataFrame:
-        parts = self._live(before)
-        base, upserts = self._scan(parts[:1]), parts[1:]
-        if not upserts:
-            return base
-        changes = self._scan(upserts, "_version bigint", "_deleted boolean")
-        latest = changes if len(upserts) == 1 else first_per(changes, self.key, "_version DESC")
-        return without(base, changes, self.key).unionByName(latest.where("NOT _deleted").select(self._columns))
+        self._write(changes, label, notes=notes)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._columns).selectExpr("*", "false AS _deleted")
+
+    def _current(self, parts: Sequence[Part], only: Keys | None) -> DataFrame:
+        if len(parts) <= 1:
+            return self.scan(parts, only)
+        if only:
+            return self._latest(self.scan(parts, only)).where("NOT _deleted")
+        # The first part is by far the largest, and is not shuffled as long as the others are small.
+        changes = self.scan(parts[1:])
+        latest = changes if len(parts) == 2 else self._latest(changes)
+        return without(self.scan(parts[:1]), changes, self.key).unionByName(latest.where("NOT _deleted"))
+
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        latest = self._latest(self.scan(parts))
+        return latest.where("NOT _deleted") if parts[0] == self.parts[0] else latest
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per(rows, self.key, "_version DESC")

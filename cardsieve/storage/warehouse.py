@@ -5,16 +5,15 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.functions import quoted
+from cardsieve.sources import text_tables
+from cardsieve.sources.feeds import Feed
 from cardsieve.storage import files, scratch
 from cardsieve.storage.ledger import Ledger
 from cardsieve.storage.lookup import Lookup
 from cardsieve.storage.tables import KeyedTable, Table
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Opens tables by name.
 
@@ -32,11 +31,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: str, cluster_by: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), schema, cluster_by)
+
+    def keyed_table(self, name: str, schema: str, *key: str, cluster_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, cluster_by)
 
-    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def dimension(self, feed: Feed) -> KeyedTable:
+        """The cards or the scores, by the feed's first column, each row with the delivery that it came by, if any."""
+        return self.keyed_table(f"dimensions/{feed.name}", f"{feed.schema}, delivered_on date", feed.columns[0])
 
     def ledger(self) -> Ledger:
         return Ledger(self.spark, self.path("ledger"))
@@ -51,20 +54,46 @@ class Warehouse:
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame, label: str = "") -> None:
-        """Keep rejected input. A labelled write adds to earlier ones; a rerun without a label replaces them."""
+        """Keep the rejects of a load next to those of earlier loads. What those kept already is not added again."""
         table = self.table(f"quarantine/{name}", schemas.of(rows))
-        (table.append if label else table.replace)(rows, label)
+        table.append(rows.exceptAll(table.read()) if table.version else rows, label)
+
+    def quarantine_batch(self, name: str, rows: DataFrame, label: str) -> None:
+        """Keep the rejects of a micro-batch, which are all new unless the batch is a retry."""
+        self.table(f"quarantine/{name}", schemas.of(rows)).append(rows, label)
 
     def declare(self, name: str, schema: str, using: str, location: str) -> str:
         """Declare an external catalog table unless it exists, and return its full name."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.path('catalog'))}")
-        table = f"{self.database}.{name}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {using} LOCATION {_quoted(location)}")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+        table = self._in_catalog(name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {using} LOCATION {quoted(location)}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(location)}")
         return table
 
     def save_as_table(self, name: str, rows: DataFrame) -> DataFrame:
         """``save``, for a table that SQL users query: its catalog entry switches to the new rows in one step."""
-        schema = schemas.of(rows)
-        part = self.table(name, schema).replace(rows)
-        return self.spark.table(self.declare(name, schema, "parquet", part.location))
+        table = self.table(name, schemas.of(rows))
+        table.replace(rows)
+        return self.spark.table(self.declare(name, table.schema, "parquet", table.folder_of(*table.parts)))
+
+    def save_as_text(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a text table, and read it back by name.
+
+        The catalog table ``<name>_lines`` switches to the new files in one step, and the view ``<name>`` types them.
+        """
+        folder = files.unused_name(self.path(f"text/{name}"))
+        text_tables.write(rows, folder)
+        lines = self.declare(f"{name}_lines", "line string", "text", folder)
+        return self.spark.table(self.declare_view(name, text_tables.view_text(lines, rows.dtypes)))
+
+    def declare_view(self, name: str, text: str) -> str:
+        view = self._in_catalog(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text}")
+        return view
+
+    def declare_ledger(self) -> str:
+        """Point the catalog view ``ledger`` at the ledger's current rows, and return its full name."""
+        return self.declare_view("ledger", self.ledger().view_text())
+
+    def _in_catalog(self, name: str) -> str:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(self.path('catalog'))}")
+        return f"{self.database}.{name}"

@@ -11,31 +11,44 @@ from cardsieve.streaming.job import StreamJob
 TRANSACTION = (
     "seq bigint, card_id string, member_id string, amount double, postcode string, pos_id string, ts timestamp"
 )
+IS_MESSAGE = "seq IS NOT NULL"
 
 
-def new_transactions(messages: DataFrame, *details: str) -> DataFrame:
-    """From a stream of messages, the identity, ``seq`` and details of each transaction's first copy, once.
+def with_copy_counts(messages: DataFrame, counted: str = "true") -> DataFrame:
+    """A stream's messages and, for each transaction that a batch touches, a row with its copies in all batches so far.
 
-    ``dropDuplicates`` keeps an arbitrary copy within a batch and sends a flood of copies to one task; an
-    aggregate does neither. There is no watermark, because a repeat can come weeks later and a late first copy
+    ``dropDuplicates`` keeps an arbitrary copy within a batch and sends a flood of copies to one task; a
+    count does neither. There is no watermark, because a repeat can come weeks later and a late first copy
     must not be lost.
 
-    In update mode the aggregate emits every transaction that a batch touches. It is a new one if all its copies
-    so far bear the same ``current_timestamp()``, which in a stream is the batch's logged time, also on a retry.
+    Args:
+        counted: which messages are copies of a transaction at all.
     """
-    stamped = messages.selectExpr("*", "current_timestamp() AS batch_time")
-    first_copy = ("min(seq) AS seq", *(f"min_by({detail}, seq) AS {detail}" for detail in details))
-    touched = stamped.groupBy(*IDENTITY).agg(*exprs(*first_copy, "min(batch_time) = max(batch_time) AS is_new"))
-    return touched.where("is_new").drop("is_new")
+    totals = messages.where(counted).groupBy(*IDENTITY).agg(*exprs("count(*) AS copies"))
+    return messages.selectExpr("*", f"if({counted}, -1L, 0) AS copies").unionByName(totals, allowMissingColumns=True)
+
+
+def first_copies(batch: DataFrame, *details: str) -> DataFrame:
+    """From a batch of ``with_copy_counts``, the identity, ``seq`` and details of each new transaction's first copy.
+
+    A transaction is new if the batch holds all the copies that have been counted.
+    """
+    first = ("min(seq) AS seq", *(f"min_by({detail}, seq) AS {detail}" for detail in details))
+    touched = batch.where("copies <> 0").groupBy(*IDENTITY).agg(*exprs(*first, "sum(copies) AS earlier"))
+    return touched.where("earlier = 0").drop("earlier")
 
 
 class TransactionJob(StreamJob):
     """A job whose batches hold each transaction once."""
 
     details: tuple[str, ...] = ()
+    relevant = "true"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_transactions(readable(stream), *self.details)
+        return with_copy_counts(readable(stream).where(self.relevant))
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return first_copies(rows, *self.details)
 
 
 class Deduplication(TransactionJob):

@@ -23,7 +23,7 @@ class DumpIngestion(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._deliveries = warehouse.ledger().deliveries
+        self._ledger = warehouse.ledger()
         self._receipts = warehouse.table("delivery_receipts", "delivered_on date, parsed bigint, unkeyed bigint")
 
     def process(self, rows: DataFrame, label: str) -> None:
@@ -33,14 +33,15 @@ class DumpIngestion(StreamJob):
         rejects = feeds.rejects(rows, transactions.unkeyed(postings))
         side_by_side(
             self.spark,
-            lambda: self._deliveries.append(transactions.delivered_rows(postings), label),
+            lambda: self._ledger.deliver(transactions.delivered_rows(postings), label),
             lambda: self._receipts.append(receipts, label),
-            lambda: self.warehouse.quarantine("ingested_transactions", rejects, label),
+            lambda: self.warehouse.quarantine_batch("ingested_transactions", rejects, label),
         )
 
     def delivery_log(self) -> DataFrame:
         """What became of each delivery's parsed rows, against the ledger as the earlier deliveries left it."""
-        effects = transactions.delivery_effects(self.warehouse.ledger().history.read(), self._deliveries.read())
+        ledger = self.warehouse.ledger()
+        effects = transactions.delivery_effects(ledger.history.read(), ledger.deliveries.read())
         entries = effects.where("delivered_on IS NOT NULL").select("delivered_on", "change")
         totals = (
             entries.unionByName(self._receipts.read(), allowMissingColumns=True)

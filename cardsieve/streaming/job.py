@@ -3,14 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve import session
 from cardsieve.sources.replay import Replay
 from cardsieve.storage import scratch
+from cardsieve.storage.buckets import MAX_LISTED_KEYS
 from cardsieve.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"
@@ -26,6 +28,15 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A batch this small reads stored tables by listed keys only, so all that it touches fits one task. Planning it as such
+# makes each of its steps one Spark job.
+_SMALL_BATCH_ROWS = MAX_LISTED_KEYS // 3
+_ONE_TASK = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 class StreamJob(ABC):
     """A streaming plan, ``prepare``, whose every micro-batch is handed to ``process``.
@@ -43,6 +54,10 @@ class StreamJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """What is stored of a micro-batch for ``process``. It may use ``rows`` only once."""
+        return rows
+
     @abstractmethod
     def process(self, rows: DataFrame, label: str) -> None:
         """Store the effects of one micro-batch under its label."""
@@ -53,17 +68,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = LIVE_INTERVAL) -> StreamingQuery:
         """Start on a stream, from its beginning or from where this job's checkpoint says it stopped."""
-        writer = (
-            self.prepare(stream)
+        # Every state partition is opened and committed in every batch, so their default number follows the cores.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return (
+            self.prepare(session.moved(stream, session.fork(self.spark, defaults=_STATE_STORE | partitions)))
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(processingTime=interval)
             .foreachBatch(self._run_batch)
+            .start()
         )
-        # Every state partition is opened and committed in every batch, so their default number follows the cores.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with session.defaults(self.spark, _STATE_STORE | partitions):
-            return writer.start()
 
     @contextmanager
     def running(self, stream: DataFrame, interval: str = "0 seconds") -> Iterator[StreamingQuery]:
@@ -80,9 +94,16 @@ class StreamJob(ABC):
             replay.feed(query)
         return self
 
+    @cached_property
+    def _one_task_session(self) -> SparkSession:
+        return session.fork(self.spark, overrides=_ONE_TASK)
+
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start again under a new checkpoint; the query id tells the two series apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch.scope(self.spark):
-            # Storing the batch runs its stateful plan once, and moves it to a session with adaptive execution.
-            self.process(scratch.materialize(rows, self.spark), f"{query_id[:13]}-{batch_id}")
+            # Storing the batch runs its stateful plan once. A large one goes on under adaptive execution.
+            batch = scratch.materialize(self.condense(rows), self._one_task_session)
+            if batch.count() > _SMALL_BATCH_ROWS:
+                batch = session.moved(batch, self.spark)
+            self.process(batch, f"{query_id[:13]}-{batch_id}")

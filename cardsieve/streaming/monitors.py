@@ -5,6 +5,8 @@ to what it has stored, and its result does not depend on how Spark cuts the stre
 """
 
 import logging
+from abc import abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +15,21 @@ from cardsieve.functions.times import HOUR, floor_time
 from cardsieve.operators import screening
 from cardsieve.operators.relational import attach, top_per
 from cardsieve.operators.timeline import BEFORE_ROW, UP_TO_ROW, Timeline
-from cardsieve.session import side_by_side
+from cardsieve.session import moved, side_by_side
 from cardsieve.sources.messages import decode, readable
 from cardsieve.storage import scratch
+from cardsieve.storage.buckets import Keys
+from cardsieve.storage.tables import KeyedTable
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.job import StreamJob
-from cardsieve.streaming.pruning import for_cards_of, within_span_of
 
 log = logging.getLogger(__name__)
 
 _BATCH_START = f"{floor_time('arrival_ts', 1)} AS batch_start"
+_SECOND = "unix_seconds(batch_start) AS second"
+_IS_PROCESSED = "outcome IN ('scored', 'duplicate', 'unknown_card')"
+# A batch that catches up on an outage has too many seconds to log; the table holds them all.
+_LOGGED_SECONDS = 60
 
 
 class _CheckingMonitor(StreamJob):
@@ -35,11 +42,14 @@ class _CheckingMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode(stream).drop("payload")
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        profiles = for_cards_of(self.warehouse.lookup().profiles.read(), rows)
+    def process(self, rows: DataFrame, label: str) -> None:
+        profiles = self.warehouse.lookup().profiles.read(Keys(rows.where("error IS NULL"), "card_id"))
         checked = screening.check_messages(rows, profiles, self._postcodes)
-        is_processed = "rejection IS NULL OR rejection = 'unknown_card' AS is_processed"
-        return checked.selectExpr("seq", "topic_partition", _BATCH_START, is_processed)
+        self.take(checked.selectExpr("*", "coalesce(rejection, 'scored') AS outcome"), label)
+
+    @abstractmethod
+    def take(self, outcomes: DataFrame, label: str) -> None:
+        """Account for a batch of messages whose ``outcome`` is known. Screening can call this with its decisions."""
 
 
 class BatchCounts(_CheckingMonitor):
@@ -51,11 +61,13 @@ class BatchCounts(_CheckingMonitor):
         super().__init__(warehouse, postcodes)
         self._tallies = warehouse.table("batch_counts", "batch_start timestamp, received bigint, processed bigint")
 
-    def process(self, rows: DataFrame, label: str) -> None:
-        measures = exprs("count(*) AS received", "count_if(is_processed) AS processed")
-        self._tallies.append(self._checked(rows).groupBy("batch_start").agg(*measures), label)
-        totals = self._tallies.written_by(label).selectExpr("sum(received)", "sum(processed)").first()
-        log.info("batch %s: %s messages received, %s processed", label, *totals)
+    def take(self, outcomes: DataFrame, label: str) -> None:
+        measures = exprs("count(*) AS received", f"count_if({_IS_PROCESSED}) AS processed")
+        self._tallies.append(outcomes.groupBy(*exprs(_BATCH_START)).agg(*measures), label)
+        if log.isEnabledFor(logging.INFO):
+            latest = self._tallies.written_by(label).sort("batch_start", ascending=False).take(_LOGGED_SECONDS)
+            for second in reversed(latest):
+                log.info("%s: %d messages received, %d processed", *second)
 
     def counts(self) -> DataFrame:
         measures = exprs("sum(received) AS received", "sum(processed) AS processed")
@@ -66,7 +78,6 @@ class RecordNumbers(_CheckingMonitor):
     """Numbers the processed messages without gaps, within their partition and within its second."""
 
     name = "record_numbers"
-    _SECOND = ("topic_partition", "batch_start")
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame):
         super().__init__(warehouse, postcodes)
@@ -74,23 +85,32 @@ class RecordNumbers(_CheckingMonitor):
             "record_numbers",
             "seq bigint, topic_partition int, batch_start timestamp, running_number bigint, number_in_batch bigint",
         )
-        self._counters = warehouse.keyed_table(
-            "record_counters", "topic_partition int, batch_start timestamp, numbered bigint", *self._SECOND
+        counter = "topic_partition int, numbered bigint"
+        self._by_partition = warehouse.keyed_table("partition_counters", counter, "topic_partition")
+        self._by_second = warehouse.keyed_table(
+            "second_counters", f"{counter}, second bigint", "topic_partition", "second", cluster_by="second"
         )
 
-    def process(self, rows: DataFrame, label: str) -> None:
-        processed = scratch.materialize(self._checked(rows).where("is_processed").drop("is_processed"))
-        counters = self._counters.read(before=label)
+    def take(self, outcomes: DataFrame, label: str) -> None:
+        processed = outcomes.where(_IS_PROCESSED).selectExpr("seq", "topic_partition", _BATCH_START, _SECOND)
+        processed = scratch.materialize(processed)
 
-        def numbers(name: str, *keys: str) -> DataFrame:
+        def numbers(name: str, given_out: DataFrame, keys: list[str]) -> DataFrame:
             placed = Timeline.of(processed, keys, "seq").running(UP_TO_ROW, place=("sum", "1")).result()
-            given_out = counters.groupBy(*keys).agg(*exprs("sum(numbered) AS numbered"))
             return attach(placed, given_out, *keys).selectExpr("*", f"coalesce(numbered, 0) + place AS {name}")
 
-        in_partition = numbers("running_number", "topic_partition").select("seq", "running_number")
-        self.trail.append(numbers("number_in_batch", *self._SECOND).join(in_partition, "seq"), label)
-        counted = self.trail.written_by(label).groupBy(*self._SECOND).agg(*exprs("max(number_in_batch) AS numbered"))
-        self._counters.upsert(counted, label)
+        def count_on(counters: KeyedTable, name: str) -> None:
+            numbered = moved(self.trail.written_by(label), outcomes.sparkSession).selectExpr("*", _SECOND)
+            counters.upsert(numbered.groupBy(counters.key).agg(*exprs(f"max({name}) AS numbered")), label)
+
+        in_partition = numbers("running_number", self._by_partition.read(), self._by_partition.key)
+        in_second = numbers("number_in_batch", self._by_second.read(Keys(processed, "second")), self._by_second.key)
+        self.trail.append(in_second.join(in_partition.select("seq", "running_number"), "seq"), label)
+        side_by_side(
+            self.spark,
+            lambda: count_on(self._by_partition, "running_number"),
+            lambda: count_on(self._by_second, "number_in_batch"),
+        )
 
 
 class Preview(StreamJob):
@@ -101,17 +121,22 @@ class Preview(StreamJob):
     def __init__(self, warehouse: Warehouse, size: int = 10):
         super().__init__(warehouse)
         self._size = size
-        self.shown = warehouse.table("preview", "batch_start timestamp, position int, seq bigint, payload string")
+        self._shown = warehouse.table(
+            "preview", "batch_start timestamp, position int, seq bigint, payload string, second bigint", "second"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(_BATCH_START, "seq", "payload")
+        return stream.selectExpr(_BATCH_START, _SECOND, "seq", "payload")
 
     def process(self, rows: DataFrame, label: str) -> None:
-        taken = within_span_of(self.shown.read(), rows, "batch_start")
+        taken = self._shown.read(Keys(rows, "second"))
         taken = taken.groupBy("batch_start").agg(*exprs("max(position) AS taken"))
         leading = top_per(rows, ["batch_start"], "seq", self._size, "place").join(taken, "batch_start", "left")
         placed = leading.selectExpr("*", "coalesce(taken, 0) + place AS position")
-        self.shown.append(placed.where(f"position <= {self._size}"), label)
+        self._shown.append(placed.where(f"position <= {self._size}"), label)
+
+    def shown(self) -> DataFrame:
+        return self._shown.read().drop("second")
 
 
 class ArrivalLag(StreamJob):
@@ -125,7 +150,9 @@ class ArrivalLag(StreamJob):
         self._tolerated = tolerated_seconds
         measures = ", ".join(f"{name} bigint" for name in (*self._COUNTS, "max_lag_seconds"))
         self._tallies = warehouse.table("arrival_lag", f"topic_partition int, arrival_hour timestamp, {measures}")
-        self._clocks = warehouse.keyed_table("card_clocks", "card_id string, clock timestamp", "card_id")
+        self._clocks = warehouse.keyed_table(
+            "card_clocks", "card_id string, clock timestamp", "card_id", cluster_by="card_id"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return readable(stream).selectExpr(
@@ -138,7 +165,7 @@ class ArrivalLag(StreamJob):
         )
 
     def process(self, rows: DataFrame, label: str) -> None:
-        clocks = for_cards_of(self._clocks.read(before=label), rows)
+        clocks = self._clocks.read(Keys(rows, "card_id"), before=label)
         compared = Timeline.of(rows, ["card_id"], "seq").running(BEFORE_ROW, latest_so_far=("max", "ts")).result()
         tallies = (
             attach(compared, clocks, "card_id")
@@ -189,7 +216,11 @@ class HeavyHitters(StreamJob):
         )
         merged = senders.where("entity_id IS NOT NULL").union(self._summary.read())
         merged = merged.groupBy("kind", "entity_id").agg(*exprs("sum(messages) AS messages"))
-        largest = top_per(merged, ["kind"], "messages DESC", self._counters + 1, "place")
+        # A sort with a limit keeps only that many rows in every task, so the windows below see a bounded number.
+        kinds = (merged.where(f"kind = '{kind}'") for kind in ("card", "terminal", "total"))
+        limited = (kind.sort("messages", ascending=False).limit(self._counters + 1) for kind in kinds)
+        place = "row_number() OVER (PARTITION BY kind ORDER BY messages DESC) AS place"
+        largest = reduce(DataFrame.union, limited).selectExpr("*", place)
         overflow = f"max(if(place > {self._counters}, messages, 0)) OVER (PARTITION BY kind)"
         reduced = largest.selectExpr("kind", "entity_id", f"messages - {overflow} AS messages")
         self._summary.replace(reduced.where("messages > 0"), label)

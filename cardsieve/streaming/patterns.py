@@ -10,32 +10,35 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions import exprs
 from cardsieve.functions.numbers import double
-from cardsieve.functions.times import DAY, floor_seconds
+from cardsieve.functions.times import floor_seconds
 from cardsieve.operators.relational import attach
 from cardsieve.operators.timeline import BEFORE_TIES, UP_TO_TIES, Timeline
 from cardsieve.storage import scratch
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.deduplication import TransactionJob
-from cardsieve.streaming.pruning import on_days_of
 
 
 class _Recall:
-    """Stored transactions, from which a batch fetches those on the same card and close in time to its own."""
+    """Stored transactions, from which a batch fetches those on the same card and close in time to its own.
+
+    They are laid out by ``cell``, a hash of the card and a slot of time, so a busy card is spread like any other.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, slot_seconds: int):
-        self._table = warehouse.table(name, f"{schema}, day bigint, slot bigint")
+        self._table = warehouse.table(name, f"{schema}, cell bigint", cluster_by="cell")
         self._width = slot_seconds
 
     def add(self, rows: DataFrame, label: str) -> None:
-        slotted = rows.selectExpr("*", f"{floor_seconds('ts', self._width)} AS slot", f"slot DIV {DAY} AS day")
-        self._table.append(slotted.sortWithinPartitions("slot"), label)
+        self._table.append(rows.selectExpr("*", f"{self._cell(0)} AS cell"), label)
 
     def around(self, rows: DataFrame, offsets: Sequence[int]) -> DataFrame:
         """The stored transactions in the time slots at these offsets from the slots of ``rows``."""
-        slots = ", ".join(f"{floor_seconds('ts', self._width)} + {offset * self._width}" for offset in offsets)
-        wanted = rows.selectExpr("card_id", f"explode(array({slots})) AS slot")
-        stored = on_days_of(self._table.read(), wanted.selectExpr(f"slot DIV {DAY} AS day"))
-        return attach(stored, wanted.distinct(), "card_id", "slot", how="left_semi")
+        wanted = rows.selectExpr(f"explode(array({', '.join(map(self._cell, offsets))})) AS cell")
+        return self._table.read(Keys(wanted, "cell"))
+
+    def _cell(self, offset: int) -> str:
+        return f"xxhash64(card_id, {floor_seconds('ts', self._width)} + {offset * self._width})"
 
 
 class VelocityAlerts(TransactionJob):
@@ -86,13 +89,11 @@ class ProbeThenSpend(TransactionJob):
         super().__init__(warehouse)
         self._is_probe = f"(amount > 0 AND amount <= {double(probe_up_to)})"
         self._is_spend = f"amount >= {double(spend_from)}"
+        self.relevant = f"{self._is_probe} OR {self._is_spend}"
         self._seconds = seconds
         self._recall = _Recall(warehouse, "probe_recall", self._CHARGE, seconds)
         self._sightings = warehouse.table("probed_spends", f"{self._CHARGE}, probes bigint, probe_seq bigint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).where(f"{self._is_probe} OR {self._is_spend}")
-
     def process(self, rows: DataFrame, label: str) -> None:
         self._recall.add(rows, label)
         nearby = self._recall.around(rows, (-1, 0, 1)).selectExpr("*", "unix_seconds(ts) AS second")
@@ -131,6 +132,7 @@ class CardSessions(TransactionJob):
             "card_id",
             "opened",
             "postcode",
+            cluster_by="card_id",
         )
 
     def process(self, rows: DataFrame, label: str) -> None:
@@ -140,7 +142,7 @@ class CardSessions(TransactionJob):
         reach = rows.groupBy("card_id").agg(
             *exprs(f"unix_seconds(min(ts)) - {self._gap} AS since", f"unix_seconds(max(ts)) + {self._gap} AS until")
         )
-        of_same_cards = attach(self._visits.read(), reach, "card_id", how="inner")
+        of_same_cards = attach(self._visits.read(Keys(rows, "card_id")), reach, "card_id", how="inner")
         reopened = of_same_cards.where("closed >= since AND opened <= until")
         reopened = reopened.selectExpr(*arrived.columns, "true AS is_stored")
         pieces = reopened.unionByName(arrived, allowMissingColumns=True)

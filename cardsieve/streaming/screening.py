@@ -7,31 +7,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve import schemas
+from cardsieve import schemas, session
 from cardsieve.functions import exprs
 from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
 from cardsieve.operators import screening
 from cardsieve.operators.places import locate
-from cardsieve.operators.relational import attach
 from cardsieve.operators.screening import IS_COMPLETE, IS_SCORED
 from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.schemas import IDENTITY
-from cardsieve.session import side_by_side
 from cardsieve.sources.messages import decode
 from cardsieve.storage import scratch
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.warehouse import Warehouse
-from cardsieve.streaming.deduplication import new_transactions
+from cardsieve.streaming.deduplication import IS_MESSAGE, first_copies, with_copy_counts
 from cardsieve.streaming.job import StreamJob
-from cardsieve.streaming.pruning import for_cards_of
 
 log = logging.getLogger(__name__)
 
 _DECISION = (
-    f"{schemas.MESSAGE}, batch string, outcome string, payload string, refused_for_card boolean, "
-    f"lookup_version int, country string, {schemas.VERDICT}"
+    f"{schemas.MESSAGE}, topic_partition int, arrival_ts timestamp, batch string, outcome string, payload string, "
+    f"is_first boolean, lookup_version int, country string, origin_seq bigint, {schemas.VERDICT}"
 )
-_SET_ASIDE = "seq bigint, card_id string, reason string, payload string"
+_REFUSAL = "ts timestamp, card_id string, amount double, identity_hash bigint, is_settled boolean"
+_IDENTITY_HASH = "xxhash64(ts, card_id, amount + 0D) AS identity_hash"
+_COUNTS = ("count(*) AS messages", f"count_if({IS_GENUINE}) AS genuine", f"count_if({IS_FRAUD}) AS fraud")
 
 # Takes a batch's stored decisions and its label.
 Sink = Callable[[DataFrame, str], None]
@@ -42,10 +42,11 @@ class Screening(StreamJob):
 
     Which transactions have been seen is kept in Spark's state store. Where each card stands is kept in the
     lookup, so a batch is judged by the same sliced recurrence as a backfill and a busy card is not tied to one
-    task. The lookup is opened anew for every batch: a newly published one takes over without a restart.
+    task. The lookup is opened anew for every batch, so a newly published one takes over without a restart, and
+    only the buckets of the batch's own cards are read.
 
-    A batch first stores its ``decisions``. The ledger, the lookup and the quarantine are then updated from that
-    stored copy, so they agree with each other even if the batch is retried under a newer lookup.
+    A batch first stores its ``decisions``, which are also the quarantine and the batch log. The ledger and the lookup
+    are then updated from that stored copy, so they agree with it even if the batch is retried under a newer lookup.
     """
 
     name = "screening"
@@ -57,76 +58,72 @@ class Screening(StreamJob):
         self.postcodes = postcodes
         self.policy = policy
         self.decisions = warehouse.table("decisions", ", ".join([_DECISION, *self.extra_fields]))
-        self.quarantine = warehouse.table("quarantine/streamed_messages", _SET_ASIDE)
-        self.batch_log = warehouse.table("batch_log", "batch string, messages bigint, genuine bigint, fraud bigint")
-        self._screened = warehouse.ledger().screened
+        self._ledger = warehouse.ledger()
         self._positions = warehouse.lookup().positions
-        self._once_refused = warehouse.table("once_refused_cards", "card_id string")
-        self.sinks: list[Sink] = [self._record, self._move_cards, self._set_aside, self._report]
+        self._refusals = warehouse.table("refused_transactions", _REFUSAL, cluster_by="identity_hash")
+        self.sinks: list[Sink] = [self._record, self._move_cards, self._note_refusals, self._report]
 
     def verdicts(self) -> DataFrame:
         return self.decisions.read().where(IS_SCORED)
 
+    def quarantine(self) -> DataFrame:
+        """The messages that got no verdict, each with its payload and the reason."""
+        return screening.set_aside(self.decisions.read())
+
+    def batch_log(self) -> DataFrame:
+        return self.decisions.read().groupBy("batch").agg(*exprs(*_COUNTS))
+
     def judge(self, messages: Timeline) -> DataFrame:
         return screening.judge(messages, self.policy)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Every message, plus a marker row with the ``seq`` of each one that is a transaction's first copy."""
-        messages = locate(decode(stream), self.postcodes)
-        markers = new_transactions(messages.where(IS_COMPLETE)).selectExpr("seq", "true AS is_marker")
-        return messages.selectExpr("*", "false AS is_marker").unionByName(markers, allowMissingColumns=True)
+        return with_copy_counts(locate(decode(stream), self.postcodes), counted=IS_COMPLETE)
 
     def process(self, rows: DataFrame, label: str) -> None:
+        self.screen(rows, label)
+
+    def screen(self, rows: DataFrame, label: str, within: str = "true") -> None:
+        """Decide on those messages of a batch that meet a condition."""
         if not self.decisions.has(label):
-            self.decisions.append(self._decide(rows, label), label)
-        decisions = self.decisions.written_by(label)
-        side_by_side(self.spark, *(partial(sink, decisions, label) for sink in self.sinks))
+            messages = rows.where(f"{IS_MESSAGE} AND {within}")
+            self.decisions.append(self._decide(messages, first_copies(rows).select("seq"), label), label)
+        decisions = session.moved(self.decisions.written_by(label), rows.sparkSession)
+        session.side_by_side(self.spark, *(partial(sink, decisions, label) for sink in self.sinks))
 
-    def _decide(self, rows: DataFrame, label: str) -> DataFrame:
+    def _decide(self, messages: DataFrame, firsts: DataFrame, label: str) -> DataFrame:
         profiles = self.warehouse.lookup().profiles
         if not profiles.version:
             raise ValueError(f"no lookup has been published in {self.warehouse.location}")
-        positions = for_cards_of(self._positions.read(), rows) if self._positions.version else None
-        cards = screening.card_terms(for_cards_of(profiles.read(), rows), self.postcodes, positions)
-        checked = screening.check(rows.where("NOT is_marker"), cards)
-        firsts = rows.where("is_marker").select("seq")
+        own_cards = Keys(messages.where("error IS NULL"), "card_id")
+        positions = self._positions.read(own_cards) if self._positions.version else None
+        checked = screening.check(messages, screening.card_terms(profiles.read(own_cards), self.postcodes, positions))
+        due = firsts.selectExpr("seq", "true AS is_first")
         if profiles.version > 1:
-            firsts = firsts.union(self._second_chances(checked, firsts, profiles.version))
-        noted = {
-            "payload": F.expr(f"if({IS_SCORED}, NULL, payload)"),
-            "refused_for_card": F.expr(f"{IS_COMPLETE} AND rejection IS NOT NULL"),
-        }
-        outcomes = scratch.materialize(screening.with_outcome(checked, firsts).withColumns(noted))
+            due = due.union(self._second_chances(messages).selectExpr("seq", "false"))
+        outcomes = screening.with_outcome(checked, due).withColumn("payload", F.expr(f"if({IS_SCORED}, NULL, payload)"))
+        outcomes = scratch.materialize(outcomes)
         verdicts = self.judge(Timeline.of(outcomes.where(IS_SCORED), ["card_id"], "seq"))
         decisions = verdicts.unionByName(outcomes.where(f"NOT {IS_SCORED}"), allowMissingColumns=True)
         return decisions.selectExpr("*", f"'{label}' AS batch", f"{profiles.version} AS lookup_version")
 
-    def _second_chances(self, checked: DataFrame, firsts: DataFrame, lookup_version: int) -> DataFrame:
-        """Repeats that are due a verdict, because earlier lookups refused the card for every copy so far.
-
-        Only a repeat on a once refused card can be one, so most batches never look at the earlier decisions.
-        """
-        refused = self.decisions.read().where("refused_for_card").select("card_id").distinct()
-        self._once_refused.replace(refused, f"lookup-{lookup_version}")
-        passing = attach(checked.where("rejection IS NULL"), self._once_refused.read(), "card_id", how="left_semi")
-        repeats = passing.groupBy(*IDENTITY).agg(*exprs("min(seq) AS seq")).join(firsts, "seq", "left_anti")
-        repeats = scratch.materialize(repeats)
-        if not repeats.isEmpty():
-            judged = self.verdicts().join(repeats, list(IDENTITY), "left_semi")
-            repeats = repeats.join(judged, list(IDENTITY), "left_anti")
-        return repeats.select("seq")
+    def _second_chances(self, messages: DataFrame) -> DataFrame:
+        """Repeats that are due a verdict if they pass, because earlier lookups refused every copy so far."""
+        copies = messages.where(IS_COMPLETE).selectExpr(*IDENTITY, "seq", _IDENTITY_HASH)
+        refusals = self._refusals.read(Keys(copies, "identity_hash"))
+        both = copies.unionByName(refusals, allowMissingColumns=True).groupBy(*IDENTITY)
+        return both.agg(*exprs("min(seq) AS seq", "bool_or(is_settled) AS is_settled")).where("NOT is_settled")
 
     def _record(self, decisions: DataFrame, label: str) -> None:
-        self._screened.append(screening.as_ledger_rows(decisions.where(IS_SCORED)), label)
+        self._ledger.record(screening.as_ledger_rows(decisions.where(IS_SCORED)), label)
 
     def _move_cards(self, decisions: DataFrame, label: str) -> None:
         self._positions.upsert(screening.last_positions(decisions), label)
 
-    def _set_aside(self, decisions: DataFrame, label: str) -> None:
-        self.quarantine.append(screening.set_aside(decisions), label)
+    def _note_refusals(self, decisions: DataFrame, label: str) -> None:
+        """Remember first copies that got no verdict, and repeats that got one after all."""
+        unusual = decisions.where(f"is_first <> ({IS_SCORED})")
+        self._refusals.append(unusual.selectExpr(*IDENTITY, _IDENTITY_HASH, "NOT is_first AS is_settled"), label)
 
     def _report(self, decisions: DataFrame, label: str) -> None:
-        counts = ("count(*) AS messages", f"count_if({IS_GENUINE}) AS genuine", f"count_if({IS_FRAUD}) AS fraud")
-        self.batch_log.append(decisions.selectExpr(f"'{label}' AS batch", *counts), label)
         if log.isEnabledFor(logging.INFO):
-            log.info("batch %s: %d messages, %d genuine, %d fraud", *self.batch_log.written_by(label).first())
+            log.info("batch %s: %d messages, %d genuine, %d fraud", label, *decisions.selectExpr(*_COUNTS).first())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions import exprs
 from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
-from cardsieve.functions.times import DAY, HOUR, floor_time, utc_date
+from cardsieve.functions.times import HOUR, floor_seconds, utc_date
 from cardsieve.models import rule_weights
 from cardsieve.operators import adaptive
 from cardsieve.operators.relational import attach, without
@@ -18,10 +18,10 @@ from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.sources import feeds
 from cardsieve.sources.replay import Replay
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.tables import Table
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.job import StreamJob
-from cardsieve.streaming.pruning import for_cards_of, on_days_of
 from cardsieve.streaming.screening import Screening
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ class AdaptiveScreening(Screening):
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame, policy: Policy = DEFAULT_POLICY):
         super().__init__(warehouse, postcodes, policy)
-        self._basis = warehouse.keyed_table("limit_basis", adaptive.BASIS, "card_id")
+        self._basis = warehouse.keyed_table("limit_basis", adaptive.BASIS, "card_id", cluster_by="card_id")
         self.sinks.append(self._extend_basis)
 
     def judge(self, messages: Timeline) -> DataFrame:
@@ -40,14 +40,15 @@ class AdaptiveScreening(Screening):
         label = f"lookup-{self.warehouse.lookup().profiles.version}"
         if not self._basis.has(label):
             self._basis.replace(adaptive.starting_basis(self.warehouse.ledger().read(), self.policy), label)
-        return adaptive.judge(messages, for_cards_of(self._basis.read(), messages.rows), self.policy)
+        return adaptive.judge(messages, self._basis.read(Keys(messages.rows, "card_id")), self.policy)
 
     def _extend_basis(self, decisions: DataFrame, label: str) -> None:
-        self._basis.upsert(adaptive.extended_basis(self._basis.read(), decisions, self.policy), label)
+        basis = self._basis.read(Keys(decisions.where(IS_GENUINE), "card_id"))
+        self._basis.upsert(adaptive.extended_basis(basis, decisions, self.policy), label)
 
 
 def _score_updates(warehouse: Warehouse) -> Table:
-    return warehouse.table("score_updates", f"{schemas.SCORE}, delivered_on date")
+    return warehouse.table("score_updates", f"{schemas.SCORE}, delivered_on date", cluster_by="member_id")
 
 
 class ScoreFeed(StreamJob):
@@ -61,7 +62,7 @@ class ScoreFeed(StreamJob):
 
     def process(self, rows: DataFrame, label: str) -> None:
         self._updates.append(feeds.parse(rows, feeds.SCORES).where("score IS NOT NULL"), label)
-        self.warehouse.quarantine("score_feed", feeds.rejects(rows), label)
+        self.warehouse.quarantine_batch("score_feed", feeds.rejects(rows), label)
 
 
 class ScoreFollowingScreening(Screening):
@@ -73,7 +74,8 @@ class ScoreFollowingScreening(Screening):
         return super().judge(messages.transform(self._with_current_scores))
 
     def _with_current_scores(self, messages: DataFrame) -> DataFrame:
-        updates = _score_updates(self.warehouse).read().withColumnRenamed("member_id", "holder_id")
+        holders = Keys(messages.selectExpr("holder_id AS member_id"), "member_id")
+        updates = _score_updates(self.warehouse).read(holders).withColumnRenamed("member_id", "holder_id")
         lowest = updates.groupBy("holder_id", "delivered_on").agg(*exprs("min(score) AS score"))
         dated = messages.selectExpr("*", f"{utc_date('arrival_ts')} AS arrived_on")
         in_force = (
@@ -105,22 +107,24 @@ class ModelScreening(Screening):
 class DashboardScreening(Screening):
     """Also keeps the verdicts per hour of purchase and holder country. No hour is ever closed to late messages."""
 
-    _CELL = ("hour_start", "country")
+    _CELL = ("hour", "country")
     _MEASURES = ("genuine", "fraud", "fraud_amount", "fraud_cards")
 
     def __init__(self, warehouse: Warehouse, postcodes: DataFrame, policy: Policy = DEFAULT_POLICY):
         super().__init__(warehouse, postcodes, policy)
-        cell = "hour_start timestamp, country string"
+        cell = "hour bigint, country string"
         measures = "genuine bigint, fraud bigint, fraud_amount double, fraud_cards bigint"
-        self.hours = warehouse.keyed_table("hourly_verdicts", f"{cell}, {measures}", *self._CELL)
-        self._declined = warehouse.table("hourly_declined_cards", f"{cell}, card_id string, day bigint")
+        self._hours = warehouse.keyed_table("hourly_verdicts", f"{cell}, {measures}", *self._CELL, cluster_by="hour")
+        self._declined = warehouse.table("hourly_declined_cards", f"{cell}, card_id string, entry bigint", "entry")
         self.sinks.append(self._update_hours)
 
+    def hours(self) -> DataFrame:
+        return self._hours.read().selectExpr("timestamp_seconds(hour) AS hour_start", "* EXCEPT (hour)")
+
     def _update_hours(self, decisions: DataFrame, label: str) -> None:
-        verdicts = decisions.where(IS_SCORED).selectExpr("*", f"{floor_time('ts', HOUR)} AS hour_start")
-        day = f"unix_seconds(hour_start) DIV {DAY} AS day"
-        declined = verdicts.where(IS_FRAUD).selectExpr(*self._CELL, "card_id", day)
-        counted = for_cards_of(on_days_of(self._declined.read(), declined), declined)
+        verdicts = decisions.where(IS_SCORED).selectExpr("*", f"{floor_seconds('ts', HOUR)} AS hour")
+        declined = verdicts.where(IS_FRAUD).selectExpr(*self._CELL, "card_id", "xxhash64(hour, card_id) AS entry")
+        counted = self._declined.read(Keys(declined, "entry"))
         self._declined.append(without(declined.distinct(), counted, declined.columns), label)
 
         additions = verdicts.selectExpr(
@@ -134,11 +138,11 @@ class DashboardScreening(Screening):
         newly_declined = self._declined.written_by(label).selectExpr(*self._CELL, "1L AS fraud_cards")
         totals = (
             additions.unionByName(newly_declined, allowMissingColumns=True)
-            .unionByName(self.hours.read(), allowMissingColumns=True)
+            .unionByName(self._hours.read(Keys(verdicts, "hour")), allowMissingColumns=True)
             .groupBy(*self._CELL)
             .agg(*exprs("bool_or(is_new) AS is_new", *(f"sum({name}) AS {name}" for name in self._MEASURES)))
         )
-        self.hours.upsert(totals.where("is_new"), label)
+        self._hours.upsert(totals.where("is_new"), label)
 
 
 class _CrashingScreening(Screening):

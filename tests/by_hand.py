@@ -5,9 +5,14 @@ import statistics
 import zlib
 from datetime import UTC, datetime
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
+from tests.comparing import DataSet, grouped, pick
+
+identity = itemgetter("card_id", "amount", "ts")
+
 
 def checks(job: str, *data_sets: str):
     """Run a test on the result of a job, by default for the sample and for the awkward tables."""
@@ -41,6 +46,31 @@ def verdict(message: dict, last: dict, limit: int | None, points: dict[str, dict
     return "GENUINE" if in_limit and message["score"] > 200 and in_reach else "FRAUD"
 
 
+def points_of(data: DataSet) -> dict[str, dict]:
+    return {point["postcode"]: point for point in data.stated("points")}
+
+
+def screen_under_rebuilds(data: DataSet, rebuilds: list[dict]) -> list[dict]:
+    """The scored messages with the version and limit of the lookup in force, each lookup being worked out here."""
+    ledger, points = {identity(row): row for row in data.stated("ledger")}, points_of(data)
+    waiting = sorted((row["takeover_seq"], row["read_seq"]) for row in rebuilds if row["takeover_seq"] is not None)
+    accepted, version, moved, judged = grouped(filter(is_accepted, ledger.values()), "card_id"), 1, {}, []
+    for message in sorted(data.stated("scored_messages"), key=itemgetter("seq")):
+        while waiting and waiting[0][0] <= message["seq"]:
+            _, read_seq = waiting.pop(0)
+            read = (row for row in ledger.values() if is_accepted(row) and row.get("seq", read_seq) <= read_seq)
+            accepted, version = grouped(read, "card_id"), version + 1
+        card = message["card_id"]
+        limit, published = limit_of(accepted[card]), max(accepted[card], key=itemgetter("ts", "amount"))
+        last = max(moved.get(card, published), published, key=itemgetter("ts"))
+        message |= {"lookup_version": version, "limit": limit, "status": verdict(message, last, limit, points)}
+        if message["status"] == "GENUINE":
+            moved[card] = message
+        ledger.setdefault(identity(message), message)
+        judged.append(message)
+    return pick(judged, "seq", "card_id", "amount", "ts", "lookup_version", "limit", "score", "status")
+
+
 def java_text(number: float) -> str:
     if number == 0 or 1e-3 <= abs(number) < 1e7:
         return repr(number)

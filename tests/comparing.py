@@ -8,6 +8,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans import statements
@@ -53,6 +54,9 @@ class DataSet:
             self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statements.text(step)}")
         return self.query(f"SELECT * FROM {name}")
 
+    def define(self, name: str, rows: Sequence[dict]) -> None:
+        self._database.register(name, pa.Table.from_pylist(rows))
+
     def query(self, sql: str) -> list[dict]:
         result = self._database.execute(sql)
         names = [column[0] for column in result.description]

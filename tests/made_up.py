@@ -20,6 +20,8 @@ SCHEMAS = {
     "transaction_dump_lines": schemas.DUMP_LINE,
     "member_dump_lines": schemas.DUMP_LINE,
     "score_dump_lines": schemas.DUMP_LINE,
+    "legacy_restarts": schemas.RESTART,
+    "lookup_rebuilds": schemas.REBUILD,
 }
 _TYPES = {
     "string": pa.string(),
@@ -88,6 +90,8 @@ class Awkward:
             "transaction_dump_lines": self._lines("dump", self._posting_line, 60, HEADER),
             "member_dump_lines": self._lines("members 100%+", self._member_line, 8),
             "score_dump_lines": self._lines("scores", self._score_line, 8),
+            "legacy_restarts": [(2, 90_500), (1, 300_000)],
+            "lookup_rebuilds": [(1, 100_500, 500_000), (2, 200_000, None), (3, 300_000, 350_001), (4, 0, 10**9)],
         }
 
     def _mostly(self, usual: object, odd: Sequence, share: float = 0.04) -> object:

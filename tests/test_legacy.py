@@ -1,10 +1,58 @@
 """The replay of the legacy system shows each of its defects."""
 
+import re
+from datetime import datetime, timedelta
+from operator import itemgetter
+
+from cardsieve import schemas
 from cardsieve.plans.migration import legacy_parity_replay
-from tests.comparing import rows_of
+from tests import by_hand
+from tests.comparing import assert_same_rows, grouped, pick, rows_of
 from tests.made_up import JULY, payload, write_tables
 
 
+def lenient_time(text: str | None) -> datetime | None:
+    if not (found := re.match(r" *(\d{1,4})-(\d{1,4})-(\d{1,4}) +(\d{1,4}):(\d{1,4}):(\d{1,4})(?!\d)", text or "")):
+        return None
+    day, month, year, hour, minute, second = map(int, found.groups())
+    first = datetime(year + (month - 1) // 12, (month - 1) % 12 + 1, 1)
+    return first + timedelta(days=day - 1, hours=0 if hour == 12 else hour, minutes=minute, seconds=second)
+
+
+def nulls_first(*names: str):
+    return lambda row: [(row[name] is not None, row[name]) for name in names]
+
+
+@by_hand.checks("legacy_parity_replay", "sample")
+def test_the_legacy_ledger_is_that_of_a_replay_message_by_message_with_the_logged_restarts(data, job):
+    postings = filter(by_hand.has_sum_key, data.stated("timed_history"))
+    by_key = grouped(({**row, "legacy_id": by_hand.sum_key(row), "legacy_run": 0} for row in postings), "legacy_id")
+    ledger = {key: min(rows, key=nulls_first(*schemas.names(schemas.TRANSACTION))) for key, rows in by_key.items()}
+    lowest_scores = "SELECT member_id, min(score) AS score FROM member_scores GROUP BY ALL"
+    holders = data.query(f"FROM card_members JOIN ({lowest_scores}) USING (member_id) ORDER BY ALL DESC NULLS LAST")
+    scores, points, cards = {row["card_id"]: row["score"] for row in holders}, by_hand.points_of(data), {}
+    for card, rows in grouped(filter(by_hand.is_accepted, ledger.values()), "card_id").items():
+        rows = [row | {"ts": row["ts"] or datetime.min} for row in rows]
+        last, limit = max(rows, key=nulls_first("ts", "amount", "postcode", "transaction_dt")), by_hand.limit_of(rows)
+        if (score := scores.get(card)) is not None and abs(limit) < 2**31 and last["postcode"] in points:
+            cards[card] = {"last": last | {"ts": lenient_time(last["transaction_dt"])}, "limit": limit, "score": score}
+
+    restarts = [row["last_seq"] for row in data.query("FROM legacy_restarts ORDER BY run_no")]
+    for run, last_seq in enumerate([*restarts, float("inf")], 1):
+        for row in sorted(data.stated("message_decode"), key=itemgetter("seq")):
+            card, ts = cards.get(row["card_id"]), lenient_time(row["transaction_dt"])
+            is_sound = row["error"] in (None, "bad_time") and None not in (ts, row["member_id"], row["pos_id"])
+            if row["seq"] <= last_seq and is_sound and card and row["postcode"] in points:
+                row |= {"ts": ts, "score": card["score"], "legacy_id": by_hand.checksum(by_hand.content_text(row, ts))}
+                row |= {"status": by_hand.verdict(row, card["last"], card["limit"], points), "legacy_run": run}
+                ledger[row["legacy_id"]] = row
+                card["last"] = row if row["status"] == "GENUINE" else card["last"]
+
+    compared = ("legacy_id", "card_id", "amount", "transaction_dt", "legacy_run", "legacy_status")
+    expected = pick((row | {"legacy_status": row["status"]} for row in ledger.values()), *compared)
+    assert_same_rows(pick((row for row in data.result(job) if row["legacy_id"] is not None), *compared), expected)
+
+
 def test_each_defect_shows_in_the_reconciliation(warehouse, tmp_path):
     history = [
         ("1", "m", 50.0, "1", 7, "01-06-2024 10:00:00", "GENUINE"),

@@ -10,9 +10,11 @@ from pyspark import cloudpickle
 
 from cardsieve import Policy
 from cardsieve.operators import components, recurrence, screening
-from cardsieve.operators.relational import attach
-from cardsieve.plans import backlog, profiles, reports
+from cardsieve.operators.relational import attach, top_per
+from cardsieve.plans import backlog, ledger, profiles, reports
 from cardsieve.storage import scratch
+from cardsieve.storage.tables import Table
+from cardsieve.streaming.monitors import HeavyHitters
 
 
 def final_plan(frame):
@@ -47,6 +49,26 @@ def test_decoding_reads_only_the_columns_it_needs(spark, awkward):
     assert "ReadSchema: struct<seq:bigint,payload:string>" in final_plan(backlog.message_decode(spark, awkward.folder))
 
 
+def test_a_filter_on_card_or_time_reaches_the_scan_of_the_stored_ledger(spark, awkward, capsys):
+    ledger.ledger_load(spark, awkward.folder).where("card_id = '1' AND ts > '2024-05-01'").explain("formatted")
+    (pushed,) = re.findall("PushedFilters.*", capsys.readouterr().out)
+    assert "EqualTo(card_id,1)" in pushed and "GreaterThan(ts," in pushed
+
+
+def test_heavy_hitters_are_limited_in_every_task_at_the_default_error(warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda table, rows, label: plans.append(final_plan(rows)))
+    senders = warehouse.spark.range(9000).selectExpr("string(id) AS card_id", "string(id) AS pos_id")
+    HeavyHitters(warehouse).process(senders, "batch")
+    assert plans[0].count("TakeOrderedAndProject(limit=2001") >= 2
+
+
+def test_a_large_top_is_first_taken_within_shares_of_a_key(spark):
+    top = top_per(spark.range(9000).selectExpr("id % 2 AS k", "id"), ["k"], "id", 1500, "place")
+    assert "_share" in final_plan(top)
+    assert sorted(top.select("id", "place").collect()) == [(number, number // 2 + 1) for number in range(3000)]
+
+
 def test_a_long_chain_is_connected_in_logarithmically_many_steps(spark, monkeypatch):
     writes, materialize = [], scratch.materialize
     monkeypatch.setattr(scratch, "materialize", lambda rows: writes.append(rows) or materialize(rows))

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cardsieve import schemas
+from cardsieve.plans.backlog import message_decode
 from cardsieve.plans.deliveries import expose_folder, load_history_folder
 from cardsieve.plans.profiles import profile_publish
-from cardsieve.sources import feeds, text_tables, topic
+from cardsieve.plans.registry import all_jobs
+from cardsieve.sources import feeds, topic
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.messages import decode
-from tests.comparing import rows_of
-from tests.made_up import HEADER, payload
+from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import HEADER, JULY, payload, write_tables
 
 TIME = "01-07-2024 12:30:00"
 SOUND = payload(9999999999999999, 10.5, "01234", TIME)
@@ -49,6 +51,19 @@ def test_a_payload_must_be_exactly_one_strict_object(spark):
         assert set(row.values()) == {None}
 
 
+def test_a_payload_cannot_break_out_of_what_it_is_parsed_in(spark, tmp_path):
+    forged = '{"card_id":"x"}'
+    attempts = [
+        f'],"items":[{SOUND}',
+        f'{{}}],"items":[{SOUND}',
+        f'{{}}],"items":[{forged},{SOUND}',
+        f'{{}}],"items":[{forged},{SOUND},{forged}]}}',
+        f'{SOUND},{forged}],"other":[1',
+    ]
+    folder = write_tables(tmp_path, pos_messages=[(seq, 0, JULY, text) for seq, text in enumerate(attempts)])
+    assert [row.error for row in message_decode(spark, str(folder)).collect()] == ["bad_json"] * len(attempts)
+
+
 def test_randomly_damaged_payloads_are_refused_exactly_when_a_strict_parser_refuses_them(spark):
     def damaged(text):
         at = chance.randrange(len(text) + 1)
@@ -127,6 +142,30 @@ def test_a_dump_is_read_by_the_quoting_rules_and_loading_again_replaces_it(wareh
     assert set_aside == [("dump.csv", date(2024, 7, 2), line) for line in badly_quoted]
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"), zip(["history_dump_load", "card_members_load", "member_scores_load"], feeds.FEEDS)
+)
+def test_no_line_is_lost_or_split_at_a_control_character(spark, tmp_path, job, feed):
+    lines = ["\t", "\x01", '1,2,,,,,"no\rte"', "2,3,,,,,no\rte", "a\rb,4", "ends\r", "\r", "\N{BYTE ORDER MARK}5"]
+    archive = [("a.csv", date(2024, 7, 2), at, line) for at, line in enumerate(["", *lines], 1)]
+    archive += [("b.csv", date(2024, 7, 2), at, line) for at, line in enumerate(lines[::-1], 1)]
+    folder = str(write_tables(tmp_path, **{feed.archive: archive}))
+    expected = rows_of(Inputs(spark, folder).delivered(feed).select(feed.columns))
+    assert len(expected) == 2 * len(lines) - feed.has_header
+    assert_same_rows(all_jobs()[job](spark, folder), expected)
+
+
+def test_only_the_first_line_of_a_file_is_a_header_however_it_is_split(spark, tmp_path):
+    session, lines = spark.newSession(), [str(number) for number in range(300)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    for name, count in (("a", 300), ("b", 200), ("c", 0), ("d", 6), ("e", 1)):
+        _land(tmp_path, name, [HEADER, *lines[:count]])
+    read = feeds.read_lines(session.read, str(tmp_path), feeds.TRANSACTIONS)
+    assert dict(read.groupBy("file_name").count().collect()) == {"a": 300, "b": 200, "d": 6, "e": 1}
+
+
 def test_an_exposed_folder_shows_files_that_land_later(warehouse, tmp_path):
     _land(tmp_path / "in", "a.csv", ['"m1","512.5"'])
     expose_folder(warehouse, "scores", str(tmp_path / "in"), feeds.SCORES)
@@ -155,8 +194,9 @@ def test_the_batch_side_runs_straight_from_csv_files(spark, tmp_path):
         Inputs(spark, str(tmp_path)).scores().collect()
 
 
-def test_any_text_survives_the_trip_through_a_text_table(spark, tmp_path):
-    schema = "number int, text string"
-    rows = list(enumerate([None, "", r"\N", "\\", "\\\n", r"\\n", " a\x01b\r\n ", "\\\x01", "é\u2028"]))
-    text_tables.write(spark.createDataFrame(rows, schema), str(tmp_path / "table"))
-    assert sorted(text_tables.read(spark, str(tmp_path / "table"), schema).collect()) == rows
+def test_any_value_survives_the_trip_through_a_text_table_and_a_rebuild_replaces_it(spark, warehouse):
+    texts = ["\N{BYTE ORDER MARK}", None, "", r"\N", "\\", "\\\n", r"\\n", " a\x01b\r\n ", "\\\x01", "é\u2028'"]
+    rows = [(text, number / 7e-300) for number, text in enumerate(texts)]
+    for saved in ([("old", None)], rows):
+        warehouse.save_as_text("t", spark.createDataFrame(saved, "text string, limit double").coalesce(1))
+    assert spark.table(f"{warehouse.database}.t").sort("limit").collect() == rows

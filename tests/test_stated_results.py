@@ -22,10 +22,13 @@ def test_job_gives_its_stated_result(data, job):
     [
         "amount_drift",
         "backlog_replay",
+        "card_inquiry",
         "fraud_by_geography",
         "history_dump_load",
+        "ledger_archive",
         "limit_parameter_sweep",
         "policy_what_if_replay",
+        "profile_text_tables",
         "stream_dump_ingest",
         "stream_restart_recovery",
     ],

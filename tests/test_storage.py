@@ -8,7 +8,8 @@ from cardsieve import schemas
 from cardsieve.operators.relational import literal_rows
 from cardsieve.operators.transactions import keyed
 from cardsieve.plans.ledger import load_history
-from cardsieve.storage import scratch
+from cardsieve.storage import buckets, files, retention, scratch
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.tables import Table
 from cardsieve.storage.warehouse import Warehouse
 
@@ -39,14 +40,15 @@ def test_a_labelled_write_happens_once_and_a_retry_sees_the_same_past(warehouse,
     assert contents(table.written_by("batch-1")) == [("b", 2)]
 
 
-def test_readers_see_the_old_rows_until_a_replacement_is_complete(warehouse, pairs):
+def test_readers_see_the_old_rows_until_a_replacement_is_complete(warehouse, pairs, monkeypatch):
     table = warehouse.table("t", SCHEMA)
     table.replace(pairs(("a", 1)))
     early_reader = table.read()
     with pytest.raises(PySparkException):
         table.replace(pairs(("b", 2)).union(warehouse.spark.range(1).selectExpr("'c'", "int(1 / id)")), "new")
-    unfinished = warehouse.table("t", SCHEMA).replace(pairs(("x", 0)), "new")
-    Path(urlparse(unfinished.location).path, "_SUCCESS").unlink()
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", lambda *_: None)
+        warehouse.table("t", SCHEMA).replace(pairs(("x", 0)), "new")
     assert contents(warehouse.table("t", SCHEMA).read()) == [("a", 1)]
 
     warehouse.table("t", SCHEMA).replace(pairs(("b", 2)), "new")
@@ -68,12 +70,56 @@ def test_the_last_upsert_or_delete_of_a_key_wins(warehouse, pairs, monkeypatch,
 
 def test_appends_are_merged_without_changing_rows_versions_or_labels(warehouse, pairs, monkeypatch):
     monkeypatch.setattr(Table, "MERGE_EVERY", 3)
-    versions = [warehouse.table("t", SCHEMA).append(pairs(("k", n)), f"batch-{n}").version for n in range(14)]
+    for number in range(14):
+        warehouse.table("t", SCHEMA).append(pairs(("k", number)), f"batch-{number}")
     table = warehouse.table("t", SCHEMA)
     table.append(pairs(("k", 2)), "batch-2")
-    assert sorted(table.read_versioned().select("v", "_version").collect()) == list(enumerate(versions))
-    assert table.read(before="batch-10").count() == 10
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    assert sorted(table.written_since(0).select("v", "_version").collect()) == [(n, n + 1) for n in range(14)]
+    assert contents(table.written_by("batch-2")) == [("k", 2)]
+    assert table.read(before="batch-13").count() == 13 and table.written_since(10).count() == 4
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+
+
+def test_a_table_stays_small_over_hundreds_of_batches_and_a_retry_still_counts_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(retention.RETAIN_SETTING, "0")
+    warehouse = Warehouse(session, str(tmp_path))
+    table = warehouse.keyed_table("t", SCHEMA, "k")
+    for number in range(200):
+        table.upsert(session.sql(f"SELECT '{number % 3}' AS k, {number} AS v"), f"batch-{number}")
+    restarted = warehouse.keyed_table("t", SCHEMA, "k")
+    restarted.upsert(session.sql("SELECT '1' AS k, -1 AS v"), "batch-199")
+    assert contents(restarted.read()) == [("0", 198), ("1", 199), ("2", 197)]
+    assert len(list(tmp_path.glob("t/0*"))) == len(restarted.parts) <= Table.MERGE_EVERY
+    assert len(list(tmp_path.glob("t/commits/0*"))) == Table.MERGE_EVERY
+
+
+def test_parts_of_an_earlier_run_are_reported_but_never_removed(warehouse, pairs):
+    table = warehouse.table("t", SCHEMA)
+    table.replace(pairs(("a", 1)))
+    earlier = table.folder_of(*table.parts)
+    retention._made.pop(table.location)
+    table.replace(pairs(("b", 2)))
+    table.replace(pairs(("c", 3)))
+    assert table.free() == [earlier]
+
+
+@pytest.mark.parametrize("listed", [1, 100])
+def test_a_read_by_key_opens_only_its_buckets_and_small_writes_never_rewrite_them(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", listed)
+    session, odd_key = spark.newSession(), "it's ${odd}\\"
+    session.conf.set(buckets.BUCKET_BYTES_SETTING, "20000")
+    table = Warehouse(session, str(tmp_path)).keyed_table("t", SCHEMA, "k", cluster_by="k")
+    table.replace(scratch.materialize(session.range(50_000).selectExpr("string(id) AS k", "hash(id) AS v")))
+    (base,) = table.parts
+    for number in range(10):
+        changes = literal_rows(session, SCHEMA, [("7", number), (odd_key, number)])
+        table.upsert(changes, delete=literal_rows(session, SCHEMA, [(str(10 + number), 0)]))
+    wanted = literal_rows(session, "k string", [["7"], ["10"], [odd_key], [None]])
+    found = table.read(Keys(wanted, "k"))
+    assert set(found.collect()) == {("7", 9), (odd_key, 9)}
+    assert table.parts[0] == base and len(table.parts) < 8
+    assert sum(base.name in file for file in found.inputFiles()) <= 4 < base.buckets / 2
 
 
 def test_a_warehouse_may_lie_at_an_odd_path(spark, tmp_path, pairs):
@@ -102,17 +148,20 @@ def test_deliveries_override_history_and_both_override_the_stream(warehouse):
         (3, "latest"),
         (4, "streamed"),
     ]
-    assert contents(warehouse.table("quarantine/history", "reason string").read()) == [("bad_amount",)]
+    assert contents(warehouse.table("quarantine/history", "status string, reason string").read()) == [
+        ("loaded", "bad_amount"),
+        ("reloaded", "bad_amount"),
+    ]
 
 
-def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark, tmp_path, monkeypatch):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
 
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     lasting = file_of(scratch.materialize(spark.range(3)))
     with scratch.scope(spark):
         passing = file_of(scratch.materialize(spark.range(3)))
         assert passing.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert passing.is_relative_to(urlparse(shared).path)
+    assert passing.is_relative_to(tmp_path)
     assert lasting.exists() and not passing.exists()

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from cardsieve import schemas
 from cardsieve.operators.relational import literal_rows
 from cardsieve.plans import live
 from cardsieve.plans.ledger import load_history
-from cardsieve.plans.profiles import initial_lookup
+from cardsieve.plans.profiles import current_lookup
 from cardsieve.sources import feeds, topic
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.replay import replay_topic
@@ -38,7 +39,7 @@ def inputs(spark, awkward):
         ("stream_arrival_lag", monitors.ArrivalLag, False, monitors.ArrivalLag.report),
         ("stream_card_sessions", patterns.CardSessions, False, patterns.CardSessions.sessions),
         ("stream_record_numbers", monitors.RecordNumbers, True, lambda job: job.trail.read()),
-        ("stream_hourly_verdicts", variants.DashboardScreening, True, lambda job: job.hours.read()),
+        ("stream_hourly_verdicts", variants.DashboardScreening, True, variants.DashboardScreening.hours),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -56,7 +57,7 @@ def test_a_crash_after_every_single_write_changes_nothing(
         raise OSError("crash made up for the test")
 
     if needs_lookup:
-        warehouse.lookup().profiles.replace(initial_lookup(inputs))
+        warehouse.lookup().profiles.replace(current_lookup(inputs))
     replay, write, crashes = replay_topic(inputs.topic(), new_job().replay_folder, at_least=3), Table._write, 0
     monkeypatch.setattr(Table, "_write", one_write_per_run)
     while replay.waiting:
@@ -96,14 +97,14 @@ def test_reading_the_topic_again_under_a_new_checkpoint_adds_nothing_to_the_ledg
     again.name = "second_reading"
     again.run(replay_topic(inputs.topic(), again.replay_folder))
     assert again.verdicts().count() == 2 * len(awkward.stated("verdicts"))
-    assert sum(batch.messages for batch in again.batch_log.read().collect()) == 2 * inputs.topic().count()
-    ledger = warehouse.ledger().read().drop("unique_id", "delivered_on")
+    assert sum(batch.messages for batch in again.batch_log().collect()) == 2 * inputs.topic().count()
+    ledger = warehouse.ledger().read().drop("delivered_on")
     assert_same_rows(ledger, awkward.stated("stream_ledger_upsert"))
 
 
 def test_the_weekly_cycle_resumes_at_the_first_unfinished_week(awkward, warehouse, monkeypatch):
     def fail_before_feeding_back(table, rows, label=""):
-        if table.location.endswith("screened") and label == "week-2024-07-01":
+        if table.location.endswith("screened") and label.startswith("week-2024-07-01"):
             raise OSError("crash made up for the test")
         return append(table, rows, label)
 
@@ -128,7 +129,7 @@ def test_a_delivery_may_land_file_by_file_across_restarts(awkward, inputs, wareh
             query.processAllAvailable()
     expected = [row for row in awkward.stated("stream_dump_ingest") if row["parsed"]]
     assert_same_rows(DumpIngestion(warehouse).delivery_log(), expected)
-    ledger = warehouse.ledger().read().drop("unique_id", "seq")
+    ledger = warehouse.ledger().read().drop("seq")
     assert_same_rows(ledger, pick(awkward.stated("ledger_merge_dumps"), *ledger.columns))
 
 
@@ -156,15 +157,14 @@ def test_the_service_screens_files_as_they_land_and_keeps_rebuilding_the_lookup(
     watched.mkdir()
     land("first.parquet", records[:400])
     with ThreadPoolExecutor(1) as pool:
-        service = pool.submit(live.screen, inputs, warehouse, topic.read_folder(session, str(watched)), 2)
+        screener, stop = Screening(warehouse, inputs.postcodes()), Event()
+        service = pool.submit(live.screen, inputs, screener, topic.read_folder(session, str(watched)), 2, stop)
         try:
             wait_until(lambda: warehouse.ledger().screened.version and warehouse.lookup().profiles.version > 1)
             land("second.parquet", records[400:])
             wait_until(lambda: warehouse.ledger().screened.version == 2)
         finally:
-            for query in session.streams.active:
-                query.processAllAvailable()
-                query.stop()
+            stop.set()
     service.result()
     verdicts = rows_of(Screening(warehouse, inputs.postcodes()).verdicts())
     assert_same_rows(pick(verdicts, "seq"), pick(awkward.stated("verdicts"), "seq"))

@@ -8,20 +8,14 @@ from datetime import timedelta
 from operator import itemgetter
 
 from tests import by_hand
-from tests.by_hand import checks, is_accepted
+from tests.by_hand import checks, identity, is_accepted, points_of
 from tests.comparing import assert_same_rows, grouped, pick
 
-identity = itemgetter("card_id", "amount", "ts")
-
 
 def _without(rows, *names):
     return [{name: value for name, value in row.items() if name not in names} for row in rows]
 
 
-def _points(data):
-    return {point["postcode"]: point for point in data.stated("points")}
-
-
 def _scored(data):
     return sorted(data.stated("scored_messages"), key=itemgetter("seq"))
 
@@ -86,7 +80,7 @@ def test_key_collisions(data, job):
 
 @checks("stream_adaptive_limits")
 def test_adaptive_limits_follow_each_genuine_transaction(data, job):
-    basis, points, expected = grouped(filter(is_accepted, data.stated("ledger")), "card_id"), _points(data), []
+    basis, points, expected = grouped(filter(is_accepted, data.stated("ledger")), "card_id"), points_of(data), []
     for message in _scored(data):
         accepted = basis[message["card_id"]]
         limit = by_hand.limit_of(accepted)
@@ -101,7 +95,7 @@ def test_each_week_starts_from_the_ledger_of_the_weeks_before(data, job):
     days = {row["seq"]: row["arrived"].date() for row in data.stated("arrivals")}
     mondays = {seq: day - timedelta(day.weekday()) for seq, day in days.items()}
     weeks = grouped(({**row, "week_start": mondays[row["seq"]]} for row in _scored(data)), "week_start")
-    ledger, points, expected = {identity(row): row for row in data.stated("ledger")}, _points(data), []
+    ledger, points, expected = {identity(row): row for row in data.stated("ledger")}, points_of(data), []
     for _, messages in sorted(weeks.items()):
         accepted = grouped(filter(is_accepted, ledger.values()), "card_id")
         limits = {card: by_hand.limit_of(rows) for card, rows in accepted.items()}
@@ -115,20 +109,9 @@ def test_each_week_starts_from_the_ledger_of_the_weeks_before(data, job):
     assert_same_rows(data.result(job), pick(expected, "seq", "card_id", "week_start", "limit", "status"))
 
 
-@checks("concurrent_refresh_screening", "awkward")
-def test_rebuilds_take_over_without_losing_or_repeating_a_message(data, job):
-    rows = sorted(data.result(job), key=itemgetter("seq"))
-    messages, points = _scored(data), _points(data)
-    assert pick(rows, "seq") == pick(messages, "seq")
-    versions = [row["lookup_version"] for row in rows]
-    assert versions == sorted(versions) and len(set(versions)) > 1
-    assert any(row["limit"] != message["limit"] for row, message in zip(rows, messages))
-    last = {}
-    for row, message in zip(rows, messages):
-        start = {"ts": message["start_ts"], "postcode": message["start_postcode"]}
-        assert row["status"] == by_hand.verdict(message, last.get(row["card_id"], start), row["limit"], points)
-        if row["status"] == "GENUINE":
-            last[row["card_id"]] = message
+@checks("concurrent_refresh_screening")
+def test_each_rebuild_reads_and_takes_over_where_the_schedule_says(data, job):
+    assert_same_rows(data.result(job), by_hand.screen_under_rebuilds(data, data.query("FROM lookup_rebuilds")))
 
 
 @checks("clipped_control_limits")
