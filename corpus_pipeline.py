@@ -13,7 +13,7 @@ from cardsieve.storage import scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score at or above their language's threshold. Repeats and rows without an id are judged too."""
+    """Drop the rows whose score reaches their language's threshold. Repeats and rows without an id are judged too."""
     return queries.toxicity_filter(spark, sf_dir).keep_clean(docs)
 
 
