@@ -15,6 +15,8 @@ from cardsieve.policy import DEFAULT_POLICY, Policy
 from cardsieve.schemas import IDENTITY
 from cardsieve.storage import scratch
 
+# A card counts as blocked if so many of its latest verdicts are all declines.
+BLOCKING_DECLINES = 3
 _FLAGS = ("amount_ok", "score_ok", "travel_ok")
 
 
@@ -42,7 +44,7 @@ def failure_breakdown(verdicts: DataFrame) -> DataFrame:
     return combinations.selectExpr("*", "transactions / sum(transactions) OVER (PARTITION BY day) AS day_share")
 
 
-def blocked_cards(verdicts: DataFrame, at_least: int = 3) -> DataFrame:
+def blocked_cards(verdicts: DataFrame, at_least: int = BLOCKING_DECLINES) -> DataFrame:
     """Cards whose verdicts end in a run of declines. A run is the declines measured from one genuine message."""
     declines = f"FILTER (WHERE {IS_FRAUD})"
     runs = verdicts.groupBy("card_id", *exprs(f"if({IS_GENUINE}, seq, origin_seq) AS after_seq")).agg(

@@ -31,7 +31,7 @@ from cardsieve.plans.profiles import (
     refresh_lookup,
 )
 from cardsieve.plans.registry import job
-from cardsieve.policy import DEFAULT_POLICY, Policy
+from cardsieve.policy import DEFAULT_POLICY
 from cardsieve.session import in_background, side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.inputs import Inputs
@@ -252,16 +252,17 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
     Neither timing nor the cutting into batches changes a verdict.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    schedule, published = _schedule(inputs), warehouse.lookup().profiles
+    screener, published, running = Screening(warehouse, inputs.postcodes()), warehouse.lookup().profiles, {}
+    (screened_to,) = screener.decisions.read().selectExpr("max(seq)").first()
     events = sorted(
         (seq, takes_over, f"rebuild-{number}-before{unread}")
-        for number, unread, takeover in schedule
+        for number, unread, takeover in _schedule(inputs)
+        if screened_to is None or takeover > screened_to
         for seq, takes_over in ((unread, False), (takeover, True))
     )
     replay = set_up(inputs, warehouse, breaks=[seq for seq, *_ in events])
-    screener, running = Screening(warehouse, inputs.postcodes()), {}
     with scratch.scope(spark), ThreadPoolExecutor() as pool, screener.running(replay.stream) as query:
-        for seq, takes_over, label in (event for event in events if not published.has(event[-1])):
+        for seq, takes_over, label in events:
             replay.feed(query, until=seq)
             if takes_over:
                 rebuild, notes = running.pop(label)

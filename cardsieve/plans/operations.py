@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.analytics.verdicts import blocked_cards
-from cardsieve.functions.times import midnight
+from cardsieve.analytics.verdicts import BLOCKING_DECLINES
+from cardsieve.functions.rules import IS_FRAUD
 from cardsieve.operators import profiles
-from cardsieve.operators.relational import attach, literal_rows
+from cardsieve.operators.relational import attach, literal_rows, top_per
 from cardsieve.plans import live
 from cardsieve.plans.ledger import LEDGER_COLUMNS
 from cardsieve.plans.profiles import apply_deliveries
@@ -51,8 +51,8 @@ def inquire(warehouse: Warehouse, cards: DataFrame | Iterable[str]) -> DataFrame
     asked = cards.select("card_id").distinct().join(standing, "card_id", "left").fillna(False, "in_lookup")
     rows = warehouse.ledger().read_with_archive(wanted)
     rows = rows.select("card_id", "ts", "amount", "postcode", "pos_id", "status", "seq")
-    # The ledger stays on the left, where adaptive execution can split a busy card.
     silent = asked.join(rows.select("card_id").distinct(), "card_id", "left_anti")
+    # An outer join would do, but adaptive execution cannot split a busy card on its optional side.
     answer = attach(rows, asked, "card_id", how="inner").unionByName(silent, allowMissingColumns=True)
     return answer.select(*asked.columns, *rows.columns[1:])
 
@@ -61,9 +61,7 @@ def archive(warehouse: Warehouse, before: date, policy: Policy = DEFAULT_POLICY)
     """Move the transactions before a day to the archive, but for those on which a card's profile rests."""
     ledger = warehouse.ledger()
     with scratch.scope(warehouse.spark):
-        rows = scratch.materialize(profiles.mark_basis(ledger.read(), policy))
-        stays = f"ts >= {midnight(before)} OR is_basis"
-        left_over = ledger.move_to_archive(rows.where(f"NOT ({stays})"), rows.where(stays))
+        left_over = ledger.move_to_archive(scratch.materialize(profiles.mark_basis(ledger.read(), policy)), before)
     warehouse.declare_ledger()
     for folder in left_over:
         log.info("an earlier run wrote %s, which is superseded and can be expired", folder)
@@ -92,8 +90,9 @@ def card_inquiry(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     screener = live.screened(spark, data_dir, output_dir)
     unknown = screener.quarantine().where("reason = 'unknown_card'").select("card_id")
-    refused = blocked_cards(screener.verdicts()).select("card_id").union(unknown).distinct()
-    return inquire(screener.warehouse, scratch.materialize(refused))
+    latest = top_per(screener.verdicts(), ["card_id"], "seq DESC", BLOCKING_DECLINES, "place")
+    blocked = latest.where(IS_FRAUD).groupBy("card_id").count().where(f"count = {BLOCKING_DECLINES}")
+    return inquire(screener.warehouse, scratch.materialize(blocked.select("card_id").union(unknown).distinct()))
 
 
 @job

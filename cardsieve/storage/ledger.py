@@ -1,12 +1,14 @@
 """The ledger: one current row per transaction, wherever it came from."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
+from cardsieve.functions.times import midnight
 from cardsieve.operators.relational import without
 from cardsieve.operators.transactions import DETAILS, PREFERENCE
 from cardsieve.schemas import IDENTITY
@@ -101,18 +103,21 @@ class Ledger:
         written = (section.written_since(versions.get(source, 0)) for source, section in self._sections.items())
         return reduce(DataFrame.union, (rows.select("card_id") for rows in written)).distinct()
 
-    def move_to_archive(self, old: DataFrame, staying: DataFrame) -> list[str]:
-        """Archive some of the live rows, and rewrite the sections with just the others. No writer may be running.
+    def move_to_archive(self, marked: DataFrame, before: date) -> list[str]:
+        """Archive the rows before a day but for those that a profile needs, and rewrite the sections with the others.
 
+        ``marked`` is a stored copy of the live rows with their ``is_basis``. No other writer may be running.
         Sections are rewritten in rising precedence, so a stop at any point uncovers no overridden row.
 
         Returns:
             The superseded folders that earlier runs wrote, and that this one therefore leaves in place.
         """
-        self.archive.upsert(old)
+        is_old = f"ts < {midnight(before)} AND NOT is_basis"
+        latest_cutoff = max(before.isoformat(), self.archive.notes.get("before", ""))
+        self.archive.upsert(marked.where(is_old), notes={"before": latest_cutoff})
         for source, section in self._sections.items():
             if section.version:
-                section.replace(staying.where(f"{SOURCE} = '{source}'"))
+                section.replace(marked.where(f"NOT ({is_old}) AND {SOURCE} = '{source}'"))
         return [folder for section in self._sections.values() for folder in section.free()]
 
     def _pieces(self) -> list[tuple[Table, Sequence[Part]]]:
@@ -125,7 +130,8 @@ class Ledger:
         if not self.archive.version:
             return rows
         stands = " AND ".join([*(f"old.{column} = new.{column}" for column in IDENTITY), f"({archived_row_stands})"])
-        archived = self.archive.read(Keys(rows, "card_id"))
+        old_enough = rows.where(f"ts < {midnight(self.archive.notes['before'])}")
+        archived = self.archive.read(Keys(old_enough, "card_id"))
         return rows.alias("new").join(archived.alias("old"), F.expr(stands), "left_anti")
 
 

@@ -68,7 +68,7 @@ class Table:
 
     @property
     def notes(self) -> Mapping[str, object]:
-        """What the latest write said about its rows, such as the versions of the tables that they came from."""
+        """What was last said of the rows, such as which tables they came from. A replacement starts afresh."""
         return self._commit.notes
 
     @property
@@ -155,7 +155,7 @@ class Table:
         expected_size = buckets.input_size(rows) if self.cluster_by and not kept else 0
         part = self._write_part(rows.selectExpr("*", f"{version}L AS _version"), version, expected_size)
         labels = [*self._commit.labels.items(), *([(label, version)] if label else [])][-_REMEMBERED_LABELS:]
-        self._publish(_Commit(version, [*kept, part], dict(labels), notes or {}))
+        self._publish(_Commit(version, [*kept, part], dict(labels), notes or (self.notes if kept else {})))
 
     def _merge_latest(self) -> Sequence[Part]:
         """The parts, after merging the longest run at their end whose first is at most a quarter of it."""

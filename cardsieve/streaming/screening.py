@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 _DECISION = (
     f"{schemas.MESSAGE}, topic_partition int, arrival_ts timestamp, batch string, outcome string, payload string, "
-    f"is_first boolean, lookup_version int, country string, origin_seq bigint, {schemas.VERDICT}"
+    f"is_first boolean, lookup_version int, country string, {schemas.VERDICT}"
 )
 _REFUSAL = "ts timestamp, card_id string, amount double, identity_hash bigint, is_settled boolean"
 _IDENTITY_HASH = "xxhash64(ts, card_id, amount + 0D) AS identity_hash"
@@ -100,6 +100,7 @@ class Screening(StreamJob):
         due = firsts.selectExpr("seq", "true AS is_first")
         if profiles.version > 1:
             due = due.union(self._second_chances(messages).selectExpr("seq", "false"))
+            due = due.groupBy("seq").agg(*exprs("bool_and(is_first) AS is_first"))
         outcomes = screening.with_outcome(checked, due).withColumn("payload", F.expr(f"if({IS_SCORED}, NULL, payload)"))
         outcomes = scratch.materialize(outcomes)
         verdicts = self.judge(Timeline.of(outcomes.where(IS_SCORED), ["card_id"], "seq"))

@@ -37,9 +37,9 @@ class AdaptiveScreening(Screening):
 
     def judge(self, messages: Timeline) -> DataFrame:
         # A new lookup can bring new cards and corrections, so the basis starts afresh from the ledger with it.
-        label = f"lookup-{self.warehouse.lookup().profiles.version}"
-        if not self._basis.has(label):
-            self._basis.replace(adaptive.starting_basis(self.warehouse.ledger().read(), self.policy), label)
+        notes = {"lookup": self.warehouse.lookup().profiles.version}
+        if self._basis.notes != notes:
+            self._basis.replace(adaptive.starting_basis(self.warehouse.ledger().read(), self.policy), notes=notes)
         return adaptive.judge(messages, self._basis.read(Keys(messages.rows, "card_id")), self.policy)
 
     def _extend_basis(self, decisions: DataFrame, label: str) -> None:

@@ -1,6 +1,7 @@
 """Comparing job results with the SQL statements of them, and with rows worked out in Python."""
 
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans import statements
@@ -16,6 +18,12 @@ from cardsieve.plans.registry import all_jobs
 from tests.made_up import SCHEMAS
 
 
+def sample_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 class DataSet:
     """A folder of input tables, with what the jobs and the SQL statements give for it."""
 

@@ -1,6 +1,5 @@
-import os
+import sys
 from contextlib import closing
-from pathlib import Path
 
 import pytest
 
@@ -8,17 +7,24 @@ from cardsieve.operators.timeline import SLICE_ROWS_SETTING
 from cardsieve.session import build_session
 from cardsieve.sources.replay import SEGMENTS_SETTING
 from cardsieve.storage.warehouse import Warehouse
-from tests.comparing import DataSet
+from tests.comparing import DataSet, sample_folder
 from tests.made_up import Awkward, write_tables
 
+# The tests' many short queries end before the optimising compiler could pay off, and Hadoop starts a process per file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The tests' many short queries end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -31,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The supplied tables, with default settings."""
-    with closing(DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")) as data:
+    with closing(DataSet(spark, sample_folder("sf0.01"))) as data:
         yield data
 
 

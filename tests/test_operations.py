@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from cardsieve import cli, schemas
 from cardsieve.operators.relational import literal_rows
@@ -88,9 +89,9 @@ def test_operation_survives_a_crash_within_a_delivery_and_a_rerun_adds_nothing(s
         operations.warehouse_operation(spark, awkward.folder, warehouse.location)
     operations.warehouse_operation(spark, awkward.folder, warehouse.location)
     versions = warehouse.ledger().versions
-    operations.warehouse_operation(spark, awkward.folder, warehouse.location)
+    assert_same_rows(operations.warehouse_operation(spark, awkward.folder, warehouse.location), unbroken)
     assert (warehouse.ledger().versions, warehouse.lookup().profiles.version) == (versions, 5)
-    assert_same_rows(spark.table(f"{warehouse.database}.ledger"), unbroken)
+    assert spark.table(f"{warehouse.database}.ledger").count() == len(unbroken)
 
     inputs = Inputs(spark, awkward.folder)
     job = operations.operation(inputs, warehouse, inputs.data_lines)
@@ -100,7 +101,7 @@ def test_operation_survives_a_crash_within_a_delivery_and_a_rerun_adds_nothing(s
 
 
 def test_archiving_in_steps_with_a_crash_frees_storage_and_lets_no_row_back(spark, awkward, warehouse, monkeypatch):
-    def stores() -> list[dict]:
+    def stores() -> DataFrame:
         return warehouse.ledger().read_with_archive().select(*LEDGER, "seq", "store")
 
     def crash_at_history(table, rows):

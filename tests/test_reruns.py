@@ -9,6 +9,7 @@ import pytest
 
 from cardsieve import schemas
 from cardsieve.plans import backlog, deliveries, ledger, live, monitoring, profiles, reports, statements
+from cardsieve.plans.registry import all_jobs
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.inputs import Inputs
@@ -63,16 +64,15 @@ def test_merging_deliveries_in_any_order_equals_one_merge(spark, awkward, wareho
 
 
 @pytest.mark.parametrize(
-    "job",
-    [live.stream_profile_swap, live.weekly_screening_cycle, monitoring.stream_record_numbers, ledger.stream_dump_ingest],
+    "job", ["stream_profile_swap", "weekly_screening_cycle", "stream_record_numbers", "stream_dump_ingest"]
 )
 def test_a_rerun_on_longer_input_takes_just_what_is_new(spark, awkward, warehouse, part_of, job):
-    unbroken = awkward.start(job.__name__)
+    unbroken, run = awkward.start(job), all_jobs()[job]
     shorter = part_of("delivered_on < '2024-07-20' AND line_no < 30", pos_messages="seq < 250000")
-    assert job(spark, shorter, warehouse.location).count() < len(unbroken.result())
+    assert run(spark, shorter, warehouse.location).count() < len(unbroken.result())
     for table in ("pos_messages", *(feed.archive for feed in feeds.FEEDS)):
         Path(shorter, f"{table}.parquet").write_bytes(Path(awkward.folder, f"{table}.parquet").read_bytes())
-    assert_same_rows(job(spark, shorter, warehouse.location), unbroken.result())
+    assert_same_rows(run(spark, shorter, warehouse.location), unbroken.result())
 
 
 def test_records_that_turn_up_before_those_already_replayed_are_an_error(spark, awkward, warehouse, part_of):
@@ -127,5 +127,6 @@ def test_jobs_on_a_warehouse_read_its_ledger_and_lookup_instead_of_the_history(s
     no_history = part_of(card_transactions="false")
     assert_same_rows(backlog.backlog_replay(spark, no_history, warehouse.location), awkward.stated("backlog_replay"))
     awkward.stated("stream_ledger_upsert")
-    expected = awkward.query(f"WITH ledger AS (FROM stream_ledger_upsert) FROM ({statements.text('daily_fraud_summary')})")
+    summary = statements.text("daily_fraud_summary")
+    expected = awkward.query(f"WITH ledger AS (FROM stream_ledger_upsert) FROM ({summary})")
     assert_same_rows(reports.daily_fraud_summary(spark, no_history, warehouse.location), expected)

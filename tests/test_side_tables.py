@@ -98,7 +98,8 @@ def test_the_saved_centres_and_scaling_give_every_card_its_segment(awkward, ware
 
 def test_an_absurd_amount_leaves_no_trace_in_later_trailing_sums(spark, tmp_path):
     amounts = {"01-06-2024 10:00:00": 1e30, "01-06-2024 10:59:59": 0.25, "01-06-2024 11:00:00": 2e13}
-    history = [("1", "m", amount, "1", 7, time, None) for time, amount in (amounts | {"03-06-2024 10:00:00": 2e13}).items()]
+    amounts["03-06-2024 10:00:00"] = 2e13
+    history = [("1", "m", amount, "1", 7, time, None) for time, amount in amounts.items()]
     sums = investigations.card_velocity(spark, str(write_tables(tmp_path, card_transactions=history))).sort("ts")
     expected = [(1e30, 1e30), (1e30, 1e30), (2e13 + 0.25, 1e30), (2e13, 2e13)]
     assert sums.select("spend_1h", "spend_24h").collect() == expected
@@ -106,7 +107,7 @@ def test_an_absurd_amount_leaves_no_trace_in_later_trailing_sums(spark, tmp_path
 
 def test_victims_with_equal_sets_are_paired_with_each_other_and_with_their_sets_partners(spark, tmp_path):
     sets = {"a": (1, 2, 3), "b": (1, 2, 3, 4), "c": (1, 2, 3), "d": (1, 2, 3, 4), "e": (4, 5, 6)}
-    history = [(card, "m", float(pos), "1", pos, TIME, "FRAUD") for card, terminals in sets.items() for pos in terminals]
+    history = [(card, "m", float(pos), "1", pos, TIME, "FRAUD") for card in sets for pos in sets[card]]
     pairs = investigations.similar_victim_cards(spark, str(write_tables(tmp_path, card_transactions=history)))
     expected = [(*pair, 3, 0.75) for pair in ("ab", "ad", "bc", "cd")] + [("a", "c", 3, 1.0), ("b", "d", 4, 1.0)]
     assert_same_rows(pairs, [dict(zip(pairs.columns, row)) for row in expected])

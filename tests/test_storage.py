@@ -1,6 +1,9 @@
+import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -80,7 +83,13 @@ def test_appends_are_merged_without_changing_rows_versions_or_labels(warehouse,
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
 
 
-def test_a_table_stays_small_over_hundreds_of_batches_and_a_retry_still_counts_once(spark, tmp_path):
+def test_a_table_stays_small_over_hundreds_of_batches_and_a_retry_still_counts_once(spark, tmp_path, monkeypatch):
+    def write_without_a_job(rows, folder, *_):
+        table = pa.Table.from_pylist([row.asDict() for row in rows.collect()], stored)
+        pq.write_to_dataset(table, urlparse(folder).path)
+
+    stored = pa.schema({"k": pa.string(), "v": pa.int32(), "_deleted": pa.bool_(), "_version": pa.int64()})
+    monkeypatch.setattr(buckets, "write", write_without_a_job)
     session = spark.newSession()
     session.conf.set(retention.RETAIN_SETTING, "0")
     warehouse = Warehouse(session, str(tmp_path))
@@ -154,14 +163,13 @@ def test_deliveries_override_history_and_both_override_the_stream(warehouse):
     ]
 
 
-def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark, tmp_path, monkeypatch):
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
 
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     lasting = file_of(scratch.materialize(spark.range(3)))
     with scratch.scope(spark):
         passing = file_of(scratch.materialize(spark.range(3)))
         assert passing.exists()
-    assert passing.is_relative_to(tmp_path)
+    assert passing.is_relative_to(urlparse(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())).path)
     assert lasting.exists() and not passing.exists()
