@@ -4,10 +4,3 @@ The operators take a DataFrame with an integer ``doc_id`` and a string ``text``.
 name, so other columns may be called anything. A null text counts as empty, and an empty table gives an empty result.
 Each operator states what it makes of repeated rows and of rows without an id.
 """
-
-from pyspark import cloudpickle
-
-import cardsieve
-
-# Task code travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(cardsieve)

@@ -79,7 +79,8 @@ class Mix:
         split = self._rows_with(docs, by_document).selectExpr("spans", f"{_matches(f'{NON_SPACE}+')} AS words")
         cut = "struct(s.shard, s.slot, s.source, struct(s.at, slice(words, s.first_word + 1, s.n_words) AS w) AS part)"
         parts = split.selectExpr(f"inline(transform(spans, s -> {cut}))")
-        return parts.groupBy("shard", "slot", "source").agg(*exprs("flatten(sort_array(collect_list(part)).w) AS words"))
+        in_order = "flatten(sort_array(collect_list(part)).w) AS words"
+        return parts.groupBy("shard", "slot", "source").agg(*exprs(in_order))
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mix in the columns of ``docs``: a document appears once for each epoch that takes any of it.
@@ -260,7 +261,8 @@ def _packed(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         f"shiftright(turn, {64 - bucket_bits}) AS bucket",
     )
     buckets = rows.groupBy("pool", "bucket").agg(*exprs("sum(size) AS size"))
-    buckets = buckets.selectExpr("pool", "bucket", "sum(size) OVER (PARTITION BY pool ORDER BY bucket) - size AS before")
+    before = "sum(size) OVER (PARTITION BY pool ORDER BY bucket) - size AS before"
+    buckets = buckets.selectExpr("pool", "bucket", before)
     within_bucket = "sum(size) OVER (PARTITION BY pool, bucket ORDER BY turn, doc_id)"
     laid = rows.join(buckets, ["pool", "bucket"]).selectExpr("*", f"before + {within_bucket} - size AS start")
     length = recipe.block_words

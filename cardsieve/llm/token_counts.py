@@ -26,6 +26,7 @@ _WIDENING = 8
 # A row is known by its id and a hash of its text, so that rows without an id or with a repeated one stay apart.
 _DOCUMENT = "struct<doc_id: bigint, text_hash: bigint>"
 _CHUNKS = f"document {_DOCUMENT}, n_bytes bigint, number bigint, is_last boolean, text string"
+_COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 _OVERLAP = "map<bigint, bigint>"
 
 _Batches = Iterator[pa.RecordBatch]
@@ -52,8 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 16_384
 
     rows = corpus.texts(docs).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
     is_short = f"n_bytes <= {chunk_chars + overlap}"
-    short = rows.where(is_short).mapInArrow(partial(_count_whole, load), "doc_id bigint, n_bytes bigint, n_tokens bigint")
-    results = [short.selectExpr("*", "1L AS n_chunks")]
+    results = [rows.where(is_short).mapInArrow(partial(_count_whole, load), _COUNTS).selectExpr("*", "1L AS n_chunks")]
 
     long = rows.where(f"NOT {is_short}").selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS document", "*")
     pending = long

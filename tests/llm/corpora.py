@@ -1,15 +1,14 @@
 """Small corpora for the tests. All texts here are made up."""
 
-import os
 import random
 import re
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.relational import literal_rows
+from tests.comparing import sample_folder
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
@@ -18,7 +17,7 @@ ODD_TEXTS = (None, "", " \t\r\n", "x", "İstanbul ẞ 日本語 語 😀 \x00 a
 
 
 def data_folder(scale: str = "sf0.01") -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    return str(sample_folder(scale))
 
 
 def stated(sql: str, folder: str) -> list[dict]:

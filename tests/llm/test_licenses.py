@@ -5,7 +5,16 @@ import pytest
 from cardsieve.llm import queries
 from cardsieve.llm.license_templates import Template
 from cardsieve.llm.licenses import scan_licenses
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, data_folder, documents, prose, stated, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    data_folder,
+    documents,
+    prose,
+    stated,
+    with_clashing_columns,
+)
 
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 MIT_GRANT = (

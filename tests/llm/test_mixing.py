@@ -37,7 +37,7 @@ def assert_targets_are_met(usage: list[dict]) -> None:
 
 def numbered_rows() -> list[tuple]:
     """Documents in which every word tells where it stands."""
-    sources = ["hot"] * 8 + ["B", "a", "a", "é", "😀", "￿", None, None, ""]
+    sources = ["hot"] * 8 + ["B", "a", "a", "é", "😀", "\uffff", None, None, ""]
     rows = [(n, "\n".join(f"{n}:{at}" for at in range(n * 7 % 60)), "en", sources[n % 17]) for n in range(200)]
     return [*rows, (200, " ".join(f"200:{at}" for at in range(3000)), "en", "hot"), (201, None, None, "void")]
 
@@ -99,8 +99,8 @@ def test_permutations_fit_any_count(spark):
 
 
 def test_odd_rows_and_sources_without_a_weight(spark):
-    rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)] * 2 + [(None, "x", None, "a"), (9, "x", None, "b")]
-    docs = documents(spark, [*rows, (3, "p q r", None, "a")])
+    rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)] * 2
+    docs = documents(spark, [*rows, (None, "x", None, "a"), (9, "x", None, "b"), (3, "p q r", None, "a")])
     weights = literal_rows(spark, "source string, weight double", [("a", 1.0), ("absent", 9.0)])
     mix = mixing.mix_sources(mixing.measure(docs), weights, replace(RECIPE, share=5))
     usage = rows_of(mix.usage())

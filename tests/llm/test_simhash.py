@@ -59,7 +59,8 @@ def test_no_link_is_missed_in_chains_or_crowded_cells(spark, monkeypatch, distan
     values = list({*values, *(flipped(centre, chance.randrange(7)) for _ in range(400))})
     points = dict(zip(chance.sample(range(-5000, 5000), len(values)), values))
     signed = [(node, bits - (bits >> 63 << 64)) for node, bits in points.items()]
-    found = popcount_join.components(literal_rows(session, "id bigint, fingerprint bigint", signed), distance, block_size)
+    rows = literal_rows(session, "id bigint, fingerprint bigint", signed)
+    found = popcount_join.components(rows, distance, block_size)
     expected = components_by_brute_force(points, distance)
     assert sorted(found.collect()) == sorted((node, root) for node, root in expected.items() if node != root)
 

@@ -25,7 +25,8 @@ def test_exactly_the_repeated_windows_go(spark, window):
     texts = [*ODD_TEXTS, "a " * 300, "a b " * 200, "a " * 19, prose(7, 30_000, 2), prose(8, 3000, 3), "\n\t".join(base)]
     for seed in range(60):
         start, length = chance.randrange(300), chance.choice([window - 1, window, window + 1, 100])
-        texts.append(f"{prose(seed + 10, seed % 30)} {' '.join(base[start : start + length])}  {prose(-seed, seed % 7)}")
+        passage = " ".join(base[start : start + length])
+        texts.append(f"{prose(seed + 10, seed % 30)} {passage}  {prose(-seed, seed % 7)}")
     texts += [prose(99, 200)] * 30
     texts = dict(zip(chance.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
 

@@ -19,7 +19,8 @@ from tests.llm.corpora import data_folder, stated, with_clashing_columns
 
 PAGE = "page_id bigint, url string, html string"
 # Made-up blocks: one looks like a record itself, and one does not compress.
-BLOCKS = [b"", b"\r\n\r\n", b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", random.Random(1).randbytes(300_000), b"x"]
+NOISE = random.Random(1).randbytes(300_000)
+BLOCKS = [b"", b"\r\n\r\n", b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", NOISE, b"x"]
 RECORDS = [
     records.serialize({"WARC-Type": kind, "WARC-Target-URI": uri}, block)
     for kind, uri, block in zip(
