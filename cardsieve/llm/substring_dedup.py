@@ -1,20 +1,21 @@
 """Removing passages that the corpus already holds, found by recompression.
 
-Every text is parsed into globally named symbols (``recompression``). Three Spark aggregations then settle which
+Every text is parsed into globally named symbols (``recompression``). Four Spark rounds then settle which
 windows of words are *fresh*, that is, the first of their kind:
 
 1. Each window is represented by an interior symbol. A symbol that is chosen at one place only proves its windows
    fresh, which settles most of a corpus at a fraction of a row per word. Shared symbols reveal possible repeats.
 2. The remaining text is cut at high-level symbols, so that copies of a long repeat fall into equal pieces. Pieces are
-   compared word for word, and all but the first of a kind are repeats throughout.
-3. The windows of the first pieces are compared one by one, by a 128-bit BLAKE2 digest. This finds short repeats and
-   the exact ends of long ones.
+   verified by a 128-bit BLAKE2 digest of their text, and all but the first of a kind are repeats throughout.
+3. Round 1 is repeated among the first pieces. That clears the windows whose symbol only their own copies shared.
+4. The windows that are left are compared one by one, by digest. This finds short repeats and the ends of long ones.
 
-Each step keeps one place per key, so Spark combines copies before the shuffle and nothing is ever joined on a symbol.
-A passage that fills a third of the corpus costs one row per task.
+Each round keeps one place per key, so Spark combines copies before the shuffle and nothing is ever joined on a symbol.
+A passage that fills a third of the corpus costs one row per task. The texts are shuffled once, by document, and every
+round reads that same shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -28,14 +29,17 @@ from cardsieve.llm.words import NON_SPACE, Words, lists, sliced
 
 # A mark names up to 32 nearby windows of a document: a word number in its high half, and a bit per window from there.
 _MARK_BITS = 32
-# After this many rounds a symbol has about sixty words.
+# After this many rounds a symbol has about fifty words.
 _PIECE_ROUNDS = 19
+_FIRST_PIECES = "first_pieces"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
     "removed array<struct<first_word: bigint, n_words: bigint>>"
 )
 
 _Batches = Iterator[pa.RecordBatch]
+# Says at which of some ascending windows a new run begins.
+_Split = Callable[[Words, np.ndarray], np.ndarray]
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, anchor_words: int = 4) -> DataFrame:
@@ -59,34 +63,41 @@ def remove_repeats(docs: DataFrame, window: int = 20, anchor_words: int = 4) ->
         raise ValueError("a window needs at least one word")
     by_id = corpus.identified_texts(docs).repartition("doc_id").groupBy("doc_id").agg(*exprs("max(text) AS text"))
 
-    symbols = by_id.mapInArrow(partial(_anchors, window, anchor_words), "symbol bigint, doc_id bigint, mark bigint")
-    uses = symbols.groupBy("symbol").agg(*exprs("min(doc_id) AS doc_id", "min(mark) AS mark", "count(*) AS places"))
-    marked = by_id.join(_marks_by_document(uses.where("places = 1"), "unshared"), "doc_id", "left")
+    def unshared(rows: DataFrame) -> DataFrame:
+        chosen = rows.mapInArrow(partial(_anchors, window, anchor_words), "symbol bigint, doc_id bigint, mark bigint")
+        uses = chosen.groupBy("symbol").agg(*exprs("min(doc_id) AS doc_id", "min(mark) AS mark", "count(*) AS places"))
+        return uses.where("places = 1")
 
-    pieces = marked.mapInArrow(partial(_shared_pieces, window), "text string, doc_id bigint, start bigint")
-    windows = _first_places(pieces, "text").mapInArrow(
-        partial(_window_digests, window), "high bigint, low bigint, doc_id bigint, start bigint"
-    )
-    firsts = _first_places(windows, "high", "low").selectExpr("doc_id", f"shiftleft(start, {_MARK_BITS}) + 1 AS mark")
-    judged = marked.join(_marks_by_document(firsts, "first"), "doc_id", "left")
-    return judged.mapInArrow(partial(_cut, window), _RESULT)
-
-
-def _first_places(places: DataFrame, *keys: str) -> DataFrame:
-    return places.groupBy(*keys).agg(*exprs("min(struct(doc_id, start)) AS place")).select(*keys, "place.*")
+    marked = _with_marks(by_id, "fresh_symbols", unshared(by_id))
+    marked = _with_marks(marked, _FIRST_PIECES, _first_of_a_kind(marked, window, _pieces))
+    marked = _with_marks(marked, "fresh_in_pieces", unshared(marked))
+    marked = _with_marks(marked, "fresh_windows", _first_of_a_kind(marked, window, _single_windows))
+    return marked.mapInArrow(partial(_cut, window), _RESULT)
 
 
-def _marks_by_document(marks: DataFrame, name: str) -> DataFrame:
+def _with_marks(docs: DataFrame, name: str, marks: DataFrame) -> DataFrame:
     """A document has fewer marks than words. They come from all over, so combining them early would gain nothing."""
     gathered = marks.select("doc_id", "mark").repartition("doc_id")
-    return gathered.groupBy("doc_id").agg(*exprs(f"collect_list(mark) AS {name}"))
+    return docs.join(gathered.groupBy("doc_id").agg(*exprs(f"collect_list(mark) AS {name}")), "doc_id", "left")
+
+
+def _first_of_a_kind(marked: DataFrame, window: int, split: _Split) -> DataFrame:
+    """Split the unsettled windows into runs, and mark the runs whose text does not occur in an earlier one."""
+    runs = marked.mapInArrow(
+        partial(_digests, window, split), "high bigint, low bigint, doc_id bigint, start bigint, windows bigint"
+    )
+    firsts = runs.groupBy("high", "low").agg(*exprs("min(struct(doc_id, start, windows)) AS run")).select("run.*")
+    bits = f"shiftleft(1L, int(least(windows - done, {_MARK_BITS}))) - 1"
+    return firsts.selectExpr("*", f"explode(sequence(0, windows - 1, {_MARK_BITS})) AS done").selectExpr(
+        "doc_id", f"shiftleft(start + done, {_MARK_BITS}) + {bits} AS mark"
+    )
 
 
 def _anchors(window: int, anchor_words: int, batches: _Batches) -> _Batches:
     """A row for each place at which windows choose a symbol, with the mark of those windows."""
     for batch in sliced(batches):
         words = Words.of(batch["text"], NON_SPACE)
-        windows = words.windows(window)
+        windows = _unsettled(words, window, batch)
         if not len(windows):
             continue
         names, starts = recompression.anchors(words, windows, min(window, _MARK_BITS), anchor_words)
@@ -102,50 +113,55 @@ def _anchors(window: int, anchor_words: int, batches: _Batches) -> _Batches:
         )
 
 
-def _unmarked_windows(words: Words, window: int, *mark_lists: pa.ListArray) -> np.ndarray:
+def _is_marked(words: Words, mark_lists: Iterable[pa.ListArray]) -> np.ndarray:
     is_marked = np.zeros(len(words), bool)
     for marks in mark_lists:
         flat = marks.flatten().to_numpy()
         origins = np.repeat(words.first[:-1], marks.value_lengths().fill_null(0).to_numpy()) + (flat >> _MARK_BITS)
         bits = np.flatnonzero(np.unpackbits(flat.astype("<u4").view(np.uint8), bitorder="little").view(bool))
         is_marked[origins[bits // _MARK_BITS] + bits % _MARK_BITS] = True
+    return is_marked
+
+
+def _not_fresh(words: Words, window: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The windows that no round so far has proved fresh. After the last round, these are the repeats."""
     windows = words.windows(window)
-    return windows[~is_marked[windows]]
+    return windows[~_is_marked(words, (batch[name] for name in batch.column_names if "fresh" in name))[windows]]
 
 
-def _shared_pieces(window: int, batches: _Batches) -> _Batches:
-    """The text of each run of unsettled windows that start within one high-level symbol."""
-    for batch in sliced(batches):
-        words = Words.of(batch["text"], NON_SPACE)
-        shared = _unmarked_windows(words, window, batch["unshared"])
-        if not len(shared):
-            continue
-        is_head = np.isin(shared, recompression.symbol_starts(words, _PIECE_ROUNDS), kind="table")
-        is_head |= np.diff(shared, prepend=-2) > 1
-        firsts, lasts = shared[is_head], shared[np.append(is_head[1:], True)] + window - 1
-        owners = words.owners(firsts)
-        yield pa.record_batch(
-            {
-                "text": pa.array(words.stretches(firsts, lasts), pa.string()),
-                "doc_id": batch["doc_id"].take(owners),
-                "start": firsts - words.first[owners],
-            }
-        )
+def _unsettled(words: Words, window: int, batch: pa.RecordBatch) -> np.ndarray:
+    windows = _not_fresh(words, window, batch)
+    if _FIRST_PIECES in batch.column_names:
+        return windows[_is_marked(words, [batch[_FIRST_PIECES]])[windows]]
+    return windows
+
+
+def _pieces(words: Words, windows: np.ndarray) -> np.ndarray:
+    """A run for the consecutive windows that start within one high-level symbol."""
+    opens_symbol = np.isin(windows, recompression.symbol_starts(words, _PIECE_ROUNDS), kind="table")
+    return np.flatnonzero(opens_symbol | (np.diff(windows, prepend=-2) > 1))
+
+
+def _single_windows(words: Words, windows: np.ndarray) -> np.ndarray:
+    return np.arange(len(windows))
 
 
-def _window_digests(window: int, batches: _Batches) -> _Batches:
+def _digests(window: int, split: _Split, batches: _Batches) -> _Batches:
     for batch in sliced(batches):
         words = Words.of(Words.of(batch["text"], NON_SPACE).joined(), NON_SPACE)
-        windows = words.windows(window)
-        stretches = words.stretches(windows, windows + window - 1)
+        windows = _unsettled(words, window, batch)
+        heads = split(words, windows)
+        starts, counts = windows[heads], np.diff(heads, append=len(windows))
+        stretches = words.stretches(starts, starts + counts + window - 2)
         halves = np.frombuffer(b"".join([blake2b(text, digest_size=16).digest() for text in stretches]), np.int64)
-        owners = words.owners(windows)
+        owners = words.owners(starts)
         yield pa.record_batch(
             {
                 "high": halves[::2],
                 "low": halves[1::2],
                 "doc_id": batch["doc_id"].take(owners),
-                "start": batch["start"].to_numpy()[owners] + windows - words.first[owners],
+                "start": starts - words.first[owners],
+                "windows": counts,
             }
         )
 
@@ -153,7 +169,7 @@ def _window_digests(window: int, batches: _Batches) -> _Batches:
 def _cut(window: int, batches: _Batches) -> _Batches:
     for batch in sliced(batches):
         words = Words.of(batch["text"], NON_SPACE)
-        repeats = _unmarked_windows(words, window, batch["unshared"], batch["first"])
+        repeats = _not_fresh(words, window, batch)
         depth = np.zeros(len(words) + 1, np.int32)
         depth[repeats] += 1
         depth[repeats + window] -= 1
