@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import UTC, datetime
 from operator import itemgetter
 from pathlib import Path
+from threading import RLock
 
 import duckdb
 import pyarrow as pa
@@ -35,6 +36,7 @@ class DataSet:
         self._spark = spark
         self._settings = settings or {}
         self._runs: dict[str, Future] = {}
+        self._lock = RLock()
         self._database = duckdb.connect()
         for table in SCHEMAS:
             self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder / table}.parquet'")
@@ -46,9 +48,10 @@ class DataSet:
         return session
 
     def start(self, job: str) -> Future:
-        if job not in self._runs:
-            function, session = all_jobs()[job], self.session()
-            self._runs[job] = self._pool.submit(lambda: rows_of(function(session, self.folder)))
+        with self._lock:
+            if job not in self._runs:
+                function, session = all_jobs()[job], self.session()
+                self._runs[job] = self._pool.submit(lambda: rows_of(function(session, self.folder)))
         return self._runs[job]
 
     def result(self, job: str) -> list[dict]:
@@ -58,17 +61,19 @@ class DataSet:
         wait([run for run in self._runs.values() if not run.cancel()])
 
     def stated(self, name: str) -> list[dict]:
-        for step in (*statements.dependencies(name), name):
-            self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statements.text(step)}")
+        with self._lock:
+            for step in (*statements.dependencies(name), name):
+                self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statements.text(step)}")
         return self.query(f"SELECT * FROM {name}")
 
     def define(self, name: str, rows: Sequence[dict]) -> None:
         self._database.register(name, pa.Table.from_pylist(rows))
 
     def query(self, sql: str) -> list[dict]:
-        result = self._database.execute(sql)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, map(_plain, row))) for row in result.fetchall()]
+        with self._lock:
+            result = self._database.execute(sql)
+            names = [column[0] for column in result.description]
+            return [dict(zip(names, map(_plain, row))) for row in result.fetchall()]
 
 
 def _plain(value: object) -> object:

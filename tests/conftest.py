@@ -17,6 +17,13 @@ JAVA_OPTIONS = (
     "-XX:+UseParallelGC",
     *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
 )
+# On a few rows, generating code costs more than it saves. The sample tables are run with Spark's defaults.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
+
+def pytest_configure(config):
+    config.pluginmanager.import_plugin("tests.running_ahead")
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +32,11 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("cardsieve tests", settings)
+    session = build_session("cardsieve tests", settings | INTERPRETED)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The supplied tables, with default settings."""
-    with closing(DataSet(spark, sample_folder("sf0.01"))) as data:
+    with closing(DataSet(spark, sample_folder("sf0.01"), COMPILED)) as data:
         yield data
 
 

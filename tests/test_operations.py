@@ -72,7 +72,7 @@ def operate_by_hand(data: DataSet) -> list[dict]:
     return pick(rows.values(), *LEDGER, "source", "seq")
 
 
-@checks("warehouse_operation")
+@checks("warehouse_operation", "sample")
 def test_deliveries_rebuilds_and_verdicts_meet_in_one_ledger(data, job):
     assert_same_rows(data.result(job), operate_by_hand(data))
 
@@ -83,15 +83,15 @@ def test_operation_survives_a_crash_within_a_delivery_and_a_rerun_adds_nothing(s
         if "2024-07-09" in label:
             raise OSError("crash made up for the test")
 
-    unbroken = awkward.result("warehouse_operation")
+    expected = operate_by_hand(awkward)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
         patch.setattr(operations, "apply_deliveries", crash_after_second_delivery)
         operations.warehouse_operation(spark, awkward.folder, warehouse.location)
     operations.warehouse_operation(spark, awkward.folder, warehouse.location)
     versions = warehouse.ledger().versions
-    assert_same_rows(operations.warehouse_operation(spark, awkward.folder, warehouse.location), unbroken)
+    assert_same_rows(operations.warehouse_operation(spark, awkward.folder, warehouse.location), expected)
     assert (warehouse.ledger().versions, warehouse.lookup().profiles.version) == (versions, 5)
-    assert spark.table(f"{warehouse.database}.ledger").count() == len(unbroken)
+    assert spark.table(f"{warehouse.database}.ledger").count() == len(expected)
 
     inputs = Inputs(spark, awkward.folder)
     job = operations.operation(inputs, warehouse, inputs.data_lines)

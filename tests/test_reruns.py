@@ -1,7 +1,7 @@
 """Jobs that are run again in one warehouse, on more input or cut into other batches."""
 
-from collections.abc import Callable
 from pathlib import Path
+from tempfile import mkdtemp
 from threading import Event
 
 import duckdb
@@ -16,31 +16,28 @@ from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.replay import SEGMENTS_SETTING
 from cardsieve.streaming.screening import Screening
 from tests import by_hand
-from tests.comparing import assert_same_rows, pick, rows_of
+from tests.comparing import DataSet, assert_same_rows, pick, rows_of
 from tests.made_up import SCHEMAS
 
 PROFILE = schemas.names(schemas.PROFILE)
 DAYS = ("2024-07-02", "2024-07-09", "2024-07-23", "2024-07-30")
 
 
-@pytest.fixture
-def part_of(awkward, tmp_path_factory) -> Callable[..., str]:
-    """Makes a data folder with those rows of the awkward tables that meet a condition per table."""
-
-    def folder(delivered: str = "true", **conditions: str) -> str:
-        target = tmp_path_factory.mktemp("part")
+def part_of(data: DataSet, delivered: str = "true", **conditions: str) -> str:
+    """A data folder with those rows that meet a condition per table."""
+    target = mkdtemp(prefix="part", dir=Path(data.folder).parent)
+    with duckdb.connect() as database:
         for table in SCHEMAS:
             condition = conditions.get(table, delivered if table.endswith("_lines") else "true")
-            rows = f"FROM '{awkward.folder}/{table}.parquet' WHERE {condition}"
-            duckdb.execute(f"COPY ({rows}) TO '{target}/{table}.parquet'")
-        return str(target)
-
-    return folder
+            rows = f"FROM '{data.folder}/{table}.parquet' WHERE {condition}"
+            database.execute(f"COPY ({rows}) TO '{target}/{table}.parquet'")
+    return target
 
 
-def test_refreshing_delivery_by_delivery_equals_a_full_rebuild_which_undoes_nothing(spark, awkward, warehouse, part_of):
+def test_refreshing_delivery_by_delivery_equals_a_full_rebuild_which_undoes_nothing(spark, awkward, warehouse):
     for day in DAYS:
-        refreshed = profiles.profile_incremental_refresh(spark, part_of(f"delivered_on = '{day}'"), warehouse.location)
+        delivery = part_of(awkward, f"delivered_on = '{day}'")
+        refreshed = profiles.profile_incremental_refresh(spark, delivery, warehouse.location)
     expected, inputs = pick(awkward.stated("profile_incremental_refresh"), *PROFILE), Inputs(spark, awkward.folder)
     assert_same_rows(refreshed.drop("change"), expected)
 
@@ -53,9 +50,9 @@ def test_refreshing_delivery_by_delivery_equals_a_full_rebuild_which_undoes_noth
 @pytest.mark.parametrize(
     ("job", "feed"), [(deliveries.card_members_merge, feeds.MEMBERS), (deliveries.member_scores_merge, feeds.SCORES)]
 )
-def test_merging_deliveries_in_any_order_equals_one_merge(spark, awkward, warehouse, part_of, job, feed):
+def test_merging_deliveries_in_any_order_equals_one_merge(spark, awkward, warehouse, job, feed):
     for day in (DAYS[1], DAYS[2], DAYS[0]):
-        merged = job(spark, part_of(f"delivered_on = '{day}'"), warehouse.location)
+        merged = job(spark, part_of(awkward, f"delivered_on = '{day}'"), warehouse.location)
     assert_same_rows(merged, awkward.stated(job.__name__))
     dimension = warehouse.dimension(feed)
     assert 0 < dimension.written_since(dimension.version - 1).count() < merged.count()
@@ -66,23 +63,23 @@ def test_merging_deliveries_in_any_order_equals_one_merge(spark, awkward, wareho
 @pytest.mark.parametrize(
     "job", ["stream_profile_swap", "weekly_screening_cycle", "stream_record_numbers", "stream_dump_ingest"]
 )
-def test_a_rerun_on_longer_input_takes_just_what_is_new(spark, awkward, warehouse, part_of, job):
+def test_a_rerun_on_longer_input_takes_just_what_is_new(spark, awkward, warehouse, job):
     unbroken, run = awkward.start(job), all_jobs()[job]
-    shorter = part_of("delivered_on < '2024-07-20' AND line_no < 30", pos_messages="seq < 250000")
+    shorter = part_of(awkward, "delivered_on < '2024-07-20' AND line_no < 30", pos_messages="seq < 250000")
     assert run(spark, shorter, warehouse.location).count() < len(unbroken.result())
     for table in ("pos_messages", *(feed.archive for feed in feeds.FEEDS)):
         Path(shorter, f"{table}.parquet").write_bytes(Path(awkward.folder, f"{table}.parquet").read_bytes())
     assert_same_rows(run(spark, shorter, warehouse.location), unbroken.result())
 
 
-def test_records_that_turn_up_before_those_already_replayed_are_an_error(spark, awkward, warehouse, part_of):
-    monitoring.stream_preview(spark, part_of(pos_messages="seq <> 0"), warehouse.location)
+def test_records_that_turn_up_before_those_already_replayed_are_an_error(spark, awkward, warehouse):
+    monitoring.stream_preview(spark, part_of(awkward, pos_messages="seq <> 0"), warehouse.location)
     with pytest.raises(ValueError, match="gained records before"):
         monitoring.stream_preview(spark, awkward.folder, warehouse.location)
 
 
-def test_a_changed_history_is_loaded_and_published_and_each_reject_is_kept_once(spark, awkward, warehouse, part_of):
-    halves = [part_of(card_transactions=f"hash(card_id) % 2 = {half}") for half in range(2)]
+def test_a_changed_history_is_loaded_and_published_and_each_reject_is_kept_once(spark, awkward, warehouse):
+    halves = [part_of(awkward, card_transactions=f"hash(card_id) % 2 = {half}") for half in range(2)]
     for folder in (*halves, halves[1]):
         published = profiles.install(Inputs(spark, folder), warehouse)
     assert warehouse.lookup().profiles.version == 2
@@ -94,7 +91,7 @@ def test_a_changed_history_is_loaded_and_published_and_each_reject_is_kept_once(
     assert_same_rows(warehouse.table("quarantine/history", schemas.TRANSACTION).read(), expected)
 
 
-def test_rebuilds_scheduled_by_arrival_give_the_same_verdicts_however_the_topic_is_cut(awkward, part_of, monkeypatch):
+def test_rebuilds_scheduled_by_arrival_give_the_same_verdicts_however_the_topic_is_cut(awkward, monkeypatch):
     def verdicts(segments: int) -> list[dict]:
         session = awkward.session()
         session.conf.set(SEGMENTS_SETTING, str(segments))
@@ -110,7 +107,7 @@ def test_rebuilds_scheduled_by_arrival_give_the_same_verdicts_however_the_topic_
         assert_same_rows(result, by_hand.screen_under_rebuilds(awkward, schedule))
 
 
-def test_screening_goes_on_during_a_slow_rebuild(spark, warehouse, part_of, monkeypatch):
+def test_screening_goes_on_during_a_slow_rebuild(spark, awkward, warehouse, monkeypatch):
     def slowly(pool, session, build):
         screened.clear()
         return in_background(pool, session, lambda: screened.wait(120) and build())
@@ -118,13 +115,14 @@ def test_screening_goes_on_during_a_slow_rebuild(spark, warehouse, part_of, monk
     screened, in_background, process = Event(), live.in_background, Screening.process
     monkeypatch.setattr(live, "in_background", slowly)
     monkeypatch.setattr(Screening, "process", lambda *arguments: process(*arguments) or screened.set())
-    verdicts = live.concurrent_refresh_screening(spark, part_of(lookup_rebuilds="rebuild_no = 1"), warehouse.location)
+    one_rebuild = part_of(awkward, lookup_rebuilds="rebuild_no = 1")
+    verdicts = live.concurrent_refresh_screening(spark, one_rebuild, warehouse.location)
     assert {row.lookup_version for row in verdicts.collect()} == {1, 2}
 
 
-def test_jobs_on_a_warehouse_read_its_ledger_and_lookup_instead_of_the_history(spark, awkward, warehouse, part_of):
+def test_jobs_on_a_warehouse_read_its_ledger_and_lookup_instead_of_the_history(spark, awkward, warehouse):
     live.stream_fraud_screening(spark, awkward.folder, warehouse.location)
-    no_history = part_of(card_transactions="false")
+    no_history = part_of(awkward, card_transactions="false")
     assert_same_rows(backlog.backlog_replay(spark, no_history, warehouse.location), awkward.stated("backlog_replay"))
     awkward.stated("stream_ledger_upsert")
     summary = statements.text("daily_fraud_summary")

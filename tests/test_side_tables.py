@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,8 +22,7 @@ def lines(*texts: str) -> list[tuple]:
     return [("f.csv", date(2024, 7, 2), number, text) for number, text in enumerate(texts, 1)]
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory):
+def few_rows(folder: Path) -> str:
     tables = {
         "card_transactions": [(card, "m", 50.0, "1", 7, TIME, "GENUINE") for card in ("1", "2", "x", None)],
         "card_members": [(card, "m", None, None, None, None) for card in "12"],
@@ -33,7 +33,7 @@ def folder(tmp_path_factory):
         "member_dump_lines": lines('"open', '"","m"'),
         "score_dump_lines": lines('"open', ",1", "m,x"),
     }
-    return str(write_tables(tmp_path_factory.mktemp("few"), **tables))
+    return str(write_tables(folder, **tables))
 
 
 BADLY_QUOTED = [("f.csv", '"open', "badly_quoted")]
@@ -60,15 +60,16 @@ SET_ASIDE = ("seq bigint, reason string, payload string", [(1, "duplicate", MESS
     ],
     ids=lambda value: value if value in list(all_jobs()) else "",
 )
-def test_rejects_are_kept_with_their_reason_and_a_rerun_adds_none(warehouse, folder, job, quarantine, schema, expected):
+def test_rejects_are_kept_with_a_reason_and_a_rerun_adds_none(warehouse, tmp_path, job, quarantine, schema, expected):
+    folder = few_rows(tmp_path)
     for _ in range(2):
         all_jobs()[job](warehouse.spark, folder, warehouse.location)
     kept = warehouse.table(f"quarantine/{quarantine}", schema).read()
     assert kept.sort(kept.columns).collect() == expected
 
 
-def test_a_card_that_loses_its_profile_is_deleted_and_reported(warehouse, folder):
-    refreshed = profiles.profile_incremental_refresh(warehouse.spark, folder, warehouse.location)
+def test_a_card_that_loses_its_profile_is_deleted_and_reported(warehouse, tmp_path):
+    refreshed = profiles.profile_incremental_refresh(warehouse.spark, few_rows(tmp_path), warehouse.location)
     assert refreshed.collect() == [("1", "m", None, None, None, None, 50, "1", TIME, 50, 500, "unchanged")]
     assert warehouse.table("lookup_changes", "card_id string, change string").read().collect() == [("2", "removed")]
 
