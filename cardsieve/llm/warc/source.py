@@ -11,6 +11,7 @@ import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -58,6 +59,8 @@ _FILE_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
 
+_registering = Lock()
+
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and turn on the session's filter pushdown for Python sources.
@@ -66,7 +69,10 @@ def register(spark: SparkSession) -> None:
     that DataFrame. Load anew for each filter, or use ``read_warc``, whose result is safe to reuse.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the thread's active session, and refuses two registrations at the same time.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
+    with _registering:
+        spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(

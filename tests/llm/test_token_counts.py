@@ -1,12 +1,15 @@
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardsieve.llm import queries
+from cardsieve.llm.encoders import PieceEncoder
 from cardsieve.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, by_id, data_folder, documents, prose, stated, with_clashing_columns
 
@@ -39,6 +42,15 @@ def test_spliced_counts_equal_those_of_the_whole_text(spark, name):
     assert sum(row["n_chunks"] > 2 for row in counted.values()) > 30
 
 
+def test_the_shortcuts_for_a_plain_model_agree_with_the_tokenizers_own_offsets():
+    quick, general = (PieceEncoder(Path(tokenizer_file(queries.TOKENIZER)).read_bytes()) for _ in range(2))
+    general._is_plain, chance = False, random.Random(2)
+    texts = ["a" + "".join(chance.choices(FRAGMENTS, k=30)) for _ in range(300)]
+    assert quick._is_plain and list(quick.count(pa.array(texts))) == list(general.count(pa.array(texts)))
+    for ours, theirs in zip(map(quick.units, texts), map(general.units, texts)):
+        assert (list(ours.ends), list(ours.tokens)) == (list(theirs.ends), list(theirs.tokens))
+
+
 def test_only_documents_that_fail_to_align_get_wider_overlaps(spark):
     texts = {1: prose(1, 400)[:2000], 2: "=" * 2000}
     counted = by_id(count_tokens(documents(spark, texts.items()), tokenizer_file(queries.TOKENIZER), 101, 20))

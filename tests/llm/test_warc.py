@@ -116,7 +116,8 @@ def test_written_records_come_back_unchanged(spark, tmp_path, level):
     rows = literal_rows(spark, "payload binary, `count` int", [(block, 1) for block in BLOCKS]).coalesce(1)
     write_warc(rows, str(tmp_path / "a b"), compressionLevel=level, maxFileBytes=1000)
     assert len(list((tmp_path / "a b").iterdir())) == 2
-    assert sorted(row.payload for row in read_warc(spark, str(tmp_path), ["payload"]).collect()) == sorted(BLOCKS)
+    in_another_session = read_warc(spark.newSession(), str(tmp_path), ["payload"])
+    assert sorted(row.payload for row in in_another_session.collect()) == sorted(BLOCKS)
 
 
 def test_only_the_committed_attempt_of_a_task_is_visible(tmp_path):
