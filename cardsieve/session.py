@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these; they are what the command line starts with.
@@ -35,7 +37,9 @@ def fork(
     unset = {name: value for name, value in (defaults or {}).items() if spark.conf.get(name, None) is None}
     # An isolated session would compile all code again, and keep Python workers of its own.
     for name, value in {**own, **unset, **(overrides or {}), "spark.sql.artifact.isolation.enabled": "false"}.items():
-        forked.conf.set(name, value)
+        # A session can hold settings of the whole application that came too late to count; Spark refuses those.
+        with suppress(AnalysisException):
+            forked.conf.set(name, value)
     return forked
 
 

@@ -12,6 +12,7 @@ from cardsieve import Policy
 from cardsieve.operators import components, recurrence, screening
 from cardsieve.operators.relational import attach, top_per
 from cardsieve.plans import backlog, ledger, profiles, reports
+from cardsieve.session import fork
 from cardsieve.storage import scratch
 from cardsieve.storage.tables import Table
 from cardsieve.streaming.monitors import HeavyHitters
@@ -88,3 +89,12 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_forked_session_inherits_what_it_can_and_leaves_its_parent_alone(spark):
+    parent = spark.newSession()
+    parent.conf.set("spark.cardsieve.sliceRows", "7")
+    parent._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    forked = fork(parent, defaults={"spark.cardsieve.sliceRows": "1", "spark.cardsieve.replaySegments": "5"})
+    assert [forked.conf.get(f"spark.cardsieve.{name}") for name in ("sliceRows", "replaySegments")] == ["7", "5"]
+    assert parent.conf.get("spark.cardsieve.replaySegments", None) is None
