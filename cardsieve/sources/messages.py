@@ -11,7 +11,7 @@ FIELDS = ("card_id", "member_id", "amount", "postcode", "pos_id", "transaction_d
 # Spark's JSON parser ignores whatever follows the first value. The payload is therefore parsed inside an array, between
 # two markers: it is exactly one value if they come out as the first and third item. A marker is the payload's own
 # digest, which a payload cannot contain, so a sender cannot close the array and forge another.
-_MARK = "md5(payload)"
+_MARK = "_digest"
 _WRAPPED = f"""concat('{{"items":[{{"card_id":"', {_MARK}, '"}},', payload, ',{{"card_id":"', {_MARK}, '"}}]}}')"""
 
 # Every field is read as text, so that a bare 16-digit card number keeps all its digits. The parser skips over
@@ -39,7 +39,8 @@ def decode(records: DataFrame) -> DataFrame:
                      WHEN amount IS NULL OR {parse_integer("card_id")} IS NULL THEN 'bad_number'
                      WHEN ts IS NULL THEN 'bad_time' END"""
     return (
-        records.selectExpr("*", f"{once(_PARSED)} AS _json")
+        records.selectExpr("*", f"{once('md5(payload)')} AS {_MARK}")
+        .selectExpr("*", f"{once(_PARSED)} AS _json")
         .selectExpr(*records.columns, f"if({_IS_ONE_VALUE}, get(_json.items, 1), NULL) AS _object")
         .selectExpr("*", f"inline_outer(array(struct({typed})))")
         .selectExpr(*records.columns, *values, f"{once(error)} AS error")

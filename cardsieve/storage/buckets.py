@@ -11,7 +11,8 @@ from cardsieve.storage import files
 BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
 _BUCKET_BYTES = 64 << 20
 _MAX_BUCKETS = 1 << 12
-MAX_LISTED_KEYS = 5000
+# A longer list of literals takes longer to plan than a join takes to run.
+MAX_LISTED_KEYS = 2400
 # What Spark assumes of a source whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
