@@ -182,7 +182,8 @@ class Timeline:
         (position,) = self.order
 
         def in_block(term: str, direction: str) -> str:
-            return f"sum({term}) OVER (PARTITION BY {', '.join(self.group)}, _block ORDER BY {position} {direction})"
+            block = f"PARTITION BY {', '.join(self.group)}, _block ORDER BY {position} {direction}"
+            return f"sum(coalesce({term}, 0)) OVER ({block})"
 
         to_block_end = ", ".join(f"{in_block(term, 'DESC')} AS {name}" for name, term in terms.items())
         blocks = self.select("*", f"{position} - pmod({position}, {span}) AS _block").select(
