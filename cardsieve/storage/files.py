@@ -52,9 +52,6 @@ def size(spark: SparkSession, location: str) -> int:
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """Text that changes when a file under the location is added, removed or rewritten. No content is read."""
-    system, path = resolve(spark, location)
-    if (status := system.getFileStatus(path)).isFile():
-        return f"{status.getPath().toString()}-{status.getLen()}-{status.getModificationTime()}"
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location).coalesce(1)
     return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
