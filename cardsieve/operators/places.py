@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.numbers import is_finite
-from cardsieve.operators.relational import attach
+from cardsieve.operators.relational import attach, attach_to_stream
 
 
 def located(postcodes: DataFrame) -> DataFrame:
@@ -15,3 +15,8 @@ def locate(rows: DataFrame, postcodes: DataFrame, prefix: str = "") -> DataFrame
     """Add ``<prefix>lat`` and ``<prefix>lon`` for column ``<prefix>postcode``; null where it has none."""
     points = located(postcodes).selectExpr(*(f"{name} AS {prefix}{name}" for name in ("postcode", "lat", "lon")))
     return attach(rows, points, f"{prefix}postcode")
+
+
+def locate_stream(messages: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """``locate`` for a stream of messages, much of which may come from one postcode."""
+    return attach_to_stream(messages, located(postcodes).select("postcode", "lat", "lon"), "postcode", unique="seq")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_ROWS_SETTING = "spark.cardsieve.broadcastRows"
+_BROADCAST_ROWS = 500_000
+_SALTS = 32
 # The greatest limit that Spark, by default, applies to a window before the shuffle.
 _MAX_MAP_SIDE_LIMIT = 1000
 
@@ -45,6 +48,24 @@ def attach(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     return joined.drop("_key_hash")
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows of a few short columns may be sent to every executor."""
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
+def attach_to_stream(facts: DataFrame, dimension: DataFrame, key: str, unique: str) -> DataFrame:
+    """``attach`` for a stateful stream, whose hot keys adaptive execution cannot split.
+
+    The dimension is counted once, and broadcast if it fits. Otherwise it is repeated for each of several salts, and the
+    facts' ``unique`` column deals a key's rows among them, in the same way on a retry.
+    """
+    if fits_broadcast(facts.sparkSession, dimension.count()):
+        return facts.join(F.broadcast(dimension), key, "left")
+    salted = facts.selectExpr("*", f"pmod(xxhash64({unique}), {_SALTS}) AS _salt")
+    repeated = dimension.selectExpr("*", f"explode(sequence(0L, {_SALTS - 1})) AS _salt")
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among those of ``others``, nulls being equal."""
     taken = others.selectExpr(*(f"{key} AS _taken_{key}" for key in keys))

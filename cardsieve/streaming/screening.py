@@ -11,7 +11,7 @@ from cardsieve import schemas, session
 from cardsieve.functions import exprs
 from cardsieve.functions.rules import IS_FRAUD, IS_GENUINE
 from cardsieve.operators import screening
-from cardsieve.operators.places import locate
+from cardsieve.operators.places import locate_stream
 from cardsieve.operators.screening import IS_COMPLETE, IS_SCORED
 from cardsieve.operators.timeline import Timeline
 from cardsieve.policy import DEFAULT_POLICY, Policy
@@ -77,7 +77,7 @@ class Screening(StreamJob):
         return screening.judge(messages, self.policy)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_copy_counts(locate(decode(stream), self.postcodes), counted=IS_COMPLETE)
+        return with_copy_counts(locate_stream(decode(stream), self.postcodes), counted=IS_COMPLETE)
 
     def process(self, rows: DataFrame, label: str) -> None:
         self.screen(rows, label)

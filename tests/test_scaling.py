@@ -3,19 +3,23 @@
 import re
 import subprocess
 import sys
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
 
 from cardsieve import Policy
-from cardsieve.operators import components, recurrence, screening
-from cardsieve.operators.relational import attach, top_per
-from cardsieve.plans import backlog, ledger, profiles, reports
+from cardsieve.operators import components, places, recurrence, screening
+from cardsieve.operators.relational import BROADCAST_ROWS_SETTING, attach, top_per
+from cardsieve.plans import backlog, ledger, live, profiles, reports
 from cardsieve.session import fork
 from cardsieve.storage import scratch
 from cardsieve.storage.tables import Table
 from cardsieve.streaming.monitors import HeavyHitters
+from tests.comparing import assert_same_rows
+
+NO_BROADCAST = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def final_plan(frame):
@@ -35,6 +39,21 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
     assert "skew=true" in final_plan(attach(facts, dimension, "card", how=how).groupBy("card").max())
 
 
+def test_a_hot_postcode_is_spread_without_adaptive_execution(spark):
+    as_in_a_stream = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    session = fork(spark, overrides=NO_BROADCAST | as_in_a_stream)
+    messages = session.range(9000).selectExpr("id AS seq", "array('1', '1', NULL)[id % 3] AS postcode")
+    postcodes = session.range(100).selectExpr("string(id) AS postcode", "double(id) AS lat", "0D AS lon")
+    located = places.locate_stream(messages, postcodes).selectExpr("lat", "spark_partition_id() AS task").collect()
+    assert Counter(row.lat for row in located) == {1.0: 6000, None: 3000}
+    assert max(Counter(row.task for row in located).values()) < 1500
+
+
+def test_verdicts_are_the_same_when_the_gazetteer_is_too_large_to_broadcast(spark, awkward):
+    verdicts = live.stream_fraud_screening(fork(spark, overrides=NO_BROADCAST), awkward.folder)
+    assert_same_rows(verdicts, awkward.stated("stream_fraud_screening"))
+
+
 def test_recent_rows_are_limited_before_they_are_shuffled(spark, awkward):
     plan = final_plan(profiles.recent_transactions(spark, awkward.folder))
     assert re.search(r"WindowGroupLimit \[card_id#\d+\].* rank.*, 10, Partial", plan)
