@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming import monitors, patterns
 from cardsieve.streaming.deduplication import Deduplication
 from cardsieve.streaming.ingestion import DumpIngestion
+from cardsieve.streaming.job import LIVE_INTERVAL, StreamJob
 from cardsieve.streaming.screening import Screening
 
 _WATCHERS = {
@@ -73,11 +75,26 @@ def _policy(arguments: argparse.Namespace) -> Policy:
     return Policy(**{field.name: getattr(arguments, field.name) for field in fields(Policy)})
 
 
+def _stop(arguments: argparse.Namespace) -> Event:
+    stop = Event()
+    if arguments.once:
+        stop.set()
+    return stop
+
+
+def _serve(job: StreamJob, stream: DataFrame, arguments: argparse.Namespace, interval: str = LIVE_INTERVAL) -> None:
+    if arguments.once:
+        with job.running(stream) as query:
+            query.processAllAvailable()
+    else:
+        job.start(stream, interval).awaitTermination()
+
+
 def _screen(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     inputs = Inputs(spark, arguments.data)
     screener = Screening(Warehouse(spark, arguments.warehouse), inputs.postcodes(), _policy(arguments))
-    live.screen(inputs, screener, _topic(spark, arguments), arguments.refresh_seconds)
+    live.screen(inputs, screener, _topic(spark, arguments), arguments.refresh_seconds, _stop(arguments))
 
 
 def _operate(arguments: argparse.Namespace) -> None:
@@ -87,7 +104,8 @@ def _operate(arguments: argparse.Namespace) -> None:
     def lines(feed: feeds.Feed) -> DataFrame:
         return feeds.read_lines(spark.read, getattr(arguments, feed.name), feed)
 
-    live.screen(inputs, operations.operation(inputs, warehouse, lines, _policy(arguments)), _topic(spark, arguments))
+    screener = operations.operation(inputs, warehouse, lines, _policy(arguments))
+    live.screen(inputs, screener, _topic(spark, arguments), stop=_stop(arguments))
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -99,7 +117,7 @@ def _watch(arguments: argparse.Namespace) -> None:
         watcher = _CHECKING_WATCHERS[arguments.watcher](warehouse, Inputs(spark, arguments.data).postcodes())
     else:
         watcher = _WATCHERS[arguments.watcher](warehouse)
-    watcher.start(_topic(spark, arguments), arguments.interval).awaitTermination()
+    _serve(watcher, _topic(spark, arguments), arguments, arguments.interval)
 
 
 def _inquire(arguments: argparse.Namespace) -> None:
@@ -121,13 +139,15 @@ def _sql(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     lines = feeds.read_lines(spark.readStream, arguments.folder, feeds.TRANSACTIONS)
-    DumpIngestion(Warehouse(spark, arguments.warehouse)).start(lines).awaitTermination()
+    _serve(DumpIngestion(Warehouse(spark, arguments.warehouse)), lines, arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     data, warehouse, source, result, policy = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables and stream checkpoints")
+    service = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    service.add_argument("--once", action="store_true", help="take what has arrived and stop, as for a scheduled run")
     one_source = source.add_mutually_exclusive_group(required=True)
     one_source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
     one_source.add_argument("--folder", help="folder in which Parquet files of records land")
@@ -152,19 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--warehouse", help="folder of the job's stored tables; scratch space by default")
 
-    screen = command(_screen, "screen a live topic until stopped", data, warehouse, source, policy)
+    screen = command(_screen, "screen a live topic until stopped", data, service, source, policy)
     screen.add_argument("--refresh-seconds", type=float, help="pause between refreshes of the lookup")
 
-    operate = command(_operate, "screen and take in deliveries until stopped", data, warehouse, source, policy)
+    operate = command(_operate, "screen and take in deliveries until stopped", data, service, source, policy)
     for feed in feeds.FEEDS:
         operate.add_argument(f"--{feed.name}", required=True, help=f"landing folder of the delivered {feed.name}")
 
-    watch = command(_watch, "run a monitor or pattern detector on a live topic until stopped", warehouse, source)
+    watch = command(_watch, "run a monitor or pattern detector on a live topic until stopped", service, source)
     watch.add_argument("watcher", choices=_WATCHERS | _CHECKING_WATCHERS)
     watch.add_argument("--data", help="folder of input tables, for the watchers that need the gazetteer")
     watch.add_argument("--interval", default="1 minute", help="time between micro-batches")
 
-    ingest = command(_ingest, "upsert CSV dumps into the ledger as they land, until stopped", warehouse)
+    ingest = command(_ingest, "upsert CSV dumps into the ledger as they land, until stopped", service)
     ingest.add_argument("--folder", required=True, help="landing folder, with a delivered_on=DATE folder per delivery")
 
     inquire = command(_inquire, "fetch the profile and transactions of some cards", warehouse, result)

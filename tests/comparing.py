@@ -67,7 +67,8 @@ class DataSet:
         return self.query(f"SELECT * FROM {name}")
 
     def define(self, name: str, rows: Sequence[dict]) -> None:
-        self._database.register(name, pa.Table.from_pylist(rows))
+        with self._lock:
+            self._database.register(name, pa.Table.from_pylist(rows))
 
     def query(self, sql: str) -> list[dict]:
         with self._lock:

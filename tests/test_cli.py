@@ -1,8 +1,12 @@
+import shutil
+
 import pytest
 
 from cardsieve import cli
 from cardsieve.plans import statements
 from cardsieve.plans.registry import all_jobs
+from cardsieve.sources.inputs import Inputs
+from cardsieve.streaming.monitors import RecordNumbers
 from tests.comparing import assert_same_rows
 
 
@@ -41,6 +45,17 @@ def test_rebuilds_and_ad_hoc_queries_see_the_stored_ledger(spark, awkward, wareh
     assert_same_rows(spark.read.parquet(str(tmp_path / "count")), [{"n": len(merged)}])
 
 
+def test_a_watcher_run_on_a_schedule_takes_each_message_once(spark, awkward, warehouse, tmp_path):
+    (tmp_path / "topic").mkdir()
+    shutil.copy(f"{awkward.folder}/pos_messages.parquet", tmp_path / "topic")
+    locations = ["--data", awkward.folder, "--warehouse", warehouse.location]
+    cli.main(["run", "profile_publish", *locations, "--result", str(tmp_path / "lookup")])
+    for _ in range(2):
+        cli.main(["watch", "record_numbers", *locations, "--folder", str(tmp_path / "topic"), "--once"])
+    trail = RecordNumbers(warehouse, Inputs(spark, awkward.folder).postcodes()).trail
+    assert_same_rows(trail.read(), awkward.stated("stream_record_numbers"))
+
+
 def test_screening_needs_a_source():
     with pytest.raises(SystemExit):
         cli.main(["screen", "--data", "tables", "--warehouse", "warehouse"])

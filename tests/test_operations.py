@@ -1,10 +1,12 @@
 """Running, serving and tidying one warehouse."""
 
 import re
+import shutil
 from datetime import date, datetime
 from operator import itemgetter
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from cardsieve import cli, schemas
 from cardsieve.operators.relational import literal_rows
 from cardsieve.plans import ledger, live, operations, profiles, statements
-from cardsieve.sources import topic
+from cardsieve.sources import feeds, topic
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import buckets, scratch
 from cardsieve.storage.tables import Table
@@ -29,15 +31,16 @@ LEDGER = schemas.names(schemas.LEDGER)
 
 def operate_by_hand(data: DataSet) -> list[dict]:
     """Messages are taken one by one here, and the stated SQL merges each delivery and rebuilds the lookup."""
+    operated = f"operated_{uuid4().hex}"
 
     def deliver(day: date) -> list[dict]:
         so_far = ", ".join(f"{name} AS (FROM main.{name} WHERE delivered_on <= '{day}')" for name in delivered)
         for row in data.query(f"FROM ledger_states WHERE delivered_on = '{day}'"):
             rows[identity(row)] = row | {"source": "delivery", "seq": None}
-        data.define("operated", pick(rows.values(), *LEDGER))
+        data.define(operated, pick(rows.values(), *LEDGER))
         members, scores = (statements.text(name) for name in ("card_members_merge", "member_scores_merge"))
         return data.query(
-            f"""WITH {so_far}, ledger AS (FROM operated), members AS ({members}), scores AS ({scores})
+            f"""WITH {so_far}, ledger AS (FROM {operated}), members AS ({members}), scores AS ({scores})
             FROM (WITH card_members AS (FROM members), member_scores AS (FROM scores)
                 {statements.text("profile_publish")})"""
         )
@@ -100,6 +103,19 @@ def test_operation_survives_a_crash_within_a_delivery_and_a_rerun_adds_nothing(s
     assert job.quarantine().count() + job.verdicts().count() == counted[0]
 
 
+def test_the_command_operates_on_a_topic_folder_and_delivered_files(spark, awkward, warehouse, tmp_path):
+    inputs = Inputs(spark, awkward.folder)
+    (tmp_path / "topic").mkdir()
+    shutil.copy(f"{awkward.folder}/pos_messages.parquet", tmp_path / "topic")
+    options = ["--data", awkward.folder, "--warehouse", warehouse.location, "--folder", str(tmp_path / "topic")]
+    for feed in feeds.FEEDS:
+        feeds.restore_files(inputs.archived_lines(feed), str(tmp_path / feed.name), feed)
+        options += [f"--{feed.name}", str(tmp_path / feed.name)]
+    cli.main(["operate", *options, "--once"])
+    declared = spark.table(f"{warehouse.database}.ledger").select(*LEDGER, "seq")
+    assert_same_rows(declared, pick(operate_by_hand(awkward), *LEDGER, "seq"))
+
+
 def test_archiving_in_steps_with_a_crash_frees_storage_and_lets_no_row_back(spark, awkward, warehouse, monkeypatch):
     def stores() -> DataFrame:
         return warehouse.ledger().read_with_archive().select(*LEDGER, "seq", "store")
