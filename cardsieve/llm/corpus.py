@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.relational import attach, first_per
+from cardsieve.operators.relational import attach, first_per, fits_broadcast
 from cardsieve.storage import scratch
 
-BROADCAST_ROWS_SETTING = "spark.cardsieve.broadcastRows"
-_BROADCAST_ROWS = 500_000
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -35,7 +32,7 @@ def attach_counted(wide: DataFrame, narrow: DataFrame, key: str, how: str) -> Da
     otherwise both sides are shuffled, and adaptive execution splits hot keys.
     """
     narrow, measured = scratch.materialize_measured(narrow, "count(*) AS rows")
-    if measured["rows"] <= int(wide.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
+    if fits_broadcast(wide.sparkSession, measured["rows"]):
         return wide.join(F.broadcast(narrow), key, how)
     return attach(wide, narrow, key, how=how)
 
