@@ -31,7 +31,7 @@ class Record:
     """
     Attributes:
         offset: where the record, or the gzip member that holds it, starts in the file.
-        headers: by lower-case name.
+        headers: by lower-case name. The values of a repeated one, like WARC-Concurrent-To, are joined by commas.
         read_block: gives the content block. It works once, and only until the next record is fetched.
     """
 
@@ -41,8 +41,9 @@ class Record:
 
 
 def serialize(headers: Mapping[str, str | None], block: bytes) -> bytes:
-    """A record. Headers without a value are left out, and line breaks in a value are percent-encoded."""
-    lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
+    """A record with its true length. Headers without a value are left out, and line breaks are percent-encoded."""
+    given = {name: value for name, value in headers.items() if name.lower() != "content-length"}
+    lines = [f"{name}: {value}" for name, value in given.items() if value is not None]
     lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _END + block + _END
 
@@ -80,7 +81,10 @@ def _read_at(file: BinaryIO, position: int, size: int) -> bytes:
 def _parse_headers(head: bytes) -> dict[str, str]:
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     version, *lines = unfolded.split("\r\n")
-    headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines if line)}
+    headers = {}
+    for name, _, value in (line.partition(":") for line in lines if line):
+        name, value = name.lower(), value.strip(" \t")
+        headers[name] = f"{headers[name]}, {value}" if headers.get(name, value) != value else value
     if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
         raise CorruptArchive(f"not a WARC record: {head[:80]!r}")
     return headers

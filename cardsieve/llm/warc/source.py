@@ -187,7 +187,7 @@ class _Written(api.WriterCommitMessage):
 class WarcWriter(api.DataSourceArrowWriter):
     """Tasks write hidden files under names of their own, and the commit reveals those of one attempt per task.
 
-    A retried task or a lost executor therefore never adds a record twice.
+    A retried task or a lost executor therefore never adds a record twice, and nor does the rerun of an aborted job.
     """
 
     def __init__(self, location: str, level: int, max_bytes: int):
@@ -216,6 +216,15 @@ class WarcWriter(api.DataSourceArrowWriter):
             for name in message.names:
                 system.move(_hidden(folder, name), posixpath.join(folder, name))
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Take back the files that this job's finished tasks wrote, also those that a failed commit has revealed."""
+        system, folder = _open_location(self._location)
+        names = [name for message in filter(None, messages) for name in message.names]
+        paths = [path for name in names for path in (_hidden(folder, name), posixpath.join(folder, name))]
+        for info in system.get_file_info(paths):
+            if info.is_file:
+                system.delete_file(info.path)
+
     def _encode(self, row: dict) -> bytes:
         headers = {name: row.get(column) for column, name in _HEADERS.items()}
         headers["WARC-Type"] = row.get("record_type") or "resource"

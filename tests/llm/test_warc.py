@@ -60,6 +60,12 @@ def test_skipped_blocks_are_not_even_read_and_offsets_lead_to_their_records(layo
     assert file.bytes_read < 30_000
 
 
+def test_a_repeated_header_keeps_all_its_values_and_a_given_length_is_ignored():
+    headers = {"WARC-Concurrent-To": "<urn:a>", "warc-concurrent-to": "<urn:b>", "content-length": "99"}
+    (record,) = records.read_records(io.BytesIO(records.serialize(headers, b"abc")))
+    assert record.headers == {"warc-concurrent-to": "<urn:a>, <urn:b>", "content-length": "3"}
+
+
 def test_sized_members_are_ordinary_gzip():
     assert gzip.decompress(LAYOUTS["sized members"]) == LAYOUTS["plain"]
 
@@ -127,6 +133,16 @@ def test_only_the_committed_attempt_of_a_task_is_visible(tmp_path):
     assert [len(part.value) for part in WarcReader(str(tmp_path), StructType()).partitions()] == [1]
 
 
+def test_an_aborted_job_takes_back_its_own_files_and_no_others(tmp_path):
+    writer, batch = WarcWriter(str(tmp_path), 3, 1000), pa.record_batch({"payload": [b"x"]})
+    writer.commit([writer.write(iter([batch]))])
+    earlier = set(tmp_path.iterdir())
+    revealed, hidden = (writer.write(iter([batch])) for _ in range(2))
+    writer.commit([revealed])
+    writer.abort([revealed, hidden, None])
+    assert set(tmp_path.iterdir()) == earlier
+
+
 def test_the_query_agrees_with_its_statement_and_stores_a_repeated_payload_once(spark, tmp_path):
     bodies = [None, "", "s" * 999, "é" * 500, "\r\n\r\n" * 300, "big " * 500_000] * 3 + ["flood" * 400] * 100
     rows = [(-n, None if n % 2 else f"http://a.example/{n}", body) for n, body in enumerate(bodies, 1)]
