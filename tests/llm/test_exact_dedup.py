@@ -3,9 +3,9 @@ from hashlib import sha256
 import pytest
 from pyspark.errors import PythonException
 
-from cardsieve.llm import corpus, queries, statements
+from cardsieve.llm import queries, statements
 from cardsieve.llm.exact_dedup import find_copies, merge_tree
-from cardsieve.operators.relational import literal_rows
+from cardsieve.operators.relational import BROADCAST_ROWS_SETTING, literal_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, stated, with_clashing_columns
 
@@ -15,7 +15,7 @@ RECORD = "digest binary, witness bigint, rank bigint"
 @pytest.mark.parametrize(("keep", "choose", "broadcast_rows"), [("smallest", min, "1000"), ("largest", max, "0")])
 def test_groups_are_those_of_equal_texts(spark, keep, choose, broadcast_rows):
     session = spark.newSession()
-    session.conf.set(corpus.BROADCAST_ROWS_SETTING, broadcast_rows)
+    session.conf.set(BROADCAST_ROWS_SETTING, broadcast_rows)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "x ", *["flood"] * 200, *(str(n % 150) for n in range(400))]
     rows = [*enumerate(texts), (-(2**63), "x"), (2**63 - 1, "x"), (12, "X")]
     expected = []
