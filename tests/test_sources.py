@@ -143,7 +143,7 @@ def test_a_dump_is_read_by_the_quoting_rules_and_loading_again_replaces_it(wareh
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"), zip(["history_dump_load", "card_members_load", "member_scores_load"], feeds.FEEDS)
+    ("job", "feed"), list(zip(["history_dump_load", "card_members_load", "member_scores_load"], feeds.FEEDS))
 )
 def test_no_line_is_lost_or_split_at_a_control_character(spark, tmp_path, job, feed):
     lines = ["\t", "\x01", '1,2,,,,,"no\rte"', "2,3,,,,,no\rte", "a\rb,4", "ends\r", "\r", "\N{BYTE ORDER MARK}5"]
