@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy.
 
-See Kim, "Convolutional Neural Networks for Sentence Classification" (2014). A word's vector is the sum of two hashed
-embeddings, of the word and of its stem. Filters of several widths slide over the whole text, and only each filter's
-greatest response counts, so one offending phrase weighs the same in a line as in a book.
+See Kim, "Convolutional Neural Networks for Sentence Classification" (2014). A word's vector is the sum of the hashed
+embeddings of the word and of its stems. Filters of several widths slide over the whole text, and only each filter's
+greatest responses count, so one offending phrase weighs the same in a line as in a book. Keeping a few maxima rather
+than one (k-max pooling; Kalchbrenner et al., 2014) tells a single ambiguous word from repeated abuse.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,11 +15,11 @@ import pyarrow.compute as pc
 
 from cardsieve.llm.words import ALPHANUMERIC, Words, mix, ranges, slice_bounds, without_wide_punctuation
 
-_STEM_BYTES = 4
 _BLOCK_WORDS = 1 << 13
+_LOW_HALF = (1 << 32) - 1
 # Standard errors by which a word's evidence is discounted, and the logit at which certain evidence starts.
 _CONFIDENCE = 3
-_EVIDENCE_SCALE = 4
+_EVIDENCE_SCALE = 2
 
 
 @dataclass(frozen=True)
@@ -26,15 +27,19 @@ class Training:
     """
     Attributes:
         buckets, dimensions: the shape of the embedding table.
+        stems: the lengths in bytes of the beginnings of a word that have embeddings of their own.
         widths, filters: the filter widths in words, and how many filters there are of each.
+        maxima: how many of each filter's greatest responses are pooled.
         steps, batch_size, learning_rate: of gradient descent.
         decay: the share by which embeddings shrink in each step, so that words that explain nothing fade.
     """
 
     buckets: int = 1 << 16
     dimensions: int = 8
+    stems: tuple[int, ...] = (4, 6, 8)
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
+    maxima: int = 3
     steps: int = 500
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -46,12 +51,14 @@ class Training:
 class TextCNN:
     """
     Attributes:
+        stems: as in ``Training``.
         keys: the hash that owns each bucket. Other hashes get the zero vector rather than a stranger's meaning.
         embeddings: a vector per bucket, and lastly that zero vector, which also pads the texts.
         kernels: (offset, dimension, filter); zero beyond a filter's width.
-        weights, bias: the logistic layer over the pooled responses.
+        weights, bias: the logistic layer over the pooled responses, by (filter, rank).
     """
 
+    stems: tuple[int, ...]
     keys: np.ndarray
     embeddings: np.ndarray
     kernels: np.ndarray
@@ -62,13 +69,8 @@ class TextCNN:
         """The probability of label 1 for each whole text."""
         scores = np.zeros(len(texts))
         for start, end in slice_bounds(texts):
-            hashes, counts = _features(texts[start:end])
-            rows, bounds = self._padded(self._rows(hashes), counts)
-            pooled = np.zeros((len(counts), len(self.weights)), np.float32)
-            for at, responses in self._responses(rows):
-                low, high = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(bounds, at + responses.shape[1])
-                peaks = np.maximum.reduceat(responses, np.maximum(bounds[low:high] - at, 0), axis=1)
-                pooled[low:high] = np.maximum(pooled[low:high], peaks.T)
+            hashes, counts = _features(texts[start:end], self.stems)
+            pooled, _ = self._pool(*self._padded(self._rows(hashes), counts))
             scores[start:end] = self._probability(pooled)
         return scores
 
@@ -85,7 +87,7 @@ class TextCNN:
         return padded, bounds
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[0], axis=0) + self.embeddings.take(rows[1], axis=0)
+        return sum(self.embeddings.take(feature, axis=0) for feature in rows)
 
     def _responses(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The (filter, window) responses, in blocks, each with the number of its first window."""
@@ -95,26 +97,45 @@ class TextCNN:
             size = len(vectors) - reach
             yield at, sum(kernel.T @ vectors[offset : offset + size].T for offset, kernel in enumerate(self.kernels))
 
+    def _pool(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The greatest rectified responses by (text, filter, rank), and the windows that gave them.
+
+        Floats that are not negative sort as their bits do, so a response and its window are ranked as one integer.
+        """
+        filters, maxima = self.weights.shape
+        best = np.zeros((filters, len(bounds), maxima), np.int64)
+        for at, responses in self._responses(rows):
+            end = at + responses.shape[1]
+            low, high = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(bounds, end)
+            packed = np.maximum(responses.view(np.int32), 0, dtype=np.int64) << 32 | np.arange(at, end)
+            found = [best[:, low:high]]
+            for _ in range(maxima):
+                found.append(np.maximum.reduceat(packed, np.maximum(bounds[low:high] - at, 0), axis=1))
+                windows = found[-1] & _LOW_HALF
+                np.put_along_axis(packed, windows - at, windows, axis=1)
+            best[:, low:high] = -np.sort(-np.dstack(found))[:, :, :maxima]
+        best = best.swapaxes(0, 1)
+        return (best >> 32).astype(np.int32).view(np.float32), best & _LOW_HALF
+
     def _probability(self, pooled: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(0.5 * (pooled.astype(np.float64) @ self.weights + self.bias))
+        return 0.5 + 0.5 * np.tanh(0.5 * (np.tensordot(pooled, self.weights) + self.bias))
 
     def gradients(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss over the examples' hashes: for the embeddings, kernels, weights and bias."""
         counts = np.array([example.shape[1] for example in examples])
         rows, bounds = self._padded(self._rows(np.hstack(examples)), counts)
-        responses = np.hstack([block for _, block in self._responses(rows)])
-        peaks = bounds[:, None] + [part.argmax(axis=1) for part in np.split(responses, bounds[1:], axis=1)]
-        pooled = np.maximum(responses[np.arange(len(self.weights)), peaks], 0)
+        pooled, peaks = self._pool(rows, bounds)
 
         errors = (self._probability(pooled) - labels) / len(labels)
-        by_peak = errors[:, None] * self.weights * (pooled > 0)
-        seen = rows[:, peaks[:, :, None] + np.arange(len(self.kernels))]
+        by_peak = errors[:, None, None] * self.weights * (pooled > 0)
+        seen = rows[:, peaks[..., None] + np.arange(len(self.kernels))]
+        by_vector = np.einsum("tfr,odf->tfrod", by_peak, self.kernels).astype(np.float32)
         by_embedding = np.zeros_like(self.embeddings)
         for feature in seen:
-            np.add.at(by_embedding, feature, np.einsum("tf,odf->tfod", by_peak, self.kernels))
+            np.add.at(by_embedding, feature, by_vector)
         by_embedding[-1] = 0
-        by_kernel = np.einsum("tf,tfod->odf", by_peak, self._vectors(seen))
-        return [by_embedding, by_kernel, errors @ pooled, errors.sum(keepdims=True)]
+        by_kernel = np.einsum("tfr,tfrod->odf", by_peak, self._vectors(seen))
+        return [by_embedding, by_kernel, np.tensordot(errors, pooled, 1), errors.sum(keepdims=True)]
 
 
 def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextCNN:
@@ -122,7 +143,7 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     random = np.random.default_rng(training.seed)
     examples = []
     for start, end in slice_bounds(texts):
-        hashes, counts = _features(texts[start:end])
+        hashes, counts = _features(texts[start:end], training.stems)
         examples += np.split(hashes, np.cumsum(counts)[:-1], axis=1)
 
     widths = np.repeat(training.widths, training.filters)
@@ -130,10 +151,11 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     kernels = random.normal(0, 0.1, (widths.max(), training.dimensions, len(widths)))
     kernels[:, 0, :] += 1 / widths
     model = TextCNN(
+        stems=training.stems,
         keys=np.zeros(training.buckets, np.uint64),
         embeddings=np.zeros((training.buckets + 1, training.dimensions), np.float32),
         kernels=(kernels * within_width).astype(np.float32),
-        weights=np.full(len(widths), 1 / len(widths)),
+        weights=np.full((len(widths), training.maxima), 1 / len(widths) / training.maxima),
         bias=np.log([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 1)]),
     )
     if not 0 < labels.sum() < len(labels):
@@ -155,10 +177,10 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     return model
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their stems, as two rows, and the number of words in each text."""
+def _features(texts: pa.Array, stems: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of the hashes of all words and one for each length of stem, and the number of words in each text."""
     words = Words.of(pc.utf8_lower(without_wide_punctuation(texts)), ALPHANUMERIC)
-    return np.stack([words.hashes(), mix(words.hashes(_STEM_BYTES))]), words.counts()
+    return np.stack([words.hashes(), *(mix(words.hashes(length) + length) for length in stems)]), words.counts()
 
 
 def _seed_embeddings(model: TextCNN, examples: Sequence[np.ndarray], labels: np.ndarray) -> None:

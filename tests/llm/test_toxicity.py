@@ -47,6 +47,34 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert np.mean((fitted.score(pa.array(map(text, unseen.tolist()))) >= 0.5) == (unseen % 4 == 0)) > 0.97
 
 
+def test_several_maxima_tell_a_repeated_word_from_a_single_use():
+    def text(number: int) -> str:
+        uses = (3, 1, 0, 0)[number % 4]
+        return " ".join(f"{prose(3 * number + part, 6, 30)} {INSULT * (part < uses)}" for part in range(4))
+
+    def accuracy(maxima: int) -> float:
+        fitted = text_cnn.fit(pa.array(map(text, range(400))), np.arange(400) % 4 == 0, Training(maxima=maxima))
+        unseen = np.arange(1000, 1200)
+        return np.mean((fitted.score(pa.array(map(text, unseen.tolist()))) >= 0.5) == (unseen % 4 == 0))
+
+    assert accuracy(3) > 0.97 and accuracy(1) < 0.9
+
+
+def test_scores_equal_a_plain_convolution_whatever_the_block_size(model, monkeypatch):
+    def plain_score(text: str | None) -> float:
+        hashes, _ = text_cnn._features(pa.array([text], pa.string()), model.stems)
+        width, maxima = len(model.kernels), model.weights.shape[1]
+        vectors = np.pad(model.embeddings[model._rows(hashes)].sum(axis=0), [(width + maxima, width), (0, 0)])
+        responses = [np.tensordot(vectors[at : at + width], model.kernels) for at in range(len(vectors) - width)]
+        greatest = np.sort(responses, axis=0)[::-1][:maxima]
+        return 1 / (1 + np.exp(-(greatest.T * model.weights).sum() - model.bias[0]))
+
+    texts = [INSULT, None, f"{example(4)} {example(8)}", "", example(1), f"{INSULT} " * 9, prose(2, 300, 300)]
+    for block_words in (1, 7, 1000):
+        monkeypatch.setattr(text_cnn, "_BLOCK_WORDS", block_words)
+        assert model.score(pa.array(texts)) == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
 def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, tmp_path):
     folder = data_folder("sf0.1")
     spark.read.parquet(f"{folder}/documents.parquet").write.parquet(str(tmp_path / "documents.parquet"))
