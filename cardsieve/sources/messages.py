@@ -8,11 +8,19 @@ from cardsieve.functions.times import parse_time
 
 FIELDS = ("card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt")
 
-# Spark's JSON parser ignores whatever follows the first value. The payload is therefore parsed inside an array, between
+# Spark's JSON parser refuses numbers of over 1,000 digits. Every field is read as text, so those are put in quotes.
+# A match runs from the end of the last one over whole strings and shorter numbers, so strings stay as they are.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_NUMBER = r"[\d-][\d.eE+-]{0,999}+(?![\d.eE+-])"
+_NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|{_SHORT_NUMBER}|[^"\d-]++)*+)({_NUMBER_VALUE})'
+_PAYLOAD = f"""if(octet_length(payload) > 1000, regexp_replace(payload, r'{_UP_TO_LONG_NUMBER}', '$1"$2"'), payload)"""
+
+# The parser ignores whatever follows the first value. The payload is therefore parsed inside an array, between
 # two markers: it is exactly one value if they come out as the first and third item. A marker is the payload's own
 # digest, which a payload cannot contain, so a sender cannot close the array and forge another.
 _MARK = "md5(payload)"
-_WRAPPED = f"""concat('{{"items":[{{"card_id":"', {_MARK}, '"}},', payload, ',{{"card_id":"', {_MARK}, '"}}]}}')"""
+_WRAPPED = f"""concat('{{"items":[{{"card_id":"', {_MARK}, '"}},', {_PAYLOAD}, ',{{"card_id":"', {_MARK}, '"}}]}}')"""
 
 # Every field is read as text, so that a bare 16-digit card number keeps all its digits. The parser skips over
 # some syntax errors, and only says so in the corrupt-record field.
@@ -29,7 +37,7 @@ def decode(records: DataFrame) -> DataFrame:
     """Add the six message fields, the time ``ts`` and an ``error`` to records with a ``payload``.
 
     The error is ``bad_json``, ``bad_number``, ``bad_time`` or null. Fields that can be read are kept either way.
-    Works on tables and on streams.
+    A payload nested nearly 1,000 levels deep or more counts as ``bad_json``. Works on tables and on streams.
     """
     values = {field: f"_object.{field}" for field in FIELDS}
     values["amount"] = parse_decimal("_object.amount")

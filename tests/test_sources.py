@@ -81,6 +81,24 @@ def test_randomly_damaged_payloads_are_refused_exactly_when_a_strict_parser_refu
     assert [row["error"] != "bad_json" for row in decoded(spark, payloads)] == list(map(is_object, payloads))
 
 
+def test_numbers_of_any_length_are_read_and_still_checked(spark):
+    digits = "12" * 600
+    extras = [digits, f"-{digits}.5e+3", f"0.{digits}", f'[1, "\\"{digits}", {digits} , {{"a": {digits}}}]']
+    extras += ["9" * length for length in (999, 1000, 1001)] + ["[" + '"a",1,' * 50_000 + f"{digits}]"]
+    damaged = [f"0{digits}", f"{digits}.", f"+{digits}", f"{digits}-1", f"{{{digits}: 1}}", f"{digits} {digits}"]
+    rows = decoded(spark, [f'{SOUND[:-1]}, "tip": {extra}}}' for extra in extras + damaged])
+    assert rows[: len(extras)] == decoded(spark, [SOUND]) * len(extras)
+    assert [row["error"] for row in rows[len(extras) :]] == ["bad_json"] * len(damaged)
+
+    (row,) = decoded(spark, [f'{SOUND[:-1]}, "pos_id": ":{digits},", "card_id": {digits}}}'])
+    assert (row["card_id"], row["pos_id"], row["error"]) == (digits, f":{digits},", "bad_number")
+
+
+def test_endless_nesting_is_refused_without_failing_the_job(spark):
+    nested = [f'{SOUND[:-1]}, "tip": {"[" * depth}{"]" * depth}}}' for depth in (990, 1200, 100_000)]
+    assert [row["error"] for row in decoded(spark, nested)] == [None, "bad_json", "bad_json"]
+
+
 def test_fields_keep_their_digits_and_the_last_of_a_repeated_name_wins(spark):
     busy = f' {SOUND[:-1]}, "tip": {{"amount": 1}}, "Amount": 2, "pos_id": " 8", "memo": "{"x" * 200_000}"}}\n'
     assert decoded(spark, [busy]) == [
