@@ -92,6 +92,21 @@ def index_pages(spark: SparkSession, location: str) -> DataFrame:
     return described(responses, "stored.page_id", "NULL").union(resolved)
 
 
+def restore_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of every record of an archive, as ``archive_pages`` wrote them.
+
+    A revisit gets the HTML of its response, or null if the archive lacks that. Only revisited payloads are shuffled.
+    """
+    common = ("record_type", "target_uri", "other_headers")
+    responses = read_warc(spark, location, [*common, "record_id", "payload"], _IS_RESPONSE)
+    revisits = scratch.materialize(read_warc(spark, location, [*common, "refers_to"], _IS_REVISIT))
+    payloads = responses.selectExpr("record_id AS refers_to", "payload")
+    revisited = corpus.attach_counted(payloads, revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+    filled = attach(revisits, revisited.groupBy("refers_to").agg(*exprs("min(payload) AS payload")), "refers_to")
+    page = (f"{_PAGE_ID} AS page_id", "target_uri AS url", "string(payload) AS html")
+    return responses.selectExpr(*page).union(filled.selectExpr(*page))
+
+
 def _record_id(page_id: str) -> str:
     """A UUID made from a page's id and content, so that a revisit can name its response without looking it up."""
     digits = f"md5(concat(content, binary(coalesce(string({page_id}), ''))))"

@@ -3,23 +3,30 @@
 A reader yields a record's headers first, and reads its block only on request. An unwanted block is skipped by a seek
 in a plain file, and also in a gzip member that states its own length in the customary extra field ``sl``, as the
 members written here do. Other members are inflated in pieces and discarded.
+
+A gzip file can be read in byte ranges, each from the first member that begins in it. What looks like a member may be
+part of an archive that was itself archived. Deflate passes at most 64 KiB through unchanged at a time, so a member
+counts only if records with right checksums follow from it for longer than that, or to the end of the file.
 """
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from math import inf
 from typing import BinaryIO
 
 _END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 # A gzip header without a time, whose only extra field is "sl": the member's length, packed and unpacked.
 _SIZED_HEADER = "<4s6xH2sHII"
 _SIZED_HEADER_BYTES = struct.calcsize(_SIZED_HEADER)
-_SIZED_HEADER_START = (_GZIP_MAGIC + b"\x08\x04", 12, b"sl", 8)
+_SIZED_HEADER_START = (_GZIP_MAGIC + b"\x04", 12, b"sl", 8)
 _HEADER_READ = 1 << 10
 _BLOCK_READ = 1 << 16
 _MAX_HEADER_BYTES = 1 << 24
+_MAX_UNCHANGED_BYTES = 1 << 16
 
 
 class CorruptArchive(ValueError):
@@ -60,10 +67,40 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:cut], block[cut:]
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file, in order. A damaged or cut-off file raises ``CorruptArchive``."""
-    offset = 0
-    while start := _read_at(file, offset, _SIZED_HEADER_BYTES):
+def read_records(file: BinaryIO, start: int = 0, end: float = inf) -> Iterator[Record]:
+    """The records of a seekable file, or of a byte range of a gzip file, in order.
+
+    A range is read up to where the next one begins, so adjoining ranges give every record once, and the damage in a
+    damaged or cut-off file raises ``CorruptArchive`` in one of them.
+    """
+    first = _find_member(file, start, end) if start else 0
+    if first < end:
+        yield from _records_between(file, first, _find_member(file, end, inf))
+
+
+def _find_member(file: BinaryIO, start: float, end: float) -> float:
+    """Where the first gzip member in a byte range begins, or infinity."""
+    while start < end and (piece := _read_at(file, start, min(_BLOCK_READ, end - start) + len(_GZIP_MAGIC) - 1)):
+        for found in re.finditer(_GZIP_MAGIC, piece):
+            if _is_member(file, start + found.start()):
+                return start + found.start()
+        start += _BLOCK_READ
+    return inf
+
+
+def _is_member(file: BinaryIO, offset: int) -> bool:
+    try:
+        for record in _records_between(file, offset, inf):
+            if record.offset > offset + _MAX_UNCHANGED_BYTES:
+                break
+            record.read_block()
+    except CorruptArchive:
+        return False
+    return True
+
+
+def _records_between(file: BinaryIO, offset: int, stop: float) -> Iterator[Record]:
+    while offset < stop and (start := _read_at(file, offset, _SIZED_HEADER_BYTES)):
         stream = _Member(file, offset, start) if start.startswith(_GZIP_MAGIC) else _Stream(file, offset)
         while head := stream.read_head():
             headers = _parse_headers(head)
@@ -71,6 +108,8 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             yield Record(stream.record_offset(len(head)), headers, stream.read_block)
             stream.skip_block()
         offset = stream.position
+    if offset > stop:
+        raise CorruptArchive(f"a record reaches over the gzip member at byte {stop}")
 
 
 def _read_at(file: BinaryIO, position: int, size: int) -> bytes:

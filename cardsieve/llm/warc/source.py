@@ -1,8 +1,9 @@
 """WARC files as a Spark data source, for reading and writing.
 
-Files are packed into partitions by size. Filters on the record type and the other header columns are pushed into the
-scan, which tests them as soon as a record's headers are parsed. A block is decoded only if its record passes and
-``http_head`` or ``payload`` is among the columns read. Locations are opened with ``pyarrow.fs``.
+Large gzip files are cut into byte ranges, and ranges and small files are packed into partitions by size. Filters on
+the record type and the other header columns are pushed into the scan, which tests them as soon as a record's headers
+are parsed. A block is decoded only if its record passes and ``http_head`` or ``payload`` is among the columns read.
+Locations are opened with ``pyarrow.fs``.
 """
 
 import io
@@ -11,6 +12,7 @@ import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import pairwise
 from threading import Lock
 from uuid import uuid4
 
@@ -56,6 +58,7 @@ _COMPARISONS = {
     api.StringContains: operator.contains,
 }
 _FILE_BYTES = 128 << 20
+_MIN_RANGE_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
 
@@ -126,6 +129,17 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(self.options["path"], level, limit)
 
 
+@dataclass(frozen=True)
+class _FileRange:
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 class WarcReader(api.DataSourceReader):
     def __init__(self, location: str, schema: StructType, max_bytes: int = _FILE_BYTES, min_partitions: int = 1):
         self._location = location
@@ -139,20 +153,22 @@ class WarcReader(api.DataSourceReader):
         return [test for test in filters if not _is_on_header(test)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first, packed into partitions of about equal size."""
+        """The files' ranges, largest first, packed into partitions of about equal size."""
         system, path = _open_location(self._location)
         found = system.get_file_info(path)
         archives = [found] if found.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
         archives = [info for info in archives if info is found or info.is_file and _is_archive(info.base_name)]
         room = min(self._max_bytes, sum(info.size for info in archives) // self._min_partitions)
+        range_bytes = min(self._max_bytes, max(room, _MIN_RANGE_BYTES))
+        ranges = [part for info in archives for part in _cut(info, range_bytes)]
         packs, filled = [[]], 0
-        for info in sorted(archives, key=lambda info: (-info.size, info.path)):
-            if packs[-1] and filled + info.size > room:
+        for part in sorted(ranges, key=lambda part: (-part.size, part.path)):
+            if packs[-1] and filled + part.size > room:
                 packs.append([])
                 filled = 0
-            packs[-1].append(info.path)
-            filled += info.size
-        return [api.InputPartition(paths) for paths in packs]
+            packs[-1].append(part)
+            filled += part.size
+        return [api.InputPartition(pack) for pack in packs]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, held = to_arrow_schema(self._schema), [], 0
@@ -165,18 +181,18 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, paths: Sequence[str]) -> Iterator[dict]:
+    def _rows(self, ranges: Sequence[_FileRange]) -> Iterator[dict]:
         system, _ = _open_location(self._location)
         wants_block = any(name in _BLOCK_COLUMNS for name in self._schema.names)
-        for path in paths:
-            with io.BufferedReader(system.open_input_file(path), 1 << 16) as file:
+        for part in ranges:
+            with io.BufferedReader(system.open_input_file(part.path), 1 << 16) as file:
                 try:
-                    for record in records.read_records(file):
-                        row = _header_columns(path, record)
+                    for record in records.read_records(file, part.start, part.end):
+                        row = _header_columns(part.path, record)
                         if all(_evaluate(test, row) for test in self._filters):
                             yield row | _block_columns(record) if wants_block else row
                 except CorruptArchive as error:
-                    raise CorruptArchive(f"{path}: {error}") from error
+                    raise CorruptArchive(f"{part.path}: {error}") from error
 
 
 @dataclass
@@ -250,6 +266,12 @@ def _is_archive(name: str) -> bool:
     return name.endswith((".warc", ".warc.gz")) and not name.startswith((".", "_"))
 
 
+def _cut(file: fs.FileInfo, range_bytes: int) -> list[_FileRange]:
+    """Equal ranges of about that size. A plain file stays whole: nothing tells its records from quoted ones."""
+    count = max(round(file.size / range_bytes), 1) if file.extension == "gz" else 1
+    return [_FileRange(file.path, *ends) for ends in pairwise(file.size * cut // count for cut in range(count + 1))]
+
+
 def _header_columns(path: str, record: Record) -> dict:
     others = dict(record.headers)
     row = {column: others.pop(name.lower(), None) for column, name in _HEADERS.items()}

@@ -78,6 +78,45 @@ def test_a_damaged_archive_is_an_error(layout):
             list(records.read_records(io.BytesIO(damaged)))
 
 
+def blocks_by_range(content: bytes, size: int) -> list[list[bytes]]:
+    ranges = (records.read_records(io.BytesIO(content), start, start + size) for start in range(0, len(content), size))
+    return [[record.read_block() for record in read] for read in ranges]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("size", [1009, 65_536, 200_000])
+def test_byte_ranges_give_every_record_once_and_none_from_an_archived_archive(level, size):
+    def archive(blocks: list[bytes]) -> bytes:
+        return b"".join(gzip.compress(records.serialize({}, block), level) for block in blocks)
+
+    small = [NOISE[at : at + 5000] for at in range(0, 150_000, 5000)]
+    blocks = [*small, archive(small), *BLOCKS, archive([archive(small[:2])]), *small, archive(small[:3])]
+    found = blocks_by_range(archive(blocks), size)
+    assert sum(found, []) == blocks and sum(map(bool, found)) > 2
+
+
+def test_a_range_may_end_at_any_byte_and_one_member_is_read_by_the_first_range():
+    content = b"".join(records.gzip_member(record, 3) for record in RECORDS[:3])
+    assert all(sum(blocks_by_range(content, size), []) == BLOCKS[:3] for size in range(1, len(content) + 1))
+    assert blocks_by_range(LAYOUTS["one member"], 120_000) == [BLOCKS, [], []]
+
+
+def test_a_damaged_member_is_not_lost_between_two_ranges():
+    members = [gzip.compress(records.serialize({}, NOISE[:50_000])) for _ in range(6)]
+    # Deliberately corrupted, just after the place at which the second range would begin.
+    members[4] = members[4][:1000] + b"junk" + members[4][1004:]
+    with pytest.raises(CorruptArchive):
+        blocks_by_range(b"".join(members), 3 * len(members[0]))
+
+
+def test_a_large_gzip_file_is_read_by_several_tasks(spark, tmp_path):
+    blocks = [NOISE[at : at + 3000] for at in range(0, len(NOISE), 3000)]
+    write_warc(literal_rows(spark, "payload binary", zip(blocks)).coalesce(1), str(tmp_path))
+    read = spark.read.format("warc").option("maxPartitionBytes", 80_000).load(str(tmp_path))
+    rows = read.selectExpr("offset", "payload", "spark_partition_id() AS task").collect()
+    assert [row.payload for row in sorted(rows)] == blocks and len({row.task for row in rows}) == 4
+
+
 @pytest.fixture
 def folder(tmp_path):
     for number, content in enumerate(LAYOUTS.values()):
@@ -154,6 +193,8 @@ def test_the_query_agrees_with_its_statement_and_stores_a_repeated_payload_once(
     assert_same_rows(archived, stated(statements.PAGE_ARCHIVE, str(tmp_path)))
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "archive").iterdir())
     assert stored.count(b"flood") == 400
+    written = table.selectExpr("page_id", "coalesce(url, 'about:blank')", "coalesce(html, '')")
+    assert sorted(pages.restore_pages(spark, str(tmp_path / "archive")).collect()) == sorted(written.collect())
 
 
 @pytest.mark.parametrize("ids", [[], [None, 1, 1, 2, 2]])
@@ -164,3 +205,5 @@ def test_repeated_rows_missing_ids_and_hostile_urls(spark, tmp_path, ids):
     index = pages.index_pages(spark, str(tmp_path / "archive")).sort("page_id")
     expected = [(n, "revisit", 2, 1000) if n == 1 else (n, "response", None, 1000) for n in ids]
     assert index.select("page_id", "record_type", "refers_to", "payload_bytes").collect() == expected
+    restored = pages.restore_pages(spark, str(tmp_path / "archive")).sort("page_id")
+    assert restored.select("page_id", "html").collect() == [(n, "h" * 1000) for n in ids]
