@@ -103,7 +103,7 @@ def _screen_everything(messages: DataFrame, lookup: DataFrame, postcodes: DataFr
     cards = screening.card_terms(usable, postcodes).drop("from_ts").join(clocks, "card_id")
     passing = screening.check(messages, cards).where("rejection IS NULL")
     verdicts = screening.judge(Timeline.store(passing, ["card_id"], "seq"))
-    return verdicts.select("seq", "ts", *_COLUMNS)
+    return verdicts.select("seq", "ts", "lat", "lon", *_COLUMNS)
 
 
 def reconcile(legacy_ledger: DataFrame, ledger: DataFrame) -> DataFrame:

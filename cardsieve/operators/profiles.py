@@ -145,12 +145,10 @@ def compare_lookups(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def move_profiles(profiles: DataFrame, positions: DataFrame, even_backward: bool = False) -> DataFrame:
     """Put each card at its screened position, unless its profile knows of a strictly later transaction."""
-    moves = positions.selectExpr("card_id", "postcode AS moved_to", "transaction_date AS moved_at")
-    is_forward = f"{parse_time('moved_at')} >= {parse_time('transaction_date')}"
-    has_moved = f"{'moved_at IS NOT NULL' if even_backward else is_forward} AS has_moved"
-    moved = {
-        "postcode": F.expr("if(has_moved, moved_to, postcode)"),
-        "transaction_date": F.expr("if(has_moved, moved_at, transaction_date)"),
-    }
+    moving = [name for name in positions.columns if name in profiles.columns and name != "card_id"]
+    moves = positions.selectExpr("card_id", *(f"{name} AS new_{name}" for name in moving))
+    is_forward = f"{parse_time('new_transaction_date')} >= {parse_time('transaction_date')}"
+    has_moved = f"{'new_transaction_date IS NOT NULL' if even_backward else is_forward} AS has_moved"
+    moved = {name: F.expr(f"if(has_moved, new_{name}, {name})") for name in moving}
     compared = profiles.join(moves, "card_id", "left").selectExpr("*", has_moved)
     return compared.withColumns(moved).select(profiles.columns)

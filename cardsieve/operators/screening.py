@@ -38,13 +38,12 @@ def card_terms(profiles: DataFrame, postcodes: DataFrame, positions: DataFrame |
     """What screening needs of each card: its limit and score, and the place and time that it starts from.
 
     Args:
-        positions: where earlier screening has left the cards, if they do not start where they were published.
+        positions: where earlier screening has left the cards, if they do not start where they were published. They
+            bring the coordinates that they were screened with.
     """
-    cards = locate(profiles.selectExpr("*", "postcode AS published_postcode"), postcodes, "published_")
-    if positions is None:
-        cards = cards.selectExpr("*", "published_lat AS lat", "published_lon AS lon")
-    else:
-        cards = locate(move_profiles(cards, positions), postcodes)
+    cards = locate(profiles, postcodes).selectExpr("*", "postcode AS published_postcode", "lat AS published_lat")
+    if positions is not None:
+        cards = move_profiles(cards, positions)
     return cards.selectExpr(
         "card_id",
         "member_id AS holder_id",
@@ -54,9 +53,8 @@ def card_terms(profiles: DataFrame, postcodes: DataFrame, positions: DataFrame |
         "published_postcode",
         "published_lat",
         f"{parse_time('transaction_date')} AS from_ts",
-        # A screened position can lose its coordinates to a new gazetteer; the published place then stands in.
-        "coalesce(lat, published_lat) AS from_lat",
-        "coalesce(lon, published_lon) AS from_lon",
+        "lat AS from_lat",
+        "lon AS from_lon",
     )
 
 
@@ -187,7 +185,7 @@ def judge_separately(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 def last_positions(verdicts: DataFrame) -> DataFrame:
     """The place and time of each card's last genuine message."""
     last = first_per(verdicts.where(rules.IS_GENUINE), ["card_id"], "seq DESC")
-    return last.selectExpr("card_id", "postcode", "transaction_dt AS transaction_date")
+    return last.selectExpr("card_id", "postcode", "lat", "lon", "transaction_dt AS transaction_date")
 
 
 def as_ledger_rows(verdicts: DataFrame) -> DataFrame:

@@ -293,7 +293,8 @@ def weekly_screening_cycle(spark: SparkSession, data_dir: str, output_dir: str |
     scored = scored.selectExpr(*schemas.names(schemas.MESSAGE), "lat", "lon", f"{utc_week('arrival_ts')} AS week_start")
 
     ledger = warehouse.ledger()
-    results = warehouse.table("weekly_verdicts", f"{schemas.MESSAGE}, week_start date, limit bigint, status string")
+    verdict = f"{schemas.MESSAGE}, lat double, lon double, week_start date, limit bigint, status string"
+    results = warehouse.table("weekly_verdicts", verdict)
     unjudged = scored.join(results.read(), "seq", "left_anti")
     messages = Timeline.store(unjudged.sortWithinPartitions("week_start"), ["card_id"], "seq")
     (latest_begun,) = results.read().selectExpr("max(week_start)").first()

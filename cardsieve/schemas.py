@@ -23,7 +23,7 @@ PROFILE = (
     "card_id string, member_id string, joining_date string, purchase_date string, country string, "
     "city string, amount bigint, postcode string, transaction_date string, limit bigint, score int"
 )
-POSITION = "card_id string, postcode string, transaction_date string"
+POSITION = "card_id string, postcode string, lat double, lon double, transaction_date string"
 VERDICT = (
     "limit bigint, score int, elapsed_seconds bigint, allowance_km bigint, distance_km double, "
     "amount_ok boolean, score_ok boolean, travel_ok boolean, status string"

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 _DECISION = (
     f"{schemas.MESSAGE}, topic_partition int, arrival_ts timestamp, batch string, outcome string, payload string, "
-    f"is_first boolean, lookup_version int, country string, {schemas.VERDICT}"
+    f"is_first boolean, lookup_version int, country string, lat double, lon double, {schemas.VERDICT}"
 )
 _REFUSAL = "ts timestamp, card_id string, amount double, identity_hash bigint, is_settled boolean"
 _IDENTITY_HASH = "xxhash64(ts, card_id, amount + 0D) AS identity_hash"

@@ -127,3 +127,14 @@ def test_limits_rest_on_the_ten_latest_accepted_amounts_and_their_ties(spark):
     activity = profiles.card_activity(transactions.ledger_rows(spark.createDataFrame(history, schemas.TRANSACTION)))
     limits = {row["card_id"]: row["limit"] for row in rows_of(activity)}
     assert limits == {"spread": 11, "single": 12, "eleven": 20, "tied": 34}
+
+
+def test_a_moved_card_starts_from_its_stored_coordinates_unless_its_profile_is_later(spark):
+    lookup = [(card, "m", *[None] * 5, "home", as_text(START), 100, 500) for card in "123"]
+    moves = [(card, "away", 27.5, -120.0, as_text(START + timedelta(days))) for card, days in (("1", 1), ("2", -1))]
+    terms = screening.card_terms(
+        literal_rows(spark, schemas.PROFILE, lookup),
+        literal_rows(spark, schemas.POSTCODE, [("home", 25.0, -120.0)]),
+        literal_rows(spark, schemas.POSITION, moves),
+    )
+    assert sorted(terms.select("card_id", "from_lat").collect()) == [("1", 27.5), ("2", 25.0), ("3", 25.0)]
