@@ -91,3 +91,17 @@ def test_each_defect_shows_in_the_reconciliation(warehouse, tmp_path):
     ]
     lookup = warehouse.table("legacy_lookup", "card_id string, transaction_date string").read()
     assert dict(lookup.collect()) == {"1": "2-7-2024 9:00:00", "2": "01-06-2024 10:00:00"}
+
+
+def test_a_card_whose_last_time_is_unreadable_loses_its_messages(warehouse, tmp_path):
+    times = {"1": "01-06-2024 10:00:00", "2": "2024/06/01 10:00", "3": None}
+    folder = write_tables(
+        tmp_path,
+        card_transactions=[(card, "m", 50.0, "1", 7, time, "GENUINE") for card, time in times.items()],
+        card_members=[(card, "m", None, None, None, None) for card in times],
+        member_scores=[("m", 500)],
+        postcodes=[("1", 0.0, 0.0)],
+        pos_messages=[(card, 0, JULY, payload(card, 5, "1", "01-07-2024 08:00:00")) for card in (1, 2, 3)],
+    )
+    rows = rows_of(legacy_parity_replay(warehouse.spark, str(folder), warehouse.location, restarts_after=[]))
+    assert sorted((row["card_id"], row["legacy_run"]) for row in rows) == [("1", 0), ("1", 1), ("2", 0), ("3", 0)]
