@@ -138,13 +138,30 @@ class TextCNN:
         return [by_embedding, by_kernel, np.tensordot(errors, pooled, 1), errors.sum(keepdims=True)]
 
 
+class _Examples(Sequence):
+    """Each text's ``_features``, held as numbers into the vocabulary of its slice: 4 bytes a word."""
+
+    def __init__(self, texts: pa.Array, stems: Sequence[int]):
+        self.slices = list(slice_bounds(texts))
+        self._texts = []
+        for start, end in self.slices:
+            hashes, counts = _features(texts[start:end], stems)
+            _, firsts, numbers = np.unique(hashes[0], return_index=True, return_inverse=True)
+            vocabulary = hashes[:, firsts]
+            self._texts += [(vocabulary, words) for words in np.split(numbers.astype(np.int32), np.cumsum(counts)[:-1])]
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def __getitem__(self, at: int) -> np.ndarray:
+        vocabulary, words = self._texts[at]
+        return vocabulary.take(words, axis=1)
+
+
 def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextCNN:
     """Train on texts labelled 0 or 1. Without examples of both, every text scores about the share of label 1."""
     random = np.random.default_rng(training.seed)
-    examples = []
-    for start, end in slice_bounds(texts):
-        hashes, counts = _features(texts[start:end], training.stems)
-        examples += np.split(hashes, np.cumsum(counts)[:-1], axis=1)
+    examples = _Examples(texts, training.stems)
 
     widths = np.repeat(training.widths, training.filters)
     within_width = (np.arange(widths.max())[:, None] < widths)[:, None, :]
@@ -183,17 +200,26 @@ def _features(texts: pa.Array, stems: Sequence[int]) -> tuple[np.ndarray, np.nda
     return np.stack([words.hashes(), *(mix(words.hashes(length) + length) for length in stems)]), words.counts()
 
 
-def _seed_embeddings(model: TextCNN, examples: Sequence[np.ndarray], labels: np.ndarray) -> None:
+def _count_texts(examples: _Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, how many texts have each, and how many texts of label 1. Counted a slice at a time."""
+    hashes, seen, hits = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for start, end in examples.slices:
+        present = [np.unique(examples[at]) for at in range(start, end)]
+        flagged = np.repeat(labels[start:end] != 0, list(map(len, present)))
+        hashes, places = np.unique(np.concatenate([hashes, *present]), return_inverse=True)
+        seen = np.bincount(places, np.append(seen, np.ones(len(flagged))))
+        hits = np.bincount(places, np.append(hits, flagged))
+    return hashes, seen, hits
+
+
+def _seed_embeddings(model: TextCNN, examples: _Examples, labels: np.ndarray) -> None:
     """Give each bucket to its most telling hash, and start its first dimension at that hash's evidence for label 1.
 
     Max pooling passes a gradient to one window per filter. From a random start that would be an arbitrary window,
     which the network then learns by heart. The evidence is how far the lower Wilson bound of the hash's share of
     label 1 exceeds the overall share.
     """
-    present = [np.unique(example) for example in examples]
-    hashes, seen = np.unique(np.concatenate(present), return_counts=True)
-    flagged = np.concatenate([found for found, label in zip(present, labels) if label])
-    hits = np.bincount(np.searchsorted(hashes, np.sort(flagged)), minlength=len(hashes))
+    hashes, seen, hits = _count_texts(examples, labels)
     z = _CONFIDENCE
     lower = (hits + z * z / 2 - z * np.sqrt(hits * (seen - hits) / seen + z * z / 4)) / (seen + z * z)
     overall = hits.sum() / (seen.sum() + 1)

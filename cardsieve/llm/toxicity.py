@@ -81,6 +81,8 @@ class ToxicityFilter:
     def fit(cls, docs: DataFrame, labels: DataFrame) -> "ToxicityFilter":
         """``train`` and ``calibrate``. Without any toxic label the filter rejects nothing."""
         model = train(docs, labels)
+        # Arrow would otherwise keep the sample's memory for the rest of the application.
+        pa.default_memory_pool().release_unused()
         return cls(model, calibrate(model, docs, labels))
 
     def judge(self, docs: DataFrame) -> DataFrame:

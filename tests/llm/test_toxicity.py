@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -127,3 +128,14 @@ def test_without_labels_nothing_is_rejected(spark):
     untaught = ToxicityFilter.fit(docs, literal_rows(spark, LABEL, []))
     assert untaught.keep_clean(docs).count() == 1
     assert untaught.judge(documents(spark, [])).collect() == []
+
+
+def test_training_holds_a_few_bytes_for_each_word_of_the_sample():
+    texts = pa.array([" ".join(f"w{word}" for word in range(number, number + 2000)) for number in range(1200)])
+    tracemalloc.start()
+    try:
+        text_cnn.fit(texts, np.arange(len(texts)) % 2, Training(steps=2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 2000 * len(texts)
