@@ -12,6 +12,7 @@ from cardsieve.sources import feeds
 from cardsieve.sources.feeds import Feed
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import files, scratch
+from cardsieve.storage.buckets import Keys
 from cardsieve.storage.warehouse import Warehouse
 
 
@@ -39,21 +40,27 @@ def expose_folder(warehouse: Warehouse, name: str, folder: str, feed: Feed) -> D
 def merge_dimension(inputs: Inputs, warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     """Merge delivered lines into the stored cards or scores, which start as the input table, and return them.
 
-    Only changed rows are written. Lines that are broken or lack a required value are quarantined.
+    Only changed rows are written. Lines that are broken or lack a required value are quarantined. Once the input table
+    has been merged as it is now, only the delivered keys are looked at.
     """
-    original, merge, required = {
-        feeds.MEMBERS: (inputs.members, dimensions.merge_members, ["card_id"]),
-        feeds.SCORES: (inputs.scores, dimensions.merge_scores, ["member_id", "score"]),
+    table, original, merge, required = {
+        feeds.MEMBERS: ("card_members", inputs.members, dimensions.merge_members, ["card_id"]),
+        feeds.SCORES: ("member_scores", inputs.scores, dimensions.merge_scores, ["member_id", "score"]),
     }[feed]
     dimension, delivered = warehouse.dimension(feed), feeds.parse(lines, feed)
 
     def upsert_changes() -> None:
-        stored = dimension.read()
-        merged = merge(stored.unionByName(original(), allowMissingColumns=True), delivered)
+        notes = {"input": inputs.fingerprint(table)}
+        if dimension.notes == notes:
+            stored = dimension.read(Keys(delivered, dimension.cluster_by))
+            merged = merge(stored, delivered)
+        else:
+            stored = dimension.read()
+            merged = merge(stored.unionByName(original(), allowMissingColumns=True), delivered)
         with scratch.scope(warehouse.spark):
             changes = scratch.materialize(without(merged, stored, stored.columns))
             if not (dimension.version and changes.isEmpty()):
-                dimension.upsert(changes)
+                dimension.upsert(changes, notes=notes)
 
     reason = " ".join(f"WHEN {column} IS NULL THEN 'no_{column}'" for column in required)
     refused = delivered.selectExpr("*", f"CASE {reason} END AS reason").where("reason IS NOT NULL")

@@ -25,8 +25,11 @@ class Inputs:
 
     def history_label(self) -> str:
         """Names the history's files as they are now, so that they are loaded once, and again if they change."""
-        form = "parquet" if self._has("card_transactions") else "csv"
-        return "history-" + files.fingerprint(self.spark, f"{self.folder}/card_transactions.{form}")
+        return "history-" + self.fingerprint("card_transactions")
+
+    def fingerprint(self, table: str) -> str:
+        form = "parquet" if self._has(table) else "csv"
+        return files.fingerprint(self.spark, f"{self.folder}/{table}.{form}")
 
     def members(self) -> DataFrame:
         return self._read_feed("card_members", feeds.MEMBERS)

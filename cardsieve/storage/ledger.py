@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.times import midnight
+from cardsieve.operators import sieve
 from cardsieve.operators.relational import without
 from cardsieve.operators.transactions import DETAILS, PREFERENCE
 from cardsieve.schemas import IDENTITY
@@ -21,17 +22,6 @@ _SAME = " AND ".join(f"base.{column} = changes.{column}" for column in IDENTITY)
 # Deliveries by date, then loads from the latest, then verdicts from the earliest.
 _PRECEDENCE = f"""delivered_on DESC NULLS LAST,
     CASE WHEN seq IS NOT NULL THEN _version WHEN delivered_on IS NULL THEN -_version END, seq, {PREFERENCE}"""
-# The base is the bulk of the history. Only those of its rows that something else may override are ranked.
-_CURRENT = f"""
-    SELECT {_COLUMNS} FROM {{base}} AS base ANTI JOIN {{changes}} AS changes ON {_SAME}
-    UNION ALL
-    SELECT {_COLUMNS} FROM (
-        SELECT *, row_number() OVER (PARTITION BY {", ".join(IDENTITY)} ORDER BY {_PRECEDENCE}) AS place
-        FROM (
-            SELECT * FROM {{base}} AS base SEMI JOIN {{changes}} AS changes ON {_SAME}
-            UNION ALL SELECT * FROM {{changes}}
-        )
-    ) WHERE place = 1"""
 _UNCHANGED = f"SELECT {_COLUMNS} FROM {{base}}"
 
 SOURCE = "CASE WHEN delivered_on IS NOT NULL THEN 'delivery' WHEN seq IS NOT NULL THEN 'stream' ELSE 'history' END"
@@ -77,7 +67,9 @@ class Ledger:
         base, *changes = (table.scan(parts, only).selectExpr(_aligned(table)) for table, parts in self._pieces())
         if not changes:
             return base.drop("_version")
-        return self._spark.sql(_CURRENT, base=base, changes=reduce(DataFrame.union, changes))
+        tables = {"base": base, "changes": reduce(DataFrame.union, changes)}
+        untouched, ranked = (self._spark.sql(text, **tables) for text in self._current(is_whole=not only))
+        return untouched.union(ranked)
 
     def view_text(self) -> str:
         """``read`` as the text of a catalog view over the parts that make up the ledger now."""
@@ -89,7 +81,7 @@ class Ledger:
             return f"SELECT {', '.join(_aligned(table))} FROM parquet.`{folders}/{{*,*/*}}.parquet`"
 
         base, *changes = (scan(*piece) for piece in self._pieces())
-        text = _CURRENT if changes else _UNCHANGED
+        text = " UNION ALL ".join(self._current(is_whole=True)) if changes else _UNCHANGED
         return text.format(base=f"({base})", changes=f"({' UNION ALL '.join(changes)})")
 
     def read_with_archive(self, only: Keys | None = None) -> DataFrame:
@@ -120,6 +112,23 @@ class Ledger:
                 section.replace(marked.where(f"NOT ({is_old}) AND {SOURCE} = '{source}'"))
         return [folder for section in self._sections.values() for folder in section.free()]
 
+    def _current(self, is_whole: bool) -> tuple[str, str]:
+        """Queries over ``{base}`` and ``{changes}``: the rows that nothing overrides, and the winners among the rest.
+
+        The base is the bulk of the history. A large one is sieved, so that only rows that may have a rival move.
+        """
+        base, *changes = (sum(part.size for part in parts) for _, parts in self._pieces())
+        if is_whole and sieve.pays_off(self._spark, base):
+            marked = sieve.marked_text("{base}", "{changes}", IDENTITY, sieve.rows_in(sum(changes)))
+            untouched, contested = (f"{marked} WHERE {how} {sieve.PASSES}" for how in ("NOT", ""))
+        else:
+            join = f"JOIN {{changes}} AS changes ON {_SAME}"
+            untouched, contested = (f"{{base}} AS base {how} {join}" for how in ("ANTI", "SEMI"))
+        ranked = f"""
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(IDENTITY)} ORDER BY {_PRECEDENCE}) AS place
+            FROM (SELECT {_COLUMNS}, _version FROM {contested} UNION ALL SELECT * FROM {{changes}})"""
+        return f"SELECT {_COLUMNS} FROM {untouched}", f"SELECT {_COLUMNS} FROM ({ranked}) WHERE place = 1"
+
     def _pieces(self) -> list[tuple[Table, Sequence[Part]]]:
         """The base, and then whatever else each section holds."""
         base = self.history.parts[:1]

@@ -39,7 +39,8 @@ class Warehouse:
 
     def dimension(self, feed: Feed) -> KeyedTable:
         """The cards or the scores, by the feed's first column, each row with the delivery that it came by, if any."""
-        return self.keyed_table(f"dimensions/{feed.name}", f"{feed.schema}, delivered_on date", feed.columns[0])
+        key = feed.columns[0]
+        return self.keyed_table(f"dimensions/{feed.name}", f"{feed.schema}, delivered_on date", key, cluster_by=key)
 
     def ledger(self) -> Ledger:
         return Ledger(self.spark, self.path("ledger"))
