@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -261,6 +261,17 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
         for seq, takes_over in ((unread, False), (takeover, True))
     )
     replay = set_up(inputs, warehouse, breaks=[seq for seq, *_ in events])
+
+    @cache
+    def holders_at(*dimension_versions: int) -> DataFrame:
+        return scratch.materialize(current_holders(inputs, warehouse))
+
+    def holders() -> DataFrame:
+        return holders_at(*(warehouse.dimension(feed).version for feed in (feeds.MEMBERS, feeds.SCORES)))
+
+    def rebuilt(rows: DataFrame) -> DataFrame:
+        return scratch.materialize(profiles.build_lookup(rows, holders()))
+
     with scratch.scope(spark), ThreadPoolExecutor() as pool, screener.running(replay.stream) as query:
         for seq, takes_over, label in events:
             replay.feed(query, until=seq)
@@ -270,7 +281,7 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
             else:
                 ledger = warehouse.ledger()
                 read = ledger.read().where(f"seq IS NULL OR seq < {seq}L")
-                build = partial(scratch.materialize, profiles.build_lookup(read, current_holders(inputs, warehouse)))
+                build = partial(rebuilt, read)
                 notes = provenance(ledger, DEFAULT_POLICY, with_verdicts=False)
                 running[label] = in_background(pool, spark, build), notes
         replay.feed(query)

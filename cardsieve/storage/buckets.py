@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach
 from cardsieve.storage import files
 
@@ -21,11 +22,15 @@ class Keys:
     """The values, other than null, that some stored rows have in a text or integer column.
 
     At most ``MAX_LISTED_KEYS`` of them are collected, and become a filter that reaches the Parquet scan. Of more, only
-    the bucket numbers are collected, and a join does the rest.
+    the bucket numbers are collected, and a sieve and a join do the rest.
+
+    Attributes:
+        is_exact: false saves that join, for readers that join on the column anyway and so ignore rows of other keys.
     """
 
     rows: DataFrame
     column: str
+    is_exact: bool = True
 
     def folders(self, folder: str, count: int) -> list[str]:
         """Where the keys can be in a folder of ``count`` buckets."""
@@ -34,9 +39,13 @@ class Keys:
         return [_bucket_folder(folder, bucket) for bucket in {bucket % count for bucket in self._buckets}]
 
     def narrow(self, stored: DataFrame) -> DataFrame:
-        if self._listed is None:
-            return attach(stored, self._distinct, self.column, how="left_semi").select(stored.columns)
-        return stored.where(f"{self.column} IN ({', '.join(map(_literal, self._listed)) or 'NULL'})")
+        if self._listed is not None:
+            return stored.where(f"{self.column} IN ({', '.join(map(_literal, self._listed)) or 'NULL'})")
+        if sieve.pays_off(stored.sparkSession, input_size(stored)):
+            stored = sieve.passing(stored, self._distinct, [self.column], self._summary["keys"])
+        if not self.is_exact:
+            return stored
+        return attach(stored, self._distinct, self.column, how="left_semi").select(stored.columns)
 
     @cached_property
     def _distinct(self) -> DataFrame:
@@ -51,7 +60,12 @@ class Keys:
     def _buckets(self) -> set[int]:
         if self._listed is not None:
             return set(self._listed.values())
-        return set(self.rows.selectExpr(f"collect_set({_bucket(self.column, _MAX_BUCKETS)})").first()[0])
+        return set(self._summary["buckets"])
+
+    @cached_property
+    def _summary(self) -> Row:
+        used = f"collect_set({_bucket(self.column, _MAX_BUCKETS)}) AS buckets"
+        return self.rows.selectExpr(used, f"approx_count_distinct({self.column}) AS keys").first()
 
 
 def input_size(rows: DataFrame) -> int:

@@ -94,7 +94,7 @@ class Screening(StreamJob):
         profiles = self.warehouse.lookup().profiles
         if not profiles.version:
             raise ValueError(f"no lookup has been published in {self.warehouse.location}")
-        own_cards = Keys(messages.where("error IS NULL"), "card_id")
+        own_cards = Keys(messages.where("error IS NULL"), "card_id", is_exact=False)
         positions = self._positions.read(own_cards) if self._positions.version else None
         checked = screening.check(messages, screening.card_terms(profiles.read(own_cards), self.postcodes, positions))
         due = firsts.selectExpr("seq", "true AS is_first")

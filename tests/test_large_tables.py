@@ -70,3 +70,14 @@ def test_reading_the_ledger_shuffles_only_rows_that_may_have_a_rival(spark, tmp_
 def test_a_large_warehouse_is_operated_like_a_small_one(spark, awkward):
     operated = all_jobs()["warehouse_operation"](as_if_large(spark), awkward.folder)
     assert_same_rows(operated, operate_by_hand(awkward))
+
+
+@pytest.mark.parametrize("is_exact", [True, False])
+def test_a_read_by_many_keys_leaves_the_other_rows_in_place(spark, tmp_path, is_exact):
+    session, count = as_if_large(spark, 1 << 20), buckets.MAX_LISTED_KEYS + 1
+    table = Warehouse(session, str(tmp_path)).table("t", "id bigint", cluster_by="id")
+    table.replace(session.range(20 * count))
+    found = table.read(buckets.Keys(session.range(count), "id", is_exact))
+    assert 0 < shuffled_rows(found) < 6 * count
+    assert found.where(f"id < {count}").count() == count
+    assert found.count() <= (count if is_exact else 1.2 * count)
