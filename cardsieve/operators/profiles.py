@@ -1,5 +1,7 @@
 """Card profiles: a spending limit, the last accepted place and time, and the holder's score."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from cardsieve import schemas
 from cardsieve.functions import exprs
 from cardsieve.functions.numbers import whole_part
 from cardsieve.functions.rules import IS_ACCEPTED, control_limit, spending_limit
-from cardsieve.functions.times import parse_time
+from cardsieve.functions.times import midnight, parse_time
+from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach, first_per
 from cardsieve.policy import DEFAULT_POLICY, Policy
+from cardsieve.schemas import IDENTITY
+from cardsieve.storage import buckets, scratch
 
 PROFILE_COLUMNS = schemas.names(schemas.PROFILE)
 _HOLDER_COLUMNS = ("member_id", "joindate AS joining_date", "last_update AS purchase_date", "country", "city")
@@ -23,11 +28,16 @@ def recent_rows(ledger: DataFrame, count: int) -> DataFrame:
     return ledger.where(IS_ACCEPTED).selectExpr("*", rank).where(f"recency_rank <= {count}")
 
 
-def mark_basis(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every ledger row, and whether it ``is_basis`` of its card's profile, that is, among its ``recent_rows``."""
-    oldest = recent_rows(ledger, policy.recent).groupBy("card_id").agg(*exprs("min(ts) AS basis_from"))
-    is_basis = f"coalesce({IS_ACCEPTED} AND ts >= basis_from, false) AS is_basis"
-    return attach(ledger, oldest, "card_id").selectExpr(*ledger.columns, is_basis)
+def mark_basis(ledger: DataFrame, before: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every row of a stored ledger. One from before the day ``is_basis`` if it is among its card's ``recent_rows``.
+
+    The rows should lie together by bucket. They stay so, and only those that may be marked are moved.
+    """
+    old_basis = recent_rows(ledger, policy.recent).where(f"ts < {midnight(before)}")
+    old_basis = scratch.materialize(old_basis.selectExpr(*IDENTITY, "true AS is_basis"))
+    likely, others = sieve.split(ledger, old_basis, IDENTITY, old_basis.count())
+    marked = likely.join(old_basis, list(IDENTITY), "left").fillna(False, "is_basis")
+    return buckets.gather(marked, "card_id", in_place=others.selectExpr("*", "false AS is_basis"))
 
 
 def limit_basis(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

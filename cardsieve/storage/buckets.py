@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach
@@ -13,6 +14,8 @@ BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
 _BUCKET_BYTES = 64 << 20
 _MAX_BUCKETS = 1 << 12
 MAX_LISTED_KEYS = 5000
+# Rows that carry this column lie together by bucket already, and are written without another shuffle.
+SHARE = "_bucket_share"
 # What Spark assumes of a source whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -82,12 +85,20 @@ def count_for(spark: SparkSession, size: int) -> int:
     return min(1 << (size // bucket_bytes).bit_length(), _MAX_BUCKETS)
 
 
-def write(rows: DataFrame, folder: str, column: str | None, count: int) -> None:
+def gather(rows: DataFrame, column: str, in_place: DataFrame) -> DataFrame:
+    """Bring ``rows`` together by bucket, and add those ``in_place``, which come straight from a bucketed folder."""
+    share = {SHARE: F.expr(_bucket(column, count_for(rows.sparkSession, input_size(rows))))}
+    return in_place.withColumns(share).unionByName(rows.withColumns(share).hint("rebalance", SHARE))
+
+
+def write(rows: DataFrame, folder: str, column: str | None, count: int, is_gathered: bool = False) -> None:
     """Write Parquet in ``count`` buckets, each sorted by the column. Adaptive execution splits a hot key's bucket."""
     if count == 1:
         files.parquet_writer(rows).save(folder)
         return
-    dealt = rows.selectExpr("*", f"{_bucket(column, count)} AS _bucket").hint("rebalance", "_bucket")
+    dealt = rows.selectExpr("*", f"{_bucket(column, count)} AS _bucket")
+    if not is_gathered:
+        dealt = dealt.hint("rebalance", "_bucket")
     files.parquet_writer(dealt.sortWithinPartitions("_bucket", column)).partitionBy("_bucket").save(folder)
     for bucket in range(count):
         files.make_folder(rows.sparkSession, _bucket_folder(folder, bucket))

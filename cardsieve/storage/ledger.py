@@ -13,6 +13,7 @@ from cardsieve.operators import sieve
 from cardsieve.operators.relational import without
 from cardsieve.operators.transactions import DETAILS, PREFERENCE
 from cardsieve.schemas import IDENTITY
+from cardsieve.storage import buckets
 from cardsieve.storage.buckets import Keys
 from cardsieve.storage.tables import KeyedTable, Part, Table
 
@@ -62,14 +63,18 @@ class Ledger:
     def record(self, verdicts: DataFrame, label: str = "") -> None:
         self.screened.append(self._unless_archived(verdicts, "true"), label)
 
-    def read(self, only: Keys | None = None) -> DataFrame:
-        """The live rows, of all cards or ``only`` of some, with the ``delivered_on`` or ``seq`` that each came by."""
+    def read(self, only: Keys | None = None, gathered: bool = False) -> DataFrame:
+        """The live rows, of all cards or ``only`` of some, with the ``delivered_on`` or ``seq`` that each came by.
+
+        Args:
+            gathered: keep the rows together by bucket, for writing them back.
+        """
         base, *changes = (table.scan(parts, only).selectExpr(_aligned(table)) for table, parts in self._pieces())
         if not changes:
             return base.drop("_version")
         tables = {"base": base, "changes": reduce(DataFrame.union, changes)}
         untouched, ranked = (self._spark.sql(text, **tables) for text in self._current(is_whole=not only))
-        return untouched.union(ranked)
+        return buckets.gather(ranked, "card_id", in_place=untouched) if gathered else untouched.union(ranked)
 
     def view_text(self) -> str:
         """``read`` as the text of a catalog view over the parts that make up the ledger now."""
@@ -89,7 +94,12 @@ class Ledger:
         live = self.read(only).selectExpr("*", "'live' AS store")
         if not self.archive.version:
             return live
-        return live.union(without(self.archive.read(only), live, IDENTITY).selectExpr("*", "'archive'"))
+        archived = self.archive.read(only).selectExpr("*", "'archive' AS store")
+        rivals = live.where(f"ts < {midnight(self.archive.notes['before'])}")
+        if only or not sieve.pays_off(self._spark, buckets.input_size(archived)):
+            return live.union(without(archived, rivals, IDENTITY))
+        contested, untouched = sieve.split(archived, rivals, IDENTITY, sieve.rows_in(buckets.input_size(rivals)))
+        return live.union(untouched).union(without(contested, rivals, IDENTITY))
 
     def cards_touched_since(self, versions: Mapping[str, int]) -> DataFrame:
         written = (section.written_since(versions.get(source, 0)) for source, section in self._sections.items())
@@ -98,7 +108,7 @@ class Ledger:
     def move_to_archive(self, marked: DataFrame, before: date) -> list[str]:
         """Archive the rows before a day but for those that a profile needs, and rewrite the sections with the others.
 
-        ``marked`` is a stored copy of the live rows with their ``is_basis``. No other writer may be running.
+        ``marked`` is a copy of the live rows, with ``is_basis`` for the old ones. No other writer may be running.
         Sections are rewritten in rising precedence, so a stop at any point uncovers no overridden row.
 
         Returns:

@@ -83,7 +83,7 @@ class Table:
         return self._commit.labels.get(label, self.version + 1)
 
     def replace(self, rows: DataFrame, label: str = "", notes: Mapping[str, object] | None = None) -> None:
-        self._write(self._stored(rows), label, notes=notes, replacing=True)
+        self._write(self._stored(rows), label, notes=notes, replacing=True, is_gathered=buckets.SHARE in rows.columns)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._write(self._stored(rows), label)
@@ -147,13 +147,20 @@ class Table:
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
         return self.scan(parts)
 
-    def _write(self, rows: DataFrame, label: str, notes: Mapping | None = None, replacing: bool = False) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        notes: Mapping | None = None,
+        replacing: bool = False,
+        is_gathered: bool = False,
+    ) -> None:
         self._commit = self._latest_commit()
         if self.has(label):
             return
         kept, version = [] if replacing else self._merge_latest(), self.version + 1
         expected_size = buckets.input_size(rows) if self.cluster_by and not kept else 0
-        part = self._write_part(rows.selectExpr("*", f"{version}L AS _version"), version, expected_size)
+        part = self._write_part(rows.selectExpr("*", f"{version}L AS _version"), version, expected_size, is_gathered)
         labels = [*self._commit.labels.items(), *([(label, version)] if label else [])][-_REMEMBERED_LABELS:]
         self._publish(_Commit(version, [*kept, part], dict(labels), notes or (self.notes if kept else {})))
 
@@ -166,10 +173,10 @@ class Table:
                 return [*self.parts[:start], self._write_part(merged, run[-1].version, size)]
         return self.parts
 
-    def _write_part(self, rows: DataFrame, version: int, expected_size: int) -> Part:
+    def _write_part(self, rows: DataFrame, version: int, expected_size: int, is_gathered: bool = False) -> Part:
         count = buckets.count_for(self.spark, expected_size) if self.cluster_by else 1
         part = Part(f"{version:010d}-{uuid4().hex[:12]}", version, 0, count)
-        buckets.write(rows, self.folder_of(part), self.cluster_by, count)
+        buckets.write(rows, self.folder_of(part), self.cluster_by, count, is_gathered)
         retention.adopt(self.location, self.folder_of(part))
         return part._replace(size=files.size(self.spark, self.folder_of(part)))
 
@@ -201,7 +208,7 @@ class KeyedTable(Table):
         changes = self._stored(rows)
         if delete is not None and self._latest_commit().parts:
             changes = changes.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
-        self._write(changes, label, notes=notes)
+        self._write(changes, label, notes=notes, is_gathered=buckets.SHARE in rows.columns)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._columns).selectExpr("*", "false AS _deleted")

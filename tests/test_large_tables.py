@@ -1,14 +1,16 @@
 """The plans that large tables get: they shuffle little, and give the rows that the plain plans give."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import sieve, transactions
+from cardsieve.plans import operations
 from cardsieve.plans.registry import all_jobs
 from cardsieve.session import fork
-from cardsieve.storage import buckets, scratch
+from cardsieve.storage import buckets, files, scratch
 from cardsieve.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.test_operations import operate_by_hand
@@ -47,6 +49,14 @@ def loaded(spark: SparkSession, folder, card: str = "id % 500") -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def shuffled_by_writes(monkeypatch) -> list[float]:
+    """For each Parquet write from now on, the rows that its plan shuffles."""
+    counts, writer = [], files.parquet_writer
+    monkeypatch.setattr(files, "parquet_writer", lambda rows: counts.append(shuffled_rows(rows)) or writer(rows))
+    return counts
+
+
 @pytest.mark.parametrize("expected", [0, 1000])
 def test_a_sieve_of_any_size_holds_no_match_back(spark, expected):
     rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS key")
@@ -81,3 +91,13 @@ def test_a_read_by_many_keys_leaves_the_other_rows_in_place(spark, tmp_path, is_
     assert 0 < shuffled_rows(found) < 6 * count
     assert found.where(f"id < {count}").count() == count
     assert found.count() <= (count if is_exact else 1.2 * count)
+
+
+def test_archiving_leaves_most_rows_in_their_buckets(spark, tmp_path, shuffled_by_writes):
+    warehouse = loaded(spark, tmp_path, card="if(id < 5, -1, id % 100)")
+    shuffled_by_writes.clear()
+    operations.archive(warehouse, date(2024, 1, 1))
+    assert 0 < sum(shuffled_by_writes) < ROWS * 0.6
+    rows = warehouse.ledger().read_with_archive()
+    assert shuffled_rows(rows) < ROWS / 10
+    assert dict(rows.groupBy("store").count().collect()) == {"live": ROWS // 2 + 5, "archive": ROWS // 2 - 5}
