@@ -134,8 +134,10 @@ def refresh_lookup(
 ) -> DataFrame:
     """What ``build_lookup`` would give, ranking only the ledger rows of touched or unpublished cards."""
     kept = published.select(*_ACTIVITY_COLUMNS).join(touched_cards, "card_id", "left_anti")
-    stale_cards = publishable(holders).select("card_id").join(kept, "card_id", "left_anti")
-    rebuilt = card_activity(attach(ledger, stale_cards, "card_id", how="left_semi"), policy)
+    stale_cards = scratch.materialize(publishable(holders).select("card_id").join(kept, "card_id", "left_anti"))
+    # A join before the ranking would shuffle the whole ledger rather than each card's latest rows.
+    candidates = sieve.passing(ledger, stale_cards, ["card_id"], stale_cards.count())
+    rebuilt = card_activity(candidates, policy).join(stale_cards, "card_id")
     activity = kept.unionByName(rebuilt.select(*_ACTIVITY_COLUMNS))
     return publishable(candidate_profiles(activity, holders)).select(PROFILE_COLUMNS)
 

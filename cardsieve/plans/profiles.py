@@ -85,8 +85,10 @@ def refresh_lookup(
     old, notes = published.read(), provenance(ledger, policy, with_verdicts)
     touched = ledger.cards_touched_since(published.notes if published.notes.get("policy") == notes["policy"] else {})
     rows = ledger.read() if with_verdicts else ledger.read().where("seq IS NULL")
-    new = profiles.refresh_lookup(old, rows, touched, current_holders(inputs, warehouse), policy)
-    changes = warehouse.save("lookup_changes", profiles.compare_lookups(old, new))
+    with scratch.scope(warehouse.spark):
+        holders = scratch.materialize(current_holders(inputs, warehouse))
+        new = profiles.refresh_lookup(old, rows, touched, holders, policy)
+        changes = warehouse.save("lookup_changes", profiles.compare_lookups(old, new))
     published.upsert(changes.where("change <> 'removed'"), label, changes.where("change = 'removed'"), notes)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import sieve, transactions
+from cardsieve.operators import profiles, sieve, transactions
 from cardsieve.plans import operations
 from cardsieve.plans.registry import all_jobs
 from cardsieve.session import fork
@@ -101,3 +101,14 @@ def test_archiving_leaves_most_rows_in_their_buckets(spark, tmp_path, shuffled_b
     rows = warehouse.ledger().read_with_archive()
     assert shuffled_rows(rows) < ROWS / 10
     assert dict(rows.groupBy("store").count().collect()) == {"live": ROWS // 2 + 5, "archive": ROWS // 2 - 5}
+
+
+def test_a_refresh_shuffles_only_the_rows_of_touched_cards(spark):
+    rows = transactions.keyed(postings(as_if_large(spark), card="id % 100"))
+    details = (f"'' AS {name}" for name in ("joindate", "last_update", "country", "city"))
+    members = rows.selectExpr("card_id", "member_id", *details).distinct()
+    holders = scratch.materialize(profiles.card_holders(members, members.selectExpr("member_id", "500 AS score")))
+    published = scratch.materialize(profiles.build_lookup(rows.where("amount <> 9907"), holders))
+    refreshed = profiles.refresh_lookup(published, rows, holders.where("card_id = '7'").select("card_id"), holders)
+    assert 0 < shuffled_rows(refreshed) < ROWS / 10
+    assert set(refreshed.collect()) == set(profiles.build_lookup(rows, holders).collect()) != set(published.collect())
