@@ -31,6 +31,8 @@ BEFORE_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 SLICE_ROWS_SETTING = "spark.cardsieve.sliceRows"
 _MIN_SLICE_ROWS = 30_000
+# A task holds its rows once for each order that its windows need, which adaptive execution does not allow for.
+_ROWS_PER_TASK = 125_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 
@@ -38,11 +40,11 @@ _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})",
 
 
 def slice_rows(spark: SparkSession, total: int) -> int:
-    """Rows per slice. By default there are at most four slices per shuffle partition, whatever the total."""
+    """Rows per slice. By default there are four slices per shuffle partition, or more if one would overfill a task."""
     if chosen := spark.conf.get(SLICE_ROWS_SETTING, None):
         return int(chosen)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_MIN_SLICE_ROWS, ceil(total / (_SLICES_PER_PARTITION * partitions)))
+    return min(max(_MIN_SLICE_ROWS, ceil(total / (_SLICES_PER_PARTITION * partitions))), _ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -173,11 +175,18 @@ class Timeline:
                 .agg(*exprs(*(f"sum({name}) AS {name}" for name in terms.values())))
             )
 
-        own = own.transform(lambda rows: rows.repartition(*self.group))
+        own = own._spread()
         for span in sorted({span for _, span in sums.values()}):
             own = own._with_sums(span, {name: terms[term] for name, (term, its) in sums.items() if its == span})
         return own.transform(lambda rows: rows.drop(*terms.values()))
 
+    def _spread(self) -> "Timeline":
+        """Partition by slice. More rows make more tasks, not larger ones."""
+        if self.total <= _ROWS_PER_TASK:
+            return replace(self, rows=self.rows.repartition(*self.group))
+        tasks = max(ceil(self.total / _ROWS_PER_TASK), self.rows.sparkSession.sparkContext.defaultParallelism)
+        return replace(self, rows=self.rows.repartition(tasks, *self.group))
+
     def _with_sums(self, span: int, terms: dict[str, str]) -> "Timeline":
         (position,) = self.order
 

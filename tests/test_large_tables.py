@@ -1,12 +1,13 @@
 """The plans that large tables get: they shuffle little, and give the rows that the plain plans give."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import profiles, sieve, transactions
+from cardsieve.operators import profiles, sieve, timeline, transactions
 from cardsieve.plans import operations
 from cardsieve.plans.registry import all_jobs
 from cardsieve.session import fork
@@ -112,3 +113,17 @@ def test_a_refresh_shuffles_only_the_rows_of_touched_cards(spark):
     refreshed = profiles.refresh_lookup(published, rows, holders.where("card_id = '7'").select("card_id"), holders)
     assert 0 < shuffled_rows(refreshed) < ROWS / 10
     assert set(refreshed.collect()) == set(profiles.build_lookup(rows, holders).collect()) != set(published.collect())
+
+
+def largest_task(events: timeline.Timeline) -> int:
+    tasks = events.result().selectExpr("*", "spark_partition_id() AS task").collect()
+    return max(Counter(row.task for row in tasks).values())
+
+
+def long_timeline(spark: SparkSession, monkeypatch) -> timeline.Timeline:
+    monkeypatch.setattr(timeline, "_ROWS_PER_TASK", ROWS // 40, raising=False)
+    return timeline.Timeline.of(spark.range(ROWS).selectExpr("if(id % 5 = 0, 0, id) AS card", "id"), ["card"], "id")
+
+
+def test_trailing_sums_over_more_rows_get_more_tasks(spark, monkeypatch):
+    assert largest_task(long_timeline(spark, monkeypatch).trailing_sums(recent=("1", 10))) < ROWS / 8
