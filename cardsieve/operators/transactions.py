@@ -7,6 +7,7 @@ from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.times import parse_time
 from cardsieve.operators.relational import first_per, without
 from cardsieve.schemas import IDENTITY
+from cardsieve.storage.buckets import SHARE
 
 # The fields in which copies of a transaction can differ. The least copy is kept, so FRAUD beats GENUINE.
 DETAILS = ("status", "postcode", "pos_id", "member_id")
@@ -40,7 +41,8 @@ def identities(postings: DataFrame) -> DataFrame:
 
 def ledger_rows(history: DataFrame) -> DataFrame:
     """The preferred copy of every transaction, whatever the order or repetition of the postings."""
-    return first_per(keyed(history), IDENTITY, PREFERENCE)
+    shares = [SHARE] if SHARE in history.columns else []
+    return first_per(keyed(history), [*IDENTITY, *shares], PREFERENCE)
 
 
 def delivered_rows(postings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
 from cardsieve.sources.inputs import Inputs
 from cardsieve.sources.replay import replay_deliveries
+from cardsieve.storage import buckets
 from cardsieve.storage.ledger import Ledger
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.ingestion import DumpIngestion
@@ -28,11 +29,14 @@ def current_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, a
 def load_history(warehouse: Warehouse, history: DataFrame, label: str = "") -> Ledger:
     """Upsert postings into the ledger, and quarantine those that lack a card, a finite amount or a valid time."""
     ledger = warehouse.ledger()
-    side_by_side(
-        warehouse.spark,
-        lambda: ledger.load(transactions.ledger_rows(history), label),
-        lambda: warehouse.quarantine("history", transactions.unkeyed(history), label),
-    )
+
+    def load() -> None:
+        postings = history.where("card_id IS NOT NULL")
+        if not ledger.is_loaded:
+            postings = buckets.deal(postings, "card_id", "transaction_dt", "amount")
+        ledger.load(transactions.ledger_rows(postings), label)
+
+    side_by_side(warehouse.spark, load, lambda: warehouse.quarantine("history", transactions.unkeyed(history), label))
     return ledger
 
 

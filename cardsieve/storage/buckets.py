@@ -2,17 +2,22 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions import exprs
 from cardsieve.operators import sieve
-from cardsieve.operators.relational import attach
+from cardsieve.operators.relational import attach, literal_rows
 from cardsieve.storage import files
 
 BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
 _BUCKET_BYTES = 64 << 20
 _MAX_BUCKETS = 1 << 12
+_SHARES_PER_BUCKET = 4
+_PIECES_PER_SHARE = 4
+_SAMPLES_PER_PIECE = 64
 MAX_LISTED_KEYS = 5000
 # Rows that carry this column lie together by bucket already, and are written without another shuffle.
 SHARE = "_bucket_share"
@@ -85,6 +90,31 @@ def count_for(spark: SparkSession, size: int) -> int:
     return min(1 << (size // bucket_bytes).bit_length(), _MAX_BUCKETS)
 
 
+def deal(rows: DataFrame, column: str, *details: str) -> DataFrame:
+    """Shuffle rows into the shares of their buckets, so that one shuffle serves to find copies and to write.
+
+    Copies are equal in the column and the ``details``, and get the same ``SHARE``. A busy key is spread over as many
+    shares as it needs. Rows of a single bucket come back as they are; so do those with a flood of copies, which are
+    better thinned out before a shuffle.
+    """
+    spark = rows.sparkSession
+    count = count_for(spark, input_size(rows))
+    if count == 1:
+        return rows
+    shares = count * max(_SHARES_PER_BUCKET, ceil(spark.sparkContext.defaultParallelism / count))
+    hashed = rows.selectExpr("*", f"xxhash64({column}) AS _key", f"xxhash64({', '.join(details)}) AS _copy")
+    fraction = min(1.0, shares * _PIECES_PER_SHARE * _SAMPLES_PER_PIECE / max(rows.count(), 1))
+    sampled = hashed.select("_key", "_copy").sample(fraction=fraction, seed=1).groupBy("_key", "_copy").count()
+    measures = exprs(f"ceil(sum(count) / {_SAMPLES_PER_PIECE}) AS pieces", "max(count) AS copies")
+    busy = sampled.groupBy("_key").agg(*measures).where("pieces > 1").collect()
+    if any(key["copies"] > _SAMPLES_PER_PIECE for key in busy):
+        return rows
+    pieces = literal_rows(spark, "_key bigint, _pieces bigint", (key[:2] for key in busy))
+    share = f"int((pmod(_key, {shares}) + pmod(_copy, coalesce(_pieces, 1))) % {shares}) AS {SHARE}"
+    placed = hashed.join(F.broadcast(pieces), "_key", "left").select(*rows.columns, F.expr(share))
+    return placed.repartitionById(shares, SHARE)
+
+
 def gather(rows: DataFrame, column: str, in_place: DataFrame) -> DataFrame:
     """Bring ``rows`` together by bucket, and add those ``in_place``, which come straight from a bucketed folder."""
     share = {SHARE: F.expr(_bucket(column, count_for(rows.sparkSession, input_size(rows))))}

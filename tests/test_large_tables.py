@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import profiles, sieve, timeline, transactions
 from cardsieve.plans import operations
+from cardsieve.plans.ledger import load_history
 from cardsieve.plans.registry import all_jobs
 from cardsieve.session import fork
 from cardsieve.storage import buckets, files, scratch
@@ -127,3 +128,28 @@ def long_timeline(spark: SparkSession, monkeypatch) -> timeline.Timeline:
 
 def test_trailing_sums_over_more_rows_get_more_tasks(spark, monkeypatch):
     assert largest_task(long_timeline(spark, monkeypatch).trailing_sums(recent=("1", 10))) < ROWS / 8
+
+
+def test_the_history_is_loaded_into_buckets_with_one_shuffle(spark, tmp_path, shuffled_by_writes):
+    warehouse = Warehouse(as_if_large(spark, 60_000), str(tmp_path))
+    history = postings(warehouse.spark)
+    ledger = load_history(warehouse, history.union(history))
+    assert 2 * ROWS <= sum(shuffled_by_writes) < 2.1 * ROWS
+    assert ledger.history.parts[0].buckets > 1 and ledger.read().count() == ROWS
+
+
+def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
+    history = postings(as_if_large(spark, 60_000), card="if(id % 2 = 0, 0, id)")
+    shares = buckets.deal(history, "card_id", "amount").groupBy(buckets.SHARE).count()
+    assert shares.selectExpr("max(count)").first()[0] < ROWS / 4
+    assert buckets.deal(history, "card_id", "status") is history
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ledger_archive",
+    ],
+)
+def test_results_are_those_of_the_plain_plans(spark, awkward, name):
+    assert_same_rows(all_jobs()[name](as_if_large(spark), awkward.folder), awkward.stated(name))
