@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import profiles, sieve, timeline, transactions
-from cardsieve.plans import operations
+from cardsieve.plans import live, operations
 from cardsieve.plans.ledger import load_history
 from cardsieve.plans.registry import all_jobs
 from cardsieve.session import fork
 from cardsieve.storage import buckets, files, scratch
 from cardsieve.storage.warehouse import Warehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.test_operations import operate_by_hand
 
 ROWS = 10_000
@@ -149,7 +149,14 @@ def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
     "name",
     [
         "ledger_archive",
+        "stream_profile_swap",
     ],
 )
 def test_results_are_those_of_the_plain_plans(spark, awkward, name):
     assert_same_rows(all_jobs()[name](as_if_large(spark), awkward.folder), awkward.stated(name))
+
+
+def test_a_large_batch_stores_the_same_decisions_and_payloads(spark, awkward):
+    plain, large = (live.screened(session, awkward.folder, None) for session in (spark, as_if_large(spark)))
+    columns = ("seq", "outcome", "is_first", "payload", "status")
+    assert_same_rows(large.decisions.read().select(*columns), rows_of(plain.decisions.read().select(*columns)))
