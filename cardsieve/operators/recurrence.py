@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from cardsieve.session import task_count
 _Stretch = tuple[str, str, int]
 _TRIAL_SCHEMA = "name string, key string, slice bigint, entry string, exit string"
 _STEPS_PER_TASK = 10_000
+_GUESSES_PER_PASS = 2
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ def _settle(busy: DataFrame, key: str, walks: Sequence[Recurrence]) -> dict[_Str
     try:
         while trials is None or trials:
             attempt = partial(_try, key=key, walks=walks, trials=trials)
-            for trial in busy.mapInArrow(attempt, _TRIAL_SCHEMA).collect():
+            unsettled = busy.where(busy[SLICE].isin(sorted({number for *_, number in trials}))) if trials else busy
+            for trial in unsettled.mapInArrow(attempt, _TRIAL_SCHEMA).collect():
                 exits[trial.name, trial.key][trial.slice][trial.entry] = trial.exit
             entries, trials = {}, {}
             for owner, slices in exits.items():
@@ -109,8 +112,9 @@ def _link(slices: dict[int, dict[str, str]]) -> Iterator[tuple[int, str, list[st
     is_certain, previous = True, {}
     for number in leading:
         known = slices[number]
-        # Past a gap, any exit of the previous slice may turn out to be the true one.
-        candidates = {state} if is_certain else {state, *previous.values()}
+        # Past a gap, any exit of the previous slice may turn out to be the true one. Only the newest are tried, or a
+        # walk that never forgets where it began would have more trials in every pass.
+        candidates = {state} if is_certain else {state, *list(previous.values())[-_GUESSES_PER_PASS:]}
         yield number, state, sorted(candidates - known.keys())
         is_certain = is_certain and state in known
         state = known.get(state) or max(state, *known.values(), key=lambda text: json.loads(text)[0])
@@ -119,6 +123,9 @@ def _link(slices: dict[int, dict[str, str]]) -> Iterator[tuple[int, str, list[st
 
 
 def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type) and not column.null_count:
+        items, ends = _values(column.flatten()), accumulate(_values(column.value_lengths()), initial=0)
+        return [items[start:end] for start, end in pairwise(ends)]
     if column.null_count or not pa.types.is_primitive(column.type):
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -40,10 +40,10 @@ class AdaptiveScreening(Screening):
         notes = {"lookup": self.warehouse.lookup().profiles.version}
         if self._basis.notes != notes:
             self._basis.replace(adaptive.starting_basis(self.warehouse.ledger().read(), self.policy), notes=notes)
-        return adaptive.judge(messages, self._basis.read(Keys(messages.rows, "card_id")), self.policy)
+        return adaptive.judge(messages, self._basis.read(Keys(messages.rows, "card_id", is_exact=False)), self.policy)
 
     def _extend_basis(self, decisions: DataFrame, label: str) -> None:
-        basis = self._basis.read(Keys(decisions.where(IS_GENUINE), "card_id"))
+        basis = self._basis.read(Keys(decisions.where(IS_GENUINE), "card_id", is_exact=False))
         self._basis.upsert(adaptive.extended_basis(basis, decisions, self.policy), label)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import profiles, sieve, timeline, transactions
+from cardsieve.operators import profiles, recurrence, sieve, timeline, transactions
 from cardsieve.plans import live, operations
 from cardsieve.plans.ledger import load_history
 from cardsieve.plans.registry import all_jobs
@@ -161,3 +161,13 @@ def test_a_large_batch_stores_the_same_decisions_and_payloads(spark, awkward):
     plain, large = (live.screened(session, awkward.folder, None) for session in (spark, as_if_large(spark)))
     columns = ("seq", "outcome", "is_first", "payload", "status")
     assert_same_rows(large.decisions.read().select(*columns), rows_of(plain.decisions.read().select(*columns)))
+
+
+def test_settled_slices_are_not_sent_to_python_again(slicing, monkeypatch):
+    events = timeline.Timeline.of(slicing(10).range(40).selectExpr("'card' AS card", "id"), ["card"], "id")
+    kind, sent = type(events.rows), []
+    walk = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda rows, *rest: sent.append(rows.count()) or walk(rows, *rest))
+    counting = recurrence.Recurrence("seen", ["0L"], ["id"], lambda state, _: ([state[0] + 1], (state[0],)), "n bigint")
+    assert sorted(recurrence.fold(events, [counting]).select("id", "seen.n").collect()) == [(n, n) for n in range(40)]
+    assert sent[0] == sent[-1] == 40 and max(sent[1:-1]) <= 20
