@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.functions.keys import identity_key
-from cardsieve.operators import transactions
+from cardsieve.operators import sieve, transactions
 from cardsieve.plans.registry import job
 from cardsieve.session import side_by_side
 from cardsieve.sources import feeds
@@ -84,7 +84,10 @@ def ledger_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     warehouse.declare_ledger()
     ledger = warehouse.ledger()
-    merged = transactions.net_changes(ledger.read(), ledger.history.read())
+    starting, delivered = ledger.history.read(), ledger.deliveries.read()
+    if sieve.pays_off(spark, buckets.input_size(starting)):
+        starting = sieve.passing(starting, delivered, schemas.IDENTITY, delivered.count())
+    merged = transactions.net_changes(ledger.read(), starting)
     return merged.select(*LEDGER_COLUMNS, "delivered_on", "change")
 
 

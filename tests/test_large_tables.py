@@ -15,6 +15,7 @@ from cardsieve.session import fork
 from cardsieve.storage import buckets, files, scratch
 from cardsieve.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import write_tables
 from tests.test_operations import operate_by_hand
 
 ROWS = 10_000
@@ -151,6 +152,7 @@ def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
         "ledger_archive",
         "stream_profile_swap",
         "profile_refresh",
+        "ledger_merge_dumps",
     ],
 )
 def test_results_are_those_of_the_plain_plans(spark, awkward, name):
@@ -171,3 +173,12 @@ def test_settled_slices_are_not_sent_to_python_again(slicing, monkeypatch):
     counting = recurrence.Recurrence("seen", ["0L"], ["id"], lambda state, _: ([state[0] + 1], (state[0],)), "n bigint")
     assert sorted(recurrence.fold(events, [counting]).select("id", "seen.n").collect()) == [(n, n) for n in range(40)]
     assert sent[0] == sent[-1] == 40 and max(sent[1:-1]) <= 20
+
+
+def test_a_merge_compares_only_the_history_that_was_delivered_again(spark, tmp_path):
+    line = ("late.csv", date(2024, 7, 2), 2, "7,m,7.0,1,1,01-06-2023 10:00:00,FRAUD")
+    history = list(map(tuple, postings(spark).collect()))
+    folder = write_tables(tmp_path, card_transactions=history, transaction_dump_lines=[line])
+    merged = all_jobs()["ledger_merge_dumps"](as_if_large(spark, 100_000), str(folder))
+    assert 0 < shuffled_rows(merged) < ROWS / 10
+    assert Counter(row.change for row in merged.collect()) == {"unchanged": ROWS - 1, "updated": 1}
