@@ -134,7 +134,7 @@ class Timeline:
         """
         own = self.select("*", f"false AS {ECHO}")
         if not self.cuts:
-            return own
+            return own._spread()
         by_key = f"PARTITION BY {self._key_list}"
         in_order = f"{by_key} ORDER BY {', '.join(self.order)}"
         backward = ", ".join(f"{column} DESC" for column in self.order)
@@ -152,7 +152,7 @@ class Timeline:
             .selectExpr("*", f"coalesce(lead({SLICE}, {count}) OVER ({in_order}), _last) AS _displaced_in")
             .selectExpr("*", f"max(_displaced_in) OVER ({in_order} {UP_TO_TIES}) AS _needed_until")
         )
-        return own._with_echoes(echoes)
+        return own._with_echoes(echoes)._spread()
 
     def trailing_sums(self, **sums: tuple[str, int]) -> "Timeline":
         """Add sums over the rows in ``(position - span, position]``, such as ``count_1h=("1", 3600)``.

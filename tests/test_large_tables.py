@@ -182,3 +182,8 @@ def test_a_merge_compares_only_the_history_that_was_delivered_again(spark, tmp_p
     merged = all_jobs()["ledger_merge_dumps"](as_if_large(spark, 100_000), str(folder))
     assert 0 < shuffled_rows(merged) < ROWS / 10
     assert Counter(row.change for row in merged.collect()) == {"unchanged": ROWS - 1, "updated": 1}
+
+
+def test_a_lookback_over_more_rows_gets_more_tasks(spark, monkeypatch):
+    events = long_timeline(spark, monkeypatch).with_lookback(1, "true")
+    assert largest_task(events.select("*", f"lag(id) {events.window()} AS previous")) < ROWS / 8
