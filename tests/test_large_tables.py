@@ -154,6 +154,7 @@ def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
         "profile_refresh",
         "ledger_merge_dumps",
         "stream_score_updates",
+        "card_inquiry",
     ],
 )
 def test_results_are_those_of_the_plain_plans(spark, awkward, name):
