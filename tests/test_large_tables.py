@@ -157,6 +157,7 @@ def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
         "card_inquiry",
         "profile_incremental_refresh",
         "stream_restart_recovery",
+        "stream_profile_write_back",
     ],
 )
 def test_results_are_those_of_the_plain_plans(spark, awkward, name):
