@@ -159,6 +159,7 @@ def test_a_busy_card_is_dealt_evenly_and_a_flood_of_copies_not_at_all(spark):
         "stream_restart_recovery",
         "stream_profile_write_back",
         "stream_fraud_screening",
+        "stream_hourly_verdicts",
     ],
 )
 def test_results_are_those_of_the_plain_plans(spark, awkward, name):
