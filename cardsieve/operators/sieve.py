@@ -34,6 +34,11 @@ def rows_in(size: int) -> int:
     return size // _STORED_ROW_BYTES
 
 
+def size_of(rows: int) -> int:
+    """About how many stored bytes so many transactions take."""
+    return rows * _STORED_ROW_BYTES
+
+
 def split(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], expected: int) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a key of ``wanted``, and those that cannot. Rows with equal keys stay together.
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import suppress
 from contextvars import copy_context
+from math import ceil
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.cardsieve.taskRows"
+_TASK_ROWS = 200_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def build_session(app_name: str = "cardsieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
@@ -60,6 +65,28 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + rows // rows_per_task)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many transactions a task can be expected to sort in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """The fewest tasks that can sort so many rows without spilling."""
+    return ceil(rows / task_rows(spark))
+
+
+def read_in_splits(spark: SparkSession, rows: int, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Open files of about so many rows in splits that a task can sort.
+
+    Spark sizes splits by their stored bytes, and 128 MB of those hold millions of transactions. A scan is split by the
+    settings of the session that opened it, whichever session runs it.
+    """
+    splits = sorting_tasks(spark, rows)
+    if splits <= 1 or splits <= int(spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism):
+        return read(spark)
+    return moved(read(fork(spark, overrides={_MIN_SPLITS: str(splits)})), spark)
+
+
 def in_background(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], object]) -> Future:
     """Start a Spark action on another thread, which inherits this one's job properties and scratch scope."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

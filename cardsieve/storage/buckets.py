@@ -4,12 +4,13 @@ from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import exprs
 from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach, literal_rows
+from cardsieve.session import task_rows
 from cardsieve.storage import files
 
 BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
@@ -124,16 +125,21 @@ def gather(rows: DataFrame, column: str, in_place: DataFrame) -> DataFrame:
 def write(rows: DataFrame, folder: str, column: str | None, count: int, is_gathered: bool = False) -> None:
     """Write Parquet in ``count`` buckets, each sorted by the column. Adaptive execution splits a hot key's bucket."""
     if count == 1:
-        files.parquet_writer(rows).save(folder)
+        _writer(rows).save(folder)
         return
     dealt = rows.selectExpr("*", f"{_bucket(column, count)} AS _bucket")
     if not is_gathered:
         dealt = dealt.hint("rebalance", "_bucket")
-    files.parquet_writer(dealt.sortWithinPartitions("_bucket", column)).partitionBy("_bucket").save(folder)
+    _writer(dealt.sortWithinPartitions("_bucket", column)).partitionBy("_bucket").save(folder)
     for bucket in range(count):
         files.make_folder(rows.sparkSession, _bucket_folder(folder, bucket))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A reader cannot split a row group, so those stay near a task's worth. Their open pages count uncompressed."""
+    return files.parquet_writer(rows).option("parquet.block.size", 2 * sieve.size_of(task_rows(rows.sparkSession)))
+
+
 def _literal(key: str | int) -> str:
     """Keys come from messages, so text other than plain letters and digits is spelled in hexadecimal."""
     if isinstance(key, int):

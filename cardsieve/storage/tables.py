@@ -11,14 +11,16 @@ was first used or last wrote; open a new one to see what others have written sin
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardsieve.operators import sieve
 from cardsieve.operators.relational import first_per, without
+from cardsieve.session import read_in_splits
 from cardsieve.storage import buckets, files, retention
 from cardsieve.storage.buckets import Keys
 
@@ -108,13 +110,13 @@ class Table:
         """The rows of some parts as they are stored, each with the ``_version`` of the write that added it."""
         if only and only.column != self.cluster_by:
             raise ValueError(f"{self.location} is not laid out by {only.column}")
-        reader = self.spark.read.schema(f"{self.schema}, {self._BOOKKEEPING}").option("recursiveFileLookup", "true")
         if not parts:
-            return reader.parquet().limit(0)
+            return self._open([], self.spark).limit(0)
         if not only:
-            return reader.parquet(*map(self.folder_of, parts))
+            rows = sieve.rows_in(sum(part.size for part in parts))
+            return read_in_splits(self.spark, rows, partial(self._open, [*map(self.folder_of, parts)]))
         folders = [folder for part in parts for folder in only.folders(self.folder_of(part), part.buckets)]
-        return only.narrow(reader.parquet(*folders))
+        return only.narrow(self._open(folders, self.spark))
 
     def folder_of(self, part: Part) -> str:
         return f"{self.location}/{part.name}"
@@ -138,6 +140,10 @@ class Table:
         commit = _Commit(*json.loads(files.read_text(self.spark, found[-1]))) if found else _Commit()
         return commit._replace(parts=[Part(*part) for part in commit.parts])
 
+    def _open(self, folders: Sequence[str], spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, {self._BOOKKEEPING}").option("recursiveFileLookup", "true")
+        return reader.parquet(*folders)
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._columns)
 
