@@ -70,24 +70,24 @@ class ScoreFollowingScreening(Screening):
 
     extra_fields = ("score_date date",)
 
+    def card_terms(self, profiles: DataFrame, positions: DataFrame | None) -> DataFrame:
+        """Each card brings its holder's scores along, one per day of delivery, so messages need no join for them."""
+        holders = Keys(profiles, "member_id", is_exact=False)
+        updates = _score_updates(self.warehouse).read(holders).withColumnRenamed("member_id", "holder_id")
+        lowest = updates.groupBy("holder_id", "delivered_on").agg(*exprs("min(score) AS score"))
+        listed = lowest.groupBy("holder_id").agg(*exprs("collect_list(struct(delivered_on, score)) AS updates"))
+        return attach(super().card_terms(profiles, positions), listed, "holder_id")
+
     def judge(self, messages: Timeline) -> DataFrame:
         return super().judge(messages.transform(self._with_current_scores))
 
     def _with_current_scores(self, messages: DataFrame) -> DataFrame:
-        holders = Keys(messages.selectExpr("holder_id AS member_id"), "member_id")
-        updates = _score_updates(self.warehouse).read(holders).withColumnRenamed("member_id", "holder_id")
-        lowest = updates.groupBy("holder_id", "delivered_on").agg(*exprs("min(score) AS score"))
-        dated = messages.selectExpr("*", f"{utc_date('arrival_ts')} AS arrived_on")
-        in_force = (
-            dated.select("holder_id", "arrived_on")
-            .distinct()
-            .join(lowest, "holder_id")
-            .where("delivered_on < arrived_on")
-            .groupBy("holder_id", "arrived_on")
-            .agg(*exprs("max(delivered_on) AS score_date", "max_by(score, delivered_on) AS new_score"))
+        in_force = f"array_max(filter(updates, known -> known.delivered_on < {utc_date('arrival_ts')})) AS in_force"
+        return messages.selectExpr("*", in_force).selectExpr(
+            "* EXCEPT (score, updates, in_force)",
+            "coalesce(in_force.score, score) AS score",
+            "in_force.delivered_on AS score_date",
         )
-        updated = attach(dated, in_force, "holder_id", "arrived_on")
-        return updated.withColumn("score", F.coalesce("new_score", "score"))
 
 
 class ModelScreening(Screening):

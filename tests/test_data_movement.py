@@ -2,13 +2,18 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import transactions
 from cardsieve.session import fork
+from cardsieve.storage import files, scratch
 from cardsieve.storage.warehouse import Warehouse
+from cardsieve.streaming import variants
+from cardsieve.streaming.screening import Screening
 from tests.test_large_tables import ROWS, as_if_large, loaded, postings
 
+MESSAGES, CARDS = 2000, 50
 SMALL_TASKS = {
     "spark.cardsieve.taskRows": "250",
     "spark.sql.files.minPartitionNum": "2",
@@ -33,6 +38,55 @@ def with_small_tasks(spark: SparkSession, bucket_bytes: int = 1 << 30) -> SparkS
     return fork(as_if_large(spark, bucket_bytes), overrides=SMALL_TASKS)
 
 
+def screener_of(kind: type[Screening], spark: SparkSession, folder) -> Screening:
+    """A job over a made-up lookup whose cards all have a limit of 1000 and a score of 500."""
+    warehouse = Warehouse(as_if_large(spark, 1 << 30), str(folder))
+    lookup = warehouse.spark.range(CARDS, numPartitions=1).selectExpr(
+        *(f"string(id) AS {name}" for name in ("card_id", "member_id")),
+        *(f"'1' AS {name}" for name in ("joining_date", "purchase_date", "country", "city", "postcode")),
+        "'01-06-2024 10:00:00' AS transaction_date",
+        "1L AS amount",
+        "1000L AS limit",
+        "500 AS score",
+    )
+    warehouse.lookup().profiles.replace(lookup)
+    return kind(warehouse, warehouse.spark.sql("SELECT '1' AS postcode, 0D AS lat, 0D AS lon"))
+
+
+def batch_for(screener: Screening, card: str = f"id % {CARDS}", repeats: int = 0) -> DataFrame:
+    """Made-up messages a minute apart from 1 July 2024, with amounts from 0 up. The first few may come again."""
+    payload = f"""to_json(named_struct(
+        'card_id', {card}, 'member_id', 1, 'amount', id, 'postcode', '1', 'pos_id', 1,
+        'transaction_dt', date_format(arrival_ts, 'dd-MM-yyyy HH:mm:ss')))"""
+    records = (
+        screener.spark.range(MESSAGES + repeats, numPartitions=2)
+        .selectExpr("id AS seq", f"id % {MESSAGES} AS id")
+        .selectExpr("*", "timestampadd(MINUTE, id, TIMESTAMP '2024-07-01 00:00:00Z') AS arrival_ts")
+        .selectExpr("seq", "0 AS topic_partition", "arrival_ts", f"{payload} AS payload")
+    )
+    return scratch.materialize(screener.prepare(records))
+
+
+@pytest.fixture
+def messages_shuffled(monkeypatch):
+    """Processes a batch in several tasks, as if it were large, and sums ``shuffled_with`` over its writes."""
+
+    def count(screener: Screening, batch: DataFrame, column: str = "pos_id") -> float:
+        counts, writer = [], files.parquet_writer
+
+        def counting_writer(rows: DataFrame):
+            counts.append(shuffled_with(rows, column))
+            return writer(rows)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "parquet_writer", counting_writer)
+            patch.setattr("cardsieve.operators.recurrence._STEPS_PER_TASK", MESSAGES // 3)
+            screener.process(batch, "batch")
+        return sum(counts)
+
+    return count
+
+
 def test_a_larger_ledger_is_read_by_more_tasks(spark, tmp_path):
     warehouse = Warehouse(with_small_tasks(spark), str(tmp_path))
     warehouse.ledger().load(transactions.keyed(postings(warehouse.spark)))
@@ -50,3 +104,14 @@ def test_verdicts_without_a_rival_are_read_in_place(spark, tmp_path):
     for rows in (ledger.read(), warehouse.spark.table(warehouse.declare_ledger())):
         assert 0 < shuffled_with(rows, "pos_id") < ROWS / 4
         assert dict(rows.groupBy("seq").count().collect()) == {None: ROWS, 1: ROWS - 20}
+
+
+def test_following_scores_takes_no_further_shuffle_of_the_messages(spark, tmp_path, messages_shuffled):
+    plain = screener_of(Screening, spark, tmp_path / "plain")
+    following = screener_of(variants.ScoreFollowingScreening, spark, tmp_path / "following")
+    updates = """VALUES ('7', 700, DATE '2024-07-01'), ('7', 100, DATE '2024-07-01'), ('7', 900, DATE '2024-07-02')
+                 AS updates(member_id, score, delivered_on)"""
+    variants._score_updates(following.warehouse).append(following.spark.sql(updates))
+    assert messages_shuffled(following, batch_for(following)) == messages_shuffled(plain, batch_for(plain)) > 0
+    used = following.verdicts().where("card_id = '7'").selectExpr("day(arrival_ts)", "score", "day(score_date)")
+    assert set(used.collect()) == {(1, 500, None), (2, 100, 1)}
