@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.operators import sieve
+from cardsieve.session import read_in_splits
 from cardsieve.sources import feeds
 from cardsieve.sources.feeds import Feed
-from cardsieve.storage import files
+from cardsieve.storage import buckets, files
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,13 @@ class Inputs:
     folder: str
 
     def history(self) -> DataFrame:
-        return _spread(self._read_feed("card_transactions", feeds.TRANSACTIONS), "transaction_dt", "amount")
+        def read(spark: SparkSession) -> DataFrame:
+            return Inputs(spark, self.folder)._read_feed("card_transactions", feeds.TRANSACTIONS)
+
+        postings = read(self.spark)
+        if self._has("card_transactions"):
+            postings = read_in_splits(self.spark, sieve.rows_in(buckets.input_size(postings)), read)
+        return _spread(postings, "transaction_dt", "amount")
 
     def history_label(self) -> str:
         """Names the history's files as they are now, so that they are loaded once, and again if they change."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import exprs
 from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach, literal_rows
-from cardsieve.session import task_rows
+from cardsieve.session import sorting_tasks, task_rows
 from cardsieve.storage import files
 
 BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
@@ -102,9 +102,11 @@ def deal(rows: DataFrame, column: str, *details: str) -> DataFrame:
     count = count_for(spark, input_size(rows))
     if count == 1:
         return rows
-    shares = count * max(_SHARES_PER_BUCKET, ceil(spark.sparkContext.defaultParallelism / count))
+    total = rows.count()
+    tasks = max(spark.sparkContext.defaultParallelism, sorting_tasks(spark, total))
+    shares = count * max(_SHARES_PER_BUCKET, ceil(tasks / count))
     hashed = rows.selectExpr("*", f"xxhash64({column}) AS _key", f"xxhash64({', '.join(details)}) AS _copy")
-    fraction = min(1.0, shares * _PIECES_PER_SHARE * _SAMPLES_PER_PIECE / max(rows.count(), 1))
+    fraction = min(1.0, shares * _PIECES_PER_SHARE * _SAMPLES_PER_PIECE / max(total, 1))
     sampled = hashed.select("_key", "_copy").sample(fraction=fraction, seed=1).groupBy("_key", "_copy").count()
     measures = exprs(f"ceil(sum(count) / {_SAMPLES_PER_PIECE}) AS pieces", "max(count) AS copies")
     busy = sampled.groupBy("_key").agg(*measures).where("pieces > 1").collect()

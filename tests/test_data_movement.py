@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import transactions
 from cardsieve.session import fork
-from cardsieve.storage import files, scratch
+from cardsieve.sources.inputs import Inputs
+from cardsieve.storage import buckets, files, scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming import variants
 from cardsieve.streaming.screening import Screening
@@ -115,3 +116,11 @@ def test_following_scores_takes_no_further_shuffle_of_the_messages(spark, tmp_pa
     assert messages_shuffled(following, batch_for(following)) == messages_shuffled(plain, batch_for(plain)) > 0
     used = following.verdicts().where("card_id = '7'").selectExpr("day(arrival_ts)", "score", "day(score_date)")
     assert set(used.collect()) == {(1, 500, None), (2, 100, 1)}
+
+
+def test_a_larger_history_is_loaded_by_more_tasks(spark, tmp_path):
+    postings(spark).write.option("parquet.block.size", 4000).parquet(str(tmp_path / "card_transactions.parquet"))
+    history = Inputs(with_small_tasks(spark, files.size(spark, str(tmp_path)) * 2 // 3), str(tmp_path)).history()
+    dealt = buckets.deal(history, "card_id", "amount")
+    assert rows_in_largest_task(history) < ROWS / 12 and rows_in_largest_task(dealt) < ROWS / 12
+    assert dealt.count() == ROWS
