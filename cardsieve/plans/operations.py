@@ -39,7 +39,7 @@ def inquire(warehouse: Warehouse, cards: DataFrame | Iterable[str]) -> DataFrame
     """The profile and every transaction, archived ones too, of some cards. Only their buckets are read."""
     if not isinstance(cards, DataFrame):
         cards = literal_rows(warehouse.spark, "card_id string", ([card] for card in cards))
-    wanted = Keys(cards, "card_id")
+    wanted = Keys(cards, "card_id", is_exact=False)
     standing = warehouse.lookup().read(wanted).selectExpr(
         "card_id",
         "true AS in_lookup",

@@ -41,6 +41,10 @@ class Keys:
     column: str
     is_exact: bool = True
 
+    @property
+    def are_few(self) -> bool:
+        return self._listed is not None
+
     def folders(self, folder: str, count: int) -> list[str]:
         """Where the keys can be in a folder of ``count`` buckets."""
         if count == 1:

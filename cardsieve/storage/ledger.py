@@ -75,7 +75,8 @@ class Ledger:
         if not changes:
             return base.drop("_version")
         tables = {"base": base, "changes": reduce(DataFrame.union, changes)}
-        untouched, ranked = (self._spark.sql(text, **tables) for text in self._current(is_whole=not only))
+        queries = self._current(is_bulk=not (only and only.are_few))
+        untouched, ranked = (self._spark.sql(text, **tables) for text in queries)
         return buckets.gather(ranked, "card_id", in_place=untouched) if gathered else untouched.union(ranked)
 
     def view_text(self) -> str:
@@ -88,7 +89,7 @@ class Ledger:
             return f"SELECT {', '.join(_aligned(table))} FROM parquet.`{folders}/{{*,*/*}}.parquet`"
 
         base, *changes = (scan(*piece) for piece in self._pieces())
-        text = " UNION ALL ".join(self._current(is_whole=True)) if changes else _UNCHANGED
+        text = " UNION ALL ".join(self._current(is_bulk=True)) if changes else _UNCHANGED
         return text.format(base=f"({base})", changes=f"({' UNION ALL '.join(changes)})")
 
     def read_with_archive(self, only: Keys | None = None) -> DataFrame:
@@ -124,7 +125,7 @@ class Ledger:
                 section.replace(marked.where(f"NOT ({is_old}) AND {SOURCE} = '{source}'"))
         return [folder for section in self._sections.values() for folder in section.free()]
 
-    def _current(self, is_whole: bool) -> tuple[str, str]:
+    def _current(self, is_bulk: bool) -> tuple[str, str]:
         """Queries over ``{base}`` and ``{changes}``: the rows that nothing overrides, and the winners among the rest.
 
         The base is the bulk of the history. A large one is sieved, so that only rows that may have a rival move. So are
@@ -132,7 +133,7 @@ class Ledger:
         """
         base, *changes = (sum(part.size for part in parts) for _, parts in self._pieces())
         verdicts, rivals, unrivalled = sum(part.size for part in self.screened.parts), "{changes}", ""
-        if is_whole and sieve.pays_off(self._spark, base):
+        if is_bulk and sieve.pays_off(self._spark, base):
             marked = sieve.marked_text("{base}", "{changes}", IDENTITY, sieve.rows_in(sum(changes)))
             untouched, contested = (f"{marked} WHERE {how} {sieve.PASSES}" for how in ("NOT", ""))
             if verdicts and sieve.pays_off(self._spark, verdicts):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import transactions
+from cardsieve.plans import operations
 from cardsieve.session import fork
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import buckets, files, scratch
@@ -124,3 +125,14 @@ def test_a_larger_history_is_loaded_by_more_tasks(spark, tmp_path):
     dealt = buckets.deal(history, "card_id", "amount")
     assert rows_in_largest_task(history) < ROWS / 12 and rows_in_largest_task(dealt) < ROWS / 12
     assert dealt.count() == ROWS
+
+
+def test_an_inquiry_for_many_cards_shuffles_their_rows_once(spark, tmp_path):
+    warehouse, count = loaded(spark, tmp_path), buckets.MAX_LISTED_KEYS + 1
+    ledger = warehouse.ledger()
+    corrected = ledger.history.read().where("amount < 50").drop("status")
+    ledger.deliver(corrected.selectExpr("*", "'FRAUD' AS status", "DATE '2024-07-02' AS delivered_on"))
+    answer = operations.inquire(warehouse, warehouse.spark.range(count).selectExpr("string(2 * id) AS card_id"))
+    assert 0 < shuffled_with(answer, "pos_id") < 0.6 * ROWS
+    statuses = dict(answer.groupBy("status").count().collect())
+    assert statuses == {"FRAUD": 25, "GENUINE": ROWS // 2 - 25, None: count - 250}
