@@ -54,6 +54,11 @@ class Recurrence:
     result: str
 
 
+def attach_for_fold(timeline: Timeline, dimension: DataFrame) -> Timeline:
+    """Add the columns of a table with a row per key, in the shuffle that a ``fold`` of one recurrence needs anyway."""
+    return timeline.attach_by_slice(dimension, _tasks(timeline, 1))
+
+
 def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[str] = ()) -> DataFrame:
     """Add the results of some recurrences to a timeline with one text key and no ties. They share one sort.
 
@@ -69,10 +74,10 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[s
         )
         for each in recurrences
     ]
-    tasks = task_count(timeline.rows.sparkSession, timeline.total * len(recurrences), _STEPS_PER_TASK)
+    tasks, group = _tasks(timeline, len(recurrences)), timeline.partition_columns
 
     def in_order(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        ordered = rows.repartition(tasks, key, SLICE).sortWithinPartitions(key, SLICE, *timeline.order)
+        ordered = rows.repartition(tasks, *group).sortWithinPartitions(*group, *timeline.order)
         return ordered.selectExpr(*kept, SLICE, *(f"{sql} AS {name}" for sql, name in columns.items()))
 
     entries = _settle(in_order(timeline.rows.where(IS_BUSY), [key]), key, walks) if timeline.cuts else {}
@@ -83,6 +88,10 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[s
     return in_order(timeline.rows, kept.names).mapInArrow(walk, StructType([*kept, *added]))
 
 
+def _tasks(timeline: Timeline, recurrences: int) -> int:
+    return task_count(timeline.rows.sparkSession, timeline.total * recurrences, _STEPS_PER_TASK)
+
+
 def _settle(busy: DataFrame, key: str, walks: Sequence[Recurrence]) -> dict[_Stretch, str]:
     """The true entry state, as JSON, of every slice of the busy keys."""
     exits: dict[tuple[str, str], dict[int, dict[str, str]]] = defaultdict(lambda: defaultdict(dict))

@@ -25,6 +25,10 @@ IS_SCORED = "outcome = 'scored'"
 _HAS_ALL_FIELDS = "member_id IS NOT NULL AND postcode IS NOT NULL AND pos_id IS NOT NULL"
 # Whether a located message passes every check that does not depend on the lookup.
 IS_COMPLETE = f"error IS NULL AND {_HAS_ALL_FIELDS} AND lat IS NOT NULL"
+# Whether a card's terms pass every check that does not depend on the message.
+IS_SCREENABLE = (
+    "score IS NOT NULL AND `limit` IS NOT NULL AND published_postcode IS NOT NULL AND published_lat IS NOT NULL"
+)
 
 _REJECTION = f"""
     CASE WHEN error IS NOT NULL THEN error

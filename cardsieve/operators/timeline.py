@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import exprs
 from cardsieve.functions.numbers import count_up_to
-from cardsieve.operators.relational import attach
+from cardsieve.operators.relational import attach, literal_rows
 from cardsieve.storage import scratch
 
 SLICE = "_slice"
@@ -80,6 +80,11 @@ class Timeline:
     def group(self) -> list[str]:
         return [*self.keys, SLICE]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """``group``, less a constant slice number, which would hide from Spark that two partitionings are the same."""
+        return self.group if self.cuts else list(self.keys)
+
     def window(self, *order: str, frame: str = "") -> str:
         """An ``OVER`` clause for one slice, by default in the timeline's order."""
         return f"OVER (PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(order or self.order)} {frame})"
@@ -91,6 +96,27 @@ class Timeline:
     def attach(self, dimension: DataFrame, *keys: str) -> "Timeline":
         return replace(self, rows=attach(self.rows, dimension, *keys))
 
+    def attach_by_slice(self, dimension: DataFrame, tasks: int) -> "Timeline":
+        """Add the columns of a table with at most one row per key, and leave the rows partitioned by slice.
+
+        A copy of the key's row leads each of its slices, so the shuffle that brings a slice together is the only one.
+        """
+        added = ", ".join(f"`{name}`" for name in dimension.columns if name not in self.keys)
+        beside_cuts = {(cut[0], number + side) for number, cut in enumerate(self.cuts) for side in (0, 1)}
+        busy = literal_rows(self.rows.sparkSession, f"_owner bigint, {SLICE} int", sorted(beside_cuts))
+        leaders = (
+            dimension.selectExpr(*self.keys, f"struct({added}) AS _added", f"{self._owner} AS _owner")
+            .join(F.broadcast(busy), "_owner", "left")
+            .selectExpr(*self.keys, f"coalesce({SLICE}, -1) AS {SLICE}", "_added")
+        )
+        in_slice = f"PARTITION BY {', '.join(self.partition_columns)} ORDER BY {', '.join(self.order)} {UP_TO_ROW}"
+        led = (
+            self.rows.unionByName(leaders, allowMissingColumns=True)
+            .repartition(tasks, *self.partition_columns)
+            .withColumn("_added", F.expr(f"first(_added) OVER ({in_slice})"))
+        )
+        return replace(self, rows=led.where(f"{self.order[0]} IS NOT NULL").select(*self.rows.columns, "_added.*"))
+
     def select(self, *expressions: str) -> "Timeline":
         return replace(self, rows=self.rows.selectExpr(*expressions))
 

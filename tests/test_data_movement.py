@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import transactions
+from cardsieve.operators.timeline import SLICE_ROWS_SETTING
 from cardsieve.plans import operations
 from cardsieve.session import fork
 from cardsieve.sources.inputs import Inputs
@@ -136,3 +137,13 @@ def test_an_inquiry_for_many_cards_shuffles_their_rows_once(spark, tmp_path):
     assert 0 < shuffled_with(answer, "pos_id") < 0.6 * ROWS
     statuses = dict(answer.groupBy("status").count().collect())
     assert statuses == {"FRAUD": 25, "GENUINE": ROWS // 2 - 25, None: count - 250}
+
+
+@pytest.mark.parametrize("slice_rows", [200, MESSAGES])
+def test_a_large_batch_shuffles_each_message_once(spark, tmp_path, messages_shuffled, slice_rows):
+    screener = screener_of(Screening, fork(spark, overrides={SLICE_ROWS_SETTING: str(slice_rows)}), tmp_path)
+    card = f"CASE WHEN id >= {MESSAGES - 30} THEN {CARDS} WHEN id % 3 < 2 THEN id % 3 ELSE id % {CARDS} END"
+    assert 0.9 * MESSAGES < messages_shuffled(screener, batch_for(screener, card, repeats=20)) < 1.1 * MESSAGES
+    assert dict(screener.verdicts().groupBy("status").count().collect()) == {"GENUINE": 1000, "FRAUD": MESSAGES - 1030}
+    reasons = screener.quarantine().where("payload IS NOT NULL").groupBy("reason").count()
+    assert dict(reasons.collect()) == {"unknown_card": 30, "duplicate": 20}
