@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from cardsieve.operators.timeline import IS_BUSY, SLICE, Timeline
-from cardsieve.session import task_count
+from cardsieve.session import sorting_tasks, task_count
 
 # One recurrence over one slice of one key: (recurrence name, key, slice number).
 _Stretch = tuple[str, str, int]
@@ -89,7 +89,9 @@ def fold(timeline: Timeline, recurrences: Sequence[Recurrence], drop: Sequence[s
 
 
 def _tasks(timeline: Timeline, recurrences: int) -> int:
-    return task_count(timeline.rows.sparkSession, timeline.total * recurrences, _STEPS_PER_TASK)
+    """Enough to share out the steps, and more than the session's shuffle partitions if those would spill."""
+    spark = timeline.rows.sparkSession
+    return max(task_count(spark, timeline.total * recurrences, _STEPS_PER_TASK), sorting_tasks(spark, timeline.total))
 
 
 def _settle(busy: DataFrame, key: str, walks: Sequence[Recurrence]) -> dict[_Stretch, str]:

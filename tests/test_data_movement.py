@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import transactions
-from cardsieve.operators.timeline import SLICE_ROWS_SETTING
+from cardsieve.operators import recurrence, transactions
+from cardsieve.operators.timeline import SLICE_ROWS_SETTING, Timeline
 from cardsieve.plans import operations
 from cardsieve.session import fork
 from cardsieve.sources.inputs import Inputs
@@ -147,3 +147,11 @@ def test_a_large_batch_shuffles_each_message_once(spark, tmp_path, messages_shuf
     assert dict(screener.verdicts().groupBy("status").count().collect()) == {"GENUINE": 1000, "FRAUD": MESSAGES - 1030}
     reasons = screener.quarantine().where("payload IS NOT NULL").groupBy("reason").count()
     assert dict(reasons.collect()) == {"unknown_card": 30, "duplicate": 20}
+
+
+def test_a_recurrence_over_more_rows_gets_more_tasks(spark):
+    rows = with_small_tasks(spark).range(ROWS).selectExpr("string(id % 500) AS card", "id")
+    counting = recurrence.Recurrence("seen", ["0L"], ["id"], lambda state, _: ([state[0] + 1], (state[0],)), "n bigint")
+    counted = recurrence.fold(Timeline.of(rows, ["card"], "id"), [counting])
+    assert rows_in_largest_task(counted) < ROWS / 12
+    assert counted.where("seen.n = id DIV 500").count() == ROWS
