@@ -15,7 +15,7 @@ IS_MESSAGE = "seq IS NOT NULL"
 
 
 def with_copy_counts(messages: DataFrame, counted: str = "true") -> DataFrame:
-    """A stream's messages and, for each transaction that a batch touches, a row with its copies in all batches so far.
+    """A stream's messages and, for each repeated transaction of a batch, a row with its copies in all batches so far.
 
     ``dropDuplicates`` keeps an arbitrary copy within a batch and sends a flood of copies to one task; a
     count does neither. There is no watermark, because a repeat can come weeks later and a late first copy
@@ -24,18 +24,18 @@ def with_copy_counts(messages: DataFrame, counted: str = "true") -> DataFrame:
     Args:
         counted: which messages are copies of a transaction at all.
     """
-    totals = messages.where(counted).groupBy(*IDENTITY).agg(*exprs("count(*) AS copies"))
+    totals = messages.where(counted).groupBy(*IDENTITY).agg(*exprs("count(*) AS copies")).where("copies > 1")
     return messages.selectExpr("*", f"if({counted}, -1L, 0) AS copies").unionByName(totals, allowMissingColumns=True)
 
 
 def first_copies(batch: DataFrame, *details: str) -> DataFrame:
     """From a batch of ``with_copy_counts``, the identity, ``seq`` and details of each new transaction's first copy.
 
-    A transaction is new if the batch holds all the copies that have been counted.
+    A transaction is new if the batch holds all the copies that have been counted, or no count of them.
     """
     first = ("min(seq) AS seq", *(f"min_by({detail}, seq) AS {detail}" for detail in details))
     touched = batch.where("copies <> 0").groupBy(*IDENTITY).agg(*exprs(*first, "sum(copies) AS earlier"))
-    return touched.where("earlier = 0").drop("earlier")
+    return touched.where("earlier <= 0").drop("earlier")
 
 
 class TransactionJob(StreamJob):

@@ -153,7 +153,7 @@ class Screening(StreamJob):
         counted = rows.where("copies <> 0").drop("payload")
         known = counted.where("copies > 1").select(*IDENTITY)
         if is_republished:
-            hashes = Keys(counted.where("copies = 1").selectExpr(_IDENTITY_HASH), "identity_hash", is_exact=False)
+            hashes = Keys(counted.where(IS_MESSAGE).selectExpr(_IDENTITY_HASH), "identity_hash", is_exact=False)
             known = known.union(self._refusals.read(hashes).select(*IDENTITY))
         known = scratch.materialize(known)
         return scratch.materialize(sieve.passing(counted, known, IDENTITY, known.count()))

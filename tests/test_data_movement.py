@@ -12,7 +12,7 @@ from cardsieve.session import fork
 from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import buckets, files, scratch
 from cardsieve.storage.warehouse import Warehouse
-from cardsieve.streaming import variants
+from cardsieve.streaming import deduplication, variants
 from cardsieve.streaming.screening import Screening
 from tests.test_large_tables import ROWS, as_if_large, loaded, postings
 
@@ -155,3 +155,9 @@ def test_a_recurrence_over_more_rows_gets_more_tasks(spark):
     counted = recurrence.fold(Timeline.of(rows, ["card"], "id"), [counting])
     assert rows_in_largest_task(counted) < ROWS / 12
     assert counted.where("seen.n = id DIV 500").count() == ROWS
+
+
+def test_a_batch_holds_counts_only_for_repeated_transactions(spark, tmp_path):
+    batch = batch_for(screener_of(Screening, spark, tmp_path), repeats=20)
+    assert batch.where("seq IS NULL").count() == 20
+    assert sorted(row.seq for row in deduplication.first_copies(batch).collect()) == list(range(MESSAGES))
