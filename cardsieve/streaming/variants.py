@@ -124,7 +124,7 @@ class DashboardScreening(Screening):
     def _update_hours(self, decisions: DataFrame, label: str) -> None:
         verdicts = decisions.where(IS_SCORED).selectExpr("*", f"{floor_seconds('ts', HOUR)} AS hour")
         declined = verdicts.where(IS_FRAUD).selectExpr(*self._CELL, "card_id", "xxhash64(hour, card_id) AS entry")
-        counted = self._declined.read(Keys(declined, "entry"))
+        counted = self._declined.read(Keys(declined, "entry", is_exact=False))
         self._declined.append(without(declined.distinct(), counted, declined.columns), label)
 
         additions = verdicts.selectExpr(
@@ -138,7 +138,7 @@ class DashboardScreening(Screening):
         newly_declined = self._declined.written_by(label).selectExpr(*self._CELL, "1L AS fraud_cards")
         totals = (
             additions.unionByName(newly_declined, allowMissingColumns=True)
-            .unionByName(self._hours.read(Keys(verdicts, "hour")), allowMissingColumns=True)
+            .unionByName(self._hours.read(Keys(verdicts, "hour", is_exact=False)), allowMissingColumns=True)
             .groupBy(*self._CELL)
             .agg(*exprs("bool_or(is_new) AS is_new", *(f"sum({name}) AS {name}" for name in self._MEASURES)))
         )

@@ -161,3 +161,15 @@ def test_a_batch_holds_counts_only_for_repeated_transactions(spark, tmp_path):
     batch = batch_for(screener_of(Screening, spark, tmp_path), repeats=20)
     assert batch.where("seq IS NULL").count() == 20
     assert sorted(row.seq for row in deduplication.first_copies(batch).collect()) == list(range(MESSAGES))
+
+
+def test_the_dashboard_joins_its_declined_cards_once(spark, tmp_path, messages_shuffled, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", 10)
+    screener = screener_of(variants.DashboardScreening, spark, tmp_path)
+    batch, entries = batch_for(screener), MESSAGES // 60 * CARDS + MESSAGES % 60
+    earlier = batch.where("seq IS NOT NULL")
+    earlier = earlier.selectExpr("*", "'scored' AS outcome", "'FRAUD' AS status", "'1' AS country")
+    screener._update_hours(earlier, "earlier")
+    assert 0 < messages_shuffled(screener, batch, "entry") < 2 * entries
+    totals = screener.hours().selectExpr("count(*)", "sum(genuine)", "sum(fraud)", "sum(fraud_cards)")
+    assert totals.first() == (MESSAGES // 60 + 1, 1000, 2 * MESSAGES - 1000, entries)
