@@ -21,7 +21,7 @@ _STORED_ROW_BYTES = 20
 
 _BITS = {f"_word_{word}": f"shiftleft(1L, int(shiftrightunsigned(_sieved, {6 * word}) & 63))" for word in range(8)}
 _WORDS = [f"bit_or({bit}) AS {word}" for word, bit in _BITS.items()]
-_TEST = f"coalesce({' AND '.join(f'({word} & {bit}) <> 0' for word, bit in _BITS.items())}, false) AS {PASSES}"
+_TEST = f"coalesce({' AND '.join(f'({word} & {bit}) <> 0' for word, bit in _BITS.items())}, false)"
 
 
 def pays_off(spark: SparkSession, size: int) -> bool:
@@ -46,13 +46,18 @@ def split(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], expected: int
         wanted: has the key columns in the same types, and no key very often.
         expected: about how many keys there are. It only sizes the filter.
     """
+    marked = mark(rows, wanted, keys, expected, PASSES)
+    return marked.where(PASSES).drop(PASSES), marked.where(f"NOT {PASSES}").drop(PASSES)
+
+
+def mark(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], expected: int, name: str) -> DataFrame:
+    """Add a column that tells ``split``'s two apart, so that one scan can serve several sieves."""
     cell = _cell(expected)
     cells = wanted.selectExpr(_hash(keys), f"{cell} AS _cell").repartition("_cell").groupBy("_cell")
     joined = rows.selectExpr("*", _hash(keys), f"{cell} AS _cell").join(
         F.broadcast(cells.agg(*exprs(*_WORDS))), "_cell", "left"
     )
-    marked = joined.select(*rows.columns, F.expr(_TEST))
-    return marked.where(PASSES).drop(PASSES), marked.where(f"NOT {PASSES}").drop(PASSES)
+    return joined.select(*rows.columns, F.expr(_TEST).alias(name))
 
 
 def passing(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], expected: int) -> DataFrame:
@@ -63,7 +68,7 @@ def marked_text(rows: str, wanted: str, keys: Sequence[str], expected: int) -> s
     """For views: a subquery of ``rows`` with some helper columns, of which ``PASSES`` tells ``split``'s two apart."""
     cell = _cell(expected)
     return f"""(
-        SELECT /*+ BROADCAST(cells) */ hashed.*, {_TEST}
+        SELECT /*+ BROADCAST(cells) */ hashed.*, {_TEST} AS {PASSES}
         FROM (SELECT *, {_hash(keys)} FROM {rows}) AS hashed
         LEFT JOIN (
             SELECT _cell, {", ".join(_WORDS)}

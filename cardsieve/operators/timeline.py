@@ -93,6 +93,10 @@ class Timeline:
         """Filter the rows or add columns to them, keeping the cuts."""
         return replace(self, rows=change(self.rows))
 
+    def with_rows(self, rows: DataFrame) -> "Timeline":
+        """Other rows, sliced at the same cuts."""
+        return replace(self, rows=rows).select("*", f"{self._slice_at(*self.order)} AS {SLICE}")
+
     def attach(self, dimension: DataFrame, *keys: str) -> "Timeline":
         return replace(self, rows=attach(self.rows, dimension, *keys))
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -103,11 +102,14 @@ class Screening(StreamJob):
         profiles = self.warehouse.lookup().profiles
         if not profiles.version:
             raise ValueError(f"no lookup has been published in {self.warehouse.location}")
-        messages = rows.where(chosen)
-        own_cards = Keys(messages.where("error IS NULL"), "card_id", is_exact=False)
+        senders, route = rows.where(chosen).selectExpr("card_id", "error IS NULL AS is_readable"), self._route
+        if sieve.pays_off(self.spark, input_size(rows)):
+            # Reading by many keys takes several passes over them, so each card is listed once beforehand.
+            senders = scratch.materialize(senders.groupBy("card_id").agg(*exprs("bool_or(is_readable) AS is_readable")))
+            route = partial(self._route_large, senders.select("card_id"))
+        own_cards = Keys(senders.where("is_readable"), "card_id", is_exact=False)
         positions = self._positions.read(own_cards) if self._positions.version else None
         terms = self.card_terms(profiles.read(own_cards), positions)
-        route = self._route_large if sieve.pays_off(self.spark, input_size(rows)) else self._route
         scored, set_aside = route(rows, chosen, terms, profiles.version > 1)
         decisions = self.judge(scored).unionByName(set_aside, allowMissingColumns=True)
         return decisions.selectExpr("*", f"'{label}' AS batch", f"{profiles.version} AS lookup_version")
@@ -118,16 +120,19 @@ class Screening(StreamJob):
         scored, set_aside = _stored_apart(outcomes)
         return Timeline.of(scored.drop(*_CHECKED_ONLY), ["card_id"], "seq"), set_aside
 
-    def _route_large(self, rows: DataFrame, chosen: str, terms: DataFrame, is_republished: bool) -> _Routed:
+    def _route_large(
+        self, senders: DataFrame, rows: DataFrame, chosen: str, terms: DataFrame, is_republished: bool
+    ) -> _Routed:
         """``_route`` that joins only messages that may be set aside. The others meet their terms as they are judged."""
         messages, repeats = rows.where(chosen), self._repeats(rows, chosen, is_republished)
-        cards = scratch.materialize(messages.select("card_id").distinct().join(terms, "card_id", "left"))
+        cards = scratch.materialize(senders.join(terms, "card_id", "left"))
         refused, repeated = cards.where(f"NOT ({IS_SCREENABLE})"), repeats.count()
         complete = Timeline.of(messages.where(IS_COMPLETE), ["card_id"], "seq")
-        of_refused, others = sieve.split(complete.rows, refused, ["card_id"], refused.count())
-        repeating, sound = sieve.split(others, repeats, ["seq"], repeated)
-        incomplete = messages.where(f"NOT ({IS_COMPLETE})")
-        doubtful = of_refused.union(repeating).unionByName(incomplete, allowMissingColumns=True)
+        marked = sieve.mark(messages, refused, ["card_id"], refused.count(), "_of_refused")
+        marked = sieve.mark(marked, repeats, ["seq"], repeated, "_repeating")
+        is_sound = f"{IS_COMPLETE} AND NOT _of_refused AND NOT _repeating"
+        sound = marked.where(is_sound).select(messages.columns)
+        doubtful = marked.where(f"NOT ({is_sound})").select(messages.columns)
 
         if fits_broadcast(self.spark, repeated):
             repeats = F.broadcast(repeats)
@@ -137,7 +142,7 @@ class Screening(StreamJob):
         cleared, set_aside = _stored_apart(checked.selectExpr("* EXCEPT (repeat)", is_first, outcome))
 
         sound = sound.selectExpr("*", "true AS is_first", "'scored' AS outcome").drop(*_CHECKED_ONLY)
-        scored = replace(complete, rows=sound.union(cleared.select(sound.columns)))
+        scored = complete.with_rows(sound.union(cleared.select(sound.columns)))
         return attach_for_fold(scored, cards.where(IS_SCREENABLE).drop(*_CHECKED_ONLY)), set_aside
 
     def _repeats(self, rows: DataFrame, chosen: str, is_republished: bool) -> DataFrame:
