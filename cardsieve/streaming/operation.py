@@ -47,11 +47,13 @@ class Operation(Screening):
         self._taken = warehouse.table("taken_deliveries", _TAKEN)
         self._waiting: list[tuple[date, str]] = []
         self._polled_for, self._polled_at = date.min, 0.0
+        self._repeated: dict[bool, DataFrame] = {}
         self.counts = monitors.BatchCounts(warehouse, postcodes)
         self.numbers = monitors.RecordNumbers(warehouse, postcodes)
         self.sinks += [self.counts.take, self.numbers.take]
 
     def process(self, rows: DataFrame, label: str) -> None:
+        self._repeated.clear()
         rest = "true"
         for turn, (day, digest, before_seq) in enumerate(self._due(rows, label)):
             self.screen(rows, f"{label}-before{turn}", f"{rest} AND seq < {before_seq}L")
@@ -65,6 +67,12 @@ class Operation(Screening):
             self._apply_delivery(day, digest)
             self._taken.append(literal_rows(self.spark, _TAKEN, [(day, digest, None)]))
 
+    def _possible_repeats(self, rows: DataFrame, is_republished: bool) -> DataFrame:
+        """Shared by the parts of a micro-batch. What one part refuses and a later one repeats was counted twice."""
+        if is_republished not in self._repeated:
+            self._repeated[is_republished] = super()._possible_repeats(rows, is_republished)
+        return self._repeated[is_republished]
+
     def _due(self, rows: DataFrame, label: str) -> list[tuple[date, str, int]]:
         """The deliveries that fall within a batch. They are stored first, so that a retry splits it the same way."""
         if self._taken.has(label):

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from cardsieve.storage import files, scratch
+from cardsieve.streaming.operation import Operation
 from cardsieve.streaming.screening import Screening
 from tests.test_data_movement import CARDS, MESSAGES, batch_for, screener_of
 
@@ -60,3 +62,21 @@ def test_a_large_batch_without_messages_decides_nothing(spark, tmp_path):
     screener = screener_of(Screening, spark, tmp_path)
     screener.process(scratch.materialize(batch_for(screener).limit(0)), "batch")
     assert screener.decisions.has("batch") and screener.decisions.read().isEmpty()
+
+
+def test_the_parts_of_a_batch_share_one_search_for_repeats(spark, tmp_path, monkeypatch):
+    def deliver(_, label: str) -> None:
+        """The second delivery brings a new card."""
+        card = CARDS if label.endswith("second") else 0
+        published.upsert(published.read().where("card_id = '0'").replace("0", str(card), "card_id"))
+
+    job = screener_of(lambda warehouse, postcodes: Operation(warehouse, postcodes, None, deliver), spark, tmp_path)
+    published, searches, search = job.warehouse.lookup().profiles, [], Screening._possible_repeats
+    due = [(date(2024, 6, 1), "first", 2), (date(2024, 6, 2), "second", MESSAGES)]
+    monkeypatch.setattr(job, "_due", lambda *_: due)
+    monkeypatch.setattr(Screening, "_possible_repeats", lambda *given: searches.append(given[-1]) or search(*given))
+    job.process(batch_for(job, f"if(id = 5, {CARDS}, id % {CARDS})", repeats=20), "batch")
+    assert searches == [False, True]
+    new_card = job.decisions.read().where(f"card_id = '{CARDS}'").select("seq", "outcome")
+    assert dict(new_card.collect()) == {5: "unknown_card", MESSAGES + 5: "scored"}
+    assert job.quarantine().where("reason = 'duplicate'").count() == 19
