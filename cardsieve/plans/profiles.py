@@ -84,8 +84,8 @@ def refresh_lookup(
         return
     old, notes = published.read(), provenance(ledger, policy, with_verdicts)
     touched = ledger.cards_touched_since(published.notes if published.notes.get("policy") == notes["policy"] else {})
-    rows = ledger.read() if with_verdicts else ledger.read().where("seq IS NULL")
     with scratch.scope(warehouse.spark):
+        rows = ledger.read(staged=True) if with_verdicts else ledger.read().where("seq IS NULL")
         holders = scratch.materialize(current_holders(inputs, warehouse))
         new = profiles.refresh_lookup(old, rows, touched, holders, policy)
         changes = warehouse.save("lookup_changes", profiles.compare_lookups(old, new))

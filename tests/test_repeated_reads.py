@@ -7,10 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from cardsieve.operators import sieve
 from cardsieve.storage import files, scratch
+from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.operation import Operation
 from cardsieve.streaming.screening import Screening
 from tests.test_data_movement import CARDS, MESSAGES, batch_for, screener_of
+from tests.test_large_tables import ROWS, loaded
 
 
 def scans(plan) -> Iterator:
@@ -80,3 +83,31 @@ def test_the_parts_of_a_batch_share_one_search_for_repeats(spark, tmp_path, monk
     new_card = job.decisions.read().where(f"card_id = '{CARDS}'").select("seq", "outcome")
     assert dict(new_card.collect()) == {5: "unknown_card", MESSAGES + 5: "scored"}
     assert job.quarantine().where("reason = 'duplicate'").count() == 19
+
+
+def with_rivals(warehouse: Warehouse, is_corrected: bool = True) -> Warehouse:
+    """Twice record 200 made-up verdicts, of which 20 repeat the history and one has no card, and correct 20 rows."""
+    ledger = warehouse.ledger()
+    first = ledger.history.read().where("amount < 200")
+    verdicts = first.selectExpr(
+        "* EXCEPT (card_id, amount, ts)",
+        "if(amount = 99, NULL, card_id) AS card_id",
+        f"if(amount < 20, amount, amount + {ROWS}) AS amount",
+        "if(amount < 100, ts, ts + INTERVAL 2 YEARS) AS ts",
+    )
+    for seq in (1, 2):
+        ledger.record(verdicts.selectExpr("*", f"{seq}L AS seq"))
+    if is_corrected:
+        corrected = ledger.history.read().where(f"amount % {ROWS // 2} BETWEEN 15 AND 24").drop("status")
+        ledger.deliver(corrected.selectExpr("*", "string(NULL) AS status", "DATE '2024-07-02' AS delivered_on"))
+    return warehouse
+
+
+@pytest.mark.parametrize("cells", [1, 1000])
+def test_a_staged_read_takes_two_passes_over_the_history(spark, tmp_path, read_by_writes, monkeypatch, cells):
+    monkeypatch.setattr(sieve, "_MAX_CELLS", cells)
+    ledger = with_rivals(loaded(spark, tmp_path)).ledger()
+    read_by_writes.clear()
+    rows = scratch.materialize(ledger.read(staged=True)).collect()
+    assert under(read_by_writes, ledger.history.location) == 2 * ROWS
+    assert len(rows) == ROWS + 180 and set(rows) == set(ledger.read().collect())
