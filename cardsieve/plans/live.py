@@ -282,7 +282,7 @@ def concurrent_refresh_screening(spark: SparkSession, data_dir: str, output_dir:
                 ledger = warehouse.ledger()
                 read = ledger.read().where(f"seq IS NULL OR seq < {seq}L")
                 build = partial(rebuilt, read)
-                notes = provenance(ledger, DEFAULT_POLICY, with_verdicts=False)
+                notes = provenance(ledger, DEFAULT_POLICY, with_verdicts=False) | {"has_verdicts": True}
                 running[label] = in_background(pool, spark, build), notes
         replay.feed(query)
     return screener.verdicts().select("seq", "card_id", "amount", "ts", "lookup_version", "limit", "score", "status")

@@ -52,7 +52,8 @@ def current_lookup(inputs: Inputs, output_dir: str | None = None) -> DataFrame:
 
 def provenance(ledger: Ledger, policy: Policy, with_verdicts: bool = True) -> dict[str, object]:
     """What a lookup notes of the ledger that it was built from, so that a refresh can tell what has changed since."""
-    return {**ledger.versions, "policy": repr(policy)} | ({} if with_verdicts else {"stream": 0})
+    versions = ledger.versions | ({} if with_verdicts else {"stream": 0})
+    return {**versions, "policy": repr(policy), "has_verdicts": versions["stream"] > 0}
 
 
 def publish_lookup(inputs: Inputs, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -83,9 +84,14 @@ def refresh_lookup(
     if published.has(label):
         return
     old, notes = published.read(), provenance(ledger, policy, with_verdicts)
-    touched = ledger.cards_touched_since(published.notes if published.notes.get("policy") == notes["policy"] else {})
+    covered = dict(published.notes) if published.notes.get("policy") == notes["policy"] else {}
+    notes["has_verdicts"] |= covered.get("has_verdicts", True)
+    if not notes["has_verdicts"]:
+        # Neither lookup rests on verdicts, so those change no profile.
+        covered["stream"] = ledger.screened.version
+    touched = ledger.cards_touched_since(covered)
     with scratch.scope(warehouse.spark):
-        rows = ledger.read(staged=True) if with_verdicts else ledger.read().where("seq IS NULL")
+        rows = ledger.read(staged=True, with_verdicts=with_verdicts)
         holders = scratch.materialize(current_holders(inputs, warehouse))
         new = profiles.refresh_lookup(old, rows, touched, holders, policy)
         changes = warehouse.save("lookup_changes", profiles.compare_lookups(old, new))

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsieve.operators import sieve
+from cardsieve.operators.profiles import build_lookup
+from cardsieve.plans import profiles
+from cardsieve.sources.inputs import Inputs
 from cardsieve.storage import files, scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.operation import Operation
 from cardsieve.streaming.screening import Screening
+from tests.made_up import write_tables
 from tests.test_data_movement import CARDS, MESSAGES, batch_for, screener_of
 from tests.test_large_tables import ROWS, loaded
 
@@ -111,3 +115,17 @@ def test_a_staged_read_takes_two_passes_over_the_history(spark, tmp_path, read_b
     rows = scratch.materialize(ledger.read(staged=True)).collect()
     assert under(read_by_writes, ledger.history.location) == 2 * ROWS
     assert len(rows) == ROWS + 180 and set(rows) == set(ledger.read().collect())
+
+
+def test_a_refresh_without_verdicts_reads_none(spark, tmp_path, read_by_writes):
+    warehouse = loaded(spark, tmp_path / "warehouse", card="id % 2000")
+    members = [(card, "m", None, None, None, None) for card in (None, "0", *map(str, range(50)))]
+    inputs = Inputs(warehouse.spark, str(write_tables(tmp_path, card_members=members, member_scores=[("m", 500)])))
+    first = set(profiles.publish_lookup(inputs, warehouse).collect())
+    ledger = with_rivals(warehouse).ledger()
+    read_by_writes.clear()
+    profiles.refresh_lookup(inputs, warehouse, with_verdicts=False)
+    assert under(read_by_writes, ledger.screened.location) == 0
+    assert under(read_by_writes, ledger.history.location) == 2 * ROWS
+    rebuilt = build_lookup(ledger.read().where("seq IS NULL"), profiles.initial_holders(inputs))
+    assert set(warehouse.lookup().profiles.read().collect()) == set(rebuilt.collect()) != first
