Store the moved rows, not the whole ledger, in ledger_archive

Symptom: Archiving copied the whole ledger, and then read the copy twice and repeated the same join for each table that it wrote.
Evidence: At ten times sf0.1, moving 2.9M rows read 30.4M and wrote 91 MB of scratch files.
Fix: Rows that are brought together by bucket are stored once and shared by the writes. A history that no correction overrides is read in place, and each section's filter reaches the Parquet scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2284 -> 2211 s, shuffle 3.84 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 8.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 640 -> 204 MB; at 6 GB of input CPU 10502 -> 9113 s, shuffle 24.58 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 87.25 -> 54.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 819 -> 551 MB; with hot keys, at 1 GB of input CPU 2492 -> 2130 s, shuffle 3.84 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 14.57 -> 8.95 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 506 -> 170 MB.

@@ -61,7 +61,7 @@ def archive(warehouse: Warehouse, before: date, policy: Policy = DEFAULT_POLICY)
     """Move the transactions before a day to the archive, but for those on which a card's profile rests."""
     ledger = warehouse.ledger()
     with scratch.scope(warehouse.spark):
-        rows = scratch.materialize(ledger.read(gathered=True))
+        rows = ledger.read(gathered=True, staged=True)
         left_over = ledger.move_to_archive(profiles.mark_basis(rows, before, policy), before)
     warehouse.declare_ledger()
     for folder in left_over:

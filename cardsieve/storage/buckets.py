@@ -11,7 +11,7 @@ from cardsieve.functions import exprs
 from cardsieve.operators import sieve
 from cardsieve.operators.relational import attach, literal_rows
 from cardsieve.session import sorting_tasks, task_rows
-from cardsieve.storage import files
+from cardsieve.storage import files, scratch
 
 BUCKET_BYTES_SETTING = "spark.cardsieve.bucketBytes"
 _BUCKET_BYTES = 64 << 20
@@ -123,9 +123,11 @@ def deal(rows: DataFrame, column: str, *details: str) -> DataFrame:
 
 
 def gather(rows: DataFrame, column: str, in_place: DataFrame) -> DataFrame:
-    """Bring ``rows`` together by bucket, and add those ``in_place``, which come straight from a bucketed folder."""
-    share = {SHARE: F.expr(_bucket(column, count_for(rows.sparkSession, input_size(rows))))}
-    return in_place.withColumns(share).unionByName(rows.withColumns(share).hint("rebalance", SHARE))
+    """Store ``rows`` together by bucket, and add those ``in_place``, which come straight from a bucketed folder."""
+    count = count_for(rows.sparkSession, max(input_size(rows), input_size(in_place)))
+    share = {SHARE: F.expr(_bucket(column, count))}
+    moved = scratch.materialize(rows.withColumns(share).hint("rebalance", SHARE))
+    return in_place.withColumns(share).unionByName(moved)
 
 
 def write(rows: DataFrame, folder: str, column: str | None, count: int, is_gathered: bool = False) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from cardsieve.operators import sieve
 from cardsieve.operators.profiles import build_lookup
-from cardsieve.plans import profiles
+from cardsieve.plans import operations, profiles
 from cardsieve.sources.inputs import Inputs
-from cardsieve.storage import files, scratch
+from cardsieve.storage import files, retention, scratch
 from cardsieve.storage.warehouse import Warehouse
 from cardsieve.streaming.operation import Operation
 from cardsieve.streaming.screening import Screening
@@ -129,3 +129,16 @@ def test_a_refresh_without_verdicts_reads_none(spark, tmp_path, read_by_writes):
     assert under(read_by_writes, ledger.history.location) == 2 * ROWS
     rebuilt = build_lookup(ledger.read().where("seq IS NULL"), profiles.initial_holders(inputs))
     assert set(warehouse.lookup().profiles.read().collect()) == set(rebuilt.collect()) != first
+
+
+@pytest.mark.parametrize(("is_corrected", "passes"), [(False, 6), (True, 7)])
+def test_archiving_works_out_each_step_once(spark, tmp_path, read_by_writes, is_corrected, passes):
+    warehouse = with_rivals(loaded(spark, tmp_path, card="if(id < 5, -1, id % 100)"), is_corrected)
+    warehouse.spark.conf.set(retention.RETAIN_SETTING, "0")
+    before = Counter(warehouse.ledger().read().collect())
+    read_by_writes.clear()
+    operations.archive(warehouse, date(2024, 1, 1))
+    rows = warehouse.ledger().read_with_archive().collect()
+    assert Counter(row[:-1] for row in rows) == before
+    assert Counter(row.store for row in rows) == {"live": ROWS // 2 + 105, "archive": ROWS // 2 + 75}
+    assert 0 < read_by_writes.total() < passes * ROWS
