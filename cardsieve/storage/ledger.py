Read both stores once after the move in ledger_archive

Symptom: Reading the live ledger with its archive resolved the live rows' precedence three times, though archiving had just left each transaction once.
Evidence: At ten times sf0.1, returning 2.93M rows read 15.35M, in 17 scans and 12 stages.
Fix: A finished move notes the versions that it left, and readers skip the comparison until something is written. After a write or a stop midway they compare as before, but check the archive against the stored keys alone.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2284 -> 2211 s, shuffle 3.84 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 8.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 640 -> 204 MB; at 6 GB of input CPU 10502 -> 9113 s, shuffle 24.58 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 87.25 -> 54.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 819 -> 551 MB; with hot keys, at 1 GB of input CPU 2492 -> 2130 s, shuffle 3.84 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 14.57 -> 8.95 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 506 -> 170 MB.

@@ -63,6 +63,11 @@ class Ledger:
     def versions(self) -> dict[str, int]:
         return {source: section.version for source, section in self._sections.items()}
 
+    @property
+    def _is_compacted(self) -> bool:
+        """Whether the sections are as a finished move to the archive left them, with no transaction twice."""
+        return self.archive.notes.get("compacted") == self.versions
+
     def load(self, rows: DataFrame, label: str = "") -> None:
         is_unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in DETAILS)
         self.history.upsert(self._unless_archived(rows, f"old.delivered_on IS NOT NULL OR {is_unchanged}"), label)
@@ -122,7 +127,11 @@ class Ledger:
         if not self.archive.version:
             return live
         archived = self.archive.read(only).selectExpr("*", "'archive' AS store")
-        rivals = live.where(f"ts < {midnight(self.archive.notes['before'])}")
+        if self._is_compacted and self.archive.notes["is_disjoint"]:
+            return live.union(archived)
+        # It does not matter here which of a transaction's live versions wins.
+        stored = reduce(DataFrame.union, (table.scan(parts, only).select(*IDENTITY) for table, parts in self._pieces()))
+        rivals = stored.where(f"ts < {midnight(self.archive.notes['before'])}")
         if only or not sieve.pays_off(self._spark, buckets.input_size(archived)):
             return live.union(without(archived, rivals, IDENTITY))
         contested, untouched = sieve.split(archived, rivals, IDENTITY, sieve.rows_in(buckets.input_size(rivals)))
@@ -143,10 +152,13 @@ class Ledger:
         """
         is_old = f"ts < {midnight(before)} AND NOT is_basis"
         latest_cutoff = max(before.isoformat(), self.archive.notes.get("before", ""))
+        # What an earlier move archived may have been corrected since, and then stays behind under the live row.
+        is_disjoint = not self.archive.version or (self._is_compacted and self.archive.notes["is_disjoint"])
         self.archive.upsert(marked.where(is_old), notes={"before": latest_cutoff})
         for source, section in self._sections.items():
             if section.version:
                 section.replace(marked.where(f"NOT ({is_old}) AND {_WRITTEN_BY[source]}"))
+        self.archive.annotate({"compacted": self.versions, "is_disjoint": is_disjoint})
         return [folder for section in self._sections.values() for folder in section.free()]
 
     def _current(self, pieces: _Pieces, is_bulk: bool, stage: Callable[[str], str] | None = None) -> tuple[str, str]:
@@ -158,6 +170,8 @@ class Ledger:
         Args:
             stage: stores the rows of a subquery, and returns what stands for them in the queries.
         """
+        if self._is_compacted:
+            return _UNCHANGED, f"SELECT {_COLUMNS} FROM {{changes}}"
         base, *changes = (sum(part.size for part in parts) for _, parts in pieces)
         verdicts = sum(part.size for table, parts in pieces if table is self.screened for part in parts)
         rivals, unrivalled = "{changes}", ""

@@ -90,6 +90,10 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._write(self._stored(rows), label)
 
+    def annotate(self, notes: Mapping[str, object]) -> None:
+        """Add to the notes, as a write of no rows."""
+        self._publish(self._commit._replace(version=self.version + 1, notes={**self.notes, **notes}))
+
     def read(self, only: Keys | None = None, before: str = "") -> DataFrame:
         """The table's rows, or ``only`` those with certain keys.
 

@@ -142,3 +142,19 @@ def test_archiving_works_out_each_step_once(spark, tmp_path, read_by_writes, is_
     assert Counter(row[:-1] for row in rows) == before
     assert Counter(row.store for row in rows) == {"live": ROWS // 2 + 105, "archive": ROWS // 2 + 75}
     assert 0 < read_by_writes.total() < passes * ROWS
+
+
+def test_both_stores_are_read_once_after_archiving_and_later_corrections_still_win(spark, tmp_path):
+    warehouse = with_rivals(loaded(spark, tmp_path))
+    operations.archive(warehouse, date(2024, 1, 1))
+    ledger = warehouse.ledger()
+    assert rows_read(ledger.read_with_archive()).total() == ROWS + 180
+
+    # With its later rows declined, the card's profile rests on rows that have been archived.
+    card = ledger.read_with_archive().where("card_id = '300'").drop("status", "delivered_on")
+    status = f"if(amount < {ROWS // 2}, 'GENUINE', 'FRAUD') AS status"
+    ledger.deliver(card.selectExpr("*", status, "DATE '2024-07-09' AS delivered_on"))
+    corrected = warehouse.ledger().read_with_archive().collect()
+    assert len(corrected) == ROWS + 180 and {row.store for row in corrected if row.card_id == "300"} == {"live"}
+    operations.archive(warehouse, date(2024, 1, 1))
+    assert Counter(warehouse.ledger().read_with_archive().collect()) == Counter(corrected)
